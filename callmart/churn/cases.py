@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from callmart.functions import dates, money
 from callmart.functions.flags import any_flag, flag
-from callmart.operators.joins import lookup
 from callmart.operators.keys import count_keys
 from callmart.periods import ObservationWindow, next_month
 from callmart.warehouse.lifecycle import active_months
-from callmart.warehouse.pricing import FACT_COLUMNS, apply_tariff
+from callmart.warehouse.pricing import FACT_COLUMNS, apply_tariff, merge_with_callers
 from callmart.warehouse.records import CallType, is_type
 
 LABEL = "churned"
@@ -92,11 +91,7 @@ def monthly_usage_flags(records: DataFrame, *measures: Column) -> DataFrame:
 
 
 def churn_call_facts(
-    records: DataFrame,
-    customers: DataFrame,
-    call_rates: DataFrame,
-    window: ObservationWindow,
-    traffic: DataFrame | None = None,
+    traffic: DataFrame, customers: DataFrame, call_rates: DataFrame, window: ObservationWindow
 ) -> DataFrame:
     """Every record with its cost, its month, the caller's contract dates and tenure, and the month's label.
 
@@ -105,7 +100,7 @@ def churn_call_facts(
     contract = ["contract_start_date", "end_date", "years_under_contract"]
     callers = _with_final_tenure(customers, window).select("phone_number", "plan_id", *contract)
     return (
-        apply_tariff(lookup(records, callers, ["phone_number"], sample_from=traffic), call_rates)
+        apply_tariff(merge_with_callers(traffic, callers), call_rates)
         .withColumn("month_num", F.month("call_time"))
         .select(*FACT_COLUMNS, "month_num", *contract, _left_after_month_number())
     )

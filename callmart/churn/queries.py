@@ -25,7 +25,7 @@ _SPLIT_COLUMNS = [*CASE_KEY, "case_id", "bucket", "split", LABEL]
 def churn_call_facts(spark: SparkSession, input_folder: str) -> DataFrame:
     """Write every priced record with the caller's contract dates and whether the caller left that month."""
     star = Star(spark, input_folder)
-    widened = cases.churn_call_facts(star.records, star.profiles, star.call_rates, DEFAULT_WINDOW, star.traffic)
+    widened = cases.churn_call_facts(star.traffic, star.profiles, star.call_rates, DEFAULT_WINDOW)
     return Store.scratch(spark, "churn-facts").save("churn_call_facts", widened, partition_by="month_num")
 
 

@@ -4,19 +4,19 @@ There are two kinds of such tables. Code lists (tariffs, plans, area codes) do n
 go through :func:`broadcast_if_small`. Tables that do grow (customers, corrections) go through :func:`lookup`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callmart.operators.frames import materialize
+from callmart.operators.skew import busy_key_filter, shuffle_partitions
+
 CODE_LIST_MAX_BYTES = 8 * 1024 * 1024
+# Up to this much of a table per partition, each task hashes its share instead of sorting both sides.
+HASHED_PARTITION_MAX_BYTES = 16 * 1024 * 1024
 
-# A key is busy if it is among the most frequent of a sample, and not just by chance. Missing one costs
-# time, never rows: it is joined like any other key, and adaptive execution may still split it.
-BUSY_KEY_SAMPLE = 0.01
-BUSY_KEY_MIN_SAMPLED_ROWS = 10
-MAX_BUSY_KEYS = 256
-SALTS_PER_PARTITION = 8
+Merge = Callable[[DataFrame], DataFrame]
 
 
 def broadcast_if_small(code_list: DataFrame) -> DataFrame:
@@ -31,66 +31,53 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    sample_from: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", merge: Merge = lambda rows: rows
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key, however unevenly the rows spread over the keys.
+    """``merge(rows).join(table, on, how)`` for a table with one row per key, however skewed the rows are.
 
-    Spark broadcasts a small table by itself. Beyond that both sides are shuffled, and the rows of each busy
-    key (null included) are salted over all partitions, with a copy of that key's table row for each salt.
-    The salt is a hash of the whole row, so a retried task sends every row where it went before.
+    Spark broadcasts a small table by itself. Beyond that, the rows of busy keys stay spread out and meet a
+    broadcast of just their own table rows, and all other rows are shuffled by key.
 
-    Busy keys are found in a sample of ``rows``. If those are costly to compute, pass a cheaper frame with
-    the same spread of keys as ``sample_from``. ``how`` is left, inner, left_semi or left_anti.
+    ``merge`` is an optional aggregation whose groups include the keys, such as dropping repeats. Giving it here
+    lets it share that one shuffle with the join. ``rows`` is read up to three times, so it should be a plain scan.
+    ``how`` is left, inner, left_semi or left_anti.
     """
     keys = list(on)
-    busy_hashes = [] if fits_broadcast(table) else _busy_key_hashes(rows if sample_from is None else sample_from, keys)
-    if busy_hashes:
-        salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_busy = _key_hash(keys).isin(busy_hashes)
-        own_salt = F.when(is_busy, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
-        salted_rows, salted_table = rows.withColumn("_salt", own_salt), table.withColumn("_salt", every_salt)
-        joined = salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
-    else:
-        joined = rows.join(table, keys, how)
-    return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
+    if fits_broadcast(table):
+        return merge(rows).join(table, keys, how)
+
+    is_hashable = _estimated_bytes(table) <= HASHED_PARTITION_MAX_BYTES * shuffle_partitions(rows.sparkSession)
+
+    def join_by_shuffle(part: DataFrame) -> DataFrame:
+        return merge(part.repartition(*keys)).join(table.hint("shuffle_hash") if is_hashable else table, keys, how)
+
+    is_busy = busy_key_filter(rows, keys)
+    if is_busy is None:
+        return join_by_shuffle(rows)
+    busy = merge(rows.where(is_busy)).join(F.broadcast(table.where(is_busy)), keys, how)
+    return join_by_shuffle(rows.where(~is_busy)).union(busy)
 
 
 def as_of_lookup(
-    rows: DataFrame,
-    versions: DataFrame,
-    key: str,
-    day: Column,
-    valid_from: str,
-    sample_from: DataFrame | None = None,
+    rows: DataFrame, versions: DataFrame, key: str, day: Column, valid_from: str, merge: Merge = lambda rows: rows
 ) -> DataFrame:
     """Add to each row the version of its key with the latest ``valid_from`` date on or before ``day``.
 
-    A range join would pair each row with every version of its key. Instead the distinct days of a key are
-    sorted in with its versions and the last version is carried forward, so the calendar bounds the work per
-    key. ``sample_from`` is a cheaper frame than ``rows`` with the same keys and days.
+    A range join would pair each row with every version of its key. Instead a key's rows are sorted in with its
+    versions and the last version is carried forward. For a busy key that is done on its distinct days only, which
+    its rows then look up. ``versions`` has no null key, and ``merge`` is as in :func:`lookup`.
     """
-    values = [name for name in versions.columns if name != key]
-    key_days = (rows if sample_from is None else sample_from).select(key, day.alias("_day"))
-    starts = versions.select(key, F.col(valid_from).alias("_day"), F.struct(*values).alias("_starting"))
-    so_far = (
-        Window.partitionBy(key)
-        .orderBy("_day", F.col("_starting").isNull())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    in_force = (
-        key_days.dropna()
-        .distinct()
-        .unionByName(starts, allowMissingColumns=True)
-        .withColumn("_version", F.last("_starting", ignorenulls=True).over(so_far))
-        .where(F.col("_starting").isNull())
-        .select(key, "_day", "_version.*")
-    )
-    return lookup(rows.withColumn("_day", day), in_force, [key, "_day"], sample_from=key_days).drop("_day")
+
+    def match_by_shuffle(part: DataFrame) -> DataFrame:
+        return _carry_forward(merge(part.repartition(key)).withColumn("_day", day), versions, key, valid_from)
+
+    is_busy = busy_key_filter(rows, [key])
+    if is_busy is None:
+        return match_by_shuffle(rows).drop("_day")
+    busy_days = rows.where(is_busy).select(key, day.alias("_day")).distinct()
+    in_force = materialize(_carry_forward(busy_days, versions.where(is_busy), key, valid_from), "versions-by-day")
+    busy = merge(rows.where(is_busy)).withColumn("_day", day).join(broadcast_if_small(in_force), [key, "_day"], "left")
+    return match_by_shuffle(rows.where(~is_busy)).unionByName(busy).drop("_day")
 
 
 def longest_prefix_lookup(rows: DataFrame, text: Column, codes: DataFrame, prefix: str, max_length: int) -> DataFrame:
@@ -114,12 +101,14 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    # Hashed as text, so that keys that join across types (int and bigint) agree on being busy.
-    return F.xxhash64(*(F.col(name).cast("string") for name in keys))
-
-
-def _busy_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    sampled = rows.select(*keys).sample(BUSY_KEY_SAMPLE, seed=0).groupBy(_key_hash(keys).alias("key_hash")).count()
-    busiest = sampled.where(F.col("count") >= BUSY_KEY_MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    return [row.key_hash for row in busiest.take(MAX_BUSY_KEYS)]
+def _carry_forward(dated: DataFrame, versions: DataFrame, key: str, valid_from: str) -> DataFrame:
+    values = F.struct(*(name for name in versions.columns if name != key))
+    starts = versions.repartition(key).select(key, F.col(valid_from).alias("_day"), values.alias("_starting"))
+    is_row = F.col("_starting").isNull()
+    so_far = Window.partitionBy(key).orderBy("_day", is_row).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        dated.unionByName(starts, allowMissingColumns=True)
+        .withColumn("_version", F.last("_starting", ignorenulls=True).over(so_far))
+        .where(is_row)
+        .select(*dated.columns, "_version.*")
+    )

@@ -15,9 +15,9 @@ from callmart.operators.joins import lookup
 from callmart.operators.versions import latest_per_key, newer_than
 from callmart.session import run_concurrently
 from callmart.sources.store import Output, Store, is_in_partitions, partitions_of
-from callmart.warehouse.corrections import DELIVERY_ORDER, corrected_records
+from callmart.warehouse.corrections import DELIVERY_ORDER, affected_records, corrected_traffic
 from callmart.warehouse.dimensions import CONTRACT_COLUMNS, date_dimension
-from callmart.warehouse.pricing import CALL_MONTH, FACT_TABLE, call_month, price_records
+from callmart.warehouse.pricing import CALL_MONTH, FACT_TABLE, call_month, price_traffic
 
 CONTRACTS_TABLE = "current_contracts"
 UPDATE_ORDER = ["updated_at", "update_id"]
@@ -33,11 +33,11 @@ def apply_late_calls(store: Store, late_calls: DataFrame, customers: DataFrame,
     if deliveries.isEmpty():
         return
     ids = deliveries.select("connection_id")
-    affected = materialize(lookup(store.read(FACT_TABLE), ids, ["connection_id"], "left_semi"), "affected-records")
+    affected = affected_records(store.read(FACT_TABLE), deliveries)
     months = partitions_of(affected.select("call_time").union(deliveries.select("call_time")), call_month())
 
     unaffected = lookup(store.scan(store[FACT_TABLE].only(months)), ids, ["connection_id"], "left_anti")
-    corrected = price_records(corrected_records(affected, deliveries), customers, call_rates).select("*", call_month())
+    corrected = price_traffic(corrected_traffic(affected, deliveries), customers, call_rates).select("*", call_month())
     rewritten, applied = run_concurrently(
         store.spark,
         lambda: store.write(FACT_TABLE, unaffected.unionByName(corrected), partition_by=CALL_MONTH),

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callmart.operators.joins import fits_broadcast
 from callmart.sources.store import Output, Store, is_in_partitions, partitions_of
 from callmart.streaming.sink import publish_batches
-from callmart.warehouse.pricing import CALL_MONTH, FACT_TABLE, call_month, price_records
+from callmart.warehouse.pricing import CALL_MONTH, FACT_COLUMNS, FACT_TABLE, call_month, price_traffic
 from callmart.warehouse.records import RECORD_COLUMNS
 
 
@@ -26,22 +26,20 @@ class Rater:
 
         Files are sorted by ``call_date``, so that later batches can skip the days that they have no rows for.
         """
-        priced = price_records(self._new_records(traffic), self.customers, self.call_rates, traffic)
+        priced = price_traffic(traffic, self.customers, self.call_rates).select(*FACT_COLUMNS)
+        if FACT_TABLE in self.store:
+            stored = self._possible_originals(traffic)
+            priced = priced.join(stored, [priced[name].eqNullSafe(stored[name]) for name in RECORD_COLUMNS], "left_anti")
         dated = priced.select("*", F.col("call_time").cast("date").alias("call_date"), call_month())
         return self.store.write(FACT_TABLE, dated.sortWithinPartitions(CALL_MONTH, "call_date"), CALL_MONTH)
 
-    def _new_records(self, traffic: DataFrame) -> DataFrame:
-        records = traffic.select(*RECORD_COLUMNS).distinct()
-        if FACT_TABLE not in self.store:
-            return records
-        # A repeat has the time and the id of its original, which narrows down where that can be.
+    def _possible_originals(self, traffic: DataFrame) -> DataFrame:
+        """The stored records that the traffic may repeat: those of its days and, if it is small, of its ids."""
         days = partitions_of(traffic, F.col("call_time").cast("date"))
         stored = self.store.scan(self.store[FACT_TABLE].only(partitions_of(traffic, call_month())))
         stored = stored.where(is_in_partitions(F.col("call_date"), days))
         ids = traffic.select("connection_id")
-        if fits_broadcast(ids):
-            stored = stored.join(ids, "connection_id", "left_semi")
-        return records.join(stored, [records[name].eqNullSafe(stored[name]) for name in RECORD_COLUMNS], "left_anti")
+        return stored.join(ids, "connection_id", "left_semi") if fits_broadcast(ids) else stored
 
 
 def start_call_rating(traffic: DataFrame, rater: Rater, interval: str | None = None) -> StreamingQuery:

@@ -4,13 +4,15 @@ A delivery replaces everything that the calls feed said under its connection id,
 said nothing. Records that voicemails or service calls also vouch for stay.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmart.functions import dates, money
+from callmart.operators.frames import materialize
 from callmart.operators.joins import lookup
 from callmart.operators.versions import latest_per_key
-from callmart.warehouse.records import FEED_COUNTS, RECORD_COLUMNS, as_traffic, merge_records
+from callmart.warehouse.pricing import price_traffic
+from callmart.warehouse.records import as_traffic, merge_records
 
 DELIVERY_ORDER = ["delivered_at", "delivery_id"]
 
@@ -20,35 +22,34 @@ def latest_deliveries(late_calls: DataFrame) -> DataFrame:
     return latest_per_key(late_calls, ["connection_id"], DELIVERY_ORDER)
 
 
-def corrected_records(affected: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The records that take the place of ``affected``, which are all records under the delivered ids."""
-    columns = [*RECORD_COLUMNS, *FEED_COUNTS.values()]
-    vouched_for = affected.where(_is_in_another_feed()).withColumn("calls_rows", F.lit(0))
-    return merge_records(vouched_for.select(*columns).union(as_traffic(deliveries, "calls").select(*columns)))
+def affected_records(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The records under the delivered ids, found in the raw traffic or in a stored fact."""
+    found = lookup(rows, deliveries.select("connection_id"), ["connection_id"], "left_semi")
+    return materialize(merge_records(found), "affected-records")
 
 
-def bill_restatement(fact: DataFrame, delivered_fact: DataFrame) -> DataFrame:
-    """The monthly bills that the priced deliveries change, with the ``adjustment`` to charge or refund.
+def corrected_traffic(affected: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The traffic that takes the place of the affected records."""
+    vouched_for = affected.where(F.col("voicemail_rows") + F.col("service_rows") > 0)
+    return vouched_for.withColumn("calls_rows", F.lit(0)).unionByName(as_traffic(deliveries, "calls").drop("source"))
 
-    Both amounts come from one pass over the fact, in which every record is marked as staying or not.
-    """
-    record = F.struct(*RECORD_COLUMNS)
-    marked = lookup(fact, delivered_fact.select("connection_id", record.alias("delivered")), ["connection_id"])
-    stays = F.col("delivered").isNull() | (_is_in_another_feed() & (F.col("delivered") != record))
 
-    bill = ["phone_number", dates.month_start(F.col("call_time")).alias("month_start")]
-    cost = F.col("total_cost")
-    old_lines = marked.select(*bill, cost.alias("billed"), F.when(stays, cost).alias("restated"))
-    new_lines = delivered_fact.select(*bill, cost.alias("restated"))
-    return (
-        old_lines.unionByName(new_lines, allowMissingColumns=True)
-        .where(F.col("month_start").isNotNull())
-        .groupBy("phone_number", "month_start")
-        .agg(*(money.or_zero(money.total(amount)).alias(amount) for amount in ("billed", "restated")))
-        .where(F.col("billed") != F.col("restated"))
-        .withColumn("adjustment", (F.col("restated") - F.col("billed")).cast(money.MONEY))
-    )
+def bill_changes(affected: DataFrame, deliveries: DataFrame, customers: DataFrame, call_rates: DataFrame) -> DataFrame:
+    """The ``adjustment`` to charge or refund, for each phone and calendar month in which it is not zero."""
+    refunds = price_traffic(affected, customers, call_rates).withColumn("total_cost", -F.col("total_cost"))
+    charges = price_traffic(corrected_traffic(affected, deliveries), customers, call_rates)
+    return _per_bill(refunds.unionByName(charges), "adjustment").where(F.col("adjustment") != 0)
 
 
-def _is_in_another_feed() -> Column:
-    return F.col("voicemail_rows") + F.col("service_rows") > 0
+def restated_bills(fact: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changed bills as ``billed`` from the uncorrected fact and as ``restated``, with the ``adjustment``."""
+    billed = money.or_zero("billed")
+    restated = (billed + F.col("adjustment")).cast(money.MONEY)
+    bills = changes.join(_per_bill(fact, "billed"), ["phone_number", "month_start"], "left")
+    return bills.select("phone_number", "month_start", billed.alias("billed"), restated.alias("restated"), "adjustment")
+
+
+def _per_bill(fact: DataFrame, amount: str) -> DataFrame:
+    month = dates.month_start(F.col("call_time")).alias("month_start")
+    timed = fact.where(F.col("call_time").isNotNull())
+    return timed.groupBy("phone_number", month).agg(money.total("total_cost").alias(amount))

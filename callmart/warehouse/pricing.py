@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callmart.functions import dates, money
 from callmart.operators.joins import as_of_lookup, broadcast_if_small, lookup
 from callmart.warehouse.dimensions import end_date
-from callmart.warehouse.records import RECORD_COLUMNS
+from callmart.warehouse.records import RECORD_COLUMNS, merge_records
 
 FACT_TABLE = "call_fact"
 FACT_COLUMNS = [*RECORD_COLUMNS, "plan_id", "cost_per_minute", "total_cost"]
@@ -37,28 +37,28 @@ def apply_tariff(records: DataFrame, call_rates: DataFrame) -> DataFrame:
     return priced.select(*records.columns, "cost_per_minute", cost.alias("total_cost"))
 
 
-def price_records(
-    records: DataFrame, customers: DataFrame, call_rates: DataFrame, traffic: DataFrame | None = None
-) -> DataFrame:
-    """Add the caller's current ``plan_id``, its price and the cost. No record is added or dropped.
+def merge_with_callers(traffic: DataFrame, callers: DataFrame) -> DataFrame:
+    """The distinct records of the traffic with the columns of ``callers``, which has one row per phone.
 
-    ``customers`` has one row per phone. ``traffic`` is the raw rows behind the records, if they are at hand:
-    busy phones can be found there without merging first.
+    Merging and joining take one shuffle between them. An unknown phone gets nulls.
     """
-    plans = customers.select("phone_number", "plan_id")
-    return apply_tariff(lookup(records, plans, ["phone_number"], sample_from=traffic), call_rates)
+    joined = lookup(traffic, callers, ["phone_number"], merge=merge_records)
+    return joined.select(*RECORD_COLUMNS, *(name for name in joined.columns if name not in RECORD_COLUMNS))
 
 
-def price_by_contract_in_force(
-    records: DataFrame, contracts: DataFrame, call_rates: DataFrame, traffic: DataFrame | None = None
-) -> DataFrame:
+def price_traffic(traffic: DataFrame, customers: DataFrame, call_rates: DataFrame) -> DataFrame:
+    """The fact: every distinct record with the caller's current ``plan_id``, its price and the cost."""
+    return apply_tariff(merge_with_callers(traffic, customers.select("phone_number", "plan_id")), call_rates)
+
+
+def price_by_contract_in_force(traffic: DataFrame, contracts: DataFrame, call_rates: DataFrame) -> DataFrame:
     """Price each record under the contract that its phone had on the day, superseded or not.
 
     ``status`` is no_contract if none had started, after_end if it had already ended, and otherwise in_force.
     """
     call_date = F.col("call_time").cast("date")
-    versions = contracts.select("phone_number", "contract_start_date", "plan_id", end_date().alias("end_date"))
-    matched = as_of_lookup(records, versions.distinct(), "phone_number", call_date, "contract_start_date", traffic)
+    versions = contracts.select("phone_number", "contract_start_date", "plan_id", end_date().alias("end_date")).distinct()
+    matched = as_of_lookup(traffic, versions, "phone_number", call_date, "contract_start_date", merge=merge_records)
     status = (
         F.when(F.col("contract_start_date").isNull(), "no_contract")
         .when(F.col("end_date") <= call_date, "after_end")
@@ -69,12 +69,10 @@ def price_by_contract_in_force(
     )
 
 
-def unpriced_records(
-    records: DataFrame, customers: DataFrame, call_rates: DataFrame, traffic: DataFrame | None = None
-) -> DataFrame:
-    """The records that :func:`price_records` leaves without a cost, each with the first ``reason``."""
+def unpriced_records(traffic: DataFrame, customers: DataFrame, call_rates: DataFrame) -> DataFrame:
+    """The records that :func:`price_traffic` leaves without a cost, each with the first ``reason``."""
     plans = customers.select("phone_number", "plan_id", F.lit(True).alias("customer"))
-    priced = apply_tariff(lookup(records, plans, ["phone_number"], sample_from=traffic), call_rates)
+    priced = apply_tariff(merge_with_callers(traffic, plans), call_rates)
     reason = (
         F.when(F.col("phone_number").isNull(), "no_phone")
         .when(F.col("customer").isNull(), "unknown_phone")

@@ -69,7 +69,7 @@ def merge_reconciliation(spark: SparkSession, input_folder: str) -> DataFrame:
 def unpriced_records(spark: SparkSession, input_folder: str) -> DataFrame:
     """Write the records that cannot be billed, each with the reason."""
     star = Star(spark, input_folder)
-    unpriced = pricing.unpriced_records(star.records, star.contracts, star.call_rates, star.traffic)
+    unpriced = pricing.unpriced_records(star.traffic, star.contracts, star.call_rates)
     return Store.scratch(spark, "unpriced").save("unpriced_records", unpriced)
 
 
@@ -81,14 +81,14 @@ def contract_date_anomalies(spark: SparkSession, input_folder: str, as_of: date
 def contract_in_force_pricing(spark: SparkSession, input_folder: str) -> DataFrame:
     """Every record priced under the contract of its own day, and marked if it lies outside any contract."""
     star = Star(spark, input_folder)
-    all_contracts = star.sources.read("customers")
-    return pricing.price_by_contract_in_force(star.records, all_contracts, star.call_rates, star.traffic)
+    return pricing.price_by_contract_in_force(star.traffic, star.sources.read("customers"), star.call_rates)
 
 
 def bill_restatement(spark: SparkSession, input_folder: str) -> DataFrame:
     """Write the monthly bills that late and corrected calls change, with the amount to charge or refund."""
     star = Star(spark, input_folder)
     deliveries = corrections.latest_deliveries(star.sources.read("late_calls"))
-    delivered_fact = pricing.price_records(records.as_traffic(deliveries, "calls"), star.contracts, star.call_rates)
-    adjustments = corrections.bill_restatement(star.fact, delivered_fact)
+    affected = corrections.affected_records(star.traffic, deliveries)
+    changes = corrections.bill_changes(affected, deliveries, star.contracts, star.call_rates)
+    adjustments = corrections.restated_bills(star.fact, changes)
     return Store.scratch(spark, "restatement").save("bill_adjustments", adjustments)

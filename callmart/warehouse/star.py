@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callmart.periods import DEFAULT_AS_OF
 from callmart.sources.tables import Sources
 from callmart.warehouse import dimensions
-from callmart.warehouse.pricing import price_records
+from callmart.warehouse.pricing import price_traffic
 from callmart.warehouse.records import combine_feeds, merge_records
 
 
@@ -36,11 +36,7 @@ class Star:
     @cached_property
     def fact(self) -> DataFrame:
         """The records with plan, price and cost."""
-        return self.fact_of(self.traffic)
-
-    def fact_of(self, traffic: DataFrame) -> DataFrame:
-        """The fact rows of some of the traffic."""
-        return price_records(merge_records(traffic), self.contracts, self.call_rates, traffic)
+        return price_traffic(self.traffic, self.contracts, self.call_rates)
 
     @cached_property
     def call_rates(self) -> DataFrame:
