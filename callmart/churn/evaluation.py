@@ -48,9 +48,8 @@ def compare_matrices(matrices: DataFrame, *model_key: str) -> DataFrame:
 
 def area_under_roc(scored: DataFrame) -> float:
     """The exact chance that a leaver scores higher than a stayer. The cases must include both."""
-    return BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol=LABEL, numBins=0).evaluate(
-        scored
-    )
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol=LABEL, numBins=0)
+    return evaluator.evaluate(scored)
 
 
 def lift_deciles(scored: DataFrame) -> DataFrame:
@@ -65,3 +64,25 @@ def lift_deciles(scored: DataFrame) -> DataFrame:
     overall_rate = F.sum("churners").over(all_deciles) / F.sum("case_count").over(all_deciles)
     lift = F.try_divide(F.col("churners") / F.col("case_count"), overall_rate)
     return deciles.withColumn("lift", lift).orderBy("decile")
+
+
+def risk_bands(scored: DataFrame, bands: int = 100) -> DataFrame:
+    """The cases in equal bands of predicted risk, riskiest first, for judging a model and choosing a cut-off.
+
+    ``predicted_rate`` beside ``churn_rate`` shows whether the probabilities can be taken at face value. Precision
+    and recall are those of contacting everyone from ``risk_from`` upwards. Bands without a case have no row.
+    """
+    band = F.least(F.floor(F.col("churn_probability") * bands), F.lit(bands - 1))
+    counts = scored.groupBy((band / bands).alias("risk_from")).agg(
+        F.count("*").alias("case_count"),
+        F.sum(LABEL).alias("churners"),
+        F.avg("churn_probability").alias("predicted_rate"),
+        F.avg(LABEL).alias("churn_rate"),
+    )
+    from_the_top = Window.orderBy(F.desc("risk_from"))
+    reached = F.sum("churners").over(from_the_top)
+    return counts.select(
+        "*",
+        (reached / F.sum("case_count").over(from_the_top)).alias("churn_precision"),
+        F.try_divide(reached, F.sum("churners").over(Window.partitionBy())).alias("churn_recall"),
+    ).orderBy(F.desc("risk_from"))

@@ -29,9 +29,12 @@ def held_out_set(split_cases: DataFrame) -> DataFrame:
     return split_cases.where(F.col("split") == "test")
 
 
-def undersample(training: DataFrame, last_dropped_bucket: int = LAST_DROPPED_BUCKET) -> DataFrame:
-    """Even out the classes: keep every leaver, and the stayers of the highest buckets only."""
-    return training.where((F.col(LABEL) == 1) | (F.col("bucket") > last_dropped_bucket))
+def undersample(training: DataFrame, last_dropped_bucket: int = LAST_DROPPED_BUCKET, seed: int = 0) -> DataFrame:
+    """Even out the classes: keep every leaver, and the stayers of the highest buckets only.
+
+    With the seed of the split, 19 of the 79 training buckets remain. Any other seed keeps 19 of 100.
+    """
+    return training.where((F.col(LABEL) == 1) | (hash_bucket(F.col("case_id"), seed=seed) > last_dropped_bucket))
 
 
 def targets(cases: DataFrame) -> DataFrame:

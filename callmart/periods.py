@@ -22,6 +22,12 @@ class ObservationWindow:
         if self.first_month > self.last_month:
             raise ValueError("The observation window ends before it starts.")
 
+    @classmethod
+    def parse(cls, text: str) -> "ObservationWindow":
+        """The window written as ``2021-01..2021-04``."""
+        first, last = (date.fromisoformat(f"{month}-01") for month in text.split(".."))
+        return cls(first, last)
+
     @property
     def months(self) -> list[date]:
         """Every month of the window, in order."""

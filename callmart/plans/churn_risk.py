@@ -9,6 +9,7 @@ from callmart.churn.cases import CASE_KEY, CASE_PREDICTORS, LABEL, case_table
 from callmart.churn.models import RANDOM_FOREST, ChurnModel, Settings
 from callmart.churn.preparation import Preparation
 from callmart.periods import DEFAULT_WINDOW, ObservationWindow
+from callmart.plans.maintenance import APPLIED_DELIVERIES
 from callmart.plans.model_study import read_model, write_model
 from callmart.plans.runs import Run
 from callmart.plans.warehouse_build import FACT_SOURCES, write_fact
@@ -52,5 +53,5 @@ def score_churn_risk(
     def score() -> DataFrame:
         return read_model(store, model).score(split).select(*CASE_KEY, "case_id", "split", LABEL, "churn_probability")
 
-    store.publish(fact, customers, cases, model, run.table(SCORES_TABLE, score), keep_others=False)
+    store.publish(fact, customers, cases, model, run.table(SCORES_TABLE, score), withdraw=[APPLIED_DELIVERIES])
     return store

@@ -20,6 +20,8 @@ from callmart.warehouse.dimensions import CONTRACT_COLUMNS, date_dimension
 from callmart.warehouse.pricing import CALL_MONTH, FACT_TABLE, call_month, price_traffic
 
 CONTRACTS_TABLE = "current_contracts"
+APPLIED_DELIVERIES = "applied_deliveries"
+APPLIED_UPDATES = "applied_updates"
 UPDATE_ORDER = ["updated_at", "update_id"]
 
 
@@ -29,7 +31,7 @@ def apply_late_calls(store: Store, late_calls: DataFrame, customers: DataFrame,
     A correction can move a call to another month, so the whole fact is searched for the delivered ids. Only the
     months that lose or gain a record are written again.
     """
-    deliveries = _unapplied(store, "applied_deliveries", late_calls, "connection_id", DELIVERY_ORDER)
+    deliveries = _unapplied(store, APPLIED_DELIVERIES, late_calls, "connection_id", DELIVERY_ORDER)
     if deliveries.isEmpty():
         return
     ids = deliveries.select("connection_id")
@@ -41,7 +43,7 @@ def apply_late_calls(store: Store, late_calls: DataFrame, customers: DataFrame,
     rewritten, applied = run_concurrently(
         store.spark,
         lambda: store.write(FACT_TABLE, unaffected.unionByName(corrected), partition_by=CALL_MONTH),
-        lambda: store.upserted("applied_deliveries", deliveries.select(*ids.columns, *DELIVERY_ORDER), ids.columns),
+        lambda: store.upserted(APPLIED_DELIVERIES, deliveries.select(*ids.columns, *DELIVERY_ORDER), ids.columns),
     )
     dimensions = [_redated(store, rewritten, months)] if "date_dim" in store else []
     store.publish(store.extended(rewritten, replacing=months), applied, *dimensions)
@@ -50,12 +52,12 @@ def apply_late_calls(store: Store, late_calls: DataFrame, customers: DataFrame,
 def load_contracts(store: Store, contracts: DataFrame) -> None:
     """Start a store of current contracts from an export with one row per phone, forgetting earlier updates."""
     never_updated = contracts.select(*CONTRACT_COLUMNS, F.lit(None).cast("long").alias("last_update_id"))
-    store.publish(store.write(CONTRACTS_TABLE, never_updated), keep_others=False)
+    store.publish(store.write(CONTRACTS_TABLE, never_updated), withdraw=[APPLIED_UPDATES])
 
 
 def apply_contract_updates(store: Store, updates: DataFrame) -> None:
     """Let the last update of each phone replace, add or remove its stored contract."""
-    changes = _unapplied(store, "applied_updates", updates, "phone_number", UPDATE_ORDER)
+    changes = _unapplied(store, APPLIED_UPDATES, updates, "phone_number", UPDATE_ORDER)
     if changes.isEmpty():
         return
     unchanged = store.read(CONTRACTS_TABLE).join(changes, "phone_number", "left_anti")
@@ -63,7 +65,7 @@ def apply_contract_updates(store: Store, updates: DataFrame) -> None:
     written = run_concurrently(
         store.spark,
         lambda: store.write(CONTRACTS_TABLE, unchanged.unionByName(changed)),
-        lambda: store.upserted("applied_updates", changes.select("phone_number", *UPDATE_ORDER), ["phone_number"]),
+        lambda: store.upserted(APPLIED_UPDATES, changes.select("phone_number", *UPDATE_ORDER), ["phone_number"]),
     )
     store.publish(*written)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callmart.churn import explain, sampling
 from callmart.churn.cases import CASE_PREDICTORS, calendar_usage, case_table, point_in_time_cases
-from callmart.churn.evaluation import lift_deciles
+from callmart.churn.evaluation import lift_deciles, risk_bands
 from callmart.churn.models import ALGORITHMS, DECISION_TREE, NAIVE_BAYES, RANDOM_FOREST, ChurnModel, Settings
 from callmart.churn.preparation import Preparation
 from callmart.operators.frames import materialize
@@ -125,6 +125,11 @@ def churn_monthly_backtest(spark: SparkSession, input_folder: str) -> DataFrame:
     return retention.backtest(_point_in_time_cases(spark, input_folder), DEFAULT_WINDOW)
 
 
+def churn_risk_bands(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Predicted against actual churn at each level of backtested risk, and what each cut-off would catch."""
+    return risk_bands(churn_monthly_backtest(spark, input_folder))
+
+
 def _cases(spark: SparkSession, input_folder: str) -> DataFrame:
     star = Star(spark, input_folder)
     return case_table(star.fact, star.customers, DEFAULT_WINDOW)

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmart.functions import dates, money
@@ -41,11 +41,16 @@ def customers_by_tenure(customers: DataFrame) -> DataFrame:
     return tenures.orderBy(F.desc("years_under_contract"), "phone_number")
 
 
-def customers_with_tenure(customers: DataFrame, years: Decimal) -> DataFrame:
+def customers_with_tenure(customers: DataFrame, years: Decimal | Column) -> DataFrame:
     """The full rows of the customers at exactly one tenure, to look into a suspicious value."""
     return customers.where(F.col("years_under_contract") == years)
 
 
+def customers_with_shortest_tenure(customers: DataFrame) -> DataFrame:
+    """The full rows of the customers who share the smallest tenure, which is where input errors show first."""
+    return customers_with_tenure(customers, customers.agg(F.min("years_under_contract")).scalar())
+
+
 def inactive_customers(customers: DataFrame, usage: DataFrame) -> DataFrame:
     """The phones of the customers without a call of any kind, in ascending order."""
     callers = usage.select("phone_number").distinct()

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from callmart.periods import DEFAULT_AS_OF, DEFAULT_WINDOW, ObservationWindow
-from callmart.reports import attrition, bills, customers, estimates, revenue, traffic
+from callmart.reports import assurance, attrition, bills, customers, estimates, revenue, traffic
 from callmart.reports.usage import priced_usage_of, usage_of
 from callmart.warehouse.star import Star
 
@@ -91,6 +91,17 @@ def cheapest_plan_per_customer(spark: SparkSession, input_folder: str) -> DataFr
     return bills.cheapest_plan_per_customer(star.fact, star.call_rates)
 
 
+def double_billed_connections(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The connections for which a phone was charged more than once, with the least it was overcharged."""
+    return assurance.double_billed_connections(Star(spark, input_folder).fact)
+
+
+def recoverable_revenue(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The miswritten numbers that belong to one customer, with what their unbilled calls would earn."""
+    star = Star(spark, input_folder)
+    return assurance.recoverable_revenue(star.traffic, star.contracts, star.call_rates)
+
+
 def customer_base_summary(spark: SparkSession, input_folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The number of customers, their average age, and their average and shortest tenure."""
     return customers.customer_base_summary(Star(spark, input_folder, as_of).profiles)
@@ -122,6 +133,11 @@ def customers_by_tenure(spark: SparkSession, input_folder: str, as_of: date = DE
     return customers.customers_by_tenure(Star(spark, input_folder, as_of).profiles)
 
 
+def customers_with_shortest_tenure(spark: SparkSession, input_folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The full rows of the customers who share the smallest time under contract."""
+    return customers.customers_with_shortest_tenure(Star(spark, input_folder, as_of).customers)
+
+
 def inactive_customers(spark: SparkSession, input_folder: str) -> DataFrame:
     """The customers who made no call of any kind."""
     star = Star(spark, input_folder)

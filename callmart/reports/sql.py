@@ -79,6 +79,24 @@ FROM paid JOIN quotes USING (phone_number, call_count)
 QUALIFY row_number() OVER (PARTITION BY phone_number ORDER BY best_cost, best_plan_id <> plan_id, best_plan_id) = 1
 """
 
+DOUBLE_BILLED_CONNECTIONS = f"""{WITH_STAR}
+SELECT phone_number, connection_id, count(*) AS charges, {_REVENUE} AS billed,
+       (billed - max(total_cost))::DECIMAL(18,2) AS overcharge
+FROM fact WHERE total_cost > 0 GROUP BY 1, 2 HAVING charges > 1
+"""
+
+RECOVERABLE_REVENUE = f"""{WITH_STAR}, owners AS (
+    SELECT *, ltrim(regexp_replace(phone_number, '[^0-9]', '', 'g'), '0') AS digits FROM contracts
+    QUALIFY digits <> '' AND count(*) OVER (PARTITION BY digits) = 1
+)
+SELECT r.phone_number AS written_as, o.phone_number AS customer_phone, count(*) AS record_count,
+       sum({cost("duration", "cost_per_minute")})::DECIMAL(18,2) AS recoverable
+FROM records r
+JOIN owners o ON digits = ltrim(regexp_replace(r.phone_number, '[^0-9]', '', 'g'), '0')
+LEFT JOIN call_rates t ON t.plan_id = o.plan_id AND t.call_type_id = r.call_type
+WHERE r.phone_number <> o.phone_number GROUP BY 1, 2
+"""
+
 CUSTOMER_BASE_SUMMARY = f"""{WITH_STAR}
 SELECT count(*) AS customer_count, {rounded("100 * sum(age)", "count(age)", "DECIMAL(7,2)")} AS average_age,
        {rounded("(100 * sum(years_under_contract))::HUGEINT", "count(*)", "DECIMAL(7,2)")} AS average_tenure,
@@ -99,6 +117,8 @@ CUSTOMERS_BY_LOCATION = f"{WITH_STAR} SELECT location, count(*) AS customer_coun
 
 CUSTOMER_TENURES = f"{WITH_STAR} SELECT phone_number, years_under_contract FROM customer_dim"
 
+SHORTEST_TENURES = f"{WITH_STAR} FROM customer_dim QUALIFY rank() OVER (ORDER BY years_under_contract) = 1"
+
 INACTIVE_CUSTOMERS = f"{WITH_STAR} SELECT phone_number FROM customers EXCEPT SELECT phone_number FROM traffic"
 
 CALL_PERIOD_COVERAGE = f"""{WITH_STAR}, bounds AS (

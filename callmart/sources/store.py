@@ -38,6 +38,7 @@ class Output:
     name: str
     folders: dict[str, list[str]]
     columns: dict[str, str] | None = None
+    partition_by: str | None = None
 
     def plus(self, other: Output) -> Output:
         """This table with the rows of another write appended."""
@@ -86,7 +87,7 @@ class Store:
 
     def scan(self, table: Output) -> DataFrame:
         """The rows of a table, published or not. Filters on its partition column skip folders."""
-        folders = [f"{self.root}/{folder}" for held in table.folders.values() for folder in held]
+        folders = self._folders(table)
         schema = ", ".join(f"`{column}` {kind}" for column, kind in table.columns.items())
         if not folders:
             return small_frame(self.spark, [], schema)
@@ -95,8 +96,8 @@ class Store:
 
     def folder(self, output: Output) -> str:
         """The one folder of a model, or of an unpartitioned table that was written at once."""
-        (folder,) = output.folders[_UNPARTITIONED]
-        return f"{self.root}/{folder}"
+        (folder,) = self._folders(output)
+        return folder
 
     def register_views(self) -> None:
         """Make every published table available to ``spark.sql`` under its name."""
@@ -113,7 +114,7 @@ class Store:
             return Output(name, {_UNPARTITIONED: [folder]}, columns)
         prefix = f"{partition_by}="
         parts = [part for part in files.list_names(self.spark, f"{self.root}/{folder}") if part.startswith(prefix)]
-        return Output(name, {part.removeprefix(prefix): [f"{folder}/{part}"] for part in parts}, columns)
+        return Output(name, {part.removeprefix(prefix): [f"{folder}/{part}"] for part in parts}, columns, partition_by)
 
     def write_all(self, **tables: DataFrame) -> list[Output]:
         """Write several tables side by side."""
@@ -133,16 +134,17 @@ class Store:
         """Write the table anew, with ``rows`` in place of the published rows that have their ``key``."""
         return self.write(name, upsert(self.read(name), rows, key) if name in self else rows)
 
-    def publish(self, *outputs: Output, keep_others: bool = True, **notes: Any) -> None:
-        """Replace the outputs and notes of these names in one step.
+    def publish(self, *outputs: Output, withdraw: Collection[str] = (), **notes: Any) -> None:
+        """In one step, replace the outputs and notes of these names and ``withdraw`` some others.
 
         Raises ``FileExistsError`` if someone else has published since this object last looked.
         """
         version = self.version + 1
-        all_outputs = (self.outputs if keep_others else {}) | {output.name: output for output in outputs}
+        kept = [output for output in self.outputs.values() if output.name not in withdraw]
+        all_outputs = {output.name: output for output in (*kept, *outputs)}
         all_notes = self.notes | notes
         manifest = {"version": version, "notes": all_notes, "outputs": [asdict(o) for o in all_outputs.values()]}
-        files.create_json(self.spark, f"{self.root}/_manifests/{version:010d}.json", manifest)
+        files.create_json(self.spark, self._manifest(version), manifest)
         self.version, self.outputs, self.notes = version, all_outputs, all_notes
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -154,6 +156,30 @@ class Store:
         """Write several tables side by side, and publish them together."""
         self.publish(*self.write_all(**tables))
 
+    def compact(self, name: str) -> None:
+        """Rewrite every partition of a table that is spread over several folders into one."""
+        table = self[name]
+        scattered = [partition for partition, held in table.folders.items() if len(held) > 1]
+        if scattered:
+            rewritten = self.write(name, self.scan(table.only(scattered)), table.partition_by)
+            self.publish(self.extended(rewritten, replacing=scattered))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that earlier states used and this one does not. They can go once their readers are done."""
+        earlier = {
+            folder
+            for version in range(1, self.version)
+            for entry in files.read_json(self.spark, self._manifest(version))["outputs"]
+            for folder in self._folders(Output(**entry))
+        }
+        return sorted(earlier.difference(*map(self._folders, self.outputs.values())))
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:010d}.json"
+
+    def _folders(self, output: Output) -> list[str]:
+        return [f"{self.root}/{folder}" for held in output.folders.values() for folder in held]
+
     @staticmethod
     def _new_folder(name: str) -> str:
         return f"{name}/write={uuid.uuid4().hex}"
