@@ -1,7 +1,7 @@
 """What a fitted tree or forest has learned, in terms of the original attributes."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +36,12 @@ def tree_rules(model: ChurnModel, split_cases: DataFrame) -> DataFrame:
     which show whether the rule holds up.
     """
     if model.fitted:
-        rules = [_rule_text(bounds, model.preparation) for bounds in _leaf_bounds(model.fitted.toDebugString)]
+        leaves = _leaf_bounds(model.fitted.toDebugString)
         placed = model.fitted.transform(model.with_features(split_cases), {model.fitted.leafCol: "leaf"})
     else:
-        rules, placed = [_rule_text({}, model.preparation)], split_cases.withColumn("leaf", F.lit(0))
+        leaves, placed = [{}], split_cases.withColumn("leaf", F.lit(0))
+    has_nulls = split_cases.agg(*(F.bool_or(F.col(name).isNull()) for name in model.preparation.predictors)).first()
+    rules = [_rule_text(bounds, model.preparation, has_nulls) for bounds in leaves]
 
     in_training = F.col("split") == "train"
     coverage = placed.groupBy((F.col("leaf").cast("int") + 1).alias("rule_id")).agg(
@@ -70,31 +72,31 @@ def _leaf_bounds(outline: str) -> Iterator[Bounds]:
             yield bounds
 
 
-def _rule_text(bounds: Bounds, preparation: Preparation) -> str:
-    """The rule as a SQL condition on the case table, so that it can be used as a filter."""
+def _rule_text(bounds: Bounds, preparation: Preparation, has_nulls: Sequence[bool]) -> str:
+    """The rule as a SQL condition on the case table. Nulls are mentioned only for attributes that have any."""
     conditions = []
     for feature, (above, up_to) in bounds.items():
         name = preparation.predictors[feature]
         if name in preparation.scales:
-            conditions.append(_range_text(name, preparation.scales[name], above, up_to))
+            text, takes_nulls = _range_text(name, preparation.scales[name], above, up_to)
         else:
-            conditions.append(_membership_text(name, preparation.codes[name], above, up_to))
+            text, takes_nulls = _membership_text(name, preparation.codes[name], above, up_to)
+        conditions.append(f"({text} OR {name} IS NULL)" if takes_nulls and has_nulls[feature] else text)
     return " AND ".join(conditions) or "TRUE"
 
 
-def _range_text(name: str, scale: Scale, above: float, up_to: float) -> str:
+def _range_text(name: str, scale: Scale, above: float, up_to: float) -> tuple[str, bool]:
     limits = [(">", above), ("<=", up_to)]
-    within = " AND ".join(f"{name} {sign} {scale.unscaled(limit):.10g}" for sign, limit in limits if abs(limit) < inf)
-    return f"({within} OR {name} IS NULL)" if above < scale.scaled(scale.mean) <= up_to else within
+    text = " AND ".join(f"{name} {sign} {scale.unscaled(limit):.10g}" for sign, limit in limits if abs(limit) < inf)
+    return text, above < scale.scaled(scale.mean) <= up_to
 
 
-def _membership_text(name: str, codes: Codes, above: float, up_to: float) -> str:
+def _membership_text(name: str, codes: Codes, above: float, up_to: float) -> tuple[str, bool]:
     inside = [value for code, value in enumerate(codes.values) if above < code <= up_to]
-    if None not in inside:
-        return f"{name} IN ({_quoted(inside)})"
-    outside = [value for value in codes.values if value not in inside]
-    return f"({name} NOT IN ({_quoted(outside)}) OR {name} IS NULL)"
-
-
-def _quoted(values: list[str]) -> str:
-    return ", ".join("'" + re.sub(r"['\\]", r"\\\g<0>", value) + "'" for value in sorted(values))
+    # The side that takes missing values also takes unseen ones, so it is named by what it leaves out.
+    takes_rest = None in inside
+    named = [value for value in codes.values if value not in inside] if takes_rest else inside
+    quoted = ", ".join("'" + re.sub(r"['\\]", r"\\\g<0>", value) + "'" for value in sorted(named))
+    if len(named) == 1:
+        return f"{name} {'<>' if takes_rest else '='} {quoted}", takes_rest
+    return f"{name} {'NOT IN' if takes_rest else 'IN'} ({quoted})", takes_rest

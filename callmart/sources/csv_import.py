@@ -3,9 +3,9 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from callmart.operators.frames import union_all
 from callmart.operators.profile import profile_columns
@@ -18,6 +18,8 @@ EXPORTED_TABLES = (*CALL_FEEDS, "customers", "call_rates", "contract_plans", "ra
 # Most headers are the column names with dots for underscores. These two exports use short names instead.
 _SHORT_HEADERS = {"contract_plans": ["id", "name"], "rate_types": ["id", "name"]}
 
+_ANY_DECIMAL = DecimalType(38, 20)
+
 
 def export_header(table: str) -> list[str]:
     """The header that the table's export file must have."""
@@ -32,7 +34,10 @@ def read_export(spark: SparkSession, path: str, table: str, multiline: bool = Tr
     large table as many files, or switch it off.
     """
     schema = StructType.fromDDL(SCHEMAS[table])
-    as_exported = [StructField(name, field.dataType) for name, field in zip(export_header(table), schema, strict=True)]
+    as_exported = [
+        StructField(name, _ANY_DECIMAL if isinstance(field.dataType, DecimalType) else field.dataType)
+        for name, field in zip(export_header(table), schema, strict=True)
+    ]
     rows = spark.read.csv(
         path,
         schema=StructType(as_exported),
@@ -40,12 +45,16 @@ def read_export(spark: SparkSession, path: str, table: str, multiline: bool = Tr
         enforceSchema=False,
         mode="FAILFAST",
         multiLine=multiline,
+        # Left to find the line end itself, the parser would also rewrite line breaks inside quotes.
+        lineSep=_line_end(spark, path) if multiline else None,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         unescapedQuoteHandling="RAISE_ERROR",
         # Spark reads any field equal to nullValue as null, by default also "". No field equals this one.
         nullValue=uuid.uuid4().hex,
     )
-    return rows.toDF(*schema.names)
+    decimals = {field.name: _without_rounding(field) for field in schema if isinstance(field.dataType, DecimalType)}
+    return rows.toDF(*schema.names).withColumns(decimals)
 
 
 def import_exports(
@@ -73,3 +82,14 @@ def import_profile(store: Store) -> DataFrame:
     return union_all(
         profile_columns(store.read(table)).select(F.lit(table).alias("table_name"), "*") for table in store.outputs
     )
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
+def _without_rounding(field: StructField) -> Column:
+    narrowed = F.col(field.name).cast(field.dataType)
+    too_fine = F.raise_error(f"A value of {field.name} has more than {field.dataType.scale} decimal places.")
+    return F.when(narrowed != F.col(field.name), too_fine).otherwise(narrowed)

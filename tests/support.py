@@ -1,29 +1,65 @@
 """Helpers for writing small input folders and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from callmart.sources.csv_import import export_header
 from callmart.sources.schemas import SCHEMAS
+from callmart.sources.store import Store
+
+# The columns by which each report is sorted. A minus means descending.
+REPORT_ORDER = {
+    "revenue_by_quarter": ["-revenue"],
+    "revenue_by_month": ["-revenue"],
+    "customer_revenue_rank": ["-revenue"],
+    "average_cost_by_customer": ["-average_cost"],
+    "revenue_by_plan": ["-revenue"],
+    "revenue_by_plan_and_call_type": ["-revenue"],
+    "average_cost_by_call_type": ["-average_cost"],
+    "monthly_bills": ["month_num"],
+    "monthly_bills_by_amount": ["-revenue"],
+    "age_distribution": ["-customer_count"],
+    "customers_by_grade": ["-customer_count"],
+    "customers_by_county": ["-customer_count"],
+    "customers_by_location": ["-customer_count"],
+    "customers_by_tenure": ["-years_under_contract"],
+    "inactive_customers": ["phone_number"],
+    "cancellations_by_end_date": ["-cancellations"],
+    "calls_by_customer": ["-total_calls"],
+    "calls_by_customer_month": ["month_num", "-total_calls"],
+    "calls_by_time_of_day": ["-total_calls"],
+    "calls_by_weekday": ["-total_calls"],
+    "calls_by_day": ["-total_calls"],
+    "calls_by_month": ["-total_calls"],
+    "last_call_by_customer": ["last_call"],
+}
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def add_file(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
-    """Add one Parquet file with the rows to a table of an input folder."""
+    """Add one Parquet file with the rows to a table of an input folder, so that a stream sees it whole."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
     directory = folder / f"{table}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(content, directory / f"part-{len(list(directory.iterdir())):04d}.parquet")
+    draft = directory / ".draft"
+    pq.write_table(content, draft)
+    draft.rename(directory / f"part-{len(list(directory.iterdir())):04d}.parquet")
 
 
 def write_input(folder: Path, **tables: Iterable[Sequence]) -> str:
@@ -33,6 +69,17 @@ def write_input(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_export(folder: Path, table: str, rows, line_end: str = "\n") -> str:
+    """Write a table as the billing system exports it."""
+
+    def field(value) -> str:
+        return "" if value is None else '"' + value.replace('"', '""') + '"' if isinstance(value, str) else str(value)
+
+    file = folder / f"{table}.csv"
+    file.write_bytes("".join(",".join(map(field, row)) + line_end for row in [export_header(table), *rows]).encode())
+    return str(file)
+
+
 def run_sql(statement: str, input_folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types as Spark names them, and the rows that DuckDB gives over an input folder."""
     with duckdb.connect() as connection:
@@ -67,11 +114,51 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]
     assert not unexpected and not missing, f"unexpected: {unexpected}\nmissing: {missing}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, input_folder: str) -> None:
-    """The DataFrame has the columns, types and rows that DuckDB computes."""
-    columns, rows = run_sql(statement, input_folder)
+def assert_matches_sql(actual: DataFrame, statement: str, input_folder: str) -> list[Row]:
+    """The DataFrame has the columns, types and rows that DuckDB computes. Returns its rows."""
+    columns, expected = run_sql(statement, input_folder)
     assert actual.dtypes == columns, f"{actual.dtypes} differ from {columns}"
-    assert_same_rows(actual, rows)
+    rows = actual.collect()
+    assert_same_rows(rows, expected)
+    return rows
+
+
+def assert_in_stated_order(report: str, rows: Sequence[Mapping]) -> None:
+    """The rows are sorted as the report promises, with nulls last."""
+
+    def position(row: Mapping) -> list[tuple]:
+        values = [(row[column.lstrip("-")], column.startswith("-")) for column in REPORT_ORDER.get(report, [])]
+        return [(1,) if value is None else (0, -value if descending else value) for value, descending in values]
+
+    positions = [position(row) for row in rows]
+    assert positions == sorted(positions), f"{report} is out of order"
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+class Crash(Exception):
+    """A failure that a test brings about."""
+
+
+@contextmanager
+def crash_in(method: str, after_calls: int = 0, when_done: bool = False) -> Iterator[None]:
+    """Make a method of every store fail after some good calls, before its work or ``when_done``, and expect that."""
+    original, calls = getattr(Store, method), count()
+
+    def failing(*arguments, **keywords):
+        if next(calls) < after_calls:
+            return original(*arguments, **keywords)
+        if when_done:
+            original(*arguments, **keywords)
+        raise Crash("made-up crash")
+
+    with patch.object(Store, method, failing), pytest.raises((Crash, StreamingQueryException), match="made-up crash"):
+        yield
 
 
 @contextmanager
