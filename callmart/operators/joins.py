@@ -35,7 +35,7 @@ def lookup(
 ) -> DataFrame:
     """``merge(rows).join(table, on, how)`` for a table with one row per key, however skewed the rows are.
 
-    Spark broadcasts a small table by itself. Beyond that, the rows of busy keys stay spread out and meet a
+    A table that fits is broadcast. Beyond that, the rows of busy keys stay spread out and meet a
     broadcast of just their own table rows, and all other rows are shuffled by key.
 
     ``merge`` is an optional aggregation whose groups include the keys, such as dropping repeats. Giving it here
@@ -44,7 +44,7 @@ def lookup(
     """
     keys = list(on)
     if fits_broadcast(table):
-        return merge(rows).join(table, keys, how)
+        return merge(rows).join(F.broadcast(table), keys, how)
 
     is_hashable = _estimated_bytes(table) <= HASHED_PARTITION_MAX_BYTES * shuffle_partitions(rows.sparkSession)
 

@@ -39,7 +39,7 @@ class Rater:
         stored = self.store.scan(self.store[FACT_TABLE].only(partitions_of(traffic, call_month())))
         stored = stored.where(is_in_partitions(F.col("call_date"), days))
         ids = traffic.select("connection_id")
-        return stored.join(ids, "connection_id", "left_semi") if fits_broadcast(ids) else stored
+        return stored.join(F.broadcast(ids), "connection_id", "left_semi") if fits_broadcast(ids) else stored
 
 
 def start_call_rating(traffic: DataFrame, rater: Rater, interval: str | None = None) -> StreamingQuery:
