@@ -96,8 +96,11 @@ def _farthest_mix(points: DataFrame, centres: Sequence[Point]) -> Point:
 
 
 def _nearest(centres: Sequence[Point]) -> Column:
-    distances = _squared_distances(centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+    """The number of the nearest centre. A tie goes to the same centre in whatever order they are given."""
+    numbers = sorted(range(1, len(centres) + 1), key=lambda number: centres[number - 1])
+    distances = _squared_distances(sorted(centres))
+    position = F.array_position(distances, F.array_min(distances)).cast("int")
+    return F.element_at(F.lit(numbers).cast("array<int>"), position)
 
 
 def _squared_distances(centres: Sequence[Point]) -> Column:

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmart.churn.cases import CASE_PREDICTORS, LABEL
 from callmart.churn.evaluation import area_under_roc
 from callmart.churn.models import ChurnModel, Settings
 from callmart.churn.preparation import Preparation
+from callmart.operators.frames import small_frame
 from callmart.session import map_concurrently
 
 FOLDS = 3
@@ -59,3 +60,17 @@ def best_settings(trials: Sequence[Trial], algorithm: str) -> Settings:
 
     tried = [trial.settings for trial in trials if trial.settings.algorithm == algorithm]
     return max(tried, key=lambda settings: (mean_auc(settings), -settings.max_depth))
+
+
+def trial_table(spark: SparkSession, trials: Sequence[Trial], chosen: Sequence[Settings]) -> DataFrame:
+    """One row per trial, marked if its settings are among the chosen ones."""
+
+    def row(trial: Trial) -> tuple:
+        figures = (trial.fold, trial.fold_cases, trial.fold_churners, trial.auc)
+        return (trial.settings.algorithm, trial.settings.max_depth, *figures, trial.settings in chosen)
+
+    return small_frame(
+        spark,
+        map(row, trials),
+        "model string, max_depth int, fold int, fold_cases bigint, fold_churners bigint, auc double, chosen boolean",
+    )

@@ -10,6 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from callmart.churn.cases import calendar_usage, case_table, point_in_time_cases
+from callmart.churn.catalog import model_catalog, read_model
 from callmart.churn.models import ALGORITHMS, RANDOM_FOREST
 from callmart.operators.frames import materialize
 from callmart.periods import DEFAULT_WINDOW, ObservationWindow
@@ -48,7 +49,7 @@ def build_warehouse(
 ) -> DataFrame:
     """Build the star schema and its checks, or continue a build that stopped."""
     store = warehouse_build.build_warehouse(spark, source, warehouse, as_of, months_per_step, max_steps)
-    return warehouse_build.warehouse_summary(store)
+    return warehouse_build.warehouse_summary(store, store.outputs)
 
 
 def apply_late_calls(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
@@ -113,7 +114,14 @@ def retention_list(spark: SparkSession, warehouse: str, output: str, window: Obs
     return retention.publish_retention_list(cases, Store(spark, output), window.last_month).orderBy("risk_rank")
 
 
-def stream(spark: SparkSession, job: str, source: str, output: str, interval: str | None, max_files: int | None) -> None:
+def list_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Show the published models of an output folder, with their settings and predictors."""
+    return model_catalog(Store(spark, folder))
+
+
+def stream(
+    spark: SparkSession, job: str, source: str, output: str, interval: str | None, max_files: int | None
+) -> None:
     """Keep a table current from arriving files, continuing where the last run with this output stopped."""
     star, store = Star(spark, source), Store(spark, output)
     if job == "history":
@@ -139,7 +147,7 @@ def stream_scores(
 ) -> None:
     """Keep churn scores current from arriving calls, with the retention model in the output folder."""
     star, store = Star(spark, source), Store(spark, output)
-    model = model_study.read_model(store, store[retention.RETENTION_MODEL])
+    model = read_model(store, store[retention.RETENTION_MODEL])
     rater = rating.Rater(store, materialize(star.customers, "customers"), star.call_rates)
     bills.start_churn_scoring(_arriving_traffic(star, max_files), rater, model, window, interval).awaitTermination()
 
@@ -191,6 +199,7 @@ COMMANDS = (
     score_churn_risk,
     train_retention_model,
     retention_list,
+    list_models,
     stream,
     stream_scores,
     query,

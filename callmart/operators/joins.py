@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from callmart.operators.frames import materialize
 from callmart.operators.skew import busy_key_filter, shuffle_partitions
 
+# Sizes are Spark's estimates, which start from the compressed files.
 CODE_LIST_MAX_BYTES = 8 * 1024 * 1024
 # Up to this much of a table per partition, each task hashes its share instead of sorting both sides.
-HASHED_PARTITION_MAX_BYTES = 16 * 1024 * 1024
+HASHED_PARTITION_MAX_BYTES = 4 * 1024 * 1024
 
 Merge = Callable[[DataFrame], DataFrame]
 

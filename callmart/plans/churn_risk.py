@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callmart.churn import sampling
 from callmart.churn.cases import CASE_KEY, CASE_PREDICTORS, LABEL, case_table
+from callmart.churn.catalog import read_model, write_model
 from callmart.churn.models import RANDOM_FOREST, ChurnModel, Settings
 from callmart.churn.preparation import Preparation
 from callmart.periods import DEFAULT_WINDOW, ObservationWindow
 from callmart.plans.maintenance import APPLIED_DELIVERIES
-from callmart.plans.model_study import read_model, write_model
 from callmart.plans.runs import Run
 from callmart.plans.warehouse_build import FACT_SOURCES, write_fact
-from callmart.session import run_concurrently
 from callmart.sources.store import Output, Store
 from callmart.warehouse.star import Star
 
@@ -37,9 +36,8 @@ def score_churn_risk(
     inputs = star.sources.fingerprint([*FACT_SOURCES, "phone_codes"])
     run = Run(store, {"job": "churn", "inputs": inputs, "as_of": as_of, "window": window, "model": settings}, max_steps)
 
-    fact, customers = run_concurrently(
-        spark, lambda: write_fact(run, star), lambda: run.table("customers", lambda: star.customers)
-    )
+    customers = run.table("customers", lambda: star.customers)
+    fact = write_fact(run, star, store.scan(customers))
     cases = run.table("churn_cases", lambda: case_table(store.scan(fact), store.scan(customers), window))
     split = sampling.with_split(store.scan(cases))
 

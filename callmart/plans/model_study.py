@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from callmart.churn import sampling
 from callmart.churn.cases import CASE_KEY, CASE_PREDICTORS, LABEL
+from callmart.churn.catalog import read_model, write_model
 from callmart.churn.evaluation import compare_matrices, confusion_matrix
 from callmart.churn.models import ALGORITHMS, DECISION_TREE, RANDOM_FOREST, SCORE_COLUMNS, ChurnModel, Settings
 from callmart.churn.preparation import Preparation
-from callmart.churn.tuning import best_settings, cross_validate
-from callmart.operators.frames import materialize, small_frame, union_all
+from callmart.churn.tuning import best_settings, cross_validate, trial_table
+from callmart.operators.frames import materialize, union_all
 from callmart.session import map_concurrently
 from callmart.sources.store import Output, Store
 
@@ -30,19 +31,7 @@ def model_name(algorithm: str, training_set: str) -> str:
     return f"{algorithm}_{training_set}"
 
 
-def write_model(store: Store, name: str, model: ChurnModel) -> Output:
-    """Write a model, which stays out of sight until it is published."""
-    return store.write_with(name, partial(model.save, store.spark))
-
-
-def read_model(store: Store, model: Output) -> ChurnModel:
-    """Load a model that was written to the store."""
-    return ChurnModel.load(store.spark, store.folder(model))
-
-
-def train_and_test(
-    cases: DataFrame, store: Store, algorithms: Sequence[str], training_set: str = FULL
-) -> DataFrame:
+def train_and_test(cases: DataFrame, store: Store, algorithms: Sequence[str], training_set: str = FULL) -> DataFrame:
     """Publish a model per algorithm with its predictions for the test set, and return those by ``model``."""
     split = materialize(sampling.with_split(cases), "cases")
     store.publish(*_write_tested_models(split, store, algorithms, training_set))
@@ -54,7 +43,8 @@ def train_and_test(
 
 def study_models(cases: DataFrame, store: Store) -> None:
     """Publish the case sets and, for every algorithm on every training set, the model, predictions and matrix."""
-    split = materialize(sampling.with_split(cases), "cases")
+    all_cases = store.write("churn_cases", sampling.with_split(cases))
+    split = store.scan(all_cases)
     held_out = sampling.held_out_set(split)
     targets, *case_sets = store.write_all(
         test_targets=sampling.targets(held_out),
@@ -68,7 +58,7 @@ def study_models(cases: DataFrame, store: Store) -> None:
         f"{name}_matrix": confusion_matrix(store.scan(tested[f"{name}_predictions"]), store.scan(targets))
         for name in (model_name(*pair) for pair in product(ALGORITHMS, TRAINING_SETS))
     }
-    store.publish(targets, *case_sets, *tested.values(), *store.write_all(**matrices))
+    store.publish(all_cases, targets, *case_sets, *tested.values(), *store.write_all(**matrices))
 
 
 def study_matrices(store: Store) -> DataFrame:
@@ -102,12 +92,7 @@ def tune_models(cases: DataFrame, store: Store, depths: Sequence[int] = TUNED_DE
     def retrain(settings: Settings) -> Output:
         return write_model(store, f"{settings.algorithm}_tuned", ChurnModel.train(training, settings, preparation))
 
-    rows = [
-        (t.settings.algorithm, t.settings.max_depth, t.fold, t.fold_cases, t.fold_churners, t.auc, t.settings in chosen)
-        for t in trials
-    ]
-    schema = "model string, max_depth int, fold int, fold_cases bigint, fold_churners bigint, auc double, chosen boolean"
-    report = store.write("tuning_trials", small_frame(spark, rows, schema))
+    report = store.write("tuning_trials", trial_table(spark, trials, chosen))
     store.publish(report, *map_concurrently(spark, retrain, chosen))
     return store.scan(report)
 

@@ -26,10 +26,10 @@ def warehouse_build(spark: SparkSession, input_folder: str) -> DataFrame:
 
 
 def warehouse_build_resume(spark: SparkSession, input_folder: str) -> DataFrame:
-    """Build the fact in two sittings, the first of one step only; return its records and revenue by month."""
+    """Build the fact in two sittings, stopping after its first months; return its records and revenue by month."""
     output_folder = scratch_folder(spark, "fact")
     with suppress(RunPaused):
-        build_call_fact(spark, input_folder, output_folder, months_per_step=3, max_steps=1)
+        build_call_fact(spark, input_folder, output_folder, months_per_step=3, max_steps=2)
     return fact_summary(build_call_fact(spark, input_folder, output_folder, months_per_step=3))
 
 
@@ -42,7 +42,7 @@ def report_pack_publish(spark: SparkSession, input_folder: str) -> DataFrame:
 def fact_late_call_upsert(spark: SparkSession, input_folder: str) -> DataFrame:
     """Store the fact and merge the late and corrected calls into it; return the corrected fact."""
     star, store = Star(spark, input_folder), build_call_fact(spark, input_folder, scratch_folder(spark, "fact"))
-    maintenance.apply_late_calls(store, star.sources.read("late_calls"), star.contracts, star.call_rates)
+    maintenance.apply_late_calls(store, star.sources.read("late_calls"), store.read("customer_plans"), star.call_rates)
     return store.read(FACT_TABLE).select(*FACT_COLUMNS)
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmart.churn.cases import LABEL, POINT_IN_TIME_PREDICTORS
+from callmart.churn.catalog import read_model, write_model
 from callmart.churn.models import RANDOM_FOREST, ChurnModel, Settings
 from callmart.churn.preparation import Preparation
 from callmart.operators.frames import union_all
 from callmart.operators.ordering import with_rank
 from callmart.periods import ObservationWindow
-from callmart.plans.model_study import read_model, write_model
 from callmart.session import map_concurrently
 from callmart.sources.store import Store
 
@@ -19,9 +19,14 @@ RETENTION_MODEL = "retention_model"
 RETENTION_SETTINGS = Settings(RANDOM_FOREST)
 
 
+def cases_before(cases: DataFrame, month: date) -> DataFrame:
+    """The cases whose outcome is known when ``month`` begins."""
+    return cases.where(F.col("month_start") < month)
+
+
 def train_before(cases: DataFrame, month: date, settings: Settings = RETENTION_SETTINGS) -> ChurnModel:
     """Learn preparation and model from the cases of the months before ``month``, and from nothing else."""
-    earlier = cases.where(F.col("month_start") < month)
+    earlier = cases_before(cases, month)
     return ChurnModel.train(earlier, settings, Preparation.learn(earlier, POINT_IN_TIME_PREDICTORS))
 
 

@@ -20,7 +20,8 @@ FROM fact GROUP BY ALL
 """
 
 UPDATED_CONTRACTS = f"""{WITH_STAR}, last_updates AS (
-    FROM contract_updates QUALIFY row_number() OVER (PARTITION BY phone_number ORDER BY (updated_at, update_id) DESC) = 1
+    FROM contract_updates
+    QUALIFY row_number() OVER (PARTITION BY phone_number ORDER BY (updated_at, update_id) DESC) = 1
 )
 SELECT * EXCLUDE (end_date), NULL::BIGINT AS last_update_id FROM contracts ANTI JOIN last_updates USING (phone_number)
 UNION ALL SELECT * EXCLUDE (update_id, updated_at, is_deleted), update_id FROM last_updates WHERE NOT is_deleted

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from callmart.functions import money
 from callmart.operators.frames import materialize
 from callmart.operators.joins import lookup
-from callmart.warehouse.pricing import apply_tariff
-from callmart.warehouse.records import merge_records
+from callmart.warehouse.pricing import price_traffic
 
 
 def double_billed_connections(fact: DataFrame) -> DataFrame:
@@ -32,16 +31,22 @@ def recoverable_revenue(traffic: DataFrame, customers: DataFrame, call_rates: Da
     """
     owners = (
         customers.groupBy(_digits())
-        .agg(F.count("*").alias("owners"), F.min("phone_number").alias("owner"), F.min("plan_id").alias("plan_id"))
+        .agg(
+            F.count("*").alias("owners"),
+            F.min("phone_number").alias("customer_phone"),
+            F.min("plan_id").alias("plan_id"),
+        )
         .where((F.col("owners") == 1) & (F.col("digits") != ""))
     )
     unknown = traffic.select("phone_number").distinct().join(customers, "phone_number", "left_anti")
     matches = materialize(unknown.withColumn("digits", _digits()).join(owners, "digits"), "miswritten-numbers")
-    records = lookup(traffic, matches, ["phone_number"], "inner", merge=merge_records)
+    found = materialize(lookup(traffic, matches.select("phone_number"), ["phone_number"], "left_semi"), "miswritten")
     return (
-        apply_tariff(records, call_rates)
-        .groupBy(F.col("phone_number").alias("written_as"), F.col("owner").alias("customer_phone"))
+        price_traffic(found, matches, call_rates)
+        .groupBy("phone_number")
         .agg(F.count("*").alias("record_count"), money.total("total_cost").alias("recoverable"))
+        .join(matches, "phone_number")
+        .select(F.col("phone_number").alias("written_as"), "customer_phone", "record_count", "recoverable")
     )
 
 

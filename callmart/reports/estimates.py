@@ -29,10 +29,13 @@ def approx_active_callers(traffic: DataFrame) -> DataFrame:
     )
     starts = {"day": F.col("day"), "month": dates.month_start(F.col("day")), "all": F.lit(None).cast("date")}
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
+    # A sketch's running estimate depends on the order of its rows. After a union with itself it no longer does.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
     return (
         days.select(F.inline(F.array(*periods)), "sketch")
         .groupBy("grain", "period_start")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("callers"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        .select("grain", "period_start", estimate.alias("callers"))
     )
 
 

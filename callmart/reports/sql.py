@@ -138,7 +138,9 @@ FROM elapsed
 
 CALLS_BY_CUSTOMER = f"{WITH_STAR} SELECT phone_number, count(*) AS total_calls FROM records GROUP BY ALL"
 
-CALLS_BY_CUSTOMER_MONTH = f"{_WITH_TIMED} SELECT month_num, phone_number, count(*) AS total_calls FROM timed GROUP BY ALL"
+CALLS_BY_CUSTOMER_MONTH = f"""{_WITH_TIMED}
+SELECT month_num, phone_number, count(*) AS total_calls FROM timed GROUP BY ALL
+"""
 
 CALLS_BY_TIME_OF_DAY = f"""{_WITH_TIMED}
 SELECT {TIME_OF_DAY} AS time_of_day, count(*) AS total_calls FROM timed GROUP BY ALL

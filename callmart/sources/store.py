@@ -40,6 +40,11 @@ class Output:
     columns: dict[str, str] | None = None
     partition_by: str | None = None
 
+    @property
+    def is_table(self) -> bool:
+        """Whether the folders hold rows, rather than something that saved itself."""
+        return self.columns is not None
+
     def plus(self, other: Output) -> Output:
         """This table with the rows of another write appended."""
         if other.columns != self.columns:
@@ -102,7 +107,7 @@ class Store:
     def register_views(self) -> None:
         """Make every published table available to ``spark.sql`` under its name."""
         for output in self.outputs.values():
-            if output.columns:
+            if output.is_table:
                 self.scan(output).createOrReplaceTempView(output.name)
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Output:

@@ -14,6 +14,7 @@ from callmart.streaming.rating import Rater
 from callmart.streaming.sink import publish_batches
 
 BILLS_TABLE = "running_bills"
+BILL_COLUMNS = [*POINT_IN_TIME_KEY, "total_calls", "revenue", "last_call"]
 SCORES_TABLE = "running_scores"
 
 
@@ -26,7 +27,7 @@ def start_monthly_bills(traffic: DataFrame, rater: Rater, interval: str | None =
         bills = _write_bills(rater, records)
         return [store.extended(records), store.extended(bills, replacing=bills.folders)]
 
-    return publish_batches(traffic, store, apply_batch, interval)
+    return publish_batches("bills", traffic, store, apply_batch, interval)
 
 
 def start_churn_scoring(
@@ -52,7 +53,7 @@ def start_churn_scoring(
         replaced = [store.extended(table, replacing=table.folders) for table in (bills, write_scores(bills))]
         return [store.extended(records), *replaced]
 
-    return publish_batches(traffic, store, apply_batch, interval)
+    return publish_batches("scores", traffic, store, apply_batch, interval)
 
 
 def _write_bills(rater: Rater, new_records: Output) -> Output:

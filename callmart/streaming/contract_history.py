@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callmart.functions import dates
+from callmart.operators.joins import lookup
 from callmart.operators.ordering import with_next
 from callmart.sources.store import NULL_PARTITION, Output, Store, partitions_of
 from callmart.streaming.sink import publish_batches
@@ -20,21 +21,31 @@ def contract_history(versions: DataFrame) -> DataFrame:
     """One row per update, valid until the phone's next. The last is current, unless it removed the customer."""
     distinct = versions.select(*_VERSION_COLUMNS).distinct()
     periods = with_next(distinct, "valid_to", "valid_from", key="phone_number", order=["valid_from", "update_id"])
-    return periods.withColumn("is_current", F.col("valid_to").isNull() & ~F.col("is_deleted"))
+    is_current = F.col("valid_to").isNull() & ~F.col("is_deleted")
+    return periods.withColumns({"is_current": is_current, CLOSED_IN: dates.month_start(F.col("valid_to"))})
 
 
 def start_contract_history(updates: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep ``contract_history`` current. Periods that ended before a batch's earliest update are not even read."""
+    """Keep ``contract_history`` current. A late update takes its place in the order and corrects its neighbour."""
 
     def apply_batch(versions: DataFrame) -> list[Output]:
-        reachable = []
         if HISTORY_TABLE in store:
-            months = partitions_of(versions, dates.month_start(F.col("valid_from")))
-            stored = store[HISTORY_TABLE]
-            reachable = [p for p in stored.folders if p == NULL_PARTITION or any(p >= month for month in months)]
-            versions = versions.union(store.scan(stored.only(reachable)).select(*_VERSION_COLUMNS))
-        history = contract_history(versions).withColumn(CLOSED_IN, dates.month_start(F.col("valid_to")))
-        return [store.extended(store.write(HISTORY_TABLE, history, partition_by=CLOSED_IN), replacing=reachable)]
+            return [_merged_history(store, versions)]
+        return [store.write(HISTORY_TABLE, contract_history(versions), partition_by=CLOSED_IN)]
 
     versions = updates.withColumnRenamed("updated_at", "valid_from").select(*_VERSION_COLUMNS)
-    return publish_batches(versions, store, apply_batch, interval)
+    return publish_batches("history", versions, store, apply_batch, interval)
+
+
+def _merged_history(store: Store, versions: DataFrame) -> Output:
+    """Put the updated phones in order again. Months that closed before the earliest update are not even read."""
+    months = partitions_of(versions, dates.month_start(F.col("valid_from")))
+    reachable = [
+        partition
+        for partition in store[HISTORY_TABLE].folders
+        if any(partition == NULL_PARTITION or partition >= month for month in months)
+    ]
+    recent, phones = store.scan(store[HISTORY_TABLE].only(reachable)), versions.select("phone_number").distinct()
+    touched, untouched = (lookup(recent, phones, ["phone_number"], how) for how in ("left_semi", "left_anti"))
+    history = contract_history(versions.union(touched.select(*_VERSION_COLUMNS))).unionByName(untouched)
+    return store.extended(store.write(HISTORY_TABLE, history, partition_by=CLOSED_IN), replacing=reachable)

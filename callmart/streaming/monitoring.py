@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callmart.functions import dates
-from callmart.sources.store import Store
+from callmart.sources.store import Output, Store
 from callmart.streaming.sink import publish_batches
 
 TRAFFIC_TABLE = "hourly_traffic"
@@ -24,10 +24,8 @@ def hourly_traffic(traffic: DataFrame) -> DataFrame:
 
 def start_hourly_traffic(traffic: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``hourly_traffic`` current. Spark holds the sums, which grow by 72 a day whatever the volume."""
-    return publish_batches(
-        hourly_traffic(traffic),
-        store,
-        lambda changed_hours: [store.upserted(TRAFFIC_TABLE, changed_hours, ["source", "hour_start"])],
-        interval,
-        output_mode="update",
-    )
+
+    def apply_batch(changed_hours: DataFrame) -> list[Output]:
+        return [store.upserted(TRAFFIC_TABLE, changed_hours, ["source", "hour_start"])]
+
+    return publish_batches("traffic", hourly_traffic(traffic), store, apply_batch, interval, output_mode="update")

@@ -7,10 +7,10 @@ your own.
 from pyspark.sql import DataFrame, SparkSession
 
 from callmart.churn.cases import calendar_usage, point_in_time_cases
+from callmart.churn.catalog import read_model
 from callmart.operators.frames import materialize
 from callmart.periods import DEFAULT_WINDOW
 from callmart.plans import retention
-from callmart.plans.model_study import read_model
 from callmart.sources.store import Store
 from callmart.sources.tables import Sources
 from callmart.streaming import bills, contract_history, monitoring, silence
@@ -33,7 +33,7 @@ def stream_monthly_bills(spark: SparkSession, input_folder: str) -> DataFrame:
     star, store = Star(spark, input_folder), Store.scratch(spark, "bills")
     rater = Rater(store, star.contracts, star.call_rates)
     bills.start_monthly_bills(combine_feeds(star.sources.stream), rater).awaitTermination()
-    return store.read(bills.BILLS_TABLE).select("phone_number", "month_start", "total_calls", "revenue", "last_call")
+    return store.read(bills.BILLS_TABLE).select(*bills.BILL_COLUMNS)
 
 
 def stream_hourly_traffic(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -61,8 +61,9 @@ def stream_churn_scoring(spark: SparkSession, input_folder: str) -> DataFrame:
     """Store a model of the earlier months, then refresh each customer's risk of leaving as calls arrive."""
     star, store = Star(spark, input_folder), Store.scratch(spark, "scoring")
     customers = materialize(star.customers, "customers")
-    cases = materialize(point_in_time_cases(calendar_usage(star.fact), customers, DEFAULT_WINDOW), "cases")
-    retention.publish_retention_model(cases, store, DEFAULT_WINDOW.last_month)
+    cases = point_in_time_cases(calendar_usage(star.fact), customers, DEFAULT_WINDOW)
+    earlier_cases = materialize(retention.cases_before(cases, DEFAULT_WINDOW.last_month), "cases")
+    retention.publish_retention_model(earlier_cases, store, DEFAULT_WINDOW.last_month)
 
     rater, model = Rater(store, customers, star.call_rates), read_model(store, store[retention.RETENTION_MODEL])
     bills.start_churn_scoring(combine_feeds(star.sources.stream), rater, model, DEFAULT_WINDOW).awaitTermination()

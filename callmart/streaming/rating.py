@@ -29,7 +29,8 @@ class Rater:
         priced = price_traffic(traffic, self.customers, self.call_rates).select(*FACT_COLUMNS)
         if FACT_TABLE in self.store:
             stored = self._possible_originals(traffic)
-            priced = priced.join(stored, [priced[name].eqNullSafe(stored[name]) for name in RECORD_COLUMNS], "left_anti")
+            is_repeat = [priced[name].eqNullSafe(stored[name]) for name in RECORD_COLUMNS]
+            priced = priced.join(stored, is_repeat, "left_anti")
         dated = priced.select("*", F.col("call_time").cast("date").alias("call_date"), call_month())
         return self.store.write(FACT_TABLE, dated.sortWithinPartitions(CALL_MONTH, "call_date"), CALL_MONTH)
 
@@ -44,5 +45,8 @@ class Rater:
 
 def start_call_rating(traffic: DataFrame, rater: Rater, interval: str | None = None) -> StreamingQuery:
     """Keep ``call_fact`` at one priced row per record, however late or often its rows come."""
-    store = rater.store
-    return publish_batches(traffic, store, lambda batch: [store.extended(rater.write_new_records(batch))], interval)
+
+    def apply_batch(batch: DataFrame) -> list[Output]:
+        return [rater.store.extended(rater.write_new_records(batch))]
+
+    return publish_batches("rating", traffic, rater.store, apply_batch, interval)

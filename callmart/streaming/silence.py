@@ -63,4 +63,4 @@ def start_silence_alerts(traffic: DataFrame, store: Store, interval: str | None
         spells = store.write(SPELLS_TABLE, calling_spells(batch, known))
         return [spells, store.write(ALERTS_TABLE, silences(store.scan(spells)))]
 
-    return publish_batches(traffic.select("phone_number", "call_time"), store, apply_batch, interval)
+    return publish_batches("silence", traffic.select("phone_number", "call_time"), store, apply_batch, interval)

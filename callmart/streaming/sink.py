@@ -5,10 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from callmart.sources import files
 from callmart.sources.store import Output, Store
 
 
 def publish_batches(
+    job: str,
     stream: DataFrame,
     store: Store,
     apply_batch: Callable[[DataFrame], Sequence[Output]],
@@ -23,14 +25,17 @@ def publish_batches(
     With an ``interval`` such as ``"5 minutes"`` the query runs until it is stopped. Without, it takes what has
     arrived so far and ends.
     """
+    checkpoint = f"{store.root}/_checkpoints/{job}"
+    if "batch_id" in store.notes and (store.notes["stream"] != job or not files.list_names(store.spark, checkpoint)):
+        raise ValueError(f"{store.root} can only be continued by stream {store.notes['stream']}, from its checkpoint.")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.notes.get("batch_id", -1):
-            store.publish(*apply_batch(batch), batch_id=batch_id)
+            store.publish(*apply_batch(batch), stream=job, batch_id=batch_id)
         else:
             # Stateful operators upstream save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()
+    return writer.option("checkpointLocation", checkpoint).start()

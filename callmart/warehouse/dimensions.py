@@ -26,7 +26,7 @@ def current_contracts(contracts: DataFrame) -> DataFrame:
 
 def end_date() -> Column:
     """The contract's first day without service. Null means open, which an unreadable date also counts as."""
-    return dates.parse_date(F.col("contract_end_date"))
+    return dates.parse_date(F.col("contract_end_date")).alias("end_date")
 
 
 def with_age_and_tenure(contracts: DataFrame, as_of: date) -> DataFrame:
@@ -34,7 +34,7 @@ def with_age_and_tenure(contracts: DataFrame, as_of: date) -> DataFrame:
     measured_on = F.lit(as_of)
     age = dates.whole_years_between(F.col("dob"), measured_on)
     tenure = dates.years_between(F.col("contract_start_date"), F.coalesce("end_date", measured_on))
-    return contracts.withColumn("end_date", end_date()).withColumns({"age": age, "years_under_contract": tenure})
+    return contracts.select("*", end_date()).withColumns({"age": age, "years_under_contract": tenure})
 
 
 def with_area(rows: DataFrame, phone_codes: DataFrame) -> DataFrame:

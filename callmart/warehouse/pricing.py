@@ -21,13 +21,17 @@ def call_month(time: str = "call_time") -> Column:
 
 
 def tariffs(call_rates: DataFrame) -> DataFrame:
-    """The price list, ready to join: ``plan_id, call_type, cost_per_minute, cents_per_minute``."""
-    return broadcast_if_small(call_rates).select(
-        "plan_id",
-        F.col("call_type_id").alias("call_type"),
-        "cost_per_minute",
-        money.to_cents(F.col("cost_per_minute")).alias("cents_per_minute"),
+    """The price list, ready to join: ``plan_id, call_type, cost_per_minute, cents_per_minute``.
+
+    A pair that is listed twice must not double its calls. It counts once, or not at all if the prices differ.
+    """
+    prices = (
+        call_rates.groupBy("plan_id", F.col("call_type_id").alias("call_type"))
+        .agg(F.min("cost_per_minute").alias("cost_per_minute"), F.max("cost_per_minute").alias("highest"))
+        .where(F.col("cost_per_minute") == F.col("highest"))
+        .drop("highest")
     )
+    return broadcast_if_small(prices.withColumn("cents_per_minute", money.to_cents(F.col("cost_per_minute"))))
 
 
 def apply_tariff(records: DataFrame, call_rates: DataFrame) -> DataFrame:
@@ -57,7 +61,7 @@ def price_by_contract_in_force(traffic: DataFrame, contracts: DataFrame, call_ra
     ``status`` is no_contract if none had started, after_end if it had already ended, and otherwise in_force.
     """
     call_date = F.col("call_time").cast("date")
-    versions = contracts.select("phone_number", "contract_start_date", "plan_id", end_date().alias("end_date")).distinct()
+    versions = contracts.select("phone_number", "contract_start_date", "plan_id", end_date()).distinct()
     matched = as_of_lookup(traffic, versions, "phone_number", call_date, "contract_start_date", merge=merge_records)
     status = (
         F.when(F.col("contract_start_date").isNull(), "no_contract")

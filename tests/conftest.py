@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from callmart.session import build_session
 from callmart.sources.store import Store
 from tests import awkward
-from tests.support import session_settings, write_input
+from tests.support import AS_IF_LARGE, DAYLIGHT_SAVING_ZONE, session_settings, write_input
 
 
 @pytest.fixture(scope="session")
@@ -60,14 +60,11 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Plan as for tables that are too large to broadcast or to fit one partition."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def daylight_saving_zone(spark: SparkSession) -> Iterator[None]:
-    """A session zone in which 2021-03-28 has no hour from 01:00 to 02:00."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Dublin"}):
+    with session_settings(spark, DAYLIGHT_SAVING_ZONE):
         yield

@@ -21,6 +21,11 @@ from callmart.sources.csv_import import export_header
 from callmart.sources.schemas import SCHEMAS
 from callmart.sources.store import Store
 
+# Plans as for tables that are too large to broadcast or to fit one partition.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# A zone in which 2021-03-28 has no hour from 01:00 to 02:00.
+DAYLIGHT_SAVING_ZONE = {"spark.sql.session.timeZone": "Europe/Dublin"}
+
 # The columns by which each report is sorted. A minus means descending.
 REPORT_ORDER = {
     "revenue_by_quarter": ["-revenue"],

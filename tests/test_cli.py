@@ -58,11 +58,12 @@ def test_jobs_on_the_raw_tables(spark, awkward_folder, store, command, published
     assert not Store(spark, store.root).read(published).isEmpty()
 
 
-def test_one_stored_model_serves_the_list_and_the_stream(spark, warehouse, awkward_folder, store):
+def test_one_stored_model_serves_the_list_and_the_stream(spark, capsys, warehouse, awkward_folder, store):
     assert main(["train-retention-model", warehouse, store.root]) == 0
     assert main(["retention-list", warehouse, store.root]) == 0
     assert main(["stream-scores", awkward_folder, store.root]) == 0
     assert {"retention_list", "running_scores"} <= set(Store(spark, store.root).outputs)
+    assert "algorithm -> random_forest" in printed_by(capsys, "list-models", store.root)
 
 
 def test_an_import_can_be_queried_by_name(spark, capsys, tmp_path, store):

@@ -37,7 +37,8 @@ def test_ratio_rounds_only_once(spark):
 
 def test_only_exact_dates_are_parsed(spark):
     unreadable = ["", None, "2021-3-1", "2021-02-30", "01/03/2021", "2021-03-01 ", "2021-03-01\n", "2021", "0000-01-01"]
-    parsed = evaluate(spark, dates.parse_date(F.col("t")), "t string", [(text,) for text in ["2020-02-29", *unreadable]])
+    texts = [(text,) for text in ["2020-02-29", *unreadable]]
+    parsed = evaluate(spark, dates.parse_date(F.col("t")), "t string", texts)
     assert parsed == [date(2020, 2, 29)] + [None] * len(unreadable)
 
 
@@ -65,7 +66,8 @@ def test_months_between_times_follow_the_wall_clock(spark, daylight_saving_zone)
         (at("2021-03-27 23:00:00"), at("2021-03-28 02:43:11.999999")): "0.00",
     }
     months = F.round(dates.months_between_times(F.col("a"), F.col("b")), 2)
-    assert evaluate(spark, months, "a timestamp_ntz, b timestamp_ntz", expected) == list(map(Decimal, expected.values()))
+    measured = evaluate(spark, months, "a timestamp_ntz, b timestamp_ntz", expected)
+    assert measured == [Decimal(value) for value in expected.values()]
 
 
 def test_an_hour_that_the_session_zone_skips_is_kept(spark, daylight_saving_zone):

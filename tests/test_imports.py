@@ -16,7 +16,7 @@ TRICKY_CHARACTERS = '",\n\r\0 \\#0é😀'
 TRICKY_TEXTS = [None, "NA", *("".join(text) for size in range(4) for text in product(TRICKY_CHARACTERS, repeat=size))]
 
 
-def test_imported_tables_equal_their_originals_and_serve_as_input(spark, tmp_path, awkward_folder, daylight_saving_zone):
+def test_imported_tables_are_unchanged_and_serve_as_input(spark, tmp_path, awkward_folder, daylight_saving_zone):
     for table in EXPORTED_TABLES:
         write_export(tmp_path, table, awkward.TABLES[table])
     imported = import_exports(spark, str(tmp_path), str(tmp_path / "imported"))

@@ -77,9 +77,9 @@ def test_a_second_run_replaces_warehouse_and_reports(spark, awkward_folder, empt
     assert Store(spark, str(tmp_path / "pack")).read("monthly_bills").isEmpty()
 
 
-@pytest.mark.parametrize("finished_steps", [0, 1, 2, 3])
+@pytest.mark.parametrize("finished_steps", [0, 1, 2, 3, 4])
 def test_a_build_continues_wherever_it_stopped(spark, awkward_folder, store, finished_steps):
-    steps = 3
+    steps = 4
     stop = crash_in("write", finished_steps, when_done=True) if finished_steps < steps else crash_in("publish")
     with stop:
         build_call_fact(spark, awkward_folder, store.root, months_per_step=3)
@@ -94,7 +94,7 @@ def test_a_build_continues_wherever_it_stopped(spark, awkward_folder, store, fin
 def test_steps_are_not_reused_once_the_input_has_changed(spark, store, tmp_path):
     folder = write_input(tmp_path / "input", **awkward.TABLES)
     with pytest.raises(RunPaused):
-        build_call_fact(spark, folder, store.root, months_per_step=3, max_steps=2)
+        build_call_fact(spark, folder, store.root, months_per_step=3, max_steps=3)
     add_file(Path(folder), "calls", [EXTRA_CALL])
     build_call_fact(spark, folder, store.root, months_per_step=3)
     assert_matches_sql(stored_fact(spark, store.root), sql.CALL_FACT, folder)
@@ -129,7 +129,8 @@ def test_late_calls_give_the_same_fact_in_any_order_and_after_a_stop(spark, awkw
     after = apply("delivery_id > 3")
     assert apply("true").version == after.version
     assert_matches_sql(stored_fact(spark, store.root), sql.CORRECTED_CALL_FACT, awkward_folder)
-    assert_same_rows(after.read("date_dim").select("date_long"), after.read(FACT_TABLE)[["call_time"]].dropna().distinct())
+    call_times = after.read(FACT_TABLE).select("call_time").dropna().distinct()
+    assert_same_rows(after.read("date_dim").select("date_long"), call_times)
     assert after[FACT_TABLE].folders["2021-04-01"] == before[FACT_TABLE].folders["2021-04-01"]
 
 

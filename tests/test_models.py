@@ -122,7 +122,8 @@ def test_the_study_agrees_with_its_stored_predictions(spark, cases, split, store
 
 
 def test_a_matrix_has_all_four_cells(spark):
-    labels = small_frame(spark, [("a", 1, 0), ("a", 2, 1), ("b", 1, 0)], "phone_number string, month_num int, churned int")
+    rows = [("a", 1, 0), ("a", 2, 1), ("b", 1, 0)]
+    labels = small_frame(spark, rows, "phone_number string, month_num int, churned int")
     matrix = confusion_matrix(labels.withColumn("prediction", F.lit(0)), labels)
     assert rows_of(matrix) == [(0, 0, 2, 2), (0, 1, 0, 2), (1, 0, 1, 1), (1, 1, 0, 1)]
 
@@ -219,7 +220,11 @@ def test_model_jobs_cope_with_little_or_no_data(spark, query, scant_folder):
     assert [(len(query(spark, scant_folder).collect()),)] == sql_rows(ROW_COUNTS[query], scant_folder)
 
 
-def test_rules_and_bands_cover_all_cases_of_little_or_no_data(spark, scant_folder):
-    rules, bands = (query(spark, scant_folder).collect() for query in (queries.churn_tree_rules, queries.churn_risk_bands))
+def test_rules_cover_all_cases_of_little_or_no_data(spark, scant_folder):
+    rules = queries.churn_tree_rules(spark, scant_folder).collect()
     assert sum(rule.case_count + rule.test_cases for rule in rules) == len(sql_rows(SPLIT_BY_CASE, scant_folder))
-    assert [(sum(band.case_count for band in bands),)] == sql_rows(ROW_COUNTS[queries.churn_monthly_backtest], scant_folder)
+
+
+def test_bands_cover_all_cases_of_little_or_no_data(spark, scant_folder):
+    banded = sum(band.case_count for band in queries.churn_risk_bands(spark, scant_folder).collect())
+    assert [(banded,)] == sql_rows(ROW_COUNTS[queries.churn_monthly_backtest], scant_folder)

@@ -90,7 +90,8 @@ def test_as_of_lookup_equals_a_range_join(spark, skewed):
 
 
 def test_the_longest_prefix_wins_even_with_a_null(spark):
-    codes = small_frame(spark, [(5, "five"), (52, "fifty-two"), (529, None), (5555, "too long")], "code int, area string")
+    listed = [(5, "five"), (52, "fifty-two"), (529, None), (5555, "too long")]
+    codes = small_frame(spark, listed, "code int, area string")
     areas = {"5": "five", "51": "five", "521": "fifty-two", "5290": None, "5555": "five", "05": None, "": None}
     rows = small_frame(spark, [(text,) for text in areas], "text string")
     assert_same_rows(joins.longest_prefix_lookup(rows, F.col("text"), codes, "code", 3), areas.items())

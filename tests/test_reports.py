@@ -10,12 +10,13 @@ from callmart.periods import ObservationWindow
 from callmart.reports import queries
 from callmart.reports.bills import itemized_bill
 from callmart.reports.customers import customers_with_tenure
+from callmart.reports.estimates import approx_active_callers
 from callmart.reports.sql import CUSTOMER_REVENUE_RANK
 from callmart.reports.usage import priced_usage_of
 from callmart.warehouse.sql import WITH_STAR
 from callmart.warehouse.star import Star
 from tests.awkward import BACKDATED, LEAVER, on
-from tests.support import rows_of, sql_rows
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 
 def test_the_bill_of_one_phone_and_month(spark, awkward_folder):
@@ -51,6 +52,16 @@ def test_caller_estimates_are_within_five_percent(spark, any_folder):
     assert estimates == {period: pytest.approx(len(phones), rel=0.05) for period, phones in callers.items()}
 
 
+def test_large_caller_estimates_ignore_order_and_repeats(spark):
+    phones = 50_000
+    traffic = spark.range(phones).selectExpr(
+        "string(id) AS phone_number", "timestamp_ntz'2021-01-01' + id % 31 * INTERVAL 1 DAY AS call_time"
+    )
+    estimated = approx_active_callers(traffic)
+    assert estimated.where("grain = 'all'").first().callers == pytest.approx(phones, rel=0.05)
+    assert_same_rows(approx_active_callers(traffic.union(traffic).repartition(5)), estimated)
+
+
 def test_cost_quantiles_are_within_a_thousandth_of_the_rows(spark, any_folder):
     priced = f"{WITH_STAR} SELECT call_type, list(total_cost) FROM fact WHERE total_cost IS NOT NULL GROUP BY 1"
     costs = {call_type: sorted(values) for call_type, values in sql_rows(priced, any_folder)}

@@ -86,6 +86,13 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_folder(cluster, "anything")
 
 
+def test_a_local_session_without_a_shared_folder_gets_one():
+    local = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.side_effect": [None, "/made"]})
+    local.sparkContext.master = "local[2]"
+    assert scratch_folder(local, "anything").startswith("/made/callmart/anything-")
+    local.sparkContext.setCheckpointDir.assert_called_once()
+
+
 def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "billing")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from callmart.churn.cases import POINT_IN_TIME_KEY, calendar_usage, point_in_time_cases
+from callmart.churn.cases import calendar_usage, point_in_time_cases
 from callmart.churn.sql import POINT_IN_TIME_CASES
 from callmart.operators.frames import materialize
 from callmart.periods import DEFAULT_WINDOW
@@ -76,7 +76,7 @@ def test_monthly_bills(spark, folder, tmp_path, as_if_large):
         return bills.start_monthly_bills(combine_feeds(sources.stream), Rater(store, star.contracts, star.call_rates))
 
     running = run_in_waves(spark, folder, tmp_path, start).read(bills.BILLS_TABLE)
-    assert_matches_sql(running.select(*POINT_IN_TIME_KEY, "total_calls", "revenue", "last_call"), sql.RUNNING_BILLS, folder)
+    assert_matches_sql(running.select(*bills.BILL_COLUMNS), sql.RUNNING_BILLS, folder)
 
 
 def test_hourly_traffic(spark, folder, tmp_path):
@@ -113,6 +113,14 @@ def test_a_running_query_splits_and_withdraws_silences(spark, store, tmp_path):
         running.stop()
 
 
+def test_an_output_folder_belongs_to_one_stream_and_its_checkpoint(spark, awkward_folder, store):
+    traffic = combine_feeds(Sources(spark, awkward_folder).stream)
+    store.publish(stream="traffic", batch_id=4)
+    for start in (silence.start_silence_alerts, monitoring.start_hourly_traffic):
+        with pytest.raises(ValueError, match="only be continued"):
+            start(traffic, store)
+
+
 def test_contract_history(spark, folder, tmp_path, as_if_large):
     def start(sources: Sources, store: Store) -> StreamingQuery:
         return contract_history.start_contract_history(sources.stream("contract_updates"), store)

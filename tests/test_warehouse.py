@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callmart.churn.cases import case_table, repeated_case_ids
 from callmart.periods import DEFAULT_WINDOW
 from callmart.warehouse import queries
+from callmart.warehouse.pricing import price_traffic
 from callmart.warehouse.quality import merge_reconciliation, uncovered_call_times
 from callmart.warehouse.records import classify_calls
 from callmart.warehouse.star import Star
@@ -37,9 +38,16 @@ def test_types_and_costs(star):
     assert_same_rows(found, [(name, kind, Decimal(cost)) for name, (kind, cost) in expected.items()])
 
 
+def test_a_repeated_tariff_adds_no_record(star):
+    rival_prices = star.call_rates.where("call_type_id = 3").withColumn("cost_per_minute", F.lit(Decimal("9.99")))
+    fact = price_traffic(star.traffic, star.contracts, star.call_rates.union(star.call_rates).union(rival_prices))
+    undisputed_cost = F.when(F.col("call_type") != 3, F.col("total_cost"))
+    assert_same_rows(fact.select("connection_id", "total_cost"), star.fact.select("connection_id", undisputed_cost))
+
+
 def test_peak_hours_can_be_changed(star):
-    early = classify_calls(star.sources.read("calls"), peak_hours=(8, 16))
-    assert_same_rows(early.where("connection_id IN ('c1', 'c3')").select("call_type", "connection_id"), [(1, "c1"), (2, "c3")])
+    early = classify_calls(star.sources.read("calls").where("connection_id IN ('c1', 'c3')"), peak_hours=(8, 16))
+    assert_same_rows(early.select("connection_id", "call_type"), [("c1", 1), ("c3", 2)])
 
 
 def test_a_record_remembers_its_feeds(star):
@@ -91,5 +99,6 @@ def test_the_fact_stays_in_the_jvm_and_never_sorts_to_join(spark, sample_folder,
 
 def test_the_switchboard_does_not_unbalance_the_fact(spark, large_folder, as_if_large):
     switchboard = F.count_if(F.col("phone_number") == "03 00000 1000")
-    per_task = [count for _, count in rows_of(Star(spark, large_folder).fact.groupBy(F.spark_partition_id()).agg(switchboard))]
+    tasks = Star(spark, large_folder).fact.groupBy(F.spark_partition_id()).agg(switchboard)
+    per_task = [count for _, count in rows_of(tasks)]
     assert max(per_task) < 0.15 * sum(per_task)
