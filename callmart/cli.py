@@ -52,6 +52,13 @@ def build_warehouse(
     return warehouse_build.warehouse_summary(store, store.outputs)
 
 
+def restate_bills(spark: SparkSession, source: str, warehouse: str, output: str) -> DataFrame:
+    """Publish what the late calls that are not yet in the warehouse will do to the monthly bills."""
+    store, late_calls = Store(spark, warehouse), Sources(spark, source).read("late_calls")
+    changed = maintenance.pending_bill_adjustments(store, late_calls, store.read("customers"), store.read("call_rates"))
+    return Store(spark, output).save("bill_adjustments", changed)
+
+
 def apply_late_calls(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
     """Merge late and corrected calls into the warehouse."""
     store, late_calls = Store(spark, warehouse), Sources(spark, source).read("late_calls")
@@ -190,6 +197,7 @@ COMMANDS = (
     import_csv,
     import_call_files,
     build_warehouse,
+    restate_bills,
     apply_late_calls,
     apply_contract_updates,
     publish_reports,

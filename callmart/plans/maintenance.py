@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmart.operators.frames import materialize
-from callmart.operators.joins import lookup
 from callmart.operators.versions import latest_per_key, newer_than
 from callmart.session import run_concurrently
 from callmart.sources.store import Output, Store, is_in_partitions, partitions_of
-from callmart.warehouse.corrections import DELIVERY_ORDER, affected_records, corrected_traffic
+from callmart.warehouse import corrections
 from callmart.warehouse.dimensions import CONTRACT_COLUMNS, date_dimension
 from callmart.warehouse.pricing import CALL_MONTH, FACT_TABLE, call_month, price_traffic
 
@@ -29,24 +28,34 @@ def apply_late_calls(store: Store, late_calls: DataFrame, customers: DataFrame,
     """Merge late and corrected calls into the stored fact, so that it equals a rebuild from corrected sources.
 
     A correction can move a call to another month, so the whole fact is searched for the delivered ids. Only the
-    months that lose or gain a record are written again.
+    months in which one is found are written again; other months just gain a few files.
     """
-    deliveries = _unapplied(store, APPLIED_DELIVERIES, late_calls, "connection_id", DELIVERY_ORDER)
+    deliveries = _new_deliveries(store, late_calls)
     if deliveries.isEmpty():
         return
-    ids = deliveries.select("connection_id")
-    affected = affected_records(store.read(FACT_TABLE), deliveries)
-    months = partitions_of(affected.select("call_time").union(deliveries.select("call_time")), call_month())
-
-    unaffected = lookup(store.scan(store[FACT_TABLE].only(months)), ids, ["connection_id"], "left_anti")
-    corrected = price_traffic(corrected_traffic(affected, deliveries), customers, call_rates).select("*", call_month())
-    rewritten, applied = run_concurrently(
+    affected = corrections.affected_records(store.read(FACT_TABLE), deliveries)
+    months = partitions_of(affected, call_month())
+
+    unaffected = corrections.unaffected_records(store.scan(store[FACT_TABLE].only(months)), deliveries)
+    corrected = price_traffic(corrections.corrected_traffic(affected, deliveries), customers, call_rates)
+    records = unaffected.unionByName(corrected.select("*", call_month()))
+    receipts = deliveries.select("connection_id", *corrections.DELIVERY_ORDER)
+    written, applied = run_concurrently(
         store.spark,
-        lambda: store.write(FACT_TABLE, unaffected.unionByName(corrected), partition_by=CALL_MONTH),
-        lambda: store.upserted(APPLIED_DELIVERIES, deliveries.select(*ids.columns, *DELIVERY_ORDER), ids.columns),
+        lambda: store.write(FACT_TABLE, records, partition_by=CALL_MONTH),
+        lambda: store.upserted(APPLIED_DELIVERIES, receipts, ["connection_id"]),
     )
-    dimensions = [_redated(store, rewritten, months)] if "date_dim" in store else []
-    store.publish(store.extended(rewritten, replacing=months), applied, *dimensions)
+    dimensions = [_redated(store, written, months)] if "date_dim" in store else []
+    store.publish(store.extended(written, replacing=months), applied, *dimensions)
+
+
+def pending_bill_adjustments(
+    store: Store, late_calls: DataFrame, customers: DataFrame, call_rates: DataFrame
+) -> DataFrame:
+    """The bills that :func:`apply_late_calls` would change now, with the amount to charge or refund."""
+    deliveries, fact = _new_deliveries(store, late_calls), store.read(FACT_TABLE)
+    affected = corrections.affected_records(fact, deliveries)
+    return corrections.restated_bills(fact, corrections.bill_changes(affected, deliveries, customers, call_rates))
 
 
 def load_contracts(store: Store, contracts: DataFrame) -> None:
@@ -70,14 +79,20 @@ def apply_contract_updates(store: Store, updates: DataFrame) -> None:
     store.publish(*written)
 
 
+def _new_deliveries(store: Store, late_calls: DataFrame) -> DataFrame:
+    return _unapplied(store, APPLIED_DELIVERIES, late_calls, "connection_id", corrections.DELIVERY_ORDER)
+
+
 def _unapplied(store: Store, applied_table: str, messages: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The last message of each key, unless that or a later one has been applied already."""
     latest = latest_per_key(messages, [key], order)
     if applied_table in store:
         latest = newer_than(latest, store.read(applied_table), key, order)
     return materialize(latest, "messages")
 
 
-def _redated(store: Store, rewritten: Output, months: Sequence[str]) -> Output:
-    """The date dimension with the moments of some months taken anew from their rewritten records."""
-    other_months = store.read("date_dim").where(~is_in_partitions(call_month("date_long"), months))
-    return store.write("date_dim", other_months.union(date_dimension(store.scan(rewritten))))
+def _redated(store: Store, written: Output, replaced_months: Sequence[str]) -> Output:
+    """The date dimension without the moments of the replaced months, and with those of the written records."""
+    kept = store.read("date_dim").select(F.col("date_long").alias("call_time"))
+    kept = kept.where(~is_in_partitions(call_month(), replaced_months))
+    return store.write("date_dim", date_dimension(kept.union(store.scan(written).select("call_time"))))

@@ -28,6 +28,11 @@ def affected_records(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     return materialize(merge_records(found), "affected-records")
 
 
+def unaffected_records(fact: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows of the fact under all other ids."""
+    return lookup(fact, deliveries.select("connection_id"), ["connection_id"], "left_anti")
+
+
 def corrected_traffic(affected: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The traffic that takes the place of the affected records."""
     vouched_for = affected.where(F.col("voicemail_rows") + F.col("service_rows") > 0)

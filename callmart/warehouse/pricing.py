@@ -15,9 +15,9 @@ FACT_COLUMNS = [*RECORD_COLUMNS, "plan_id", "cost_per_minute", "total_cost"]
 CALL_MONTH = "call_month"
 
 
-def call_month(time: str = "call_time") -> Column:
+def call_month() -> Column:
     """The partition of the stored fact that a record belongs to; null for a record without a time."""
-    return dates.month_start(F.col(time)).alias(CALL_MONTH)
+    return dates.month_start(F.col("call_time")).alias(CALL_MONTH)
 
 
 def tariffs(call_rates: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """The command line, from raw tables to reports, models and streams."""
 
 import pytest
+from pyspark.sql import DataFrame
 
 from callmart.cli import EXIT_PAUSED, main
 from callmart.sources.store import Store
+from callmart.warehouse.sql import BILL_ADJUSTMENTS
 from tests import awkward
-from tests.support import write_export
+from tests.support import assert_matches_sql, write_export
 
 
 @pytest.fixture(scope="module")
@@ -23,10 +25,22 @@ def printed_by(capsys, *arguments: str) -> str:
     return capsys.readouterr().out
 
 
-def test_questions_to_the_warehouse(capsys, warehouse, awkward_folder):
+def test_questions_to_the_warehouse(capsys, warehouse):
     assert "|122" in printed_by(capsys, "sql", warehouse, "SELECT max(age) FROM customers")
     assert "|0.25" in printed_by(capsys, "bill", warehouse, awkward.LEAVER, "1")
+
+
+def test_bills_are_restated_until_the_late_calls_are_applied(spark, capsys, awkward_folder, store, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+
+    def adjustments() -> DataFrame:
+        assert main(["restate-bills", awkward_folder, warehouse, store.root]) == 0
+        return Store(spark, store.root).read("bill_adjustments")
+
+    assert main(["build-warehouse", awkward_folder, warehouse, "--as-of", "2023-10-31"]) == 0
+    assert_matches_sql(adjustments(), BILL_ADJUSTMENTS, awkward_folder)
     assert "2021-06-01" in printed_by(capsys, "apply-late-calls", awkward_folder, warehouse)
+    assert adjustments().isEmpty()
     assert "call_month=2020-11-01" in printed_by(capsys, "list-superseded", warehouse)
 
 
