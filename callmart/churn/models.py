@@ -8,12 +8,11 @@ predict the same class. With few leavers that is nearly all of them, and every c
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from math import inf
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
@@ -121,33 +120,15 @@ class ChurnModel:
 
 
 def _with_features(cases: DataFrame, settings: Settings, preparation: Preparation) -> DataFrame:
-    prepared = cases.withColumns({f"{name}_value": column for name, column in preparation.columns().items()})
-    suffix = "value"
     if settings.algorithm == NAIVE_BAYES:
-        prepared, suffix = _with_indicators(prepared, preparation), "indicators"
-    assembler = VectorAssembler(inputCols=[f"{name}_{suffix}" for name in preparation.predictors], outputCol="features")
-    return assembler.transform(prepared).select(*cases.columns, "features")
-
-
-def _with_indicators(prepared: DataFrame, preparation: Preparation) -> DataFrame:
-    """One-hot encode deciles and categories, which makes multinomial naive Bayes a categorical one."""
-    scales = preparation.scales
-    binned = Bucketizer(
-        inputCols=[f"{name}_value" for name in scales],
-        outputCols=[f"{name}_level" for name in scales],
-        splitsArray=[[-inf, *map(scale.scaled, scale.deciles), inf] for scale in scales.values()],
-    ).transform(prepared)
-    # With the number of levels in the metadata, the encoder's fit reads no data.
-    levels = [
-        F.col(f"{name}_value").alias(
-            f"{name}_level", metadata={"ml_attr": {"type": "nominal", "num_vals": len(codes.values)}}
-        )
-        for name, codes in preparation.codes.items()
-    ]
-    levelled = binned.select("*", *levels)
-    encoder = OneHotEncoder(
-        inputCols=[f"{name}_level" for name in preparation.predictors],
-        outputCols=[f"{name}_indicators" for name in preparation.predictors],
-        dropLast=False,
-    )
-    return encoder.fit(levelled).transform(levelled)
+        return _with_indicators(cases, preparation)
+    return cases.withColumn("features", array_to_vector(F.array(*preparation.columns.values())))
+
+
+def _with_indicators(cases: DataFrame, preparation: Preparation) -> DataFrame:
+    """One feature per decile and category value, which makes multinomial naive Bayes a categorical one."""
+    rules = preparation.scales | preparation.codes
+    vocabulary = [f"{name}={level}" for name, rule in rules.items() for level in range(rule.level_count)]
+    levels = [F.concat(F.lit(f"{name}="), rule.level(F.col(name))) for name, rule in rules.items()]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="levels", outputCol="features")
+    return encoder.transform(cases.withColumn("levels", F.array(*levels))).drop("levels")

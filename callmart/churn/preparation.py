@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,21 @@ class Scale:
     low: float = 0.0
     span: float = 1.0
     mean: float = 0.0
-    deciles: Sequence[float] = (0.0,)
+    deciles: Sequence[float] = ()
+
+    @property
+    def level_count(self) -> int:
+        """The number of bins between the training deciles."""
+        return len(self.deciles) + 1
 
     def apply(self, values: Column) -> Column:
         """The scaled column, never null."""
-        return (F.coalesce(values.cast("double"), F.lit(self.mean)) - self.low) / self.span
+        return (self._filled(values) - self.low) / self.span
+
+    def level(self, values: Column) -> Column:
+        """The bin of each value, counted from 0."""
+        filled = self._filled(values)
+        return sum(((filled > decile).cast("int") for decile in self.deciles), F.lit(0))
 
     def scaled(self, value: float) -> float:
         """One value on the scale."""
@@ -38,6 +49,9 @@ class Scale:
         """A value of the scale in the quantity's own unit."""
         return value * self.span + self.low
 
+    def _filled(self, values: Column) -> Column:
+        return F.coalesce(values.cast("double"), F.lit(self.mean))
+
 
 @dataclass(frozen=True)
 class Codes:
@@ -49,10 +63,19 @@ class Codes:
 
     values: Sequence[str | None]
 
+    @property
+    def level_count(self) -> int:
+        """The number of codes."""
+        return len(self.values)
+
     def apply(self, values: Column) -> Column:
         """The coded column, never null."""
+        return self.level(values).cast("double")
+
+    def level(self, values: Column) -> Column:
+        """The code of each value as a whole number."""
         position = F.array_position(F.lit(list(self.values)).cast("array<string>"), values.cast("string"))
-        return F.when(position > 0, position - 1).otherwise(self.values.index(None)).cast("double")
+        return F.when(position > 0, position - 1).otherwise(self.values.index(None))
 
 
 @dataclass(frozen=True)
@@ -97,6 +120,7 @@ class Preparation:
         """The share of leavers among the training cases, 0 if there were no cases."""
         return self.churner_count / max(self.case_count, 1)
 
+    @cached_property
     def columns(self) -> dict[str, Column]:
         """The prepared value of each predictor, in their order."""
         rules = self.scales | self.codes
@@ -104,7 +128,7 @@ class Preparation:
 
     def prepared_values(self, cases: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per case and predictor: the ``keep`` columns, ``attribute_name`` and ``prepared_value``."""
-        by_name = F.map_from_arrays(F.lit(list(self.predictors)), F.array(*self.columns().values()))
+        by_name = F.map_from_arrays(F.lit(list(self.predictors)), F.array(*self.columns.values()))
         return cases.select(*keep, F.explode(by_name).alias("attribute_name", "prepared_value"))
 
 

@@ -104,5 +104,8 @@ def _nearest(centres: Sequence[Point]) -> Column:
 
 
 def _squared_distances(centres: Sequence[Point]) -> Column:
-    squares = [sum((F.col(name) - at) ** 2 for name, at in zip(SHARES, centre, strict=True)) for centre in centres]
-    return F.array(*squares).cast("array<double>")
+    def squared_distance(centre: Column) -> Column:
+        gaps = F.zip_with(F.array(*SHARES), centre, lambda share, mean: share - mean)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+
+    return F.transform(F.lit(list(centres)).cast("array<array<double>>"), squared_distance)

@@ -55,7 +55,7 @@ def share(part: int, whole: int) -> Decimal | None:
 
 def test_preparation_keeps_the_order_of_quantities_and_the_identity_of_categories(spark, split, tmp_path):
     Preparation.learn(sampling.training_set(split), CASE_PREDICTORS).save(spark, str(tmp_path))
-    for name, prepared in Preparation.load(spark, str(tmp_path)).columns().items():
+    for name, prepared in Preparation.load(spark, str(tmp_path)).columns.items():
         pairs = rows_of(split.select(name, prepared.alias("prepared")).distinct().orderBy(name))
         assert len({value for value, _ in pairs}) == len(pairs) and None not in [result for _, result in pairs]
         results = [result for value, result in pairs if value is not None]
@@ -66,7 +66,7 @@ def test_preparation_keeps_the_order_of_quantities_and_the_identity_of_categorie
 def test_prepared_values_do_not_depend_on_the_layout_of_the_rows(split):
     training = sampling.training_set(split)
     one, other = (Preparation.learn(rows, CASE_PREDICTORS) for rows in (training, training.repartition(7)))
-    assert_same_rows(split.select(*one.columns().values()), split.select(*other.columns().values()))
+    assert_same_rows(split.select(*one.columns.values()), split.select(*other.columns.values()))
 
 
 def test_an_identifier_is_refused_as_a_category(spark):
