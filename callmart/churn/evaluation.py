@@ -5,7 +5,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmart.churn.cases import CASE_KEY, LABEL
+from callmart.churn.preparation import Preparation
 from callmart.functions import money
+from callmart.operators.frames import small_frame
 from callmart.operators.ordering import with_tile
 
 
@@ -86,3 +88,27 @@ def risk_bands(scored: DataFrame, bands: int = 100) -> DataFrame:
         (reached / F.sum("case_count").over(from_the_top)).alias("churn_precision"),
         F.try_divide(reached, F.sum("churners").over(Window.partitionBy())).alias("churn_recall"),
     ).orderBy(F.desc("risk_from"))
+
+
+def feature_drift(preparation: Preparation, training: DataFrame, current: DataFrame) -> DataFrame:
+    """How far each predictor's distribution has moved between two sets of cases; the largest move first.
+
+    The measure is the population stability index over the preparation's bins. By the usual rule of thumb, a model
+    should be trained again above 0.25. It is null if either set is empty.
+    """
+    levels = F.map_from_arrays(F.lit(list(preparation.levels)), F.array(*preparation.levels.values()))
+    both = training.withColumn("is_current", F.lit(False)).unionByName(current.withColumn("is_current", F.lit(True)))
+    bins = (
+        both.select("is_current", F.explode(levels).alias("attribute_name", "level"))
+        .groupBy("attribute_name", "level")
+        .agg(F.count_if(~F.col("is_current")).alias("before"), F.count_if("is_current").alias("now"))
+    )
+
+    def share(cases: str) -> Column:
+        # An empty bin counts as half a case, which keeps the logarithm finite.
+        return F.try_divide(F.greatest(cases, F.lit(0.5)), F.sum(cases).over(Window.partitionBy("attribute_name")))
+
+    moves = bins.withColumn("move", (share("now") - share("before")) * F.log(share("now") / share("before")))
+    indexes = moves.groupBy("attribute_name").agg(F.sum("move").alias("stability_index"))
+    names = small_frame(training.sparkSession, [(name,) for name in preparation.predictors], "attribute_name string")
+    return names.join(indexes, "attribute_name", "left").orderBy(F.desc("stability_index"), "attribute_name")

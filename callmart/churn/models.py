@@ -127,8 +127,7 @@ def _with_features(cases: DataFrame, settings: Settings, preparation: Preparatio
 
 def _with_indicators(cases: DataFrame, preparation: Preparation) -> DataFrame:
     """One feature per decile and category value, which makes multinomial naive Bayes a categorical one."""
-    rules = preparation.scales | preparation.codes
-    vocabulary = [f"{name}={level}" for name, rule in rules.items() for level in range(rule.level_count)]
-    levels = [F.concat(F.lit(f"{name}="), rule.level(F.col(name))) for name, rule in rules.items()]
+    vocabulary = [f"{name}={level}" for name, rule in preparation.rules.items() for level in range(rule.level_count)]
+    levels = [F.concat(F.lit(f"{name}="), level) for name, level in preparation.levels.items()]
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="levels", outputCol="features")
     return encoder.transform(cases.withColumn("levels", F.array(*levels))).drop("levels")

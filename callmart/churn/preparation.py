@@ -120,11 +120,20 @@ class Preparation:
         """The share of leavers among the training cases, 0 if there were no cases."""
         return self.churner_count / max(self.case_count, 1)
 
+    @property
+    def rules(self) -> dict[str, Scale | Codes]:
+        """The scale or the codes of each predictor, in their order."""
+        return {name: (self.scales | self.codes)[name] for name in self.predictors}
+
     @cached_property
     def columns(self) -> dict[str, Column]:
         """The prepared value of each predictor, in their order."""
-        rules = self.scales | self.codes
-        return {name: rules[name].apply(F.col(name)) for name in self.predictors}
+        return {name: rule.apply(F.col(name)) for name, rule in self.rules.items()}
+
+    @cached_property
+    def levels(self) -> dict[str, Column]:
+        """The bin or code of each predictor, in their order."""
+        return {name: rule.level(F.col(name)) for name, rule in self.rules.items()}
 
     def prepared_values(self, cases: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per case and predictor: the ``keep`` columns, ``attribute_name`` and ``prepared_value``."""

@@ -43,6 +43,11 @@ def hour_start(moment: Column) -> Column:
     return _midnight(moment) + F.make_dt_interval(hours=F.hour(moment))
 
 
+def second_start(moment: Column) -> Column:
+    """The wall-clock time cut to the second."""
+    return _midnight(moment) + F.make_dt_interval(secs=F.floor(_second_of_day(moment)))
+
+
 def month_name(month_num: Column) -> Column:
     """The English name of month number 1 to 12."""
     return F.get(F.lit(MONTH_NAMES), month_num - 1)

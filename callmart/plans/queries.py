@@ -5,8 +5,14 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from callmart.churn import explain, sampling
-from callmart.churn.cases import CASE_PREDICTORS, calendar_usage, case_table, point_in_time_cases
-from callmart.churn.evaluation import lift_deciles, risk_bands
+from callmart.churn.cases import (
+    CASE_PREDICTORS,
+    POINT_IN_TIME_PREDICTORS,
+    calendar_usage,
+    case_table,
+    point_in_time_cases,
+)
+from callmart.churn.evaluation import feature_drift, lift_deciles, risk_bands
 from callmart.churn.models import ALGORITHMS, DECISION_TREE, NAIVE_BAYES, RANDOM_FOREST, ChurnModel, Settings
 from callmart.churn.preparation import Preparation
 from callmart.operators.frames import materialize
@@ -130,6 +136,14 @@ def churn_risk_bands(spark: SparkSession, input_folder: str) -> DataFrame:
     return risk_bands(churn_monthly_backtest(spark, input_folder))
 
 
+def case_feature_drift(spark: SparkSession, input_folder: str) -> DataFrame:
+    """How far each predictor of the last month has moved from the months that the retention model learns from."""
+    cases, month = _point_in_time_cases(spark, input_folder), DEFAULT_WINDOW.last_month
+    earlier = retention.cases_before(cases, month)
+    preparation = Preparation.learn(earlier, POINT_IN_TIME_PREDICTORS)
+    return feature_drift(preparation, earlier, retention.cases_of(cases, month))
+
+
 def _cases(spark: SparkSession, input_folder: str) -> DataFrame:
     star = Star(spark, input_folder)
     return case_table(star.fact, star.customers, DEFAULT_WINDOW)

@@ -24,6 +24,11 @@ def cases_before(cases: DataFrame, month: date) -> DataFrame:
     return cases.where(F.col("month_start") < month)
 
 
+def cases_of(cases: DataFrame, month: date) -> DataFrame:
+    """The cases of one month."""
+    return cases.where(F.col("month_start") == month)
+
+
 def train_before(cases: DataFrame, month: date, settings: Settings = RETENTION_SETTINGS) -> ChurnModel:
     """Learn preparation and model from the cases of the months before ``month``, and from nothing else."""
     earlier = cases_before(cases, month)
@@ -37,7 +42,7 @@ def publish_retention_model(cases: DataFrame, store: Store, month: date) -> None
 
 def publish_retention_list(cases: DataFrame, store: Store, month: date) -> DataFrame:
     """Score the month's customers with the published model, and publish them ranked by their risk of leaving."""
-    scored = read_model(store, store[RETENTION_MODEL]).score(cases.where(F.col("month_start") == month))
+    scored = read_model(store, store[RETENTION_MODEL]).score(cases_of(cases, month))
     risks = scored.select("phone_number", "churn_probability")
     ranked = with_rank(risks, "risk_rank", "churn_probability", key="phone_number")
     return store.save("retention_list", ranked.orderBy("risk_rank", "phone_number"))
@@ -49,7 +54,7 @@ def backtest(cases: DataFrame, window: ObservationWindow) -> DataFrame:
         raise ValueError("A backtest needs a month to learn from and a later one to score.")
 
     def score(month: date) -> DataFrame:
-        return train_before(cases, month).score(cases.where(F.col("month_start") == month))
+        return train_before(cases, month).score(cases_of(cases, month))
 
     scored = union_all(map_concurrently(cases.sparkSession, score, window.months[1:]))
     return scored.select("month_start", "phone_number", LABEL, "churn_probability")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callmart.functions import dates, money
 from callmart.operators.frames import small_frame
 from callmart.periods import ObservationWindow
-from callmart.reports.usage import revenue, timed
+from callmart.reports.usage import month_start, revenue, timed
 from callmart.warehouse.lifecycle import active_months, leaves_in
 
 # The ways to segment customers, and the column that gives the segment.
@@ -58,8 +58,7 @@ def service_calls_and_churn(customers: DataFrame, customer_service: DataFrame, w
 
 def revenue_lost_to_churn(usage: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue per calendar month and plan, and the part of it that came from that month's leavers."""
-    month = dates.month_start(F.col("call_date")).alias("month_start")
-    bills = timed(usage).groupBy("phone_number", month, "plan_id").agg(revenue()).where(F.col("revenue").isNotNull())
+    bills = timed(usage).groupBy("phone_number", month_start(), "plan_id").agg(revenue()).dropna(subset="revenue")
     is_leaver = leaves_in(F.col("month_start"))
     return (
         bills.join(customers.select("phone_number", "end_date"), "phone_number")

@@ -70,6 +70,14 @@ def revenue_by_county_and_grade(spark: SparkSession, input_folder: str) -> DataF
     return revenue.revenue_by_county_and_grade(priced_usage_of(star.fact), star.customers, grades)
 
 
+def revenue_per_active_customer(
+    spark: SparkSession, input_folder: str, window: ObservationWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """What an active customer of each plan brings in per month, silent ones included."""
+    star = Star(spark, input_folder)
+    return revenue.revenue_per_active_customer(priced_usage_of(star.fact), star.profiles, window)
+
+
 def monthly_bills(spark: SparkSession, input_folder: str) -> DataFrame:
     """The bill of every phone for every month, in order of months."""
     return bills.monthly_bills(priced_usage_of(Star(spark, input_folder).fact))
@@ -189,6 +197,11 @@ def monthly_usage_change(spark: SparkSession, input_folder: str) -> DataFrame:
     return traffic.monthly_usage_change(usage_of(Star(spark, input_folder).records))
 
 
+def daily_peak_concurrency(spark: SparkSession, input_folder: str) -> DataFrame:
+    """The most calls in progress at once on each day, and when that was."""
+    return traffic.daily_peak_concurrency(Star(spark, input_folder).records)
+
+
 def cancellations_by_end_date(spark: SparkSession, input_folder: str) -> DataFrame:
     """The number of customers with each contract end date, most first."""
     return attrition.cancellations_by_end_date(Star(spark, input_folder).contracts)

@@ -55,6 +55,13 @@ SELECT county, nrs, nrs_label, count(DISTINCT phone_number) AS callers, count(*)
 FROM fact JOIN customer_dim USING (phone_number) LEFT JOIN nrs_descriptor USING (nrs) GROUP BY ALL
 """
 
+REVENUE_PER_ACTIVE_CUSTOMER = f"""{_WITH_TIMED}
+SELECT a.month_start, a.plan_id, count(DISTINCT a.phone_number) AS active_customers,
+       count(DISTINCT t.phone_number) AS callers, coalesce({_REVENUE}, 0) AS revenue,
+       {rounded("(revenue * 100)::HUGEINT", "active_customers")} AS revenue_per_customer
+FROM active_months a LEFT JOIN timed t USING (phone_number, month_start) GROUP BY 1, 2
+"""
+
 MONTHLY_BILLS = f"""{_WITH_TIMED}
 SELECT phone_number, month_num, month_name, {_REVENUE} AS revenue FROM timed GROUP BY ALL
 """
@@ -165,6 +172,18 @@ FROM this_month FULL JOIN last_month USING (phone_number, month_start)
 WHERE month_start <= (SELECT max(month_start) FROM this_month)
 """
 
+DAILY_PEAK_CONCURRENCY = f"""{WITH_STAR}, spans AS (
+    SELECT date_trunc('second', call_time) AS starts, starts + to_seconds(duration) AS ends
+    FROM records WHERE call_time IS NOT NULL AND duration > 0
+), edges AS (
+    SELECT unnest([starts, ends, starts::DATE, ends::DATE]) AS moment, unnest([1, -1, 0, 0]) AS step FROM spans
+), levels AS (
+    SELECT moment::DATE AS call_date, (sum(step) OVER (ORDER BY moment))::BIGINT AS peak_calls, moment AS peak_at
+    FROM edges
+)
+FROM levels QUALIFY row_number() OVER (PARTITION BY call_date ORDER BY peak_calls DESC, peak_at) = 1
+"""
+
 CANCELLATIONS_BY_END_DATE = f"""{WITH_STAR}
 SELECT written AS contract_end_date, count(written) AS cancellations
 FROM (SELECT nullif(contract_end_date, '') AS written FROM contracts) GROUP BY ALL

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from callmart.functions import dates, money
 
-# Between them these grains serve every usage report. The first does not grow with the traffic.
+# Between them these grains serve the whole pack. The first does not grow with the traffic.
 BY_DAY = ("call_date", "month_num", "time_of_day", "plan_id", "call_type")
 BY_PHONE = ("phone_number", "month_num", "call_type")
 
@@ -73,3 +73,8 @@ def total_calls() -> Column:
 def month_name() -> Column:
     """The name of the row's ``month_num``."""
     return dates.month_name(F.col("month_num")).alias("month_name")
+
+
+def month_start() -> Column:
+    """The first day of the row's calendar month, for reports that keep the years apart."""
+    return dates.month_start(F.col("call_date")).alias("month_start")

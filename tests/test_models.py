@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
+from math import log, prod
 from statistics import fmean
 
 import pytest
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from callmart.churn import explain, sampling
 from callmart.churn import queries as churn_queries
 from callmart.churn.cases import CASE_KEY, CASE_PREDICTORS, NUMERICAL
-from callmart.churn.evaluation import area_under_roc, confusion_matrix, lift_deciles, risk_bands
-from callmart.churn.models import ALGORITHMS, DECISION_TREE, RANDOM_FOREST, ChurnModel, Settings
+from callmart.churn.evaluation import area_under_roc, confusion_matrix, feature_drift, lift_deciles, risk_bands
+from callmart.churn.models import ALGORITHMS, DECISION_TREE, NAIVE_BAYES, RANDOM_FOREST, ChurnModel, Settings
 from callmart.churn.preparation import MAX_CATEGORIES, Preparation
 from callmart.churn.sql import POINT_IN_TIME_CASES, SPLIT_BY_CASE
 from callmart.operators.frames import small_frame
@@ -94,6 +95,21 @@ def test_a_model_finds_held_out_leavers_and_survives_being_stored(spark, split,
     assert reloaded.score(strange).where("churn_probability BETWEEN 0 AND 1").count() == len(scored)
 
 
+def test_naive_bayes_equals_its_closed_form(split):
+    model = train(split, NAIVE_BAYES)
+    rows = rows_of(model.score(split).select("churn_probability", "churned", *model.preparation.levels.values()))
+    cases = Counter(row[1] for row in rows)
+    seen = Counter((row[1], feature) for row in rows for feature in enumerate(row[2:]))
+    all_levels = sum(rule.level_count for rule in model.preparation.rules.values())
+
+    def weight(label: int, levels: tuple) -> float:
+        total = cases[label] * len(levels) + all_levels
+        return (cases[label] + 1) * prod((seen[label, feature] + 1) / total for feature in enumerate(levels))
+
+    expected = [weight(1, row[2:]) / (weight(0, row[2:]) + weight(1, row[2:])) for row in rows]
+    assert [row[0] for row in rows] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(("kept", "risk"), [("churned = 0", 0.0), ("churned = 1", 1.0), ("false", 0.0)])
 def test_without_both_classes_every_case_gets_the_training_rate(spark, split, tmp_path, kept, risk):
     train(split.where(kept), RANDOM_FOREST).save(spark, str(tmp_path))
@@ -178,6 +194,13 @@ def test_risk_bands(spark):
     ]
 
 
+def test_drift_shows_only_the_attribute_that_moved(split):
+    preparation, roamed = Preparation.learn(split, CASE_PREDICTORS), split.agg(F.avg("made_roaming")).first()[0]
+    flipped = split.withColumn("made_roaming", 1 - F.col("made_roaming"))
+    expected = dict.fromkeys(CASE_PREDICTORS, 0) | {"made_roaming": 2 * (1 - 2 * roamed) * log((1 - roamed) / roamed)}
+    assert dict(rows_of(feature_drift(preparation, split, flipped))) == pytest.approx(expected)
+
+
 def test_every_backtested_month_beats_chance(monthly_cases):
     scored = retention.backtest(monthly_cases, DEFAULT_WINDOW).collect()
     assert len(scored) == monthly_cases.where(F.col("month_start") > DEFAULT_WINDOW.first_month).count()
@@ -209,6 +232,7 @@ ROW_COUNTS = {
     queries.churn_undersampled_models: f"SELECT 3 * {_TEST_CASES}",
     queries.churn_model_tuning: "SELECT 18",
     queries.churn_feature_importance: "SELECT 11",
+    queries.case_feature_drift: "SELECT 10",
     queries.churn_lift_deciles: f"SELECT least(10, {_TEST_CASES})",
     queries.churn_retention_list: f"SELECT count(*) FROM ({POINT_IN_TIME_CASES}) WHERE month(month_start) = 4",
     queries.churn_monthly_backtest: f"SELECT count(*) FROM ({POINT_IN_TIME_CASES}) WHERE month(month_start) > 1",

@@ -6,16 +6,18 @@ from decimal import Decimal
 
 import pytest
 
+from callmart.operators.frames import small_frame
 from callmart.periods import ObservationWindow
 from callmart.reports import queries
 from callmart.reports.bills import itemized_bill
 from callmart.reports.customers import customers_with_tenure
 from callmart.reports.estimates import approx_active_callers
 from callmart.reports.sql import CUSTOMER_REVENUE_RANK
+from callmart.reports.traffic import daily_peak_concurrency
 from callmart.reports.usage import priced_usage_of
 from callmart.warehouse.sql import WITH_STAR
 from callmart.warehouse.star import Star
-from tests.awkward import BACKDATED, LEAVER, on
+from tests.awkward import BACKDATED, LEAVER, at, on
 from tests.support import assert_same_rows, rows_of, sql_rows
 
 
@@ -41,6 +43,15 @@ def test_the_churn_rate_of_another_window(spark, awkward_folder):
     assert rows_of(rates) == [(on("2018-07-01"), 0, 0, None), (on("2018-08-01"), 2, 0, Decimal("0.00"))]
 
 
+def test_peaks_count_calls_carried_over_midnight_but_not_those_that_just_ended(spark):
+    calls = [("2021-01-01 23:00", 60), ("2021-01-01 23:01", 7_200), ("2021-01-01 23:59", 60), ("2021-01-02 05:00", 0)]
+    records = small_frame(spark, [(at(time), secs) for time, secs in calls], "call_time timestamp_ntz, duration int")
+    assert rows_of(daily_peak_concurrency(records)) == [
+        (on("2021-01-01"), 2, at("2021-01-01 23:59")),
+        (on("2021-01-02"), 1, at("2021-01-02 00:00")),
+    ]
+
+
 def test_caller_estimates_are_within_five_percent(spark, any_folder):
     callers = defaultdict(set)
     for phone, day in sql_rows(f"{WITH_STAR} SELECT phone_number, call_time::DATE FROM traffic", any_folder):
