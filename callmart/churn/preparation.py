@@ -97,7 +97,7 @@ class Preparation:
             F.count("*"), F.count_if(F.col(LABEL) == 1), *map(_summary, quantities)
         ).first()
         scales = {
-            name: Scale() if low is None else Scale(low, high - low or 1.0, mean, sorted(set(deciles)))
+            name: Scale() if low is None else Scale(low, (high - low) or 1.0, mean, sorted(set(deciles)))
             for name, (low, high, mean, deciles) in zip(quantities, summaries, strict=True)
         }
         codes = _learn_codes(training, categories, churner_count / max(case_count, 1))

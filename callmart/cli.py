@@ -32,9 +32,9 @@ EXIT_PAUSED = 3
 SHOWN_ROWS = 100
 
 
-def import_csv(spark: SparkSession, csv_folder: str, output: str, tables: list[str], single_line: bool) -> DataFrame:
+def import_csv(spark: SparkSession, csv_folder: str, output: str, tables: list[str]) -> DataFrame:
     """Load comma-separated exports into a folder that the other commands take as input."""
-    return csv_import.import_profile(csv_import.import_exports(spark, csv_folder, output, tables, not single_line))
+    return csv_import.import_profile(csv_import.import_exports(spark, csv_folder, output, tables))
 
 
 def import_call_files(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -232,7 +232,6 @@ ARGUMENTS = {
     "--as-of": {"type": date.fromisoformat, "required": True, "help": "day on which ages and tenures are measured"},
     "--window": {"type": ObservationWindow.parse, "default": DEFAULT_WINDOW, "help": "months, as 2021-01..2021-04"},
     "--tables": {"nargs": "+", "choices": SCHEMAS, "default": csv_import.EXPORTED_TABLES, "metavar": "TABLE"},
-    "--single-line": {"action": "store_true", "help": "no value has a line break, so large files can be split"},
     "--months-per-step": {"type": int, "default": warehouse_build.MONTHS_PER_STEP, "help": "fact months per write"},
     "--max-steps": {"type": int, "help": f"pause after this many steps, with exit status {EXIT_PAUSED}"},
     "--algorithm": {"choices": ALGORITHMS, "default": RANDOM_FOREST},

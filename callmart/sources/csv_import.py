@@ -26,13 +26,14 @@ def export_header(table: str) -> list[str]:
     return _SHORT_HEADERS.get(table) or [name.replace("_", ".") for name in StructType.fromDDL(SCHEMAS[table]).names]
 
 
-def read_export(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read an export file, or a folder of them, with the table's own column names and types.
 
     An empty field is null and ``""`` is empty text. A header or line that does not fit fails the job.
-    ``multiline`` allows line breaks inside quotes, but then a file cannot be split among tasks: deliver a
-    large table as many files, or switch it off.
+    Large files are split among tasks, unless a first scan finds a line break inside quotes. Each file of
+    that table is then parsed by one task, so such a table should be delivered as many files.
     """
+    multiline = _has_quoted_line_break(spark, path)
     schema = StructType.fromDDL(SCHEMAS[table])
     as_exported = [
         StructField(name, _ANY_DECIMAL if isinstance(field.dataType, DecimalType) else field.dataType)
@@ -58,11 +59,7 @@ def read_export(spark: SparkSession, path: str, table: str, multiline: bool = Tr
 
 
 def import_exports(
-    spark: SparkSession,
-    csv_folder: str,
-    output_folder: str,
-    tables: Sequence[str] = EXPORTED_TABLES,
-    multiline: bool = True,
+    spark: SparkSession, csv_folder: str, output_folder: str, tables: Sequence[str] = EXPORTED_TABLES
 ) -> Store:
     """Load ``<table>.csv`` for every table, and publish them all or none.
 
@@ -71,7 +68,7 @@ def import_exports(
     store = Store(spark, output_folder)
 
     def load(table: str) -> Output:
-        return store.write(table, read_export(spark, f"{csv_folder}/{table}.csv", table, multiline))
+        return store.write(table, read_export(spark, f"{csv_folder}/{table}.csv", table))
 
     store.publish(*map_concurrently(spark, load, tables))
     return store
@@ -84,6 +81,17 @@ def import_profile(store: Store) -> DataFrame:
     )
 
 
+def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    """Also fails on a quote that is never closed, as the parser would take the rest of the file for one value."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    unbalanced_lines = spark.read.text(path).where(quotes % 2 == 1).groupBy("_metadata.file_path").count()
+    unclosed = F.when(F.col("count") % 2 == 1, F.col("file_path"))
+    files, broken_file = unbalanced_lines.agg(F.count("*"), F.min(unclosed)).first()
+    if broken_file:
+        raise ValueError(f"A quote is never closed in {broken_file}.")
+    return files > 0
+
+
 def _line_end(spark: SparkSession, path: str) -> str:
     header = spark.read.text(path, lineSep="\n").first()
     return "\r\n" if header and header.value.endswith("\r") else "\n"

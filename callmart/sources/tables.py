@@ -15,6 +15,7 @@ class Sources:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self._imported = Store(spark, folder)
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
         """Where the table's Parquet data lies."""
@@ -23,8 +24,10 @@ class Sources:
         return f"{self._imported.root}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """The whole table, with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        """The whole table, with its declared schema. Its files are listed once, so all steps of a job agree."""
+        if table not in self._opened:
+            self._opened.setdefault(table, self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)))
+        return self._opened[table]
 
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that it has and that are added to it."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callmart.operators.joins import fits_broadcast
-from callmart.sources.store import Output, Store, is_in_partitions, partitions_of
+from callmart.sources.store import NULL_PARTITION, Output, Store, is_in_partitions, partitions_of
 from callmart.streaming.sink import publish_batches
 from callmart.warehouse.pricing import CALL_MONTH, FACT_COLUMNS, FACT_TABLE, call_month, price_traffic
 from callmart.warehouse.records import RECORD_COLUMNS
@@ -37,8 +37,8 @@ class Rater:
     def _possible_originals(self, traffic: DataFrame) -> DataFrame:
         """The stored records that the traffic may repeat: those of its days and, if it is small, of its ids."""
         days = partitions_of(traffic, F.col("call_time").cast("date"))
-        stored = self.store.scan(self.store[FACT_TABLE].only(partitions_of(traffic, call_month())))
-        stored = stored.where(is_in_partitions(F.col("call_date"), days))
+        months = {day if day == NULL_PARTITION else f"{day[:-2]}01" for day in days}
+        stored = self.store.scan(self.store[FACT_TABLE].only(months)).where(is_in_partitions(F.col("call_date"), days))
         ids = traffic.select("connection_id")
         return stored.join(F.broadcast(ids), "connection_id", "left_semi") if fits_broadcast(ids) else stored
 

@@ -3,6 +3,7 @@
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from callmart.reports import queries as reports
 from callmart.sources.call_files import import_call_lines
@@ -10,7 +11,7 @@ from callmart.sources.csv_import import EXPORTED_TABLES, import_exports, import_
 from callmart.sources.store import Store
 from callmart.sources.tables import Sources
 from tests import awkward
-from tests.support import assert_same_rows, rows_of, write_export
+from tests.support import assert_same_rows, rows_of, session_settings, write_export
 
 TRICKY_CHARACTERS = '",\n\r\0 \\#0é😀'
 TRICKY_TEXTS = [None, "NA", *("".join(text) for size in range(4) for text in product(TRICKY_CHARACTERS, repeat=size))]
@@ -29,16 +30,20 @@ def test_imported_tables_are_unchanged_and_serve_as_input(spark, tmp_path, awkwa
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_every_text_survives(spark, tmp_path, line_end):
-    rows = [(text, between, text) for text in TRICKY_TEXTS for between in (None, "", text)]
+@pytest.mark.parametrize("left_out", ["", "\n", "\r\n"])
+def test_every_text_survives(spark, tmp_path, line_end, left_out):
+    texts = [text for text in TRICKY_TEXTS if not set(text or "") & set(left_out)]
+    rows = [(text, between, text) for text in texts for between in (None, "", text)]
     file = write_export(tmp_path, "nrs_descriptor", rows, line_end)
     assert_same_rows(read_export(spark, file, "nrs_descriptor"), rows)
 
 
-def test_files_without_line_breaks_in_values_can_be_read_line_by_line(spark, tmp_path):
-    rows = [(1, 'a, "b"'), (2, ""), (3, None)]
-    file = write_export(tmp_path, "rate_types", rows)
-    assert_same_rows(read_export(spark, file, "rate_types", multiline=False), rows)
+def test_a_file_without_line_breaks_in_values_is_split_among_tasks(spark, tmp_path):
+    rows = [(number, 'a, "b"') for number in range(1_000)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        loaded = read_export(spark, write_export(tmp_path, "rate_types", rows), "rate_types")
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 10
+        assert_same_rows(loaded, rows)
 
 
 @pytest.mark.parametrize(
@@ -51,13 +56,15 @@ def test_files_without_line_breaks_in_values_can_be_read_line_by_line(spark, tmp
         ("call_rates", "call.type.id,plan.id,cost.per.minute\n1,two,0.10\n"),
         ("call_rates", "call.type.id,plan.id,cost.per.minute\n1,2,0.105\n"),
         ("contract_plans", 'id,name\n1,"stray " quote"\n'),
+        ("contract_plans", 'id,name\n1,"two "stray" quotes"\n'),
+        ("contract_plans", 'id,name\n1,"never closed\n2,swallowed\n'),
         ("voicemails", "connection.id,phone.number,call.time,duration,call.type.id\na,b,2021-02-30 10:00:00,1,5\n"),
     ],
 )
 def test_a_file_that_does_not_fit_stops_the_whole_import(spark, tmp_path, table, content):
     write_export(tmp_path, "rate_types", [(1, "day")])
     (tmp_path / f"{table}.csv").write_text(content)
-    with pytest.raises(Exception, match="MALFORMED|header|decimal places|Unescaped quote"):
+    with pytest.raises(Exception, match="MALFORMED|header|decimal places|Unescaped quote|never closed"):
         import_exports(spark, str(tmp_path), str(tmp_path / "imported"), ["rate_types", table])
     assert not Store(spark, str(tmp_path / "imported")).outputs
 
