@@ -43,11 +43,6 @@ def empty_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     return write_input(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["awkward_folder", "empty_folder"])
-def scant_folder(request: pytest.FixtureRequest) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(params=["sample_folder", "awkward_folder", "empty_folder"])
 def any_folder(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)

@@ -1,7 +1,8 @@
 """Helpers for writing small input folders and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from itertools import count
@@ -180,3 +181,13 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def started_for_selected_queries(request: pytest.FixtureRequest, job: Callable) -> Iterator[dict[Callable, Future]]:
+    """Run ``job`` for the ``query`` of each selected test of a module, four at a time: one leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+        yield {query: pool.submit(job, query) for query in selected}
+        pool.shutdown(cancel_futures=True)

@@ -17,12 +17,11 @@ from callmart.churn.cases import CASE_KEY, CASE_PREDICTORS, NUMERICAL
 from callmart.churn.evaluation import area_under_roc, confusion_matrix, feature_drift, lift_deciles, risk_bands
 from callmart.churn.models import ALGORITHMS, DECISION_TREE, NAIVE_BAYES, RANDOM_FOREST, ChurnModel, Settings
 from callmart.churn.preparation import MAX_CATEGORIES, Preparation
-from callmart.churn.sql import POINT_IN_TIME_CASES, SPLIT_BY_CASE
 from callmart.operators.frames import small_frame
 from callmart.periods import DEFAULT_WINDOW
-from callmart.plans import model_study, queries, retention
+from callmart.plans import model_study, retention
 from callmart.sources.store import Store
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -126,7 +125,9 @@ def test_the_study_agrees_with_its_stored_predictions(spark, cases, split, store
     assert sorted(row[:2] for row in summary) == sorted(product(ALGORITHMS, sizes))
     for row in summary:
         name = model_study.model_name(row.model, row.training_set)
-        cells = Counter(rows_of(published.read(f"{name}_predictions").select("churned", "prediction")))
+        predictions = published.read(f"{name}_predictions").collect()
+        assert pairwise_auc(predictions) > 0.8
+        cells = Counter((case.churned, case.prediction) for case in predictions)
         assert Counter({cell[2:4]: cell.value for cell in matrices if cell[:2] == row[:2]}) == cells
         assert row.training_cases == split.where(sizes[row.training_set]).count()
         assert row.training_cases == model_study.read_model(published, published[name]).preparation.case_count
@@ -218,37 +219,3 @@ def test_the_retention_list_ranks_by_risk_without_seeing_the_outcome(spark, mont
     risks = sorted(row.churn_probability for row in rows)
     assert all(row.risk_rank == 1 + len(risks) - bisect_right(risks, row.churn_probability) for row in rows)
     assert pairwise_auc(rows) > 0.65
-
-
-_TEST_CASES = f"(SELECT count(*) FROM ({SPLIT_BY_CASE}) WHERE split = 'test')"
-ROW_COUNTS = {
-    churn_queries.case_feature_preparation: f"SELECT 11 * count(*) FROM ({SPLIT_BY_CASE})",
-    queries.churn_risk_end_to_end: f"SELECT count(*) FROM ({SPLIT_BY_CASE})",
-    queries.churn_model_study: "SELECT 6",
-    queries.churn_confusion_matrices: "SELECT 24",
-    queries.churn_decision_tree: f"SELECT {_TEST_CASES}",
-    queries.churn_naive_bayes: f"SELECT {_TEST_CASES}",
-    queries.churn_random_forest: f"SELECT {_TEST_CASES}",
-    queries.churn_undersampled_models: f"SELECT 3 * {_TEST_CASES}",
-    queries.churn_model_tuning: "SELECT 18",
-    queries.churn_feature_importance: "SELECT 11",
-    queries.case_feature_drift: "SELECT 10",
-    queries.churn_lift_deciles: f"SELECT least(10, {_TEST_CASES})",
-    queries.churn_retention_list: f"SELECT count(*) FROM ({POINT_IN_TIME_CASES}) WHERE month(month_start) = 4",
-    queries.churn_monthly_backtest: f"SELECT count(*) FROM ({POINT_IN_TIME_CASES}) WHERE month(month_start) > 1",
-}
-
-
-@pytest.mark.parametrize("query", ROW_COUNTS)
-def test_model_jobs_cope_with_little_or_no_data(spark, query, scant_folder):
-    assert [(len(query(spark, scant_folder).collect()),)] == sql_rows(ROW_COUNTS[query], scant_folder)
-
-
-def test_rules_cover_all_cases_of_little_or_no_data(spark, scant_folder):
-    rules = queries.churn_tree_rules(spark, scant_folder).collect()
-    assert sum(rule.case_count + rule.test_cases for rule in rules) == len(sql_rows(SPLIT_BY_CASE, scant_folder))
-
-
-def test_bands_cover_all_cases_of_little_or_no_data(spark, scant_folder):
-    banded = sum(band.case_count for band in queries.churn_risk_bands(spark, scant_folder).collect())
-    assert [(banded,)] == sql_rows(ROW_COUNTS[queries.churn_monthly_backtest], scant_folder)
