@@ -19,7 +19,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmart.churn.cases import LABEL
@@ -34,6 +34,11 @@ ALGORITHMS = (DECISION_TREE, NAIVE_BAYES, RANDOM_FOREST)
 
 SCORE_COLUMNS = ["prediction", "probability", "churn_probability"]
 
+# Trees learn from this many partitions, unless each would then hold too few or too many cases.
+TRAINING_PARTITIONS = 64
+MIN_CASES_PER_PARTITION = 25_000
+MAX_CASES_PER_PARTITION = 500_000
+
 _FITTED_CLASSES = {
     DECISION_TREE: DecisionTreeRegressionModel,
     NAIVE_BAYES: NaiveBayesModel,
@@ -82,8 +87,10 @@ class ChurnModel:
         """Learn ``churned`` from the cases that the preparation was learned from."""
         if preparation.churner_count in (0, preparation.case_count):
             return cls(settings, preparation, None)
-        examples = _with_features(training, settings, preparation).select(LABEL, "features")
-        return cls(settings, preparation, settings.estimator().fit(examples))
+        examples = _with_features(training, settings, preparation)
+        if settings.algorithm != NAIVE_BAYES:
+            examples = _in_repeatable_order(examples, F.xxhash64(*training.columns), preparation.case_count)
+        return cls(settings, preparation, settings.estimator().fit(examples.select(LABEL, "features")))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ChurnModel:
@@ -119,6 +126,14 @@ class ChurnModel:
         return _with_features(cases, self.settings, self.preparation)
 
 
+def _in_repeatable_order(examples: DataFrame, case_hash: Column, case_count: int) -> DataFrame:
+    """Trees draw their samples by position, so the same cases give the same model only in the same layout."""
+    fewest, most = case_count // MAX_CASES_PER_PARTITION + 1, case_count // MIN_CASES_PER_PARTITION
+    partitions = max(fewest, min(TRAINING_PARTITIONS, most))
+    positioned = examples.withColumn("position", case_hash)
+    return positioned.repartition(partitions, "position").sortWithinPartitions("position")
+
+
 def _with_features(cases: DataFrame, settings: Settings, preparation: Preparation) -> DataFrame:
     if settings.algorithm == NAIVE_BAYES:
         return _with_indicators(cases, preparation)

@@ -94,6 +94,11 @@ def test_a_model_finds_held_out_leavers_and_survives_being_stored(spark, split,
     assert reloaded.score(strange).where("churn_probability BETWEEN 0 AND 1").count() == len(scored)
 
 
+def test_a_forest_does_not_depend_on_the_layout_of_the_rows(split):
+    one, other = (train(rows, RANDOM_FOREST) for rows in (split, split.repartition(7)))
+    assert_same_rows(one.score(split), other.score(split))
+
+
 def test_naive_bayes_equals_its_closed_form(split):
     model = train(split, NAIVE_BAYES)
     rows = rows_of(model.score(split).select("churn_probability", "churned", *model.preparation.levels.values()))
