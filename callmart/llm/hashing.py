@@ -27,6 +27,19 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return scramble(polynomials + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash of each run of ``width`` values, built by doubling. Scramble it before comparing sizes."""
+    if len(values) < width:
+        return np.empty(0, np.uint64)
+    if width == 1:
+        return values.astype(np.uint64, copy=False)
+    if width % 2:
+        return window_hashes(values[:-1], width - 1) * np.uint64(_GOLDEN) + values[width - 1 :]
+    half = width // 2
+    halves = window_hashes(values, half)
+    return halves[:-half] * np.uint64(pow(_GOLDEN, half, 1 << 64)) + halves[half:]
+
+
 class KeyIndex:
     """Finds the positions of many 64-bit keys among distinct known ones, by open addressing."""
 

@@ -1,10 +1,13 @@
 """Each corpus operator over the whole tables of an input folder, with its default parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callmart.llm.decontamination import with_benchmark_passages
 from callmart.llm.piece_codec import with_decoded_text, with_piece_ids
 from callmart.llm.piece_model import PieceModel
+from callmart.llm.quality_rules import learn_quality_rules, with_quality
+from callmart.llm.secret_scan import PATTERN_KINDS, with_secret_spans
 from callmart.llm.tables import read_table
 from callmart.llm.token_counts import with_token_counts
 
@@ -21,6 +24,35 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds passages of the benchmark, and which."""
+    docs, benchmark = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")
+    return with_benchmark_passages(docs, benchmark).select(
+        "doc_id",
+        (F.size("passages") > 0).alias("contaminated"),
+        F.size("passages").cast("long").alias("n_passages"),
+        "passages",
+    )
+
+
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets of each document: counts by kind, a digest of those found by pattern, and all spans as text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return with_secret_spans(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(of_kinds("random")).cast("long").alias("n_random"),
+    )
+
+
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
     model = PieceModel.load()
@@ -31,3 +63,11 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The statistics of each document, and the verdict of the rules learned from the quality labels."""
+    docs = read_table(spark, sf_dir, "documents")
+    judged = with_quality(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
+    fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+    return judged.select("doc_id", *(f"quality.{field}" for field in fields))

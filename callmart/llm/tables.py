@@ -1,8 +1,36 @@
-"""The corpus tables of an input folder."""
+"""The corpus tables of an input folder, and the rules for rows whose ids are missing or repeated."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, input_folder: str, table: str) -> DataFrame:
     """All rows and columns of ``<table>.parquet``: ``documents``, ``labels``, ``benchmark`` or ``pages``."""
     return spark.read.parquet(f"{input_folder.rstrip('/')}/{table}.parquet")
+
+
+def agreed_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id`` and a boolean ``label`` for each id whose 0/1 labels agree. Nulls count as not given."""
+    given = labels.select("doc_id", F.col(label).cast("boolean").alias("given")).dropna()
+    per_id = given.groupBy("doc_id").agg(F.min("given").alias("label"), F.max("given").alias("highest"))
+    return per_id.where(F.col("label") == F.col("highest")).select("doc_id", "label")
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of the rows that share a ``doc_id``, one with the greatest text. Rows without an id all stay.
+
+    The ids are checked first, so the texts are shuffled only if one is repeated.
+    """
+    has_id = F.col("doc_id").isNotNull()
+    if docs.where(has_id).groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return docs
+    greatest = F.max_by(F.struct("*"), F.struct("text")).alias("row")
+    return docs.where(has_id).groupBy("doc_id").agg(greatest).select("row.*").union(docs.where(~has_id))
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
