@@ -1,7 +1,8 @@
 """Joins from many rows to a table with one row per key.
 
 There are two kinds of such tables. Code lists (tariffs, plans, area codes) do not grow with the traffic and
-go through :func:`broadcast_if_small`. Tables that do grow (customers, corrections) go through :func:`lookup`.
+go through :func:`broadcast_if_small`. Tables that do grow go through :func:`lookup` if most rows find a match
+(customers), and through :func:`sparse_lookup` if few do (corrections).
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +17,10 @@ from callmart.operators.skew import busy_key_filter, shuffle_partitions
 CODE_LIST_MAX_BYTES = 8 * 1024 * 1024
 # Up to this much of a table per partition, each task hashes its share instead of sorting both sides.
 HASHED_PARTITION_MAX_BYTES = 4 * 1024 * 1024
+# A Bloom filter has a 64-bit word for every four keys, up to 32 MB of words. Beyond that it only gets less sharp.
+FILTER_KEYS_PER_WORD = 4
+FILTER_BITS_PER_KEY = 4
+FILTER_MAX_WORDS = 4 * 1024 * 1024
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -59,6 +64,44 @@ def lookup(
     return join_by_shuffle(rows.where(~is_busy)).union(busy)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """``rows.join(table, on, how)`` that shuffles little more than the rows that have a match.
+
+    A table that fits is broadcast. Beyond that, only the rows that pass a Bloom filter of its keys are joined, and
+    the others stay where they are. Both sides are read more than once, so they should be plain scans. ``how`` is
+    left, inner, left_semi or left_anti. The columns of ``rows`` come first, in their order.
+    """
+    keys = list(on)
+    if fits_broadcast(table):
+        joined = rows.join(F.broadcast(table), keys, how)
+    else:
+        candidates, others = split_by_bloom_filter(rows, table, keys)
+        joined = candidates.join(table, keys, how)
+        if how in ("left", "left_anti"):
+            joined = joined.unionByName(others, allowMissingColumns=True)
+    in_order = dict.fromkeys([*rows.columns, *joined.columns])
+    return joined.select(*("`" + name.replace("`", "``") + "`" for name in in_order))
+
+
+def split_by_bloom_filter(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the table, and those whose key is certainly not. Null is a key like any other.
+
+    The filter is a table of at most :data:`FILTER_MAX_WORDS` rows that Spark builds and broadcasts.
+    """
+    n_words = min(table.count() // FILTER_KEYS_PER_WORD + 1, FILTER_MAX_WORDS)
+    # Hashed as text, so that keys which join across types (int and bigint) agree.
+    key_hash = F.xxhash64(*(F.col(name).cast("string") for name in on))
+    word = F.shiftrightunsigned("_key_hash", 6 * FILTER_BITS_PER_KEY) % n_words
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(_key_hash >> {6 * n} & 63))" for n in range(FILTER_BITS_PER_KEY)))
+    words = table.select(key_hash.alias("_key_hash")).groupBy(word.alias("_filter_word"))
+    bloom_filter = F.broadcast(words.agg(F.bit_or(bits).alias("_filter_bits")))
+
+    probed = rows.select(F.struct("*").alias("_row"), key_hash.alias("_key_hash"))
+    probed = probed.join(bloom_filter, word == F.col("_filter_word"), "left")
+    passes = F.col("_filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select("_row.*"), probed.where(~passes).select("_row.*")
+
+
 def as_of_lookup(
     rows: DataFrame, versions: DataFrame, key: str, day: Column, valid_from: str, merge: Merge = lambda rows: rows
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callmart.operators.frames import materialize
 
-_SLICE = "_slice"
+SLICE = "_slice"
 
 
 def with_rank(rows: DataFrame, name: str, measure: str, key: str, within: Sequence[str] = ()) -> DataFrame:
@@ -21,17 +21,17 @@ def with_rank(rows: DataFrame, name: str, measure: str, key: str, within: Sequen
     Ties share a rank and leave a gap; nulls come last. ``key`` tells the rows of a group apart, which lets
     even one huge tie be spread over many slices. The ``within`` columns must not be null.
     """
-    sliced = _slices(rows, [*within, F.desc(measure), key])
-    local_rank = F.rank().over(Window.partitionBy(_SLICE, *within).orderBy(F.desc(measure)))
+    sliced = in_slices(rows, [*within, F.desc(measure), key])
+    local_rank = F.rank().over(Window.partitionBy(SLICE, *within).orderBy(F.desc(measure)))
     ranked = sliced.withColumn("_local_rank", local_rank)
 
     # Only the top value of a slice can have begun in an earlier one, where it was the bottom value.
-    in_order = Window.partitionBy(*within).orderBy(_SLICE)
+    in_order = Window.partitionBy(*within).orderBy(SLICE)
     rows_before = F.sum("size").over(in_order) - F.col("size")
     bottom_rank = F.min(F.col("_rows_before") + F.col("last_rank")).over(Window.partitionBy(*within, "bottom"))
     continues_tie = F.lag("bottom").over(in_order).eqNullSafe(F.col("top"))
     carried = (
-        ranked.groupBy(_SLICE, *within)
+        ranked.groupBy(SLICE, *within)
         .agg(
             F.count("*").alias("size"),
             F.max(measure).alias("top"),
@@ -41,11 +41,11 @@ def with_rank(rows: DataFrame, name: str, measure: str, key: str, within: Sequen
         .withColumn("_rows_before", rows_before)
         .withColumn("bottom_rank", bottom_rank)
         .withColumn("_tie_rank", F.when(continues_tie, F.lag("bottom_rank").over(in_order)))
-        .select(_SLICE, *within, "_rows_before", "_tie_rank")
+        .select(SLICE, *within, "_rows_before", "_tie_rank")
     )
     continued = F.when(F.col("_local_rank") == 1, F.col("_tie_rank"))
     rank = F.coalesce(continued, F.col("_rows_before") + F.col("_local_rank"))
-    return ranked.join(carried, [_SLICE, *within]).select(*rows.columns, rank.alias(name))
+    return ranked.join(carried, [SLICE, *within]).select(*rows.columns, rank.alias(name))
 
 
 def with_tile(rows: DataFrame, name: str, order: Sequence[Column | str], tiles: int) -> DataFrame:
@@ -53,20 +53,20 @@ def with_tile(rows: DataFrame, name: str, order: Sequence[Column | str], tiles:
 
     Parts differ by at most one row, and the larger ones come first. ``order`` must leave no ties.
     """
-    sliced = _slices(rows, order)
-    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"))
+    sliced = in_slices(rows, order)
+    sizes = sliced.groupBy(SLICE).agg(F.count("*").alias("size"))
     carried = sizes.select(
-        _SLICE,
-        (F.sum("size").over(Window.orderBy(_SLICE)) - F.col("size")).alias("_rows_before"),
+        SLICE,
+        (F.sum("size").over(Window.orderBy(SLICE)) - F.col("size")).alias("_rows_before"),
         F.sum("size").over(Window.partitionBy()).alias("_all_rows"),
     )
-    numbered = sliced.withColumn("_local_number", F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order)))
+    numbered = sliced.withColumn("_local_number", F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)))
 
     ahead = F.col("_rows_before") + F.col("_local_number") - 1
     small_size, large_tiles = F.floor(F.col("_all_rows") / tiles), F.col("_all_rows") % tiles
     in_large_tile = ahead < large_tiles * (small_size + 1)
     tiles_ahead = F.when(in_large_tile, ahead / (small_size + 1)).otherwise((ahead - large_tiles) / small_size)
-    return numbered.join(carried, _SLICE).select(*rows.columns, (tiles_ahead.cast("int") + 1).alias(name))
+    return numbered.join(carried, SLICE).select(*rows.columns, (tiles_ahead.cast("int") + 1).alias(name))
 
 
 def with_next(rows: DataFrame, name: str, value: str, key: str, order: Sequence[str]) -> DataFrame:
@@ -74,19 +74,20 @@ def with_next(rows: DataFrame, name: str, value: str, key: str, order: Sequence[
 
     ``order`` must leave no ties within a key.
     """
-    sliced = _slices(rows, [key, *order])
+    sliced = in_slices(rows, [key, *order])
     first_row = F.min_by(F.struct(key, value), F.struct(key, *order))
     carried = (
-        sliced.groupBy(_SLICE)
+        sliced.groupBy(SLICE)
         .agg(first_row.alias("head"))
-        .select(_SLICE, F.lead("head").over(Window.orderBy(_SLICE)).alias("_next_head"))
+        .select(SLICE, F.lead("head").over(Window.orderBy(SLICE)).alias("_next_head"))
     )
-    in_slice = Window.partitionBy(_SLICE).orderBy(key, *order)
-    paired = sliced.withColumn("_next_row", F.lead(F.struct(key, value)).over(in_slice)).join(carried, _SLICE)
+    in_slice = Window.partitionBy(SLICE).orderBy(key, *order)
+    paired = sliced.withColumn("_next_row", F.lead(F.struct(key, value)).over(in_slice)).join(carried, SLICE)
     following = F.coalesce("_next_row", "_next_head")
     return paired.select(*rows.columns, F.when(following[key].eqNullSafe(F.col(key)), following[value]).alias(name))
 
 
-def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add the column :data:`SLICE`, which numbers consecutive parts of the ordering that are about equally large."""
     # Range boundaries come from a sample, so the slices are written out to be the same for every reader.
-    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()), "slices")
+    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()), "slices")
