@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from callmart.llm.ragged import bounded_slices, run_starts
 
@@ -54,6 +56,17 @@ def map_chunks(
     return rows.mapInArrow(by_chunk, returns)
 
 
+def map_rows(rows: DataFrame, sized_by: str, compute: Callable[..., Iterable[tuple]], returns: str) -> DataFrame:
+    """Like :func:`map_chunks`, for a function that takes the values of one row and gives any number of rows."""
+    row_type = to_arrow_type(StructType.fromDDL(returns))
+
+    def by_row(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        results = [result for row in chunk.to_pylist() for result in compute(*row.values())]
+        return pa.RecordBatch.from_struct_array(pa.array(results, row_type))
+
+    return map_chunks(rows, sized_by, by_row, returns)
+
+
 def map_groups(
     rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], returns: str
 ) -> DataFrame:

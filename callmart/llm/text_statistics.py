@@ -1,5 +1,7 @@
 """The counts by which the quality of a text is judged."""
 
+from string import whitespace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,7 +27,6 @@ STATISTICS = {
     "n_digits": "digits",
 }
 
-_BLANKS = " \t\n\v\f\r"
 _CLASSES = _OTHER, _BLANK, _SYMBOL, _DIGIT, _SMALL_LETTER, _CAPITAL = range(6)
 
 
@@ -38,7 +39,7 @@ def text_statistics(text: Column | str) -> Column:
     classes[is_letter] = _SMALL_LETTER
     classes[is_letter & np.char.isupper(characters)] = _CAPITAL
     classes[[ord(symbol) for symbol in SYMBOLS]] = _SYMBOL
-    classes[[ord(blank) for blank in _BLANKS]] = _BLANK
+    classes[[ord(blank) for blank in whitespace]] = _BLANK
 
     def measure(texts: pa.Array) -> pa.Array:
         counts = _character_counts(texts, classes) | _word_counts(texts) | _line_counts(texts)
@@ -81,7 +82,7 @@ def _word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     by_text = pc.split_pattern(texts, "\n")
     lines = by_text.flatten()
-    has_word = pc.binary_length(pc.ascii_trim(lines, _BLANKS)).to_numpy() > 0
+    has_word = pc.binary_length(pc.ascii_trim(lines, whitespace)).to_numpy() > 0
     text_of = by_text.value_parent_indices().to_numpy()[has_word]
     n_lines = np.bincount(text_of, minlength=len(texts))
     ids = lines.dictionary_encode().indices.to_numpy()[has_word]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,11 +26,6 @@ def all_characters() -> np.ndarray:
     return np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
 
 
-def is_blank(units: np.ndarray) -> np.ndarray:
-    """Whether bytes or code points are ASCII white space."""
-    return (units == 0x20) | ((units >= 0x09) & (units <= 0x0D))
-
-
 def distinct_sequences(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number sequences so that exactly the equal ones agree. Also returns the distinct ones and their offsets."""
     buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]
@@ -61,7 +57,7 @@ def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: their longest runs of characters other than ASCII white space."""
+    """The words of some texts: their longest runs of characters other than some ASCII separators."""
 
     letters: np.ndarray
     """The UTF-8 bytes of all words in a row."""
@@ -71,10 +67,10 @@ class Words:
     """Where each text starts among the words."""
 
     @staticmethod
-    def of(texts: pa.Array, fold_case: bool = False) -> Words:
+    def of(texts: pa.Array, fold_case: bool = False, separators: str = string.whitespace) -> Words:
         """Split texts without nulls."""
         data, offsets = flat_bytes(pc.utf8_lower(texts) if fold_case else texts)
-        blank = is_blank(data)
+        blank = np.isin(np.arange(256), list(separators.encode())).take(data)
         opens = np.append(True, blank)
         opens[offsets] = True
         in_word = ~blank
