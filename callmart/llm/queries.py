@@ -4,14 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmart.llm.decontamination import with_benchmark_passages
+from callmart.llm.html_extraction import extract_articles, infer_wrappers
+from callmart.llm.jaccard_join import similarity_classes
 from callmart.llm.piece_codec import with_decoded_text, with_piece_ids
 from callmart.llm.piece_model import PieceModel
 from callmart.llm.quality_rules import learn_quality_rules, with_quality
 from callmart.llm.secret_scan import PATTERN_KINDS, with_secret_spans
+from callmart.llm.substring_dedup import remove_passages, repeated_passages
 from callmart.llm.tables import read_table
 from callmart.llm.token_counts import with_token_counts
+from callmart.llm.toxicity import train_toxicity_model, with_toxicity
+from callmart.operators.frames import materialize
+from callmart.operators.joins import sparse_lookup
 
 CONTEXT_TOKENS = 4096
+HOLD_OUT_FOLDS = 5
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,9 +72,44 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near duplicates of each document, and its number of similar documents."""
+    return similarity_classes(read_table(spark, sf_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The statistics of each document, and the verdict of the rules learned from the quality labels."""
     docs = read_table(spark, sf_dir, "documents")
     judged = with_quality(docs, learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
     fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
     return judged.select("doc_id", *(f"quality.{field}" for field in fields))
+
+
+def passage_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages that an earlier one has, and whether it shares any, as source or copy."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = repeated_passages(docs)
+    reuses = found.select(F.explode("passages.source_id").alias("doc_id")).groupBy("doc_id").count()
+    return sparse_lookup(remove_passages(docs, found), materialize(reuses, "reuses"), ["doc_id"]).select(
+        "doc_id",
+        ((F.size("passages") > 0) | F.col("count").isNotNull()).alias("shares_passage"),
+        F.size("passages").cast("long").alias("n_passages"),
+        F.aggregate("passages.n_words", F.lit(0).cast("long"), lambda so_far, n: so_far + n).alias("removed_words"),
+        "passages",
+        "text",
+    )
+
+
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    pages = read_table(spark, sf_dir, "pages")
+    return extract_articles(pages, infer_wrappers(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that never sees the labels of a held-out fifth of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_FOLDS == 0
+    model = train_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
