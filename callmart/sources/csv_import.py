@@ -1,7 +1,10 @@
 """Loading the comma-separated exports of the billing system into typed tables, without altering a value."""
 
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,29 +33,31 @@ def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read an export file, or a folder of them, with the table's own column names and types.
 
     An empty field is null and ``""`` is empty text. A header or line that does not fit fails the job.
-    Large files are split among tasks, unless a first scan finds a line break inside quotes. Each file of
-    that table is then parsed by one task, so such a table should be delivered as many files.
+    Large files are split among tasks. Only a file with a line break inside quotes is parsed by one task, as no
+    line of it can be told from the middle of a value. No file changes how another one is read.
     """
-    multiline = _has_quoted_line_break(spark, path)
     schema = StructType.fromDDL(SCHEMAS[table])
     as_exported = [
         StructField(name, _ANY_DECIMAL if isinstance(field.dataType, DecimalType) else field.dataType)
         for name, field in zip(export_header(table), schema, strict=True)
     ]
-    rows = spark.read.csv(
-        path,
-        schema=StructType(as_exported),
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=multiline,
-        # Left to find the line end itself, the parser would also rewrite line breaks inside quotes.
-        lineSep=_line_end(spark, path) if multiline else None,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        unescapedQuoteHandling="RAISE_ERROR",
-        # Spark reads any field equal to nullValue as null, by default also "". No field equals this one.
-        nullValue=uuid.uuid4().hex,
+    rows = union_all(
+        spark.read.csv(
+            paths,
+            schema=StructType(as_exported),
+            header=True,
+            enforceSchema=False,
+            mode="FAILFAST",
+            multiLine=line_end is not None,
+            # Left to find the line end itself, the parser would also rewrite line breaks inside quotes.
+            lineSep=line_end,
+            escape='"',
+            charToEscapeQuoteEscaping='"',
+            unescapedQuoteHandling="RAISE_ERROR",
+            # Spark reads any field equal to nullValue as null, by default also "". No field equals this one.
+            nullValue=uuid.uuid4().hex,
+        )
+        for line_end, paths in _files_by_line_end(spark, path).items()
     )
     decimals = {field.name: _without_rounding(field) for field in schema if isinstance(field.dataType, DecimalType)}
     return rows.toDF(*schema.names).withColumns(decimals)
@@ -81,20 +86,29 @@ def import_profile(store: Store) -> DataFrame:
     )
 
 
-def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
-    """Also fails on a quote that is never closed, as the parser would take the rest of the file for one value."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    unbalanced_lines = spark.read.text(path).where(quotes % 2 == 1).groupBy("_metadata.file_path").count()
-    unclosed = F.when(F.col("count") % 2 == 1, F.col("file_path"))
-    files, broken_file = unbalanced_lines.agg(F.count("*"), F.min(unclosed)).first()
-    if broken_file:
-        raise ValueError(f"A quote is never closed in {broken_file}.")
-    return files > 0
-
+def _files_by_line_end(spark: SparkSession, path: str) -> dict[str | None, list[str]]:
+    """The files with a line break inside quotes by their line end, and all others under ``None``.
 
-def _line_end(spark: SparkSession, path: str) -> str:
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+    Also fails on a quote that is never closed, as the parser would take the rest of the file for one value.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    unbalanced = dict(spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(quotes % 2)).collect())
+    if unclosed := [file for file, lines in unbalanced.items() if lines % 2]:
+        raise ValueError(f"A quote is never closed in {min(unclosed)}.")
+    with_breaks = [_as_glob(file) for file, lines in unbalanced.items() if lines]
+    if not with_breaks:
+        return {None: [path]}
+
+    beginnings = spark.read.text(with_breaks, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    header_end = F.when(F.first(F.col("value").endswith("\r")), "\r\n").otherwise("\n")
+    line_ends, groups = dict(beginnings.groupBy("_metadata.file_path").agg(header_end).collect()), defaultdict(list)
+    for file in sorted(unbalanced):
+        groups[line_ends.get(file)].append(_as_glob(file))
+    return groups
+
+
+def _as_glob(uri: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
 def _without_rounding(field: StructField) -> Column:

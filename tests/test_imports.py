@@ -1,6 +1,7 @@
 """Loading exports and call files. All text here, broken or not, is made up for the tests."""
 
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,21 @@ def test_a_file_without_line_breaks_in_values_is_split_among_tasks(spark, tmp_pa
         assert_same_rows(loaded, rows)
 
 
+def test_files_with_different_line_ends_and_line_breaks_do_not_affect_each_other(spark, tmp_path):
+    plain = [(number, None if number % 2 else "text") for number in range(1_000)]
+    contents = {
+        "plain.csv": (plain, "\r\n"),
+        "with [a] break%20.csv": ([(1, "two\nlines"), (2, None)], "\n"),
+        "with another.csv": ([(3, "two\r\nlines"), (4, "bare\nbreak"), (5, None)], "\r\n"),
+    }
+    for name, (rows, line_end) in contents.items():
+        Path(write_export(tmp_path, "rate_types", rows, line_end)).rename(tmp_path / name)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        loaded = read_export(spark, str(tmp_path), "rate_types")
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 10
+        assert_same_rows(loaded, [row for rows, _ in contents.values() for row in rows])
+
+
 @pytest.mark.parametrize(
     ("table", "content"),
     [
