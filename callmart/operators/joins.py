@@ -83,6 +83,14 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str
     return joined.select(*("`" + name.replace("`", "``") + "`" for name in in_order))
 
 
+def split_by_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows, without a shuffle, into a few that include all with a match in the table, and the rest."""
+    keys = table.select(*on)
+    if not fits_broadcast(keys):
+        return split_by_bloom_filter(rows, keys, on)
+    return sparse_lookup(rows, keys, on, "left_semi"), sparse_lookup(rows, keys, on, "left_anti")
+
+
 def split_by_bloom_filter(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in the table, and those whose key is certainly not. Null is a key like any other.
 

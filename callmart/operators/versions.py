@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callmart.operators.joins import split_by_keys
+
+CHANGED_IN = "_changed_in"
+IS_PRESENT = "_is_present"
+
 
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], extras: Sequence[Column] = ()
@@ -25,11 +30,24 @@ def upsert(stored: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFra
     return latest_per_key(both, key, ["_is_new"]).drop("_is_new")
 
 
+def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows after a log of changes, which has their columns, :data:`CHANGED_IN` and :data:`IS_PRESENT`.
+
+    The latest change of a key counts, and at a tie the one that is present. Null is a key like any other. Little
+    more than the changed keys is shuffled.
+    """
+    keyed, changed = (rows.withColumn("_key", F.struct(*key)) for rows in (stored, changes))
+    touched, untouched = split_by_keys(keyed, changed, ["_key"])
+    originals = touched.drop("_key").withColumns({CHANGED_IN: F.lit(0), IS_PRESENT: F.lit(True)})
+    latest = latest_per_key(changes.unionByName(originals), key, [CHANGED_IN, IS_PRESENT])
+    return untouched.drop("_key").unionByName(latest.where(IS_PRESENT).drop(CHANGED_IN, IS_PRESENT))
+
+
 def newer_than(messages: DataFrame, applied: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Keep the messages that come later in ``order`` than the one already applied to their key, if any.
 
     Both sides hold one row per key.
     """
-    seen = applied.select(key, F.struct(*order).alias("_applied"))
+    seen = split_by_keys(applied, messages, [key])[0].select(key, F.struct(*order).alias("_applied"))
     is_newer = F.col("_applied").isNull() | (F.struct(*order) > F.col("_applied"))
     return messages.join(seen, key, "left").where(is_newer).select(*messages.columns)

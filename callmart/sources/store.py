@@ -4,61 +4,78 @@ Overwriting a table in place leaves it broken if the job stops halfway. So every
 and a job ends by creating one small manifest that names the folders that now count::
 
     <root>/_manifests/0000000002.json
-    <root>/call_fact/write=3f9c.../call_month=2021-01-01/part-...parquet
-    <root>/customers/write=b07e.../part-...parquet
+    <root>/call_fact/_versions/write=3f9c.../call_month=2021-01-01/part-...parquet
+    <root>/customers/_versions/write=b07e.../part-...parquet
 
-Readers follow the newest manifest. Nothing is ever deleted, so a reader can finish on the state it started
-with. A store has one writer at a time.
+Readers follow the newest manifest. Parquet readers skip names with an underscore, so one that is pointed at a
+table's folder finds nothing rather than all versions at once. Nothing is ever deleted, so a reader can finish on
+the state it started with. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmart.operators.frames import small_frame
-from callmart.operators.versions import upsert
+from callmart.operators.versions import CHANGED_IN, IS_PRESENT, apply_changes, upsert
 from callmart.session import map_concurrently, scratch_folder
 from callmart.sources import files
 
 # The folder name that Spark gives to the partition of nulls.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Jobs that keep adding to a table rewrite a partition once it is spread over more folders than this.
+MAX_FOLDERS = 16
 _UNPARTITIONED = ""
+_VERSIONS = "_versions"
+
+Folders = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class Output:
-    """Where a table or a model lies: its folders by partition value, relative to the root of the store."""
+    """Where a table or a model lies: its folders by partition value, relative to the root of the store.
+
+    The rows in the folders of ``changes`` replace or remove those with their ``key`` when the table is read.
+    """
 
     name: str
-    folders: dict[str, list[str]]
+    folders: Folders
     columns: dict[str, str] | None = None
     partition_by: str | None = None
+    key: list[str] | None = None
+    changes: Folders = field(default_factory=dict)
 
     @property
     def is_table(self) -> bool:
         """Whether the folders hold rows, rather than something that saved itself."""
         return self.columns is not None
 
+    @property
+    def all_folders(self) -> Folders:
+        """The folders of rows and of changes together."""
+        return _combined(self.folders, self.changes)
+
     def plus(self, other: Output) -> Output:
-        """This table with the rows of another write appended."""
+        """This table with the rows or the changes of another write."""
         if other.columns != self.columns:
             raise ValueError(f"Rows with {other.columns} do not fit table {self.name}, which has {self.columns}.")
-        partitions = sorted(self.folders.keys() | other.folders.keys())
-        return replace(self, folders={p: self.folders.get(p, []) + other.folders.get(p, []) for p in partitions})
+        folders, changes = _combined(self.folders, other.folders), _combined(self.changes, other.changes)
+        return replace(self, folders=folders, changes=changes, key=other.key or self.key)
 
     def only(self, partitions: Collection[str]) -> Output:
         """The given partitions of this table."""
-        return replace(self, folders={p: held for p, held in self.folders.items() if p in partitions})
+        folders, changes = ({p: held[p] for p in held if p in partitions} for held in (self.folders, self.changes))
+        return replace(self, folders=folders, changes=changes)
 
     def without(self, partitions: Collection[str]) -> Output:
         """The other partitions of this table."""
-        return self.only(self.folders.keys() - set(partitions))
+        return self.only(self.all_folders.keys() - set(partitions))
 
 
 class Store:
@@ -92,16 +109,15 @@ class Store:
 
     def scan(self, table: Output) -> DataFrame:
         """The rows of a table, published or not. Filters on its partition column skip folders."""
-        folders = self._folders(table)
-        schema = ", ".join(f"`{column}` {kind}" for column, kind in table.columns.items())
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(f"{schema}, write string").option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*folders).select(*table.columns)
+        if not table.changes:
+            return self._scan_folders(table.name, table.folders, table.columns)
+        stored = self._scan_folders(table.name, table.only(table.changes).folders, table.columns)
+        log = self._scan_folders(table.name, table.changes, table.columns | {CHANGED_IN: "int", IS_PRESENT: "boolean"})
+        return apply_changes(stored, log, table.key).union(self.scan(table.without(table.changes)))
 
     def folder(self, output: Output) -> str:
         """The one folder of a model, or of an unpartitioned table that was written at once."""
-        (folder,) = self._folders(output)
+        (folder,) = self._paths(output.all_folders)
         return folder
 
     def register_views(self) -> None:
@@ -131,6 +147,27 @@ class Store:
         save(f"{self.root}/{folder}")
         return Output(name, {_UNPARTITIONED: [folder]})
 
+    def write_changes(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        partition_by: str | None = None,
+        removed: DataFrame | None = None,
+    ) -> Output:
+        """Write only the ``rows`` that are new or replace the one with their ``key``, and those ``removed`` before.
+
+        Pass the result to :meth:`extended`. A row that moves to another partition must be removed from its old one.
+        """
+        if name not in self:
+            return self.write(name, rows, partition_by)
+        log = rows.withColumn(IS_PRESENT, F.lit(True))
+        if removed is not None:
+            log = log.unionByName(removed.withColumn(IS_PRESENT, F.lit(False)))
+        written = self.write(name, log.withColumn(CHANGED_IN, F.lit(self.version + 1)), partition_by)
+        full_key = [column for column in rows.columns if column in key or column == partition_by]
+        return Output(name, {}, dict(rows.dtypes), partition_by, full_key, written.folders)
+
     def extended(self, written: Output, replacing: Collection[str] = ()) -> Output:
         """The published table of that name, if any, with the ``written`` rows in place of some partitions."""
         return self[written.name].without(replacing).plus(written) if written.name in self else written
@@ -161,10 +198,10 @@ class Store:
         """Write several tables side by side, and publish them together."""
         self.publish(*self.write_all(**tables))
 
-    def compact(self, name: str) -> None:
-        """Rewrite every partition of a table that is spread over several folders into one."""
+    def compact(self, name: str, max_folders: int = 1) -> None:
+        """Rewrite each partition of a table that is spread over more folders into one, with its changes applied."""
         table = self[name]
-        scattered = [partition for partition, held in table.folders.items() if len(held) > 1]
+        scattered = [partition for partition, held in table.all_folders.items() if len(held) > max_folders]
         if scattered:
             rewritten = self.write(name, self.scan(table.only(scattered)), table.partition_by)
             self.publish(self.extended(rewritten, replacing=scattered))
@@ -175,19 +212,26 @@ class Store:
             folder
             for version in range(1, self.version)
             for entry in files.read_json(self.spark, self._manifest(version))["outputs"]
-            for folder in self._folders(Output(**entry))
+            for folder in self._paths(Output(**entry).all_folders)
         }
-        return sorted(earlier.difference(*map(self._folders, self.outputs.values())))
+        return sorted(earlier.difference(*(self._paths(output.all_folders) for output in self.outputs.values())))
 
     def _manifest(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:010d}.json"
 
-    def _folders(self, output: Output) -> list[str]:
-        return [f"{self.root}/{folder}" for held in output.folders.values() for folder in held]
+    def _paths(self, folders: Folders) -> list[str]:
+        return [f"{self.root}/{folder}" for held in folders.values() for folder in held]
+
+    def _scan_folders(self, name: str, folders: Folders, columns: dict[str, str]) -> DataFrame:
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
+        if not folders:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(f"{schema}, write string").option("basePath", f"{self.root}/{name}/{_VERSIONS}")
+        return reader.parquet(*self._paths(folders)).select(*columns)
 
     @staticmethod
     def _new_folder(name: str) -> str:
-        return f"{name}/write={uuid.uuid4().hex}"
+        return f"{name}/{_VERSIONS}/write={uuid.uuid4().hex}"
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
@@ -200,3 +244,7 @@ def is_in_partitions(partition: Column, names: Collection[str]) -> Column:
     """Whether a row falls into one of the partitions that :func:`partitions_of` named."""
     is_listed = partition.isin([F.lit(name).cast("date") for name in names if name != NULL_PARTITION])
     return is_listed | partition.isNull() if NULL_PARTITION in names else is_listed
+
+
+def _combined(first: Folders, second: Folders) -> Folders:
+    return {partition: first.get(partition, []) + second.get(partition, []) for partition in sorted(first | second)}

@@ -10,18 +10,22 @@ from callmart.sources.store import Store
 
 
 class Sources:
-    """An input folder: a Parquet file or folder ``<table>.parquet`` per table, or the result of a CSV import."""
+    """An input folder: a Parquet file or folder ``<table>.parquet`` per table, or the result of a CSV import.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    The tables that were published in ``cleaned_folder``, if any, take the place of the input's.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, cleaned_folder: str | None = None) -> None:
         self.spark = spark
-        self._imported = Store(spark, folder)
+        self._stores = [Store(spark, root) for root in (cleaned_folder, folder) if root is not None]
         self._opened: dict[str, DataFrame] = {}
+        if cleaned_folder is not None and not self._stores[0].outputs:
+            raise LookupError(f"Nothing has been published in {cleaned_folder}.")
 
     def path(self, table: str) -> str:
         """Where the table's Parquet data lies."""
-        if table in self._imported:
-            return self._imported.folder(self._imported[table])
-        return f"{self._imported.root}/{table}.parquet"
+        published = (store.folder(store[table]) for store in self._stores if table in store)
+        return next(published, f"{self._stores[-1].root}/{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
         """The whole table, with its declared schema. Its files are listed once, so all steps of a job agree."""

@@ -13,6 +13,12 @@ from tests import awkward
 from tests.support import AS_IF_LARGE, DAYLIGHT_SAVING_ZONE, session_settings, write_input
 
 
+def data_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
@@ -24,13 +30,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """About 50,000 call rows of 1,200 customers."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_folder() -> str:
     """Ten times as much, which is enough to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

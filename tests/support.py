@@ -1,5 +1,7 @@
 """Helpers for writing small input folders and comparing results."""
 
+import json
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -147,6 +149,29 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def counted_records(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Count the records that tasks have ``read``, ``shuffled`` and ``written``, from an event log in the folder."""
+    context, jvm, name, counts = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(name, jvm.scala.Option.empty(), place, plain)
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield counts
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / name).read_text().splitlines():
+        if line.startswith('{"Event":"SparkListenerTaskEnd"') and (metrics := json.loads(line).get("Task Metrics")):
+            counts["read"] += metrics["Input Metrics"]["Records Read"]
+            counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            counts["written"] += metrics["Output Metrics"]["Records Written"]
+
+
 class Crash(Exception):
     """A failure that a test brings about."""
 

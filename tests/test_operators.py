@@ -46,6 +46,19 @@ def test_lookup_equals_a_plain_join(skewed, table, how):
     assert_same_rows(joins.lookup(skewed, table, ["key"], how), skewed.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_sparse_lookup_equals_a_plain_join(skewed, table, how):
+    assert_same_rows(joins.sparse_lookup(skewed, table, ["key"], how), skewed.join(table, "key", how))
+
+
+def test_a_bloom_filter_passes_every_match_and_little_else(spark, monkeypatch):
+    rows, keys = spark.range(100_000), spark.range(0, 100_000, 50)
+    passed, failed = joins.split_by_bloom_filter(rows, keys, ["id"])
+    assert passed.count() == 100_000 - failed.count() < 3_000 and failed.where("id % 50 = 0").isEmpty()
+    monkeypatch.setattr(joins, "FILTER_MAX_WORDS", 10)
+    assert_same_rows(joins.sparse_lookup(rows, keys, ["id"], "left_semi"), keys)
+
+
 def test_lookup_keeps_partitions_balanced(skewed, table):
     assert largest_partition_share(skewed.join(table, "key", "left")) > 0.33
     assert largest_partition_share(joins.lookup(skewed, table, ["key"])) < 0.1

@@ -5,12 +5,13 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from callmart.operators.frames import materialize, small_frame
 from callmart.session import map_concurrently, scratch_folder
 from callmart.sources.store import NULL_PARTITION, Store
-from tests.support import assert_same_rows, plan_of, session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, session_settings
 
 JANUARY, FEBRUARY = date(2021, 1, 1), date(2021, 2, 1)
 
@@ -56,6 +57,33 @@ def test_partitions_can_be_replaced_emptied_and_added_to(spark, store):
     assert_same_rows(store.read("sums"), expected)
 
 
+def test_a_plain_parquet_read_never_mixes_versions(spark, store):
+    for _ in range(2):
+        store.save("sums", monthly(spark, (JANUARY, 1)), partition_by="month")
+    for folder in (store.root, f"{store.root}/sums"):
+        with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+            spark.read.parquet(folder)
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_changes_replace_add_and_remove_rows_by_key(spark, store, settings):
+    def rows(*values):
+        return small_frame(spark, values, "month date, key int, note string").coalesce(1)
+
+    def change(new, removed=None) -> None:
+        store.publish(store.extended(store.write_changes("notes", new, ["key"], "month", removed)))
+
+    change(rows((JANUARY, 1, "a"), (JANUARY, None, "a"), (JANUARY, 2, "a"), (JANUARY, 3, "a"), (None, 4, "a")))
+    change(rows((JANUARY, None, "b"), (FEBRUARY, 2, "b")), removed=rows((JANUARY, 2, "a"), (JANUARY, 3, "a")))
+    change(rows((JANUARY, None, "c"), (JANUARY, 3, "c")), removed=rows((JANUARY, None, "b")))
+    expected = [(JANUARY, 1, "a"), (JANUARY, None, "c"), (FEBRUARY, 2, "b"), (JANUARY, 3, "c"), (None, 4, "a")]
+    with session_settings(spark, settings):
+        assert_same_rows(Store(spark, store.root).read("notes"), expected)
+        store.compact("notes")
+        assert list(store["notes"].changes) == [str(FEBRUARY)]
+        assert_same_rows(store.read("notes"), expected)
+
+
 def test_filters_skip_partitions(spark, store):
     stored = store.save("sums", monthly(spark, (JANUARY, 1), (FEBRUARY, 2)), partition_by="month")
     assert "PartitionFilters: [isnotnull(month" in plan_of(stored.where(F.col("month") == JANUARY))
