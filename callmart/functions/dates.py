@@ -4,14 +4,17 @@ Call times carry no zone. ``date_trunc``, ``date_format`` and ``months_between``
 the session's zone and shift the hour that daylight saving skips, so this module does without them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
-# The four six-hour parts of a day, from midnight on.
+# The four parts of a day, and the hours at which they begin unless a job is given others.
 DAY_PARTS = "Night Morning Afternoon Evening".split()
+DAY_PART_STARTS = (0, 6, 12, 18)
 
 YEARS = DecimalType(7, 2)
 
@@ -21,6 +24,8 @@ _SECONDS_PER_DAY = 86_400
 
 _DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_PATTERN = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_YEAR_FIRST = r"\A([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})\z"
+_DAY_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2}|[A-Za-z]{3})/([0-9]{4})\z"
 
 
 def parse_date(text: Column) -> Column:
@@ -28,6 +33,19 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE_PATTERN}\z"), text.try_cast("date"))
 
 
+def parse_date_leniently(text: Column) -> Column:
+    """The date that ``text`` spells as 2021-3-1, 2021/03/01, 1/3/2021 or 01/MAR/2021 do 1 March, or null."""
+
+    def part(year_first_group: int, day_first_group: int) -> Column:
+        forms = ((_YEAR_FIRST, year_first_group), (_DAY_FIRST, day_first_group))
+        return F.concat(*(F.regexp_extract(text, pattern, group) for pattern, group in forms))
+
+    year, month, day = part(1, 3), part(3, 2), part(4, 1)
+    named = F.array_position(F.lit([name[:3].lower() for name in MONTH_NAMES]), F.lower(month))
+    month_num = F.when(named > 0, named.cast("string")).otherwise(month)
+    return parse_date(F.concat_ws("-", year, F.lpad(month_num, 2, "0"), F.lpad(day, 2, "0")))
+
+
 def parse_time(text: Column) -> Column:
     """The wall-clock time that ``text`` spells exactly as ``yyyy-MM-dd HH:mm:ss``, or null."""
     return F.when(text.rlike(rf"\A{_DATE_PATTERN} {_TIME_PATTERN}\z"), text.try_cast("timestamp_ntz"))
@@ -58,9 +76,12 @@ def day_name(moment: Column) -> Column:
     return F.get(F.lit(DAY_NAMES), F.weekday(moment))
 
 
-def time_of_day(moment: Column) -> Column:
-    """Night, Morning, Afternoon or Evening."""
-    return F.get(F.lit(DAY_PARTS), (F.hour(moment) / 6).cast("int"))
+def time_of_day(moment: Column, starts: Sequence[int] = DAY_PART_STARTS) -> Column:
+    """Night, Morning, Afternoon or Evening, which begin at the four ``starts``. One may run across midnight."""
+    if len(starts) != len(DAY_PARTS) or len(set(starts).intersection(range(24))) != len(DAY_PARTS):
+        raise ValueError("The parts of a day begin at four different hours from 0 to 23.")
+    by_hour = [min(zip(((hour - start) % 24 for start in starts), DAY_PARTS, strict=True))[1] for hour in range(24)]
+    return F.get(F.split(F.lit(" ".join(by_hour)), " "), F.hour(moment))
 
 
 def whole_years_between(start: Column, end: Column) -> Column:

@@ -176,12 +176,13 @@ DAILY_PEAK_CONCURRENCY = f"""{WITH_STAR}, spans AS (
     SELECT date_trunc('second', call_time) AS starts, starts + to_seconds(duration) AS ends
     FROM records WHERE call_time IS NOT NULL AND duration > 0
 ), edges AS (
-    SELECT unnest([starts, ends, starts::DATE, ends::DATE]) AS moment, unnest([1, -1, 0, 0]) AS step FROM spans
+    SELECT unnest([starts, ends]) AS moment, unnest([1, -1]) AS step FROM spans
+    UNION ALL SELECT DISTINCT unnest(range(date_trunc('day', starts)::TIMESTAMP, ends, INTERVAL 1 DAY)), 0 FROM spans
 ), levels AS (
     SELECT moment::DATE AS call_date, (sum(step) OVER (ORDER BY moment))::BIGINT AS peak_calls, moment AS peak_at
     FROM edges
 )
-FROM levels QUALIFY row_number() OVER (PARTITION BY call_date ORDER BY peak_calls DESC, peak_at) = 1
+FROM levels WHERE peak_calls > 0 QUALIFY row_number() OVER (PARTITION BY call_date ORDER BY peak_calls DESC, peak_at) = 1
 """
 
 CANCELLATIONS_BY_END_DATE = f"""{WITH_STAR}

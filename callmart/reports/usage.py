@@ -12,20 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmart.functions import dates, money
+from callmart.warehouse.pricing import CALL_MONTH
 
 # Between them these grains serve the whole pack. The first does not grow with the traffic.
 BY_DAY = ("call_date", "month_num", "time_of_day", "plan_id", "call_type")
 BY_PHONE = ("phone_number", "month_num", "call_type")
 
 
-def usage_of(records: DataFrame) -> DataFrame:
+def usage_of(records: DataFrame, day_parts: Sequence[int] = dates.DAY_PART_STARTS) -> DataFrame:
     """One usage row per record, with the calendar columns and the measures that need no prices."""
     moment = F.col("call_time")
     return records.withColumns(
         {
             "call_date": moment.cast("date"),
             "month_num": F.month(moment),
-            "time_of_day": dates.time_of_day(moment),
+            "time_of_day": dates.time_of_day(moment, day_parts),
             "record_count": F.lit(1).cast("long"),
             "first_call": moment,
             "last_call": moment,
@@ -33,10 +34,10 @@ def usage_of(records: DataFrame) -> DataFrame:
     )
 
 
-def priced_usage_of(fact: DataFrame) -> DataFrame:
+def priced_usage_of(fact: DataFrame, day_parts: Sequence[int] = dates.DAY_PART_STARTS) -> DataFrame:
     """One usage row per fact row, with ``priced_count`` and ``revenue`` as well."""
     cost = F.col("total_cost")
-    return usage_of(fact).withColumns({"priced_count": cost.isNotNull().cast("long"), "revenue": cost})
+    return usage_of(fact, day_parts).withColumns({"priced_count": cost.isNotNull().cast("long"), "revenue": cost})
 
 
 def summarize(usage: DataFrame, grain: Sequence[str]) -> DataFrame:
@@ -50,9 +51,13 @@ def summarize(usage: DataFrame, grain: Sequence[str]) -> DataFrame:
     )
 
 
-def timed(usage: DataFrame) -> DataFrame:
-    """Leave out the records without a time, which belong to no period."""
-    return usage.where(F.col("month_num").isNotNull())
+def timed(usage: DataFrame, month_num: int | None = None) -> DataFrame:
+    """The records with a time, or those of one month number. Of a stored fact, only that month's folders are read."""
+    if month_num is None:
+        return usage.where(F.col("month_num").isNotNull())
+    if month_num not in range(1, 13):
+        raise ValueError("A month number is between 1 and 12.")
+    return usage.where((F.month(CALL_MONTH) if CALL_MONTH in usage.columns else F.col("month_num")) == month_num)
 
 
 def revenue() -> Column:

@@ -23,12 +23,13 @@ def call_month() -> Column:
 def tariffs(call_rates: DataFrame) -> DataFrame:
     """The price list, ready to join: ``plan_id, call_type, cost_per_minute, cents_per_minute``.
 
-    A pair that is listed twice must not double its calls. It counts once, or not at all if the prices differ.
+    A pair that is listed twice must not double its calls. It counts once, and fails the job if its prices differ.
     """
+    conflict = F.format_string("Plan %d has more than one price for call type %d.", "plan_id", "call_type")
     prices = (
         call_rates.groupBy("plan_id", F.col("call_type_id").alias("call_type"))
         .agg(F.min("cost_per_minute").alias("cost_per_minute"), F.max("cost_per_minute").alias("highest"))
-        .where(F.col("cost_per_minute") == F.col("highest"))
+        .where(F.assert_true(F.col("cost_per_minute").eqNullSafe(F.col("highest")), conflict).isNull())
         .drop("highest")
     )
     return broadcast_if_small(prices.withColumn("cents_per_minute", money.to_cents(F.col("cost_per_minute"))))

@@ -88,3 +88,18 @@ def test_observation_window():
         ObservationWindow.parse("2021-02..2021-01")
     with pytest.raises(ValueError, match="first day"):
         ObservationWindow(on("2021-01-02"), on("2021-02-01"))
+
+
+def test_dates_in_other_spellings(spark):
+    march = ["2021-3-1", "2021/03/01", "1/3/2021", "01/MAR/2021", "1/mar/2021"]
+    unreadable = ["2021-02-30", "2021-3/1", "1/March/2021", "1/abc/2021", "0000-1-1", "21-3-1", "2021-3-1\n", "", None]
+    parsed = evaluate(spark, dates.parse_date_leniently(F.col("t")), "t string", [(t,) for t in march + unreadable])
+    assert parsed == [on("2021-03-01")] * len(march) + [None] * len(unreadable)
+
+
+def test_the_parts_of_a_day_can_begin_at_other_hours(spark):
+    parts = {"00:00": "Night", "04:59": "Night", "05:00": "Morning", "21:59": "Evening", "22:00": "Night"}
+    times = [(at(f"2021-01-01 {time}"),) for time in parts]
+    assert evaluate(spark, dates.time_of_day(F.col("t"), (22, 5, 12, 17)), "t timestamp_ntz", times) == [*parts.values()]
+    with pytest.raises(ValueError, match="four different hours"):
+        dates.time_of_day(F.col("t"), (0, 6, 6, 24))

@@ -52,6 +52,15 @@ def test_peaks_count_calls_carried_over_midnight_but_not_those_that_just_ended(s
     ]
 
 
+def test_exactly_the_days_with_a_call_in_progress_have_a_peak(spark):
+    calls = [(at("2021-01-01 12:00"), 3 * 86_400), (at("2021-01-09 23:00"), 3_600)]
+    assert rows_of(daily_peak_concurrency(small_frame(spark, calls, "call_time timestamp_ntz, duration int"))) == [
+        (on("2021-01-01"), 1, at("2021-01-01 12:00")),
+        *((on(f"2021-01-0{day}"), 1, at(f"2021-01-0{day} 00:00")) for day in (2, 3, 4)),
+        (on("2021-01-09"), 1, at("2021-01-09 23:00")),
+    ]
+
+
 def test_caller_estimates_are_within_five_percent(spark, any_folder):
     callers = defaultdict(set)
     for phone, day in sql_rows(f"{WITH_STAR} SELECT phone_number, call_time::DATE FROM traffic", any_folder):

@@ -39,10 +39,13 @@ def test_types_and_costs(star):
 
 
 def test_a_repeated_tariff_adds_no_record(star):
-    rival_prices = star.call_rates.where("call_type_id = 3").withColumn("cost_per_minute", F.lit(Decimal("9.99")))
-    fact = price_traffic(star.traffic, star.contracts, star.call_rates.union(star.call_rates).union(rival_prices))
-    undisputed_cost = F.when(F.col("call_type") != 3, F.col("total_cost"))
-    assert_same_rows(fact.select("connection_id", "total_cost"), star.fact.select("connection_id", undisputed_cost))
+    assert_same_rows(price_traffic(star.traffic, star.contracts, star.call_rates.union(star.call_rates)), star.fact)
+
+
+def test_two_prices_for_one_tariff_are_an_error(star):
+    rival = star.call_rates.where("call_type_id = 3 AND plan_id = 2").withColumn("cost_per_minute", F.lit(Decimal(9)))
+    with pytest.raises(Exception, match="Plan 2 has more than one price for call type 3"):
+        price_traffic(star.traffic, star.contracts, star.call_rates.union(rival)).collect()
 
 
 def test_peak_hours_can_be_changed(star):
