@@ -2,10 +2,13 @@
 
 There are two. :func:`case_table` looks back on a closed period: months are numbers, and tenure and the service
 flag use all that is known today. That describes leavers well, but a leaver's tenure stops at the end date and
-so gives the label away. :func:`point_in_time_cases` uses only what was known at the end of each month, and is
+so gives the label away, unless it is given :data:`CORRECTIONS`.
+:func:`point_in_time_cases` uses only what was known at the end of each month, silent customers included, and is
 the one to train on for predictions that will be acted on.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,20 +47,53 @@ USAGE_FLAGS = {
     "made_international": CallType.INTERNATIONAL,
 }
 
+# The ways in which the case table can be kept from using what lies outside a case's month.
+CORRECTIONS = ("service", "tenure", "label")
+
 
-def case_table(fact: DataFrame, customers: DataFrame, window: ObservationWindow) -> DataFrame:
+def case_table(
+    fact: DataFrame, customers: DataFrame, window: ObservationWindow, corrections: Collection[str] = ()
+) -> DataFrame:
     """One row per customer and month number with a record: spend, usage, profile and the label.
 
     The fact is aggregated before the customers are joined, so a busy phone is at most twelve rows by then.
+    ``corrections`` are as in :func:`corrected_cases`.
     """
+    return corrected_cases(correctable_cases(fact, customers, window), corrections)
+
+
+def correctable_cases(fact: DataFrame, customers: DataFrame, window: ObservationWindow) -> DataFrame:
+    """The uncorrected cases with what :func:`corrected_cases` needs, so that all variants share one scan."""
     spend = [money.total("total_cost").alias("cost_per_month"), F.count("*").alias("total_calls")]
+    next_month_start = F.add_months(dates.month_start(F.max("call_time")), 1).alias("next_month")
+    for_corrections = ["made_custserv_in_month", "next_month", "contract_start_date", "end_date"]
     return (
-        monthly_usage_flags(fact, *spend)
+        monthly_usage_flags(fact, *spend, next_month_start)
         .join(_with_final_tenure(customers, window), "phone_number")
-        .select(_case_id(), "phone_number", *CASE_PREDICTORS, _left_after_month_number())
+        .select(_case_id(), "phone_number", *CASE_PREDICTORS, _left_after_month_number(), *for_corrections)
     )
 
 
+def corrected_cases(cases: DataFrame, corrections: Collection[str]) -> DataFrame:
+    """The case table with any of the :data:`CORRECTIONS`. A case's next month is the one after its latest call.
+
+    - ``service``: only a service call in the month itself sets ``made_custserv``.
+    - ``tenure``: everyone's tenure is measured to the start of the next month, whether they leave or not.
+    - ``label``: the contract must end in the next month of the same year, or in January after a December.
+    """
+    if unknown := set(corrections) - set(CORRECTIONS):
+        raise ValueError(f"Unknown correction {min(unknown)}; choose from {', '.join(CORRECTIONS)}.")
+    closes = F.col("next_month")
+    corrected = {
+        "service": ("made_custserv", F.col("made_custserv_in_month")),
+        "tenure": ("years_under_contract", dates.years_between(F.col("contract_start_date"), closes)),
+        "label": (LABEL, flag(dates.month_start(F.col("end_date")) == closes)),
+    }
+    chosen = dict(corrected[name] for name in corrections)
+    columns = ("case_id", "phone_number", *CASE_PREDICTORS, LABEL)
+    return cases.select(*(chosen[name].alias(name) if name in chosen else name for name in columns))
+
+
 def labelled_cases(records: DataFrame, customers: DataFrame) -> DataFrame:
     """The keys, ids and labels of :func:`case_table`. They need no prices, and ``records`` may have repeats."""
     months = records.select("phone_number", F.month("call_time").alias("month_num")).dropna().distinct()

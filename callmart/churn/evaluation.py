@@ -99,7 +99,8 @@ def feature_drift(preparation: Preparation, training: DataFrame, current: DataFr
     levels = F.map_from_arrays(F.lit(list(preparation.levels)), F.array(*preparation.levels.values()))
     both = training.withColumn("is_current", F.lit(False)).unionByName(current.withColumn("is_current", F.lit(True)))
     bins = (
-        both.select("is_current", F.explode(levels).alias("attribute_name", "level"))
+        preparation.with_codes(both)
+        .select("is_current", F.explode(levels).alias("attribute_name", "level"))
         .groupBy("attribute_name", "level")
         .agg(F.count_if(~F.col("is_current")).alias("before"), F.count_if("is_current").alias("now"))
     )

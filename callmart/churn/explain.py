@@ -1,14 +1,18 @@
 """What a fitted tree or forest has learned, in terms of the original attributes."""
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from math import inf
+from statistics import fmean
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmart.churn.cases import LABEL
-from callmart.churn.models import ChurnModel
+from callmart.churn.models import RANDOM_FOREST, ChurnModel
 from callmart.churn.preparation import Codes, Preparation, Scale
 from callmart.operators.frames import small_frame
 
@@ -55,6 +59,58 @@ def tree_rules(model: ChurnModel, split_cases: DataFrame) -> DataFrame:
     return texts.join(coverage, "rule_id").orderBy(F.desc("churn_rate"), "rule_id")
 
 
+def risk_reasons(forest: ChurnModel, cases: DataFrame, key: str = "phone_number") -> DataFrame:
+    """One row per case and predictor, with its ``contribution`` to the case's score and its ``reason_rank``.
+
+    Each split on a case's way down a tree moves the share of leavers, and the move goes to the predictor that was
+    split on. So the contributions add up from ``base_probability``, the mean of the roots, to the score.
+    """
+    if forest.settings.algorithm != RANDOM_FOREST:
+        raise ValueError("Reasons are given for the scores of a random forest.")
+    names = forest.preparation.predictors
+    base, contributions = forest.preparation.churn_rate, F.array_repeat(F.lit(0.0), len(names))
+    placed = cases.withColumn("prediction", F.lit(base))
+    if forest.fitted:
+        roots = [tree._java_obj.rootNode() for tree in forest.fitted.trees]
+        base = fmean(root.prediction() for root in roots)
+        by_leaf = json.dumps([list(_leaf_moves(root, [0.0] * len(names))) for root in roots])
+        moves = F.zip_with(
+            F.from_json(F.lit(by_leaf), "array<array<array<double>>>"),
+            F.col("leaves").cast("array<int>"),
+            lambda tree, leaf: F.get(tree, leaf),
+        )
+        contributions = F.aggregate(
+            moves,
+            contributions.cast("array<double>"),
+            lambda sums, tree: F.zip_with(sums, tree, lambda so_far, move: so_far + move / len(roots)),
+        )
+        placed = forest.fitted.transform(forest.with_features(cases), {forest.fitted.leafCol: "leaves"})
+        placed = placed.withColumn("leaves", vector_to_array(F.col("leaves")))
+
+    def reason(name: Column, own: Column) -> Column:
+        rank = F.size(F.filter("contributions", lambda other: other > own)) + 1
+        return F.struct(name.alias("attribute_name"), own.alias("contribution"), rank.alias("reason_rank"))
+
+    explained = placed.select(key, F.col("prediction").alias("churn_probability"), contributions.alias("contributions"))
+    return (
+        explained.select("*", F.inline(F.zip_with(F.lit(list(names)), "contributions", reason)))
+        .withColumn("base_probability", F.lit(base))
+        .select(key, "attribute_name", "churn_probability", "base_probability", "contribution", "reason_rank")
+    )
+
+
+def _leaf_moves(node: Any, moves: list[float]) -> Iterator[list[float]]:
+    """For each leaf below a node of MLlib's, from the left, how far each feature has moved the prediction."""
+    if not node.numDescendants():
+        yield moves
+        return
+    feature, before = node.split().featureIndex(), node.prediction()
+    for child in (node.leftChild(), node.rightChild()):
+        moved = list(moves)
+        moved[feature] += child.prediction() - before
+        yield from _leaf_moves(child, moved)
+
+
 def _leaf_bounds(outline: str) -> Iterator[Bounds]:
     """Walk the indented outline of a tree. It lists the leaves in the order in which MLlib numbers them."""
     path: list[tuple[int, Bounds]] = [(-1, {})]
@@ -73,12 +129,17 @@ def _leaf_bounds(outline: str) -> Iterator[Bounds]:
 
 
 def _rule_text(bounds: Bounds, preparation: Preparation, has_nulls: Sequence[bool]) -> str:
-    """The rule as a SQL condition on the case table. Nulls are mentioned only for attributes that have any."""
+    """The rule as a SQL condition on the cases. Nulls are mentioned only for attributes that have any.
+
+    A category with a code table is named by its codes, which ``Preparation.with_codes`` adds to the cases.
+    """
     conditions = []
     for feature, (above, up_to) in bounds.items():
         name = preparation.predictors[feature]
         if name in preparation.scales:
             text, takes_nulls = _range_text(name, preparation.scales[name], above, up_to)
+        elif name in preparation.code_tables:
+            text, takes_nulls = _range_text(f"{name}_code", Scale(), above, up_to)[0], False
         else:
             text, takes_nulls = _membership_text(name, preparation.codes[name], above, up_to)
         conditions.append(f"({text} OR {name} IS NULL)" if takes_nulls and has_nulls[feature] else text)

@@ -34,10 +34,9 @@ ALGORITHMS = (DECISION_TREE, NAIVE_BAYES, RANDOM_FOREST)
 
 SCORE_COLUMNS = ["prediction", "probability", "churn_probability"]
 
-# Trees learn from this many partitions, unless each would then hold too few or too many cases.
-TRAINING_PARTITIONS = 64
-MIN_CASES_PER_PARTITION = 25_000
-MAX_CASES_PER_PARTITION = 500_000
+# Trees learn from this many partitions, and from one more for each so many cases.
+LEAST_TRAINING_PARTITIONS = 3
+CASES_PER_PARTITION = 200_000
 
 _FITTED_CLASSES = {
     DECISION_TREE: DecisionTreeRegressionModel,
@@ -128,20 +127,20 @@ class ChurnModel:
 
 def _in_repeatable_order(examples: DataFrame, case_hash: Column, case_count: int) -> DataFrame:
     """Trees draw their samples by position, so the same cases give the same model only in the same layout."""
-    fewest, most = case_count // MAX_CASES_PER_PARTITION + 1, case_count // MIN_CASES_PER_PARTITION
-    partitions = max(fewest, min(TRAINING_PARTITIONS, most))
+    partitions = LEAST_TRAINING_PARTITIONS + case_count // CASES_PER_PARTITION
     positioned = examples.withColumn("position", case_hash)
     return positioned.repartition(partitions, "position").sortWithinPartitions("position")
 
 
 def _with_features(cases: DataFrame, settings: Settings, preparation: Preparation) -> DataFrame:
+    coded = preparation.with_codes(cases)
     if settings.algorithm == NAIVE_BAYES:
-        return _with_indicators(cases, preparation)
-    return cases.withColumn("features", array_to_vector(F.array(*preparation.columns.values())))
+        return _with_indicators(coded, preparation)
+    return coded.withColumn("features", array_to_vector(F.array(*preparation.columns.values())))
 
 
 def _with_indicators(cases: DataFrame, preparation: Preparation) -> DataFrame:
-    """One feature per decile and category value, which makes multinomial naive Bayes a categorical one."""
+    """One feature per bin of each predictor, which makes multinomial naive Bayes a categorical one."""
     vocabulary = [f"{name}={level}" for name, rule in preparation.rules.items() for level in range(rule.level_count)]
     levels = [F.concat(F.lit(f"{name}="), level) for name, level in preparation.levels.items()]
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="levels", outputCol="features")

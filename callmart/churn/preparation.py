@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from callmart.churn.cases import LABEL, NUMERICAL
+from callmart.operators.frames import materialize, small_frame
+from callmart.operators.joins import broadcast_if_small
+from callmart.operators.ordering import with_rank
 from callmart.operators.profile import profile_columns
 from callmart.sources import files
 
 BINS = 10
-# More values than this mean that an identifier has been taken for a category.
-MAX_CATEGORIES = 10_000
+# Deciles come from exact counts in cells that are half a percent wide, of which any quantity has a few thousand.
+CELLS_PER_LOG_UNIT = 200
+# Up to this many values of a category are written into the plan. More are kept in a table, with the same codes.
+LISTED_VALUES = 128
+
+_CODE_TABLE = "value string, code long"
 
 
 @dataclass(frozen=True)
@@ -27,18 +36,28 @@ class Scale:
     mean: float = 0.0
     deciles: Sequence[float] = ()
 
+    @classmethod
+    def of_cells(cls, cells: Sequence[Row]) -> Scale:
+        """The scale of a histogram, whose cells have ``low``, ``high``, ``total`` and ``known`` cases, in order."""
+        if not cells:
+            return cls()
+        so_far = list(accumulate(cell.known for cell in cells))
+        deciles = {cells[bisect_left(so_far, so_far[-1] * step / BINS)].high for step in range(1, BINS)}
+        mean = float(sum(cell.total for cell in cells) / so_far[-1])
+        return cls(cells[0].low, (cells[-1].high - cells[0].low) or 1.0, mean, sorted(deciles))
+
     @property
     def level_count(self) -> int:
         """The number of bins between the training deciles."""
         return len(self.deciles) + 1
 
-    def apply(self, values: Column) -> Column:
+    def apply(self, name: str) -> Column:
         """The scaled column, never null."""
-        return (self._filled(values) - self.low) / self.span
+        return (self._filled(name) - self.low) / self.span
 
-    def level(self, values: Column) -> Column:
+    def level(self, name: str) -> Column:
         """The bin of each value, counted from 0."""
-        filled = self._filled(values)
+        filled = self._filled(name)
         return sum(((filled > decile).cast("int") for decile in self.deciles), F.lit(0))
 
     def scaled(self, value: float) -> float:
@@ -49,8 +68,8 @@ class Scale:
         """A value of the scale in the quantity's own unit."""
         return value * self.span + self.low
 
-    def _filled(self, values: Column) -> Column:
-        return F.coalesce(values.cast("double"), F.lit(self.mean))
+    def _filled(self, name: str) -> Column:
+        return F.coalesce(F.col(name).cast("double"), F.lit(self.mean))
 
 
 @dataclass(frozen=True)
@@ -58,24 +77,32 @@ class Codes:
     """Numbers the values of a category from 0, in order of their churn rate in training.
 
     With two classes the best split of a category follows that order, so a tree can treat the code as a
-    quantity. ``None`` is always among the values; it stands for missing ones and those not seen in training.
+    quantity. The code ``missing`` stands for null and for values not seen in training. ``values`` lists all in
+    order, with ``None`` for that code, unless they are so many that a table holds them.
     """
 
-    values: Sequence[str | None]
+    count: int
+    missing: int
+    values: Sequence[str | None] | None = None
 
     @property
     def level_count(self) -> int:
-        """The number of codes."""
-        return len(self.values)
+        """The number of bins: one per code, or equal ranges of the codes in a table."""
+        return min(self.count, LISTED_VALUES)
 
-    def apply(self, values: Column) -> Column:
+    def apply(self, name: str) -> Column:
         """The coded column, never null."""
-        return self.level(values).cast("double")
+        return self._code(name).cast("double")
 
-    def level(self, values: Column) -> Column:
-        """The code of each value as a whole number."""
-        position = F.array_position(F.lit(list(self.values)).cast("array<string>"), values.cast("string"))
-        return F.when(position > 0, position - 1).otherwise(self.values.index(None))
+    def level(self, name: str) -> Column:
+        """The bin of each value, counted from 0."""
+        return (self._code(name) * self.level_count / self.count).cast("long")
+
+    def _code(self, name: str) -> Column:
+        if self.values is None:
+            return F.col(f"{name}_code")
+        position = F.array_position(F.lit(list(self.values)).cast("array<string>"), F.col(name).cast("string"))
+        return F.when(position > 0, position - 1).otherwise(self.missing)
 
 
 @dataclass(frozen=True)
@@ -87,33 +114,46 @@ class Preparation:
     churner_count: int
     scales: dict[str, Scale]
     codes: dict[str, Codes]
+    code_tables: dict[str, DataFrame] = field(default_factory=dict, compare=False)
 
     @classmethod
     def learn(cls, training: DataFrame, predictors: Sequence[str]) -> Preparation:
-        """Learn all scales in one aggregation and all codes in another. The training set may be empty."""
+        """Learn all scales in one aggregation and all codes in another, whatever the order and layout of the rows.
+
+        The training set may be empty, and a category may have any number of values.
+        """
         quantities = [name for name in predictors if name in NUMERICAL]
+        cells = _histograms(training, [LABEL, *quantities])
+        case_count, churner_count = (int(sum(cell[part] for cell in cells[LABEL])) for part in ("known", "total"))
+        scales = {name: Scale.of_cells(cells[name]) for name in quantities}
         categories = [name for name in predictors if name not in NUMERICAL]
-        case_count, churner_count, *summaries = training.agg(
-            F.count("*"), F.count_if(F.col(LABEL) == 1), *map(_summary, quantities)
-        ).first()
-        scales = {
-            name: Scale() if low is None else Scale(low, (high - low) or 1.0, mean, sorted(set(deciles)))
-            for name, (low, high, mean, deciles) in zip(quantities, summaries, strict=True)
-        }
-        codes = _learn_codes(training, categories, churner_count / max(case_count, 1))
-        return cls(list(predictors), case_count, churner_count, scales, codes)
+        codes, tables = _learn_codes(training, categories, churner_count / max(case_count, 1))
+        return cls(list(predictors), case_count, churner_count, scales, codes, tables)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Preparation:
         """Read what :meth:`save` wrote."""
         saved = files.read_json(spark, f"{folder}/preparation.json")
-        scales = {name: Scale(**fields) for name, fields in saved.pop("scales").items()}
-        codes = {name: Codes(**fields) for name, fields in saved.pop("codes").items()}
-        return cls(**saved, scales=scales, codes=codes)
+        scales = {name: Scale(**fields) for name, fields in saved["scales"].items()}
+        codes = {name: Codes(**fields) for name, fields in saved["codes"].items()}
+        in_tables = [name for name in codes if codes[name].values is None]
+        tables = {name: spark.read.schema(_CODE_TABLE).parquet(f"{folder}/{name}_codes") for name in in_tables}
+        return cls(**saved | {"scales": scales, "codes": codes, "code_tables": tables})
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the preparation as one readable file."""
-        files.create_json(spark, f"{folder}/preparation.json", asdict(self))
+        """Write the preparation as one readable file, beside any code tables."""
+        for name, table in self.code_tables.items():
+            table.write.parquet(f"{folder}/{name}_codes")
+        files.create_json(spark, f"{folder}/preparation.json", asdict(replace(self, code_tables={})))
+
+    def with_codes(self, cases: DataFrame) -> DataFrame:
+        """Add ``<category>_code`` for each category that has a code table."""
+        for name, table in self.code_tables.items():
+            codes = broadcast_if_small(table).toDF("_value", "_code")
+            joined = cases.join(codes, F.col(name).cast("string") == F.col("_value"), "left")
+            code = F.coalesce("_code", F.lit(self.codes[name].missing))
+            cases = joined.withColumn(f"{name}_code", code).drop("_value", "_code")
+        return cases
 
     @property
     def churn_rate(self) -> float:
@@ -127,18 +167,18 @@ class Preparation:
 
     @cached_property
     def columns(self) -> dict[str, Column]:
-        """The prepared value of each predictor, in their order."""
-        return {name: rule.apply(F.col(name)) for name, rule in self.rules.items()}
+        """The prepared value of each predictor, in their order, over cases :meth:`with_codes`."""
+        return {name: rule.apply(name) for name, rule in self.rules.items()}
 
     @cached_property
     def levels(self) -> dict[str, Column]:
-        """The bin or code of each predictor, in their order."""
-        return {name: rule.level(F.col(name)) for name, rule in self.rules.items()}
+        """The bin or code of each predictor, in their order, over cases :meth:`with_codes`."""
+        return {name: rule.level(name) for name, rule in self.rules.items()}
 
     def prepared_values(self, cases: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per case and predictor: the ``keep`` columns, ``attribute_name`` and ``prepared_value``."""
         by_name = F.map_from_arrays(F.lit(list(self.predictors)), F.array(*self.columns.values()))
-        return cases.select(*keep, F.explode(by_name).alias("attribute_name", "prepared_value"))
+        return self.with_codes(cases).select(*keep, F.explode(by_name).alias("attribute_name", "prepared_value"))
 
 
 def attribute_profile(cases: DataFrame, predictors: Sequence[str]) -> DataFrame:
@@ -155,30 +195,53 @@ def attribute_profile(cases: DataFrame, predictors: Sequence[str]) -> DataFrame:
     )
 
 
-def _summary(quantity: str) -> Column:
-    values = F.col(quantity).cast("double")
+def _histograms(training: DataFrame, quantities: Sequence[str]) -> dict[str, list[Row]]:
     # Summed in decimals, so that the mean does not depend on the order of the rows.
-    mean = F.avg(F.col(quantity).cast("decimal(24,2)")).cast("double")
-    deciles = F.percentile_approx(values, [step / BINS for step in range(1, BINS)], 1_000)
-    return F.struct(F.min(values), F.max(values), mean, deciles)
+    exact = training.select(*(F.col(name).cast("decimal(24,2)") for name in quantities))
+    value = F.col("value").cast("double")
+    cells = (
+        exact.unpivot([], list(quantities), "quantity", "value")
+        .dropna()
+        .groupBy("quantity", F.floor(F.signum(value) * F.log1p(F.abs(value)) * CELLS_PER_LOG_UNIT))
+        .agg(F.min(value), F.max(value), F.sum("value"), F.count("*"))
+        .toDF("quantity", "cell", "low", "high", "total", "known")
+        .collect()
+    )
+    return {name: sorted(cell for cell in cells if cell.quantity == name) for name in quantities}
 
 
-def _learn_codes(training: DataFrame, categories: Sequence[str], overall_rate: float) -> dict[str, Codes]:
+def _learn_codes(
+    training: DataFrame, categories: Sequence[str], overall_rate: float
+) -> tuple[dict[str, Codes], dict[str, DataFrame]]:
     if not categories:
-        return {}
+        return {}, {}
+    as_text = training.select(LABEL, *(F.col(name).cast("string") for name in categories))
+    nulls = small_frame(training.sparkSession, [(name,) for name in categories], "category string")
     # One made-up case at the overall rate keeps a rare value from going to either end of the order.
-    rate = (F.sum(LABEL) + overall_rate) / (F.count("*") + 1)
-    seen = (
-        training.select(LABEL, *(F.col(name).cast("string") for name in categories))
-        .unpivot(LABEL, list(categories), "category", "value")
+    rate = (F.count_if(F.col(LABEL) == 1) + overall_rate) / (F.count(LABEL) + 1)
+    rates = (
+        as_text.unpivot(LABEL, list(categories), "category", "value")
+        .unionByName(nulls, allowMissingColumns=True)
         .groupBy("category", "value")
         .agg(rate.alias("rate"))
-        .orderBy("category", "value")
-        .take(MAX_CATEGORIES + 1)
     )
-    if len(seen) > MAX_CATEGORIES:
-        raise ValueError(f"The categories {', '.join(categories)} have more than {MAX_CATEGORIES} values.")
-    rates = {name: {None: overall_rate} for name in categories}
-    for row in seen:
-        rates[row.category][row.value] = row.rate
-    return {name: Codes(sorted(by_value, key=by_value.get)) for name, by_value in rates.items()}
+    listed, tables = rates.orderBy("category", "value").take(LISTED_VALUES + 1), {}
+    if len(listed) > LISTED_VALUES:
+        rates = materialize(rates, "category-rates")
+        sizes = {name: size for name, size in rates.groupBy("category").count().collect() if size > LISTED_VALUES}
+        tables = {name: _code_table(rates.where(F.col("category") == name), size) for name, size in sizes.items()}
+        listed = rates.where(~F.col("category").isin(list(sizes))).collect()
+
+    def codes_of(name: str) -> Codes:
+        if name in tables:
+            return Codes(tables[name].count(), tables[name].where(F.col("value").isNull()).first().code)
+        in_order = sorted((row.rate, row.value is not None, row.value) for row in listed if row.category == name)
+        values = [value for _, _, value in in_order]
+        return Codes(len(values), values.index(None), values)
+
+    return {name: codes_of(name) for name in categories}, tables
+
+
+def _code_table(rates: DataFrame, size: int) -> DataFrame:
+    ranked = with_rank(rates.withColumn("order", F.struct("rate", "value")), "from_the_top", "order", key="value")
+    return materialize(ranked.select("value", (size - F.col("from_the_top")).alias("code")), "codes")

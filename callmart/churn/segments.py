@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice, repeat
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -16,7 +17,6 @@ SEGMENTS = 5
 
 # A grouping is settled once no more than this share of the customers is nearer to another group's centre.
 UNSETTLED_SHARE = 0.005
-MAX_REFINEMENTS = 200
 
 Point = Sequence[float]
 
@@ -41,11 +41,14 @@ def usage_mixes(records: DataFrame, customers: DataFrame) -> DataFrame:
     return mixes.join(customers.select("phone_number"), "phone_number")
 
 
-def find_segments(mixes: DataFrame, count: int = SEGMENTS, seed: int = 0) -> list[Segment]:
+def find_segments(
+    mixes: DataFrame, count: int = SEGMENTS, seed: int = 0, max_refinements: int | None = None
+) -> list[Segment]:
     """Group the mixes by k-means, largest group first. With fewer different mixes, each is its own group.
 
     MLlib clusters the different mixes, weighted by their customers. It promises neither that every group has
-    members nor that they stay put, so its result is refined here until both hold.
+    members nor that they stay put, so its result is refined here until both hold. Each refinement lowers
+    the squared distances, so that ends. To fail sooner, give ``max_refinements``.
     """
     points = materialize(mixes.groupBy(*SHARES).agg(F.count("*").alias("weight")), "mixes")
     seeds = [list(row) for row in points.select(*SHARES).take(count + 1)]
@@ -55,14 +58,14 @@ def find_segments(mixes: DataFrame, count: int = SEGMENTS, seed: int = 0) -> lis
     vectors = points.select(array_to_vector(F.array(*SHARES)).alias("features"), "weight")
     clustered = KMeans(k=count, weightCol="weight", maxIter=100, tol=1e-3, seed=seed).fit(vectors)
     seeds = [centre.tolist() for centre in clustered.clusterCenters()]
-    for _ in range(MAX_REFINEMENTS):
+    for _ in islice(repeat(None), max_refinements):
         segments = _segments_around(points, seeds)
         seeds = [segment.centre for segment in segments]
         if len(segments) < count:
             seeds.append(_farthest_mix(points, seeds))
         elif _is_settled(points, segments):
             return segments
-    raise RuntimeError(f"The segments did not settle in {MAX_REFINEMENTS} refinements.")
+    raise RuntimeError(f"The segments did not settle in {max_refinements} refinements.")
 
 
 def assign_segments(mixes: DataFrame, segments: Sequence[Segment]) -> DataFrame:

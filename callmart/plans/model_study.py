@@ -1,7 +1,6 @@
 """Training, testing, comparing and tuning classifiers on the case table."""
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -34,7 +33,8 @@ def model_name(algorithm: str, training_set: str) -> str:
 def train_and_test(cases: DataFrame, store: Store, algorithms: Sequence[str], training_set: str = FULL) -> DataFrame:
     """Publish a model per algorithm with its predictions for the test set, and return those by ``model``."""
     split = materialize(sampling.with_split(cases), "cases")
-    store.publish(*_write_tested_models(split, store, algorithms, training_set))
+    training, held_out = _training_cases(split, training_set), sampling.held_out_set(split)
+    store.publish(*write_tested_models(store, training, held_out, algorithms, training_set))
     return union_all(
         store.read(f"{model_name(algorithm, training_set)}_predictions").select(F.lit(algorithm).alias("model"), "*")
         for algorithm in algorithms
@@ -46,19 +46,24 @@ def study_models(cases: DataFrame, store: Store) -> None:
     all_cases = store.write("churn_cases", sampling.with_split(cases))
     split = store.scan(all_cases)
     held_out = sampling.held_out_set(split)
-    targets, *case_sets = store.write_all(
+    targets, test_cases, *training_sets = store.write_all(
         test_targets=sampling.targets(held_out),
         test_cases=held_out,
         training_cases=_training_cases(split, FULL),
         undersampled_cases=_training_cases(split, UNDERSAMPLED),
     )
-    per_set = map_concurrently(store.spark, partial(_write_tested_models, split, store, ALGORITHMS), TRAINING_SETS)
+    stored_sets = dict(zip(TRAINING_SETS, map(store.scan, training_sets), strict=True))
+
+    def test_on(name: str) -> list[Output]:
+        return write_tested_models(store, stored_sets[name], store.scan(test_cases), ALGORITHMS, name)
+
+    per_set = map_concurrently(store.spark, test_on, TRAINING_SETS)
     tested = {output.name: output for outputs in per_set for output in outputs}
     matrices = {
         f"{name}_matrix": confusion_matrix(store.scan(tested[f"{name}_predictions"]), store.scan(targets))
         for name in (model_name(*pair) for pair in product(ALGORITHMS, TRAINING_SETS))
     }
-    store.publish(all_cases, targets, *case_sets, *tested.values(), *store.write_all(**matrices))
+    store.publish(all_cases, targets, test_cases, *training_sets, *tested.values(), *store.write_all(**matrices))
 
 
 def study_matrices(store: Store) -> DataFrame:
@@ -97,20 +102,21 @@ def tune_models(cases: DataFrame, store: Store, depths: Sequence[int] = TUNED_DE
     return store.scan(report)
 
 
-def _training_cases(split: DataFrame, training_set: str) -> DataFrame:
-    training = sampling.training_set(split)
-    return {FULL: training, UNDERSAMPLED: sampling.undersample(training)}[training_set]
-
-
-def _write_tested_models(split: DataFrame, store: Store, algorithms: Sequence[str], training_set: str) -> list[Output]:
+def write_tested_models(
+    store: Store, training: DataFrame, held_out: DataFrame, algorithms: Sequence[str], training_set: str
+) -> list[Output]:
     """Write each model and its test predictions. They come from the reloaded model, as later scores will."""
-    training = _training_cases(split, training_set)
     preparation = Preparation.learn(training, CASE_PREDICTORS)
 
     def write_tested(algorithm: str) -> list[Output]:
         name = model_name(algorithm, training_set)
         model = write_model(store, name, ChurnModel.train(training, Settings(algorithm), preparation))
-        scored = read_model(store, model).score(sampling.held_out_set(split))
+        scored = read_model(store, model).score(held_out)
         return [model, store.write(f"{name}_predictions", scored.select(*CASE_KEY, "case_id", LABEL, *SCORE_COLUMNS))]
 
     return [output for outputs in map_concurrently(store.spark, write_tested, algorithms) for output in outputs]
+
+
+def _training_cases(split: DataFrame, training_set: str) -> DataFrame:
+    training = sampling.training_set(split)
+    return {FULL: training, UNDERSAMPLED: sampling.undersample(training)}[training_set]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callmart.churn.cases import LABEL, POINT_IN_TIME_PREDICTORS
 from callmart.churn.catalog import read_model, write_model
+from callmart.churn.explain import risk_reasons
 from callmart.churn.models import RANDOM_FOREST, ChurnModel, Settings
 from callmart.churn.preparation import Preparation
 from callmart.operators.frames import union_all
@@ -48,6 +49,11 @@ def publish_retention_list(cases: DataFrame, store: Store, month: date) -> DataF
     return store.save("retention_list", ranked.orderBy("risk_rank", "phone_number"))
 
 
+def publish_risk_reasons(cases: DataFrame, store: Store, month: date) -> DataFrame:
+    """Publish how far each attribute moves the published model's score of each customer on the month's list."""
+    return store.save("risk_reasons", risk_reasons(read_model(store, store[RETENTION_MODEL]), cases_of(cases, month)))
+
+
 def backtest(cases: DataFrame, window: ObservationWindow) -> DataFrame:
     """Score each month after the first with a model of its own, trained as it could have been at the time."""
     if len(window.months) < 2:

@@ -1,13 +1,15 @@
 """Preparation, training, evaluation and explanation of the churn models."""
 
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 from math import log, prod
 from statistics import fmean
+from unittest.mock import patch
 
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from callmart.churn import queries as churn_queries
 from callmart.churn.cases import CASE_KEY, CASE_PREDICTORS, NUMERICAL
 from callmart.churn.evaluation import area_under_roc, confusion_matrix, feature_drift, lift_deciles, risk_bands
 from callmart.churn.models import ALGORITHMS, DECISION_TREE, NAIVE_BAYES, RANDOM_FOREST, ChurnModel, Settings
-from callmart.churn.preparation import MAX_CATEGORIES, Preparation
+from callmart.churn.preparation import LISTED_VALUES, Preparation
 from callmart.operators.frames import small_frame
 from callmart.periods import DEFAULT_WINDOW
 from callmart.plans import model_study, retention
@@ -66,13 +68,37 @@ def test_preparation_keeps_the_order_of_quantities_and_the_identity_of_categorie
 def test_prepared_values_do_not_depend_on_the_layout_of_the_rows(split):
     training = sampling.training_set(split)
     one, other = (Preparation.learn(rows, CASE_PREDICTORS) for rows in (training, training.repartition(7)))
+    assert one == other
     assert_same_rows(split.select(*one.columns.values()), split.select(*other.columns.values()))
+    assert_same_rows(feature_drift(one, training, split), feature_drift(other, training.repartition(7), split))
 
 
-def test_an_identifier_is_refused_as_a_category(spark):
-    rows = spark.range(MAX_CATEGORIES + 1).selectExpr("id AS nrs", "0 AS churned")
-    with pytest.raises(ValueError, match="more than"):
-        Preparation.learn(rows, ["nrs"])
+def test_bins_end_at_the_deciles(spark):
+    rows = spark.range(1, 101).selectExpr("id AS age", "0 AS churned")
+    assert Preparation.learn(rows, ["age"]).scales["age"].deciles == list(range(10, 100, 10))
+
+
+def test_a_category_may_have_any_number_of_values(spark, tmp_path):
+    rows = spark.range(60_000).selectExpr("string(id % 20000) AS nrs", "id % 3 AS plan_id", "int(id % 5 = 0) AS churned")
+    Preparation.learn(rows, ["plan_id", "nrs"]).save(spark, str(tmp_path))
+    preparation, unseen = Preparation.load(spark, str(tmp_path)), spark.sql("VALUES ('new', 1, 0), (NULL, 1, 0)")
+    assert (tmp_path / "preparation.json").stat().st_size < 1_000
+    coded = preparation.with_codes(rows.union(unseen)).select(preparation.columns["nrs"], preparation.levels["nrs"])
+    assert [coded.select(coded[column]).distinct().count() for column in (0, 1)] == [20_001, LISTED_VALUES]
+    for algorithm in ALGORITHMS:
+        model = ChurnModel.train(rows, Settings(algorithm), preparation)
+        assert area_under_roc(model.score(rows.union(unseen))) > 0.95
+
+
+def test_codes_are_the_same_in_a_list_and_in_a_table(split):
+    listed = Preparation.learn(split, ["county", "plan_id"])
+    with patch("callmart.churn.preparation.LISTED_VALUES", 10):
+        tabled = Preparation.learn(split, ["county", "plan_id"])
+    assert list(tabled.code_tables) == ["county"] and not listed.code_tables
+    assert_same_rows(*(one.prepared_values(split, ["county", "plan_id"]).distinct() for one in (listed, tabled)))
+    rules = explain.tree_rules(ChurnModel.train(split, Settings(DECISION_TREE), tabled), split).collect()
+    counts = tabled.with_codes(split).agg(*(F.count_if(F.expr(rule.rule)) for rule in rules)).first()
+    assert list(counts) == [rule.case_count + rule.test_cases for rule in rules]
 
 
 @pytest.mark.parametrize("algorithm", ALGORITHMS)
@@ -94,8 +120,11 @@ def test_a_model_finds_held_out_leavers_and_survives_being_stored(spark, split,
     assert reloaded.score(strange).where("churn_probability BETWEEN 0 AND 1").count() == len(scored)
 
 
-def test_a_forest_does_not_depend_on_the_layout_of_the_rows(split):
-    one, other = (train(rows, RANDOM_FOREST) for rows in (split, split.repartition(7)))
+@pytest.mark.parametrize("algorithm", [NAIVE_BAYES, RANDOM_FOREST])
+def test_a_model_from_several_partitions_does_not_depend_on_the_layout_of_the_rows(split, algorithm):
+    with patch.object(Estimator, "fit", autospec=True, side_effect=Estimator.fit) as fit:
+        one, other = (train(rows, algorithm) for rows in (split, split.repartition(7)))
+    assert fit.call_args.args[1].select(F.spark_partition_id()).distinct().count() > 2
     assert_same_rows(one.score(split), other.score(split))
 
 
@@ -224,3 +253,17 @@ def test_the_retention_list_ranks_by_risk_without_seeing_the_outcome(spark, mont
     risks = sorted(row.churn_probability for row in rows)
     assert all(row.risk_rank == 1 + len(risks) - bisect_right(risks, row.churn_probability) for row in rows)
     assert pairwise_auc(rows) > 0.65
+
+
+def test_reasons_add_up_to_the_score_and_go_to_the_attribute_that_decides(split):
+    planted = split.withColumns({"churned": (F.col("total_calls") < 4).cast("int"), "nrs": F.lit("A")})
+    forest, some = train(planted, RANDOM_FOREST), planted.where("bucket = 0").withColumn("age", F.lit(None))
+    reasons = defaultdict(dict)
+    for row in explain.risk_reasons(forest, some, key="case_id").collect():
+        reasons[row.case_id][row.attribute_name] = row
+    for case in forest.score(some).collect():
+        own, decisive = reasons[case.case_id].values(), reasons[case.case_id]["total_calls"]
+        assert len(own) == len(CASE_PREDICTORS) and decisive.churn_probability == case.churn_probability
+        assert decisive.base_probability + sum(row.contribution for row in own) == pytest.approx(case.churn_probability)
+        assert all(row.reason_rank == 1 + sum(other.contribution > row.contribution for other in own) for row in own)
+        assert (decisive.contribution > 0) == case.churned and reasons[case.case_id]["nrs"].contribution == 0
