@@ -10,11 +10,11 @@ from callmart.churn.catalog import read_model, write_model
 from callmart.churn.models import RANDOM_FOREST, ChurnModel, Settings
 from callmart.churn.preparation import Preparation
 from callmart.periods import DEFAULT_WINDOW, ObservationWindow
-from callmart.plans.maintenance import APPLIED_DELIVERIES
 from callmart.plans.runs import Run
 from callmart.plans.warehouse_build import FACT_SOURCES, write_fact
 from callmart.sources.store import Output, Store
 from callmart.warehouse.star import Star
+from callmart.warehouse.stored import publish_build
 
 SCORES_TABLE = "churn_scores"
 
@@ -51,5 +51,5 @@ def score_churn_risk(
     def score() -> DataFrame:
         return read_model(store, model).score(split).select(*CASE_KEY, "case_id", "split", LABEL, "churn_probability")
 
-    store.publish(fact, customers, cases, model, run.table(SCORES_TABLE, score), withdraw=[APPLIED_DELIVERIES])
+    publish_build(store, fact, customers, cases, model, run.table(SCORES_TABLE, score))
     return store

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from callmart.operators.frames import materialize
 from callmart.operators.versions import latest_per_key, newer_than
 from callmart.session import run_concurrently
-from callmart.sources.store import Output, Store, is_in_partitions, partitions_of
-from callmart.warehouse import corrections
-from callmart.warehouse.dimensions import CONTRACT_COLUMNS, date_dimension
-from callmart.warehouse.pricing import CALL_MONTH, FACT_TABLE, call_month, price_traffic
+from callmart.sources.store import MAX_FOLDERS, Store, is_in_partitions, partitions_of
+from callmart.warehouse import corrections, stored
+from callmart.warehouse.dimensions import CONTRACT_COLUMNS
+from callmart.warehouse.pricing import CALL_MONTH, FACT_TABLE, price_traffic
+from callmart.warehouse.stored import APPLIED_DELIVERIES, DATE_TABLE
 
 CONTRACTS_TABLE = "current_contracts"
-APPLIED_DELIVERIES = "applied_deliveries"
 APPLIED_UPDATES = "applied_updates"
 UPDATE_ORDER = ["updated_at", "update_id"]
 
@@ -27,26 +27,29 @@ UPDATE_ORDER = ["updated_at", "update_id"]
 def apply_late_calls(store: Store, late_calls: DataFrame, customers: DataFrame, call_rates: DataFrame) -> None:
     """Merge late and corrected calls into the stored fact, so that it equals a rebuild from corrected sources.
 
-    A correction can move a call to another month, so the whole fact is searched for the delivered ids. Only the
-    months in which one is found are written again; other months just gain a few files.
+    A correction can move a call to another month, so the whole fact is searched for the delivered ids, without
+    being shuffled. Only the months in which one is found are written again; other months just gain a few files.
     """
     deliveries = _new_deliveries(store, late_calls)
     if deliveries.isEmpty():
         return
-    affected = corrections.affected_records(store.read(FACT_TABLE), deliveries)
-    months = partitions_of(affected, call_month())
+    affected, unaffected = corrections.split_by_delivery(store.read(FACT_TABLE), deliveries)
+    months = partitions_of(affected, F.col(CALL_MONTH))
 
-    unaffected = corrections.unaffected_records(store.scan(store[FACT_TABLE].only(months)), deliveries)
     corrected = price_traffic(corrections.corrected_traffic(affected, deliveries), customers, call_rates)
-    records = unaffected.unionByName(corrected.select("*", call_month()))
+    records = unaffected.where(is_in_partitions(F.col(CALL_MONTH), months)).drop(CALL_MONTH).unionByName(corrected)
     receipts = deliveries.select("connection_id", *corrections.DELIVERY_ORDER)
     written, applied = run_concurrently(
         store.spark,
-        lambda: store.write(FACT_TABLE, records, partition_by=CALL_MONTH),
-        lambda: store.upserted(APPLIED_DELIVERIES, receipts, ["connection_id"]),
+        lambda: stored.write_fact(store, records),
+        lambda: store.write_changes(APPLIED_DELIVERIES, receipts, ["connection_id"]),
     )
-    dimensions = [_redated(store, written, months)] if "date_dim" in store else []
-    store.publish(store.extended(written, replacing=months), applied, *dimensions)
+    fact = store.extended(written, replacing=months)
+    moments = affected.select("call_time").union(deliveries.select("call_time"))
+    dimensions = [stored.dates_after_changing(store, fact, moments)] if DATE_TABLE in store else []
+    store.publish(fact, store.extended(applied), *dimensions)
+    for name in (FACT_TABLE, APPLIED_DELIVERIES):
+        store.compact(name, MAX_FOLDERS)
 
 
 def pending_bill_adjustments(
@@ -54,8 +57,9 @@ def pending_bill_adjustments(
 ) -> DataFrame:
     """The bills that :func:`apply_late_calls` would change now, with the amount to charge or refund."""
     deliveries, fact = _new_deliveries(store, late_calls), store.read(FACT_TABLE)
-    affected = corrections.affected_records(fact, deliveries)
-    return corrections.restated_bills(fact, corrections.bill_changes(affected, deliveries, customers, call_rates))
+    affected, _ = corrections.split_by_delivery(fact, deliveries)
+    changes = corrections.bill_changes(affected, deliveries, customers, call_rates)
+    return corrections.restated_bills(corrections.rows_behind(changes, fact), changes)
 
 
 def load_contracts(store: Store, contracts: DataFrame) -> None:
@@ -85,14 +89,7 @@ def _new_deliveries(store: Store, late_calls: DataFrame) -> DataFrame:
 
 def _unapplied(store: Store, applied_table: str, messages: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The last message of each key, unless that or a later one has been applied already."""
-    latest = latest_per_key(messages, [key], order)
-    if applied_table in store:
-        latest = newer_than(latest, store.read(applied_table), key, order)
-    return materialize(latest, "messages")
-
-
-def _redated(store: Store, written: Output, replaced_months: Sequence[str]) -> Output:
-    """The date dimension without the moments of the replaced months, and with those of the written records."""
-    kept = store.read("date_dim").select(F.col("date_long").alias("call_time"))
-    kept = kept.where(~is_in_partitions(call_month(), replaced_months))
-    return store.write("date_dim", date_dimension(kept.union(store.scan(written).select("call_time"))))
+    latest = materialize(latest_per_key(messages, [key], order), "messages")
+    if applied_table not in store:
+        return latest
+    return materialize(newer_than(latest, store.read(applied_table), key, order), "new-messages")

@@ -13,6 +13,7 @@ from callmart.session import map_concurrently
 from callmart.sources.store import Store
 from callmart.warehouse import quality
 from callmart.warehouse.pricing import FACT_TABLE
+from callmart.warehouse.stored import day_parts_of
 
 
 def publish_reports(
@@ -41,7 +42,7 @@ def pack_summary(pack: Store) -> DataFrame:
 
 def _reports(warehouse: Store, window: ObservationWindow) -> dict[str, Callable[[], DataFrame]]:
     """The reports by name. The nineteen about calls share two summaries, so the fact is scanned only twice."""
-    usage = priced_usage_of(warehouse.read(FACT_TABLE))
+    usage = priced_usage_of(warehouse.read(FACT_TABLE), day_parts_of(warehouse))
     by_day, by_phone = map_concurrently(
         warehouse.spark, lambda grain: materialize(summarize(usage, grain), "usage"), [BY_DAY, BY_PHONE]
     )

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Rows can be weeks late and must still be billed, so no job has a watermark. State that grows with the data is
-therefore kept in partitioned tables rather than in Spark's state store, and a batch reads only the partitions
-that its rows fall into.
+therefore kept in partitioned tables rather than in Spark's state store. A batch scans only the partitions that its
+rows fall into, shuffles only the stored rows of its own keys, and writes only what it changes.
 """

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from callmart.churn.cases import POINT_IN_TIME_KEY, USAGE_FLAGS, calendar_usage, point_in_time_cases
 from callmart.churn.models import ChurnModel
 from callmart.functions import money
-from callmart.operators.versions import upsert
+from callmart.operators.frames import materialize
+from callmart.operators.joins import sparse_lookup
 from callmart.periods import ObservationWindow
-from callmart.sources.store import Output
-from callmart.streaming.rating import Rater
+from callmart.sources.store import Output, Store
+from callmart.streaming.rating import Rater, Rating
 from callmart.streaming.sink import publish_batches
 
 BILLS_TABLE = "running_bills"
@@ -23,9 +24,8 @@ def start_monthly_bills(traffic: DataFrame, rater: Rater, interval: str | None =
     store = rater.store
 
     def apply_batch(batch: DataFrame) -> list[Output]:
-        records = rater.write_new_records(batch)
-        bills = _write_bills(rater, records)
-        return [store.extended(records), store.extended(bills, replacing=bills.folders)]
+        rating = rater.rate(batch)
+        return [*rating.tables, _upserted(store, BILLS_TABLE, _changed_bills(rater, rating))]
 
     return publish_batches("bills", traffic, store, apply_batch, interval)
 
@@ -39,39 +39,36 @@ def start_churn_scoring(
     """
     store = rater.store
 
-    def write_scores(bills: Output) -> Output:
-        changed_bills = store.scan(bills).where(F.col("changed_in") > store.version)
-        cases = point_in_time_cases(changed_bills, rater.customers, window, include_silent=False)
-        scores = model.score(cases).select(*POINT_IN_TIME_KEY, "total_calls", "churn_probability")
-        if SCORES_TABLE in store:
-            scores = upsert(store.scan(store[SCORES_TABLE].only(bills.folders)), scores, POINT_IN_TIME_KEY)
-        return store.write(SCORES_TABLE, scores, partition_by="month_start")
-
     def apply_batch(batch: DataFrame) -> list[Output]:
-        records = rater.write_new_records(batch)
-        bills = _write_bills(rater, records)
-        replaced = [store.extended(table, replacing=table.folders) for table in (bills, write_scores(bills))]
-        return [store.extended(records), *replaced]
+        rating = rater.rate(batch)
+        bills = materialize(_changed_bills(rater, rating), "changed-bills")
+        cases = point_in_time_cases(bills, rating.callers, window, include_silent=False)
+        scores = model.score(cases).select(*POINT_IN_TIME_KEY, "total_calls", "churn_probability")
+        return [*rating.tables, _upserted(store, BILLS_TABLE, bills), _upserted(store, SCORES_TABLE, scores)]
 
     return publish_batches("scores", traffic, store, apply_batch, interval)
 
 
-def _write_bills(rater: Rater, new_records: Output) -> Output:
-    """Write anew the months that the records fall into. ``changed_in`` is the store version of a bill's last change."""
+def _changed_bills(rater: Rater, rating: Rating) -> DataFrame:
+    """The bills that new records fall into. The first batch also bills what the fact held before the stream."""
     store = rater.store
-    bills = (
-        calendar_usage(store.scan(new_records))
-        .join(rater.customers.select("phone_number"), "phone_number")
-        .withColumn("changed_in", F.lit(store.version + 1))
-    )
-    if BILLS_TABLE in store:
-        bills = (
-            bills.unionByName(store.scan(store[BILLS_TABLE].only(new_records.folders)))
-            .groupBy(*POINT_IN_TIME_KEY)
-            .agg(
-                F.sum("total_calls").alias("total_calls"),
-                money.total("revenue").alias("revenue"),
-                *(F.max(name).alias(name) for name in ["last_call", *USAGE_FLAGS, "changed_in"]),
-            )
+    if BILLS_TABLE not in store:
+        fact = store.scan(store.extended(rating.new_records))
+        return calendar_usage(fact).join(rater.customers.select("phone_number"), "phone_number")
+
+    usage = calendar_usage(store.scan(rating.new_records))
+    additions = materialize(usage.join(rating.callers.select("phone_number"), "phone_number"), "bill-additions")
+    months = store.scan(store[BILLS_TABLE].only(rating.new_records.folders))
+    return (
+        additions.unionByName(sparse_lookup(months, additions, POINT_IN_TIME_KEY, "left_semi"))
+        .groupBy(*POINT_IN_TIME_KEY)
+        .agg(
+            F.sum("total_calls").alias("total_calls"),
+            money.total("revenue").alias("revenue"),
+            *(F.max(name).alias(name) for name in ["last_call", *USAGE_FLAGS]),
         )
-    return store.write(BILLS_TABLE, bills, partition_by="month_start")
+    )
+
+
+def _upserted(store: Store, table: str, rows: DataFrame) -> Output:
+    return store.extended(store.write_changes(table, rows, POINT_IN_TIME_KEY, partition_by="month_start"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callmart.functions import dates
-from callmart.operators.joins import lookup
+from callmart.operators.frames import materialize
+from callmart.operators.joins import sparse_lookup
 from callmart.operators.ordering import with_next
 from callmart.sources.store import NULL_PARTITION, Output, Store, partitions_of
 from callmart.streaming.sink import publish_batches
@@ -30,7 +31,7 @@ def start_contract_history(updates: DataFrame, store: Store, interval: str | Non
 
     def apply_batch(versions: DataFrame) -> list[Output]:
         if HISTORY_TABLE in store:
-            return [_merged_history(store, versions)]
+            return [_merged_history(store, materialize(versions, "updates"))]
         return [store.write(HISTORY_TABLE, contract_history(versions), partition_by=CLOSED_IN)]
 
     versions = updates.withColumnRenamed("updated_at", "valid_from").select(*_VERSION_COLUMNS)
@@ -38,14 +39,18 @@ def start_contract_history(updates: DataFrame, store: Store, interval: str | Non
 
 
 def _merged_history(store: Store, versions: DataFrame) -> Output:
-    """Put the updated phones in order again. Months that closed before the earliest update are not even read."""
+    """Put the updated phones in order again, and write the periods that differ.
+
+    Months that closed before the earliest update are not even read.
+    """
     months = partitions_of(versions, dates.month_start(F.col("valid_from")))
     reachable = [
         partition
-        for partition in store[HISTORY_TABLE].folders
+        for partition in store[HISTORY_TABLE].all_folders
         if any(partition == NULL_PARTITION or partition >= month for month in months)
     ]
-    recent, phones = store.scan(store[HISTORY_TABLE].only(reachable)), versions.select("phone_number").distinct()
-    touched, untouched = (lookup(recent, phones, ["phone_number"], how) for how in ("left_semi", "left_anti"))
-    history = contract_history(versions.union(touched.select(*_VERSION_COLUMNS))).unionByName(untouched)
-    return store.extended(store.write(HISTORY_TABLE, history, partition_by=CLOSED_IN), replacing=reachable)
+    recent = store.scan(store[HISTORY_TABLE].only(reachable))
+    old = materialize(sparse_lookup(recent, versions[["phone_number"]].distinct(), ["phone_number"], "left_semi"), "old")
+    new = materialize(contract_history(versions.union(old.select(*_VERSION_COLUMNS))), "periods")
+    changes = store.write_changes(HISTORY_TABLE, new.subtract(old), ["update_id"], CLOSED_IN, removed=old.subtract(new))
+    return store.extended(changes)

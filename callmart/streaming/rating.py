@@ -1,52 +1,111 @@
 """Classifying, deduplicating and pricing call records as they arrive."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callmart.operators.joins import fits_broadcast
-from callmart.sources.store import NULL_PARTITION, Output, Store, is_in_partitions, partitions_of
+from callmart.operators.frames import materialize
+from callmart.operators.joins import fits_broadcast, split_by_keys
+from callmart.session import run_concurrently
+from callmart.sources.call_files import REJECTED_LINES, accepted_and_rejected
+from callmart.sources.store import NULL_PARTITION, Output, Store
 from callmart.streaming.sink import publish_batches
-from callmart.warehouse.pricing import CALL_MONTH, FACT_COLUMNS, FACT_TABLE, call_month, price_traffic
-from callmart.warehouse.records import RECORD_COLUMNS
+from callmart.warehouse import stored
+from callmart.warehouse.pricing import FACT_TABLE, call_month, price_traffic
+from callmart.warehouse.records import FEED_COUNTS, RECORD_COLUMNS, as_traffic
+from callmart.warehouse.stored import APPLIED_DELIVERIES, DATE_TABLE
+
+
+@dataclass(frozen=True)
+class Rating:
+    """What a batch added: its ``new_records``, customers that include its ``callers``, and the ``tables`` to publish."""
+
+    new_records: Output
+    callers: DataFrame
+    tables: list[Output]
 
 
 @dataclass(frozen=True)
 class Rater:
-    """Adds traffic to the fact table of a store. ``customers`` has one row per phone."""
+    """Adds traffic to the fact table of a store, be it empty or built. ``customers`` has one row per phone."""
 
     store: Store
     customers: DataFrame
     call_rates: DataFrame
 
-    def write_new_records(self, traffic: DataFrame) -> Output:
-        """Price and write the records of a batch that the fact does not hold yet.
+    @classmethod
+    def of_warehouse(cls, warehouse: Store) -> Rater:
+        """Rate with the customers and tariffs that a warehouse was built with."""
+        return cls(warehouse, warehouse.read("customers"), warehouse.read("call_rates"))
+
+    def rate(self, traffic: DataFrame) -> Rating:
+        """Write what makes the fact, and the date dimension if there is one, equal a build with this traffic too."""
+        store, callers = self.store, self.customers
+        if not fits_broadcast(callers):
+            traffic = materialize(traffic, "batch")
+            callers = materialize(split_by_keys(callers, traffic, ["phone_number"])[0], "callers")
+        priced = price_traffic(self._uncorrected(traffic), callers, self.call_rates)
+        if FACT_TABLE not in store:
+            first_records = stored.write_fact(store, priced)
+            return Rating(first_records, callers, [first_records])
 
-        Files are sorted by ``call_date``, so that later batches can skip the days that they have no rows for.
-        """
-        priced = price_traffic(traffic, self.customers, self.call_rates).select(*FACT_COLUMNS)
-        if FACT_TABLE in self.store:
-            stored = self._possible_originals(traffic)
-            is_repeat = [priced[name].eqNullSafe(stored[name]) for name in RECORD_COLUMNS]
-            priced = priced.join(stored, is_repeat, "left_anti")
-        dated = priced.select("*", F.col("call_time").cast("date").alias("call_date"), call_month())
-        return self.store.write(FACT_TABLE, dated.sortWithinPartitions(CALL_MONTH, "call_date"), CALL_MONTH)
+        compared = self._with_stored_counts(materialize(priced, "priced-batch"))
+        is_new = F.col("stored").isNull()
+        counted_again = {name: F.col(name) + F.col("stored")[name] for name in FEED_COUNTS.values()}
+        new_records, repeats = run_concurrently(
+            store.spark,
+            lambda: stored.write_fact(store, compared.where(is_new)),
+            lambda: stored.write_fact_changes(store, compared.where(~is_new).withColumns(counted_again)),
+        )
+        dimensions = [stored.dates_after_adding(store, new_records)] if DATE_TABLE in store else []
+        return Rating(new_records, callers, [store.extended(new_records).plus(repeats), *dimensions])
 
-    def _possible_originals(self, traffic: DataFrame) -> DataFrame:
-        """The stored records that the traffic may repeat: those of its days and, if it is small, of its ids."""
-        days = partitions_of(traffic, F.col("call_time").cast("date"))
-        months = {day if day == NULL_PARTITION else f"{day[:-2]}01" for day in days}
-        stored = self.store.scan(self.store[FACT_TABLE].only(months)).where(is_in_partitions(F.col("call_date"), days))
-        ids = traffic.select("connection_id")
-        return stored.join(F.broadcast(ids), "connection_id", "left_semi") if fits_broadcast(ids) else stored
+    def _uncorrected(self, traffic: DataFrame) -> DataFrame:
+        """Leave out the calls that a late delivery has replaced before they arrived."""
+        if APPLIED_DELIVERIES not in self.store:
+            return traffic
+        corrected, _ = split_by_keys(self.store.read(APPLIED_DELIVERIES), traffic, ["connection_id"])
+        replaced = corrected.select("connection_id", F.lit("calls").alias("source"))
+        return materialize(traffic.join(replaced, ["connection_id", "source"], "left_anti"), "batch")
+
+    def _with_stored_counts(self, priced: DataFrame) -> DataFrame:
+        """Add ``stored``: the feed counts that each record has in the fact, or null if it is new."""
+        record = F.struct(*RECORD_COLUMNS).alias("record")
+        candidates, _ = split_by_keys(self._stored_around(priced), priced, ["connection_id"])
+        known = candidates.select(record, F.struct(*FEED_COUNTS.values()).alias("stored"))
+        return materialize(priced.select("*", record).join(known, "record", "left").drop("record"), "compared-batch")
+
+    def _stored_around(self, records: DataFrame) -> DataFrame:
+        """The fact from the first to the last of the records in each of their months. Other files are skipped."""
+        moment = F.col("call_time")
+        limits = (limit(moment).cast("string") for limit in (F.min, F.max))
+        spans = records.groupBy(F.coalesce(call_month().cast("string"), F.lit(NULL_PARTITION))).agg(*limits).collect()
+
+        def is_within(first: str | None, last: str | None) -> Column:
+            ends = (F.lit(end).cast("timestamp_ntz") for end in (first, last))
+            return moment.between(*ends) if first else moment.isNull()
+
+        months = self.store.scan(self.store[FACT_TABLE].only([month for month, _, _ in spans]))
+        return months.where(reduce(lambda so_far, span: so_far | is_within(*span[1:]), spans, F.lit(False)))
 
 
 def start_call_rating(traffic: DataFrame, rater: Rater, interval: str | None = None) -> StreamingQuery:
     """Keep ``call_fact`` at one priced row per record, however late or often its rows come."""
+    return publish_batches("rating", traffic, rater.store, lambda batch: rater.rate(batch).tables, interval)
+
+
+def start_call_file_rating(lines: DataFrame, rater: Rater, interval: str | None = None) -> StreamingQuery:
+    """Like :func:`start_call_rating`, for the raw lines of call files. Broken lines go to ``rejected_lines``."""
+    store = rater.store
 
     def apply_batch(batch: DataFrame) -> list[Output]:
-        return [rater.store.extended(rater.write_new_records(batch))]
+        accepted, rejected = accepted_and_rejected(batch)
+        quarantined = store.write_changes(REJECTED_LINES, rejected.distinct(), ["file_name", "line_no"])
+        return [*rater.rate(as_traffic(accepted, "calls")).tables, store.extended(quarantined)]
 
-    return publish_batches("rating", traffic, rater.store, apply_batch, interval)
+    return publish_batches("call-files", lines, store, apply_batch, interval)

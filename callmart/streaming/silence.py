@@ -6,11 +6,14 @@ two, so the first and last time of each spell is all that has to be remembered,
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callmart.functions.flags import flag
+from callmart.operators.frames import materialize
+from callmart.operators.joins import sparse_lookup
+from callmart.session import run_concurrently
 from callmart.sources.store import Output, Store
 from callmart.streaming.sink import publish_batches
 
@@ -19,23 +22,22 @@ ALERTS_TABLE = "silence_alerts"
 SILENT_DAYS = 14
 
 
-def calling_spells(traffic: DataFrame, known: DataFrame | None = None, silent_days: int = SILENT_DAYS) -> DataFrame:
-    """The spells of the traffic, merged with those ``known`` so far: ``phone_number, first_call, last_call``.
+def calling_spans(traffic: DataFrame, silent_days: int = SILENT_DAYS) -> DataFrame:
+    """``phone_number, first_call, last_call`` for each block of ``silent_days`` days, inside which no silence fits.
 
-    No silence fits inside a block of ``silent_days`` days, so each block is first reduced to its two ends. The
-    window then sees a few rows per phone, even for a switchboard.
+    That leaves a few rows per phone, even for a switchboard.
     """
-    ends = [F.min("first_call").alias("first_call"), F.max("last_call").alias("last_call")]
-    spans = (
+    return (
         traffic.dropna(subset=["phone_number", "call_time"])
-        .withColumns({"first_call": F.col("call_time"), "last_call": F.col("call_time")})
         .groupBy("phone_number", F.floor(F.unix_date(F.col("call_time").cast("date")) / silent_days).alias("block"))
-        .agg(*ends)
+        .agg(F.min("call_time").alias("first_call"), F.max("call_time").alias("last_call"))
         .drop("block")
     )
-    if known is not None:
-        spans = spans.unionByName(known)
 
+
+def calling_spells(spans: DataFrame, silent_days: int = SILENT_DAYS) -> DataFrame:
+    """Join the spans and earlier spells of a phone that no silence separates."""
+    ends = [F.min("first_call").alias("first_call"), F.max("last_call").alias("last_call")]
     in_order = Window.partitionBy("phone_number").orderBy("first_call")
     quiet_since = F.max("last_call").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -47,20 +49,50 @@ def calling_spells(traffic: DataFrame, known: DataFrame | None = None, silent_da
     )
 
 
-def silences(spells: DataFrame, silent_days: int = SILENT_DAYS) -> DataFrame:
-    """The gaps between spells, and the open ones that have lasted long enough by the latest call of anyone."""
+def silences(spells: DataFrame, clock: Column, silent_days: int = SILENT_DAYS) -> DataFrame:
+    """The gaps between spells, and the open ones that have lasted long enough by ``clock``."""
     resumed_at = F.lead("first_call").over(Window.partitionBy("phone_number").orderBy("first_call"))
     gaps = spells.select("phone_number", F.col("last_call").alias("silent_from"), resumed_at.alias("resumed_at"))
-    silent_for = spells.agg(F.max("last_call")).scalar() - F.col("silent_from")
-    return gaps.where(F.col("resumed_at").isNotNull() | (silent_for >= timedelta(days=silent_days)))
+    return gaps.where(F.col("resumed_at").isNotNull() | (clock - F.col("silent_from") >= timedelta(days=silent_days)))
 
 
 def start_silence_alerts(traffic: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep ``silence_alerts`` current. A late row splits, shortens or withdraws the silence that it falls into."""
+    """Keep ``silence_alerts`` current. A late row splits, shortens or withdraws the silence that it falls into.
+
+    The clock is the latest call of anyone.
+    """
 
     def apply_batch(batch: DataFrame) -> list[Output]:
-        known = store.read(SPELLS_TABLE) if SPELLS_TABLE in store else None
-        spells = store.write(SPELLS_TABLE, calling_spells(batch, known))
-        return [spells, store.write(ALERTS_TABLE, silences(store.scan(spells)))]
+        if SPELLS_TABLE in store:
+            return _updated_tables(store, materialize(calling_spans(batch), "spans"))
+        spells = store.write(SPELLS_TABLE, calling_spells(calling_spans(batch)))
+        return [spells, store.write(ALERTS_TABLE, silences(store.scan(spells), _latest_call(store.scan(spells))))]
 
     return publish_batches("silence", traffic.select("phone_number", "call_time"), store, apply_batch, interval)
+
+
+def _updated_tables(store: Store, spans: DataFrame) -> list[Output]:
+    """Redo the phones that have called, and those whose silence has just become long enough."""
+    known = store.read(SPELLS_TABLE)
+    clock_before = _latest_call(known)
+    clock, due_at = F.greatest(clock_before, _latest_call(spans)), F.col("last_call") + timedelta(days=SILENT_DAYS)
+    fallen_due = known.where((due_at > clock_before) & (due_at <= clock))
+    phones = materialize(spans.union(fallen_due).select("phone_number").distinct(), "phones")
+
+    def of_phones(table: str) -> DataFrame:
+        return sparse_lookup(store.read(table), phones, ["phone_number"], "left_semi")
+
+    def replace(table: str, key: str, old: DataFrame, new: DataFrame) -> Output:
+        return store.extended(store.write_changes(table, new, ["phone_number", key], removed=old))
+
+    old_spells = materialize(of_phones(SPELLS_TABLE), "spells")
+    spells = calling_spells(spans.union(old_spells))
+    return run_concurrently(
+        store.spark,
+        lambda: replace(SPELLS_TABLE, "first_call", old_spells, spells),
+        lambda: replace(ALERTS_TABLE, "silent_from", of_phones(ALERTS_TABLE), silences(spells, clock)),
+    )
+
+
+def _latest_call(spans: DataFrame) -> Column:
+    return F.lit(spans.agg(F.max("last_call").cast("string")).first()[0]).cast("timestamp_ntz")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from callmart.sources import files
-from callmart.sources.store import Output, Store
+from callmart.sources.store import MAX_FOLDERS, Output, Store
 
 
 def publish_batches(
@@ -20,18 +20,22 @@ def publish_batches(
     """Start a query that publishes the tables which ``apply_batch`` writes for each micro-batch.
 
     The batch number is published in the same step as the tables. A batch that Spark replays after a stop is
-    thus either done again from the unchanged tables, or recognised as done.
+    thus either done again from the unchanged tables, or recognised as done. A partition that has
+    gathered too many folders is rewritten between two batches, so the manifest does not grow with them.
 
     With an ``interval`` such as ``"5 minutes"`` the query runs until it is stopped. Without, it takes what has
     arrived so far and ends.
     """
-    checkpoint = f"{store.root}/_checkpoints/{job}"
-    if "batch_id" in store.notes and (store.notes["stream"] != job or not files.list_names(store.spark, checkpoint)):
+    checkpoint = f"{store.root}/_checkpoints/{job}-{store.notes.get('built_in', 0)}"
+    if store.notes.get("stream") and (store.notes["stream"] != job or not files.list_names(store.spark, checkpoint)):
         raise ValueError(f"{store.root} can only be continued by stream {store.notes['stream']}, from its checkpoint.")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.notes.get("batch_id", -1):
-            store.publish(*apply_batch(batch), stream=job, batch_id=batch_id)
+            tables = apply_batch(batch)
+            store.publish(*tables, stream=job, batch_id=batch_id)
+            for table in tables:
+                store.compact(table.name, MAX_FOLDERS)
         else:
             # Stateful operators upstream save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from callmart.functions import dates, money
 from callmart.operators.frames import materialize
-from callmart.operators.joins import lookup
+from callmart.operators.joins import split_by_keys
 from callmart.operators.versions import latest_per_key
 from callmart.warehouse.pricing import price_traffic
-from callmart.warehouse.records import as_traffic, merge_records
+from callmart.warehouse.records import as_traffic
 
 DELIVERY_ORDER = ["delivered_at", "delivery_id"]
 
@@ -22,32 +22,42 @@ def latest_deliveries(late_calls: DataFrame) -> DataFrame:
     return latest_per_key(late_calls, ["connection_id"], DELIVERY_ORDER)
 
 
-def affected_records(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The records under the delivered ids, found in the raw traffic or in a stored fact."""
-    found = lookup(rows, deliveries.select("connection_id"), ["connection_id"], "left_semi")
-    return materialize(merge_records(found), "affected-records")
+def split_by_delivery(rows: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide raw traffic or a stored fact into the rows under the delivered ids, and all others.
 
-
-def unaffected_records(fact: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rows of the fact under all other ids."""
-    return lookup(fact, deliveries.select("connection_id"), ["connection_id"], "left_anti")
+    Only the few rows that may be affected are joined, once. The others are never shuffled.
+    """
+    ids = deliveries.select("connection_id", F.lit(True).alias("_is_delivered"))
+    candidates, others = split_by_keys(rows, ids, ["connection_id"])
+    checked = materialize(candidates.join(ids, "connection_id", "left"), "candidate-records")
+    is_affected = F.col("_is_delivered").isNotNull()
+    affected, spared = (checked.where(condition).select(*rows.columns) for condition in (is_affected, ~is_affected))
+    return affected, others.union(spared)
 
 
 def corrected_traffic(affected: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The traffic that takes the place of the affected records."""
     vouched_for = affected.where(F.col("voicemail_rows") + F.col("service_rows") > 0)
-    return vouched_for.withColumn("calls_rows", F.lit(0)).unionByName(as_traffic(deliveries, "calls").drop("source"))
+    delivered = as_traffic(deliveries, "calls").drop("source")
+    return vouched_for.withColumn("calls_rows", F.lit(0)).select(*delivered.columns).union(delivered)
 
 
 def bill_changes(affected: DataFrame, deliveries: DataFrame, customers: DataFrame, call_rates: DataFrame) -> DataFrame:
     """The ``adjustment`` to charge or refund, for each phone and calendar month in which it is not zero."""
     refunds = price_traffic(affected, customers, call_rates).withColumn("total_cost", -F.col("total_cost"))
     charges = price_traffic(corrected_traffic(affected, deliveries), customers, call_rates)
-    return _per_bill(refunds.unionByName(charges), "adjustment").where(F.col("adjustment") != 0)
+    changes = _per_bill(refunds.unionByName(charges), "adjustment").where(F.col("adjustment") != 0)
+    return materialize(changes, "bill-changes")
+
+
+def rows_behind(changes: DataFrame, rows: DataFrame) -> DataFrame:
+    """The raw traffic or the fact rows of the changed bills, and of a few others. Only these need to be summed."""
+    dated = rows.withColumn("month_start", dates.month_start(F.col("call_time")))
+    return split_by_keys(dated, changes, ["phone_number", "month_start"])[0].drop("month_start")
 
 
 def restated_bills(fact: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changed bills as ``billed`` from the uncorrected fact and as ``restated``, with the ``adjustment``."""
+    """The changed bills as ``billed`` from their uncorrected fact rows and as ``restated``, with the ``adjustment``."""
     billed = money.or_zero("billed")
     restated = (billed + F.col("adjustment")).cast(money.MONEY)
     bills = changes.join(_per_bill(fact, "billed"), ["phone_number", "month_start"], "left")

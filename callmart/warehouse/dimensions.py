@@ -1,11 +1,13 @@
 """The customer and date dimensions."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmart.functions import dates
+from callmart.operators.frames import small_frame
 from callmart.operators.joins import longest_prefix_lookup
 from callmart.operators.versions import latest_per_key
 
@@ -15,11 +17,16 @@ CONTRACT_COLUMNS = ["phone_number", "dob", "plan_id", "nrs", "contract_start_dat
 MAX_PREFIX_DIGITS = 3
 
 
-def current_contracts(contracts: DataFrame) -> DataFrame:
+def current_contracts(contracts: DataFrame, exclude: Sequence[tuple[str, date | None]] = ()) -> DataFrame:
     """One row per phone: its contract that starts last, and how many older ones that supersedes.
 
-    Numbers are reused, and an older contract is not always closed, so only the start date decides.
+    Numbers are reused, and an older contract is not always closed, so only the start date decides. The contracts
+    with a phone number and birth date in ``exclude`` are dropped first.
     """
+    if exclude:
+        listed = small_frame(contracts.sparkSession, exclude, "listed_phone string, listed_dob date")
+        is_listed = (F.col("phone_number") == F.col("listed_phone")) & F.col("dob").eqNullSafe(F.col("listed_dob"))
+        contracts = contracts.join(listed, is_listed, "left_anti")
     superseded = (F.count_distinct("contract_start_date") - 1).alias("superseded_count")
     return latest_per_key(contracts, ["phone_number"], ["contract_start_date"], extras=[superseded])
 
@@ -29,6 +36,18 @@ def end_date() -> Column:
     return dates.parse_date(F.col("contract_end_date")).alias("end_date")
 
 
+def with_repaired_end_date(contracts: DataFrame) -> DataFrame:
+    """Add ``end_date``, also from other spellings, and its ``status``: open, valid, repaired or unreadable."""
+    written = F.trim(F.coalesce("contract_end_date", F.lit("")))
+    status = (
+        F.when(written == "", "open")
+        .when(end_date().isNotNull(), "valid")
+        .when(F.col("end_date").isNotNull(), "repaired")
+        .otherwise("unreadable")
+    )
+    return contracts.withColumn("end_date", dates.parse_date_leniently(written)).withColumn("status", status)
+
+
 def with_age_and_tenure(contracts: DataFrame, as_of: date) -> DataFrame:
     """Add ``end_date``, the ``age`` on ``as_of``, and ``years_under_contract`` until the end or ``as_of``."""
     measured_on = F.lit(as_of)
@@ -43,15 +62,22 @@ def with_area(rows: DataFrame, phone_codes: DataFrame) -> DataFrame:
     return longest_prefix_lookup(rows, digits, phone_codes, "prefix", MAX_PREFIX_DIGITS)
 
 
-def date_dimension(records: DataFrame) -> DataFrame:
-    """One row of calendar attributes for every moment at which a call started."""
+def date_dimension(records: DataFrame, day_parts: Sequence[int] = dates.DAY_PART_STARTS) -> DataFrame:
+    """One row of calendar attributes for every moment at which a call started.
+
+    ``day_parts`` are the hours at which night, morning, afternoon and evening begin.
+    """
+    return calendar_attributes(records.select("call_time").distinct(), day_parts)
+
+
+def calendar_attributes(moments: DataFrame, day_parts: Sequence[int]) -> DataFrame:
+    """Like :func:`date_dimension`, for rows that are known to differ in their ``call_time``."""
     moment = F.col("call_time")
-    moments = records.select(moment).where(moment.isNotNull()).distinct()
-    return moments.select(
+    return moments.where(moment.isNotNull()).select(
         moment.alias("date_long"),
         F.quarter(moment).alias("quarter"),
         F.month(moment).alias("month_num"),
         dates.month_name(F.month(moment)).alias("month_name"),
         dates.day_name(moment).alias("day_name"),
-        dates.time_of_day(moment).alias("time_of_day"),
+        dates.time_of_day(moment, day_parts).alias("time_of_day"),
     )

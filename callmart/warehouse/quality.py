@@ -59,13 +59,13 @@ def uncovered_call_times(records: DataFrame, date_dim: DataFrame) -> DataFrame:
 def merge_reconciliation(traffic: DataFrame, records: DataFrame) -> DataFrame:
     """One row that accounts for every raw row: merged, repeated within its feed, or repeated across feeds.
 
-    The raw rows are counted in ``traffic`` and their fate in ``records``, so the two sides only add up if the
-    merge lost nothing.
+    The raw rows are counted in ``traffic``, or in any sums of its feed counts, and their fate in ``records``. So
+    the two sides only add up if the merge lost nothing.
     """
     counts = list(FEED_COUNTS.values())
     raw_rows = sum(F.col(name) for name in counts)
     feeds = sum((F.col(name) > 0).cast("long") for name in counts)
-    before = traffic.select(*counts, F.lit(1).alias("source_rows"))
+    before = traffic.select(*counts, raw_rows.alias("source_rows"))
     after = records.select(
         F.lit(1).alias("merged_rows"), (raw_rows - feeds).alias("repeats_within"), (feeds - 1).alias("repeats_across")
     )

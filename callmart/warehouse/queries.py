@@ -8,10 +8,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callmart.operators.frames import materialize
 from callmart.periods import DEFAULT_AS_OF
 from callmart.sources.store import Store
 from callmart.sources.tables import Sources
-from callmart.warehouse import corrections, dimensions, pricing, quality, records
+from callmart.warehouse import corrections, dimensions, pricing, quality, records, stored
 from callmart.warehouse.star import Star
 
 
@@ -33,9 +34,9 @@ def merge_call_records(spark: SparkSession, input_folder: str) -> DataFrame:
 
 def call_fact_build(spark: SparkSession, input_folder: str) -> DataFrame:
     """Write every record with its plan, price and cost, partitioned by month."""
-    fact = Star(spark, input_folder).fact.select(*pricing.FACT_COLUMNS, pricing.call_month())
-    stored = Store.scratch(spark, "fact").save(pricing.FACT_TABLE, fact, partition_by=pricing.CALL_MONTH)
-    return stored.drop(pricing.CALL_MONTH)
+    store = Store.scratch(spark, "fact")
+    store.publish(stored.write_fact(store, Star(spark, input_folder).fact))
+    return store.read(pricing.FACT_TABLE).select(*pricing.FACT_COLUMNS)
 
 
 def customer_dimension_build(spark: SparkSession, input_folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -54,10 +55,13 @@ def primary_key_violations(spark: SparkSession, input_folder: str) -> DataFrame:
 
 
 def foreign_key_violations(spark: SparkSession, input_folder: str) -> DataFrame:
-    """The phones, plans, call types, tariffs, grades and call times that their dimension lacks."""
+    """The phones, plans, call types, tariffs, grades and call times that their dimension lacks.
+
+    Call times are looked up in the date dimension as it was written and read back.
+    """
     star = Star(spark, input_folder)
     orphans = quality.foreign_key_violations(star.fact, star.contracts, star.sources.read)
-    return orphans.union(quality.uncovered_call_times(star.traffic, star.date_dim))
+    return orphans.union(quality.uncovered_call_times(star.traffic, date_dimension_build(spark, input_folder)))
 
 
 def merge_reconciliation(spark: SparkSession, input_folder: str) -> DataFrame:
@@ -87,8 +91,10 @@ def contract_in_force_pricing(spark: SparkSession, input_folder: str) -> DataFra
 def bill_restatement(spark: SparkSession, input_folder: str) -> DataFrame:
     """Write the monthly bills that late and corrected calls change, with the amount to charge or refund."""
     star = Star(spark, input_folder)
-    deliveries = corrections.latest_deliveries(star.sources.read("late_calls"))
-    affected = corrections.affected_records(star.traffic, deliveries)
-    changes = corrections.bill_changes(affected, deliveries, star.contracts, star.call_rates)
-    adjustments = corrections.restated_bills(star.fact, changes)
+    contracts = materialize(star.contracts.select("phone_number", "plan_id"), "plans")
+    deliveries = materialize(corrections.latest_deliveries(star.sources.read("late_calls")), "deliveries")
+    affected, _ = corrections.split_by_delivery(star.traffic, deliveries)
+    changes = corrections.bill_changes(affected, deliveries, contracts, star.call_rates)
+    billed_traffic = materialize(corrections.rows_behind(changes, star.traffic), "billed-traffic")
+    adjustments = corrections.restated_bills(pricing.price_traffic(billed_traffic, contracts, star.call_rates), changes)
     return Store.scratch(spark, "restatement").save("bill_adjustments", adjustments)

@@ -45,6 +45,20 @@ def _priced(records: str) -> str:
     LEFT JOIN call_rates t ON t.plan_id = c.plan_id AND t.call_type_id = r.call_type"""
 
 
+def fact_with_calls(calls: str) -> str:
+    """SQL for the fact with another table in the place of ``calls``."""
+    return _priced(f"({_classified(calls)} UNION FROM voicemails UNION FROM customer_service)")
+
+
+def corrected_calls(calls: str) -> str:
+    """SQL for a table of calls after the late calls have replaced and added theirs."""
+    return f"""(
+    FROM {calls} WHERE connection_id NOT IN (SELECT connection_id FROM late_calls)
+    UNION ALL
+    SELECT * EXCLUDE (delivery_id, delivered_at) FROM late_calls
+    QUALIFY row_number() OVER (PARTITION BY connection_id ORDER BY delivered_at DESC, delivery_id DESC) = 1)"""
+
+
 AS_OF = "DATE '2023-10-31'"
 
 # The derived tables that most statements start from. DuckDB computes only those that are used.
@@ -78,14 +92,7 @@ WITH classified AS ({_classified("calls")}
     JOIN observed_months ON contract_start_date <= month_start AND coalesce(end_date > month_start, true)
 )"""
 
-_WITH_CORRECTIONS = f"""{WITH_STAR}, corrected_calls AS (
-    FROM calls WHERE connection_id NOT IN (SELECT connection_id FROM late_calls)
-    UNION ALL
-    SELECT * EXCLUDE (delivery_id, delivered_at) FROM late_calls
-    QUALIFY row_number() OVER (PARTITION BY connection_id ORDER BY delivered_at DESC, delivery_id DESC) = 1
-), corrected_records AS ({_classified("corrected_calls")} UNION FROM voicemails UNION FROM customer_service
-), corrected_fact AS ({_priced("corrected_records")}
-)"""
+_WITH_CORRECTIONS = f"{WITH_STAR}, corrected_fact AS ({fact_with_calls(corrected_calls('calls'))})"
 
 CURRENT_CONTRACTS = f"""{WITH_STAR}
 SELECT * EXCLUDE (end_date),

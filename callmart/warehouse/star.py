@@ -19,8 +19,10 @@ class Star:
     needs one, and ``fact`` adds the join to the customers.
     """
 
-    def __init__(self, spark: SparkSession, input_folder: str, as_of: date = DEFAULT_AS_OF) -> None:
-        self.sources = Sources(spark, input_folder)
+    def __init__(
+        self, spark: SparkSession, input_folder: str, as_of: date = DEFAULT_AS_OF, cleaned_folder: str | None = None
+    ) -> None:
+        self.sources = Sources(spark, input_folder, cleaned_folder)
         self.as_of = as_of
 
     @cached_property
