@@ -9,12 +9,24 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callmart.churn.cases import calendar_usage, case_table, point_in_time_cases
+from callmart.churn.cases import CORRECTIONS, calendar_usage, case_table, point_in_time_cases
 from callmart.churn.catalog import model_catalog, read_model
 from callmart.churn.models import ALGORITHMS, RANDOM_FOREST
+from callmart.functions.dates import DAY_PART_STARTS, DAY_PARTS
 from callmart.operators.frames import materialize
 from callmart.periods import DEFAULT_WINDOW, ObservationWindow
-from callmart.plans import churn_risk, maintenance, model_study, report_pack, retention, warehouse_build
+from callmart.plans import (
+    churn_risk,
+    contract_cleanup,
+    leakage_study,
+    maintenance,
+    model_study,
+    month_close,
+    refresh,
+    report_pack,
+    retention,
+    warehouse_build,
+)
 from callmart.plans.runs import RunPaused
 from callmart.reports.bills import itemized_bill
 from callmart.reports.usage import priced_usage_of
@@ -44,14 +56,41 @@ def import_call_files(spark: SparkSession, source: str, output: str) -> DataFram
     return call_files.import_outcome(store).groupBy("status").count()
 
 
+def clean_contracts(spark: SparkSession, source: str, output: str, exclude: list[tuple[str, date | None]]) -> DataFrame:
+    """Drop named and superseded contracts and repair end dates, for a build to use with --cleaned."""
+    store = contract_cleanup.clean_contracts(spark, source, output, exclude)
+    return store.read(contract_cleanup.CHECKED_CONTRACTS).groupBy("status").count()
+
+
 def build_warehouse(
-    spark: SparkSession, source: str, warehouse: str, as_of: date, months_per_step: int, max_steps: int | None
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    as_of: date,
+    months_per_step: int,
+    max_steps: int | None,
+    day_parts: list[int],
+    cleaned: str | None,
 ) -> DataFrame:
     """Build the star schema and its checks, or continue a build that stopped."""
-    store = warehouse_build.build_warehouse(spark, source, warehouse, as_of, months_per_step, max_steps)
+    settings = (as_of, months_per_step, max_steps, day_parts, cleaned)
+    store = warehouse_build.build_warehouse(spark, source, warehouse, *settings)
     return warehouse_build.warehouse_summary(store, store.outputs)
 
 
+def refresh_warehouse(
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    output: str,
+    as_of: date,
+    day_parts: list[int],
+    window: ObservationWindow,
+) -> DataFrame:
+    """Build the warehouse if need be, add new call files, apply late calls and publish the reports."""
+    return refresh.refresh_warehouse(spark, source, warehouse, output, as_of, day_parts, window)
+
+
 def restate_bills(spark: SparkSession, source: str, warehouse: str, output: str) -> DataFrame:
     """Publish what the late calls that are not yet in the warehouse will do to the monthly bills."""
     store, late_calls = Store(spark, warehouse), Sources(spark, source).read("late_calls")
@@ -79,21 +118,37 @@ def publish_reports(spark: SparkSession, warehouse: str, output: str, window: Ob
     return report_pack.pack_summary(report_pack.publish_reports(spark, warehouse, output, window))
 
 
+def close_month(spark: SparkSession, warehouse: str, output: str, month_num: int) -> DataFrame:
+    """Publish one month's ranking, call counts and itemized bills, reading no other month."""
+    closed = month_close.close_month(spark, warehouse, output, month_num)
+    return month_close.closed_month_summary(closed, month_num).orderBy("revenue", ascending=False)
+
+
 def bill(spark: SparkSession, warehouse: str, phone_number: str, month_num: int) -> DataFrame:
     """Show one customer's itemized bill for one month."""
     return itemized_bill(priced_usage_of(Store(spark, warehouse).read(FACT_TABLE)), phone_number, month_num)
 
 
-def study_models(spark: SparkSession, warehouse: str, output: str, window: ObservationWindow) -> DataFrame:
+def study_models(
+    spark: SparkSession, warehouse: str, output: str, window: ObservationWindow, correct: list[str]
+) -> DataFrame:
     """Train, store and compare three algorithms on the full and the undersampled training set."""
     store = Store(spark, output)
-    model_study.study_models(_cases(Store(spark, warehouse), window), store)
+    model_study.study_models(_cases(Store(spark, warehouse), window, correct), store)
     return model_study.study_summary(store)
 
 
-def tune_models(spark: SparkSession, warehouse: str, output: str, window: ObservationWindow) -> DataFrame:
+def tune_models(
+    spark: SparkSession, warehouse: str, output: str, window: ObservationWindow, correct: list[str]
+) -> DataFrame:
     """Choose the depth of tree and forest by cross-validation, and store the best of each."""
-    return model_study.tune_models(_cases(Store(spark, warehouse), window), Store(spark, output))
+    return model_study.tune_models(_cases(Store(spark, warehouse), window, correct), Store(spark, output))
+
+
+def study_leakage(spark: SparkSession, warehouse: str, output: str, window: ObservationWindow) -> DataFrame:
+    """Show how much of each algorithm's score rests on information from outside a case's month."""
+    built = Store(spark, warehouse)
+    return leakage_study.study_leakage(built.read(FACT_TABLE), built.read("customers"), window, Store(spark, output))
 
 
 def score_churn_risk(
@@ -121,6 +176,12 @@ def retention_list(spark: SparkSession, warehouse: str, output: str, window: Obs
     return retention.publish_retention_list(cases, Store(spark, output), window.last_month).orderBy("risk_rank")
 
 
+def risk_reasons(spark: SparkSession, warehouse: str, output: str, window: ObservationWindow) -> DataFrame:
+    """Publish which attributes raise or lower each score on the retention list, and by how much."""
+    cases = _point_in_time_cases(Store(spark, warehouse), window)
+    return retention.publish_risk_reasons(cases, Store(spark, output), window.last_month)
+
+
 def list_models(spark: SparkSession, folder: str) -> DataFrame:
     """Show the published models of an output folder, with their settings and predictors."""
     return model_catalog(Store(spark, folder))
@@ -165,14 +226,15 @@ def query(spark: SparkSession, name: str, source: str, save_in: str | None) -> D
     return Store(spark, save_in).save(name, result) if save_in else result
 
 
-def sql(spark: SparkSession, folder: str, statement: str) -> DataFrame:
+def sql(spark: SparkSession, folder: str, statement: str, save_in: str | None) -> DataFrame:
     """Run Spark SQL on the published tables of any output folder."""
     Store(spark, folder).register_views()
-    return spark.sql(statement)
+    result = spark.sql(statement)
+    return Store(spark, save_in).save("result", result) if save_in else result
 
 
 def compact(spark: SparkSession, folder: str, table: str) -> None:
-    """Rewrite the partitions of a table that many batches have added to. Stop its stream first."""
+    """Rewrite the partitions of a table into one folder each. A running stream does so by itself."""
     Store(spark, folder).compact(table)
 
 
@@ -193,20 +255,31 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def named_contract(text: str) -> tuple[str, date | None]:
+    """A phone number and a birth date, written with a comma between them. The date may be missing."""
+    phone_number, dob = text.rsplit(",", 1)
+    return phone_number, date.fromisoformat(dob) if dob else None
+
+
 COMMANDS = (
     import_csv,
     import_call_files,
+    clean_contracts,
     build_warehouse,
+    refresh_warehouse,
     restate_bills,
     apply_late_calls,
     apply_contract_updates,
     publish_reports,
+    close_month,
     bill,
     study_models,
     tune_models,
+    study_leakage,
     score_churn_risk,
     train_retention_model,
     retention_list,
+    risk_reasons,
     list_models,
     stream,
     stream_scores,
@@ -234,6 +307,10 @@ ARGUMENTS = {
     "--tables": {"nargs": "+", "choices": SCHEMAS, "default": csv_import.EXPORTED_TABLES, "metavar": "TABLE"},
     "--months-per-step": {"type": int, "default": warehouse_build.MONTHS_PER_STEP, "help": "fact months per write"},
     "--max-steps": {"type": int, "help": f"pause after this many steps, with exit status {EXIT_PAUSED}"},
+    "--day-parts": {"nargs": 4, "type": int, "default": DAY_PART_STARTS, "metavar": tuple(DAY_PARTS), "help": "hours"},
+    "--cleaned": {"help": "output folder of clean-contracts, to use instead of the exported contracts"},
+    "--exclude": {"nargs": "+", "type": named_contract, "default": [], "metavar": "PHONE,YYYY-MM-DD"},
+    "--correct": {"nargs": "+", "choices": CORRECTIONS, "default": [], "help": "leaks to take out of the cases"},
     "--algorithm": {"choices": ALGORITHMS, "default": RANDOM_FOREST},
     "--interval": {"help": "keep running and look for files this often, as '5 minutes'; by default stop when done"},
     "--max-files": {"type": int, "help": "files per feed and micro-batch"},
@@ -269,8 +346,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _cases(warehouse: Store, window: ObservationWindow) -> DataFrame:
-    return case_table(warehouse.read(FACT_TABLE), warehouse.read("customers"), window)
+def _cases(warehouse: Store, window: ObservationWindow, corrections: list[str]) -> DataFrame:
+    return case_table(warehouse.read(FACT_TABLE), warehouse.read("customers"), window, corrections)
 
 
 def _point_in_time_cases(warehouse: Store, window: ObservationWindow) -> DataFrame:

@@ -18,6 +18,10 @@ from callmart.churn.preparation import Preparation
 from callmart.operators.frames import materialize
 from callmart.periods import DEFAULT_AS_OF, DEFAULT_WINDOW
 from callmart.plans import churn_risk, maintenance, model_study, report_pack, retention
+from callmart.plans.contract_cleanup import CHECKED_CONTRACTS, clean_contracts
+from callmart.plans.leakage_study import study_leakage
+from callmart.plans.month_close import close_month, closed_month_summary
+from callmart.plans.refresh import refresh_warehouse
 from callmart.plans.runs import RunPaused
 from callmart.plans.warehouse_build import build_call_fact, build_warehouse, fact_summary, warehouse_summary
 from callmart.session import scratch_folder
@@ -26,6 +30,11 @@ from callmart.warehouse.pricing import FACT_COLUMNS, FACT_TABLE
 from callmart.warehouse.star import Star
 
 
+def contract_cleanup(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Store the current contracts with their end dates repaired; return each with the status of its end date."""
+    return clean_contracts(spark, input_folder, scratch_folder(spark, "contracts")).read(CHECKED_CONTRACTS)
+
+
 def warehouse_build(spark: SparkSession, input_folder: str) -> DataFrame:
     """Build and store the whole star schema; return the size of each table and the revenue."""
     return warehouse_summary(build_warehouse(spark, input_folder, scratch_folder(spark, "warehouse"), DEFAULT_AS_OF))
@@ -45,6 +54,19 @@ def report_pack_publish(spark: SparkSession, input_folder: str) -> DataFrame:
     return report_pack.pack_summary(report_pack.publish_reports(spark, warehouse.root, scratch_folder(spark, "pack")))
 
 
+def warehouse_refresh_cycle(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Build a warehouse, stream in the call files, apply late calls and publish; return its months at each stage."""
+    warehouse, reports = scratch_folder(spark, "warehouse"), scratch_folder(spark, "pack")
+    return refresh_warehouse(spark, input_folder, warehouse, reports, DEFAULT_AS_OF)
+
+
+def month_close(spark: SparkSession, input_folder: str, month_num: int = 1) -> DataFrame:
+    """Store the fact and close one month from it; return each phone's calls, bill and rank as published."""
+    warehouse = build_call_fact(spark, input_folder, scratch_folder(spark, "fact"))
+    closed = close_month(spark, warehouse.root, scratch_folder(spark, "closed-months"), month_num)
+    return closed_month_summary(closed, month_num)
+
+
 def fact_late_call_upsert(spark: SparkSession, input_folder: str) -> DataFrame:
     """Store the fact and merge the late and corrected calls into it; return the corrected fact."""
     star, store = Star(spark, input_folder), build_call_fact(spark, input_folder, scratch_folder(spark, "fact"))
@@ -71,6 +93,12 @@ def churn_model_study(spark: SparkSession, input_folder: str) -> DataFrame:
     return model_study.study_summary(_study(spark, input_folder))
 
 
+def churn_leakage_study(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Train and test three algorithms with no, each and all corrections of the cases; return the fifteen results."""
+    star = Star(spark, input_folder)
+    return study_leakage(star.fact, star.customers, DEFAULT_WINDOW, Store.scratch(spark, "leakage"))
+
+
 def churn_confusion_matrices(spark: SparkSession, input_folder: str) -> DataFrame:
     """Train the six models of the study; count the right and wrong predictions of each."""
     return model_study.study_matrices(_study(spark, input_folder))
@@ -126,6 +154,13 @@ def churn_retention_list(spark: SparkSession, input_folder: str) -> DataFrame:
     return retention.publish_retention_list(cases, store, DEFAULT_WINDOW.last_month)
 
 
+def churn_risk_reasons(spark: SparkSession, input_folder: str) -> DataFrame:
+    """Store the model of the retention list; return how far each attribute moves each listed customer's score."""
+    cases, store = _point_in_time_cases(spark, input_folder), Store.scratch(spark, "retention")
+    retention.publish_retention_model(cases, store, DEFAULT_WINDOW.last_month)
+    return retention.publish_risk_reasons(cases, store, DEFAULT_WINDOW.last_month)
+
+
 def churn_monthly_backtest(spark: SparkSession, input_folder: str) -> DataFrame:
     """Every month's customers scored by a model that has seen only earlier months, beside what they then did."""
     return retention.backtest(_point_in_time_cases(spark, input_folder), DEFAULT_WINDOW)

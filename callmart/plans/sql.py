@@ -1,7 +1,8 @@
 """What the stored jobs must end with, in DuckDB SQL over the raw tables, as an independent check on them."""
 
 from callmart.reports import sql as reports
-from callmart.warehouse.sql import CONTRACT_DATE_ANOMALIES, WITH_STAR
+from callmart.sources.sql import PARSED_CALL_LINES
+from callmart.warehouse.sql import CONTRACT_DATE_ANOMALIES, WITH_STAR, corrected_calls, fact_with_calls
 
 WAREHOUSE_SUMMARY = f"""{WITH_STAR}
 SELECT 'call_fact' AS table_name, count(*) AS row_count, sum(total_cost)::DECIMAL(18,2) AS revenue FROM fact
@@ -27,6 +28,39 @@ SELECT * EXCLUDE (end_date), NULL::BIGINT AS last_update_id FROM contracts ANTI
 UNION ALL SELECT * EXCLUDE (update_id, updated_at, is_deleted), update_id FROM last_updates WHERE NOT is_deleted
 """
 
+REFRESHED_MONTHS = f"""{WITH_STAR}, all_calls AS (
+    FROM calls UNION ALL SELECT * EXCLUDE (file_name, line_no, status) FROM ({PARSED_CALL_LINES}) WHERE status = 'ok'
+), stages AS (
+    SELECT 'built' AS stage, * FROM fact
+    UNION ALL SELECT 'streamed', * FROM ({fact_with_calls("all_calls")})
+    UNION ALL SELECT 'corrected', * FROM ({fact_with_calls(corrected_calls("all_calls"))})
+)
+SELECT stage, date_trunc('month', call_time)::DATE AS month_start, count(*) AS record_count,
+       count(total_cost) AS priced_count, count(DISTINCT phone_number) AS callers,
+       sum(total_cost)::DECIMAL(18,2) AS revenue, count(DISTINCT call_time) AS date_rows
+FROM stages GROUP BY ALL
+"""
+
+CLOSED_JANUARY = f"""{WITH_STAR}
+SELECT phone_number, count(*) AS total_calls, count(DISTINCT [call_type]) AS bill_items,
+       sum(total_cost)::DECIMAL(18,2) AS revenue,
+       if(revenue IS NULL, NULL, rank() OVER (ORDER BY revenue DESC NULLS LAST)) AS ranking
+FROM fact WHERE month(call_time) = 1 AND phone_number IS NOT NULL GROUP BY phone_number
+"""
+
+_DATE_FORMS = r"\d{4}-\d\d?-\d\d?|\d{4}/\d\d?/\d\d?|\d\d?/(\d\d?|[A-Za-z]{3})/\d{4}"
+
+CHECKED_CONTRACTS = f"""{WITH_STAR}, trimmed AS (
+    SELECT * RENAME (end_date AS strict), trim(coalesce(contract_end_date, ''), ' ') AS written FROM contracts
+)
+SELECT * EXCLUDE (strict, written),
+       if(regexp_full_match(written, '{_DATE_FORMS}') AND NOT contains(written, '0000'),
+          try_strptime(written, ['%d/%m/%Y', '%d/%b/%Y', '%Y-%m-%d', '%Y/%m/%d'])::DATE, NULL) AS end_date,
+       CASE WHEN written = '' THEN 'open' WHEN strict IS NOT NULL THEN 'valid'
+            WHEN end_date IS NOT NULL THEN 'repaired' ELSE 'unreadable' END AS status
+FROM trimmed
+"""
+
 PACKED_REPORTS = {
     "revenue_totals": reports.REVENUE_TOTALS,
     "revenue_by_quarter": reports.REVENUE_BY_QUARTER,

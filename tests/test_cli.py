@@ -25,8 +25,10 @@ def printed_by(capsys, *arguments: str) -> str:
     return capsys.readouterr().out
 
 
-def test_questions_to_the_warehouse(capsys, warehouse):
-    assert "|122" in printed_by(capsys, "sql", warehouse, "SELECT max(age) FROM customers")
+def test_questions_to_the_warehouse(spark, capsys, warehouse, store):
+    assert "|122" in printed_by(capsys, "sql", warehouse, "SELECT max(age) FROM customers", "--save-in", store.root)
+    assert "|0.25" in printed_by(capsys, "close-month", warehouse, store.root, "1")
+    assert {"result", "itemized_bills"} <= set(Store(spark, store.root).outputs)
     assert "|0.25" in printed_by(capsys, "bill", warehouse, awkward.LEAVER, "1")
 
 
@@ -46,10 +48,14 @@ def test_bills_are_restated_until_the_late_calls_are_applied(spark, capsys, awkw
 
 @pytest.mark.parametrize(
     ("command", "published"),
-    [("publish-reports", "monthly_bills"), ("study-models", "naive_bayes_full"), ("tune-models", "tuning_trials")],
+    [
+        ("publish-reports", "monthly_bills"),
+        ("study-models --correct=tenure", "naive_bayes_full"),
+        ("tune-models --correct=label", "tuning_trials"),
+    ],
 )
 def test_jobs_on_the_warehouse(spark, warehouse, store, command, published):
-    assert main([command, warehouse, store.root, "--window", "2020-11..2021-02"]) == 0
+    assert main([*command.split(), warehouse, store.root, "--window", "2020-11..2021-02"]) == 0
     assert published in Store(spark, store.root)
 
 
@@ -57,6 +63,7 @@ def test_jobs_on_the_warehouse(spark, warehouse, store, command, published):
     ("command", "published"),
     [
         ("import-call-files", "rejected_lines"),
+        ("clean-contracts --exclude=0,1990-01-01", "unreadable_end_dates"),
         ("apply-contract-updates", "current_contracts"),
         ("score-churn-risk --as-of 2022-01-01 --algorithm naive_bayes", "churn_scores"),
         ("stream rating", "call_fact"),
@@ -75,8 +82,9 @@ def test_jobs_on_the_raw_tables(spark, awkward_folder, store, command, published
 def test_one_stored_model_serves_the_list_and_the_stream(spark, capsys, warehouse, awkward_folder, store):
     assert main(["train-retention-model", warehouse, store.root]) == 0
     assert main(["retention-list", warehouse, store.root]) == 0
+    assert main(["risk-reasons", warehouse, store.root]) == 0
     assert main(["stream-scores", awkward_folder, store.root]) == 0
-    assert {"retention_list", "running_scores"} <= set(Store(spark, store.root).outputs)
+    assert {"retention_list", "risk_reasons", "running_scores"} <= set(Store(spark, store.root).outputs)
     assert "algorithm -> random_forest" in printed_by(capsys, "list-models", store.root)
 
 

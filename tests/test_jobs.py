@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from callmart.periods import DEFAULT_AS_OF
 from callmart.plans import maintenance
 from callmart.plans.churn_risk import score_churn_risk
+from callmart.plans.contract_cleanup import clean_contracts
+from callmart.plans.month_close import MONTH_REPORTS, close_month
+from callmart.plans.refresh import refresh_warehouse
 from callmart.plans.report_pack import publish_reports
 from callmart.plans.runs import RunPaused
 from callmart.plans.sql import PACKED_REPORTS, UPDATED_CONTRACTS
-from callmart.plans.warehouse_build import build_call_fact, build_warehouse
+from callmart.plans.warehouse_build import STAR_TABLES, build_call_fact, build_warehouse
+from callmart.session import map_concurrently
 from callmart.sources.store import Store
 from callmart.warehouse import sql
-from callmart.warehouse.pricing import FACT_COLUMNS, FACT_TABLE
+from callmart.warehouse.pricing import CALL_MONTH, FACT_COLUMNS, FACT_TABLE
 from callmart.warehouse.star import Star
 from tests import awkward
 from tests.support import (
@@ -25,6 +29,8 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     crash_in,
+    rows_of,
+    sql_rows,
     write_input,
 )
 
@@ -55,7 +61,7 @@ def test_the_warehouse_holds_the_star_schema_and_its_findings(spark, warehouse,
         "merge_reconciliation": sql.MERGE_RECONCILIATION,
         "contract_date_anomalies": sql.CONTRACT_DATE_ANOMALIES,
     }.items():
-        assert_matches_sql(warehouse.read(table), statement, sample_folder)
+        assert_matches_sql(warehouse.read(table).drop(CALL_MONTH), statement, sample_folder)
     assert warehouse.read("uncovered_call_times").isEmpty()
 
 
@@ -151,3 +157,53 @@ def test_contract_updates_give_the_same_table_in_any_order_and_after_a_stop(spar
     after = apply("NOT is_deleted")
     assert apply("true").version == after.version
     assert_matches_sql(after.read(maintenance.CONTRACTS_TABLE), UPDATED_CONTRACTS, awkward_folder)
+
+
+def test_a_refreshed_warehouse_and_its_reports_equal_a_rebuild(spark, tmp_path):
+    folder, day_parts = write_input(tmp_path / "input", **awkward.TABLES | {"call_file_lines": []}), (22, 5, 9, 17)
+    first_file = [awkward.CALLS[0], ("v4", *awkward.VOICEMAILS[6][1:4], "FALSE", "TRUE"), EXTRA_CALL]
+    second_file = [EXTRA_CALL, ("new", *EXTRA_CALL[1:]), ("newer", "1", awkward.at("2021-01-04 23:00:00"), 5, "", "")]
+
+    def refresh_with(name: str, calls: list[tuple]) -> None:
+        lines = ["header", *(",".join(map(str, call)) for call in calls), "broken"]
+        add_file(Path(folder), "call_file_lines", [(name, number, text) for number, text in enumerate(lines, start=1)])
+        refresh_warehouse(spark, folder, f"{tmp_path}/kept", f"{tmp_path}/kept-pack", DEFAULT_AS_OF, day_parts)
+
+    with crash_in("publish", after_calls=2, when_done=True):
+        refresh_with("first", first_file)
+    refresh_with("second", second_file)
+
+    add_file(Path(folder), "calls", first_file + second_file)
+    corrected = sql_rows(f"FROM {sql.corrected_calls('calls')}", folder)
+    changed_input = write_input(tmp_path / "changed", **awkward.TABLES | {"calls": corrected})
+    rebuilt = build_warehouse(spark, changed_input, f"{tmp_path}/rebuilt", DEFAULT_AS_OF, day_parts=day_parts)
+    kept, pack = Store(spark, f"{tmp_path}/kept"), Store(spark, f"{tmp_path}/kept-pack")
+    for table in STAR_TABLES:
+        assert_same_rows(kept.read(table), rebuilt.read(table))
+    assert_same_rows(kept.read("rejected_lines"), [(name, 5, "broken", "bad_shape") for name in ("first", "second")])
+    assert kept.notes["built_in"] == 1
+
+    own_day_parts = "['Night', 'Morning', 'Afternoon', 'Evening', 'Night'][len([h FOR h IN [0, 5, 9, 17, 22] IF h <= {}])]"
+    statements = {
+        name: statement.replace(sql.TIME_OF_DAY, own_day_parts.format("hour(call_time)"))
+        for name, statement in PACKED_REPORTS.items()
+    }
+    map_concurrently(spark, lambda name: assert_matches_sql(pack.read(name), statements[name], changed_input), statements)
+
+
+def test_closing_a_month_replaces_only_that_month(spark, warehouse, sample_folder, empty_folder, store, tmp_path):
+    for month_num in (2, 1, 2):
+        close_month(spark, warehouse.root, store.root, month_num)
+    closed = close_month(spark, build_call_fact(spark, empty_folder, str(tmp_path / "empty")).root, store.root, 1)
+    for name in MONTH_REPORTS:
+        assert_matches_sql(closed.read(name), f"FROM ({PACKED_REPORTS[name]}) WHERE month_num = 2", sample_folder)
+
+
+def test_a_build_uses_cleaned_contracts(spark, awkward_folder, store):
+    exclude = [(awkward.REUSED, awkward.on("1980-10-31")), (awkward.NO_PLAN, None), (awkward.LEAVER, None)]
+    cleaned = clean_contracts(spark, awkward_folder, store.root, exclude)
+    assert_same_rows(cleaned.read("unreadable_end_dates").select("phone_number"), [(awkward.NO_AREA,), ("0",)])
+    customers = Star(spark, awkward_folder, cleaned_folder=cleaned.root).customers
+    ends = dict(rows_of(customers.select("phone_number", F.col("end_date").cast("string"))))
+    assert (ends[awkward.REUSED], ends[awkward.LEAVER], ends[""]) == ("2021-01-04", "2021-03-01", "2021-03-01")
+    assert awkward.NO_PLAN not in ends

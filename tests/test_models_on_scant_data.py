@@ -16,6 +16,7 @@ ROW_COUNTS = {
     churn_queries.case_feature_preparation: f"SELECT 11 * count(*) FROM ({SPLIT_BY_CASE})",
     queries.churn_risk_end_to_end: f"SELECT count(*) FROM ({SPLIT_BY_CASE})",
     queries.churn_model_study: "SELECT 6",
+    queries.churn_leakage_study: "SELECT 15",
     queries.churn_confusion_matrices: "SELECT 24",
     queries.churn_decision_tree: f"SELECT {_TEST_CASES}",
     queries.churn_naive_bayes: f"SELECT {_TEST_CASES}",
@@ -26,6 +27,7 @@ ROW_COUNTS = {
     queries.case_feature_drift: "SELECT 10",
     queries.churn_lift_deciles: f"SELECT least(10, {_TEST_CASES})",
     queries.churn_retention_list: f"SELECT count(*) FROM ({POINT_IN_TIME_CASES}) WHERE month(month_start) = 4",
+    queries.churn_risk_reasons: f"SELECT 10 * count(*) FROM ({POINT_IN_TIME_CASES}) WHERE month(month_start) = 4",
     queries.churn_monthly_backtest: f"SELECT count(*) FROM ({POINT_IN_TIME_CASES}) WHERE month(month_start) > 1",
 }
 
