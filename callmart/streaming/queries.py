@@ -23,7 +23,7 @@ from callmart.warehouse.star import Star
 def stream_call_rating(spark: SparkSession, input_folder: str) -> DataFrame:
     """Classify, deduplicate and price the three call feeds into a stored fact table."""
     star, store = Star(spark, input_folder), Store.scratch(spark, "rating")
-    rater = Rater(store, star.contracts, star.call_rates)
+    rater = Rater(store, _plans(star), star.call_rates)
     start_call_rating(combine_feeds(star.sources.stream), rater).awaitTermination()
     return store.read(FACT_TABLE).select(*FACT_COLUMNS)
 
@@ -31,7 +31,7 @@ def stream_call_rating(spark: SparkSession, input_folder: str) -> DataFrame:
 def stream_monthly_bills(spark: SparkSession, input_folder: str) -> DataFrame:
     """Keep each customer's calls, bill and last call of the month up to date."""
     star, store = Star(spark, input_folder), Store.scratch(spark, "bills")
-    rater = Rater(store, star.contracts, star.call_rates)
+    rater = Rater(store, _plans(star), star.call_rates)
     bills.start_monthly_bills(combine_feeds(star.sources.stream), rater).awaitTermination()
     return store.read(bills.BILLS_TABLE).select(*bills.BILL_COLUMNS)
 
@@ -68,3 +68,7 @@ def stream_churn_scoring(spark: SparkSession, input_folder: str) -> DataFrame:
     rater, model = Rater(store, customers, star.call_rates), read_model(store, store[retention.RETENTION_MODEL])
     bills.start_churn_scoring(combine_feeds(star.sources.stream), rater, model, DEFAULT_WINDOW).awaitTermination()
     return store.read(bills.SCORES_TABLE)
+
+
+def _plans(star: Star) -> DataFrame:
+    return materialize(star.contracts.select("phone_number", "plan_id"), "plans")
