@@ -21,13 +21,19 @@ HASHED_PARTITION_MAX_BYTES = 4 * 1024 * 1024
 FILTER_KEYS_PER_WORD = 4
 FILTER_BITS_PER_KEY = 4
 FILTER_MAX_WORDS = 4 * 1024 * 1024
+FILTER_WORDS_PER_ROW = 32
 
 Merge = Callable[[DataFrame], DataFrame]
 
 
 def broadcast_if_small(code_list: DataFrame) -> DataFrame:
     """Mark a code list for broadcast once its size is checked. A larger one is joined by shuffle."""
-    return F.broadcast(code_list) if _estimated_bytes(code_list) <= CODE_LIST_MAX_BYTES else code_list
+    return F.broadcast(code_list) if is_small(code_list) else code_list
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the table is no larger than a code list may be."""
+    return _estimated_bytes(table) <= CODE_LIST_MAX_BYTES
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -94,19 +100,27 @@ def split_by_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple
 def split_by_bloom_filter(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in the table, and those whose key is certainly not. Null is a key like any other.
 
-    The filter is a table of at most :data:`FILTER_MAX_WORDS` rows that Spark builds and broadcasts.
+    The filter is a table of at most :data:`FILTER_MAX_WORDS` words that Spark builds and broadcasts.
     """
     n_words = min(table.count() // FILTER_KEYS_PER_WORD + 1, FILTER_MAX_WORDS)
     # Hashed as text, so that keys which join across types (int and bigint) agree.
     key_hash = F.xxhash64(*(F.col(name).cast("string") for name in on))
     word = F.shiftrightunsigned("_key_hash", 6 * FILTER_BITS_PER_KEY) % n_words
     bits = F.expr(" | ".join(f"shiftleft(1L, int(_key_hash >> {6 * n} & 63))" for n in range(FILTER_BITS_PER_KEY)))
-    words = table.select(key_hash.alias("_key_hash")).groupBy(word.alias("_filter_word"))
-    bloom_filter = F.broadcast(words.agg(F.bit_or(bits).alias("_filter_bits")))
+    row, place = F.floor(word / FILTER_WORDS_PER_ROW), (word % FILTER_WORDS_PER_ROW).cast("int")
+    places = F.sequence(F.lit(0), F.lit(FILTER_WORDS_PER_ROW - 1))
+    bloom_filter = (
+        table.select(key_hash.alias("_key_hash"))
+        .groupBy(row.alias("_filter_row"), place.alias("place"))
+        .agg(F.bit_or(bits).alias("bits"))
+        .groupBy("_filter_row")
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "bits"))).alias("words"))
+        .select("_filter_row", F.transform(places, lambda at: F.col("words")[at]).alias("_filter_words"))
+    )
 
     probed = rows.select(F.struct("*").alias("_row"), key_hash.alias("_key_hash"))
-    probed = probed.join(bloom_filter, word == F.col("_filter_word"), "left")
-    passes = F.col("_filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    probed = probed.join(F.broadcast(bloom_filter), row == F.col("_filter_row"), "left")
+    passes = F.get("_filter_words", place).bitwiseAND(bits).eqNullSafe(bits)
     return probed.where(passes).select("_row.*"), probed.where(~passes).select("_row.*")
 
 
