@@ -182,7 +182,8 @@ DAILY_PEAK_CONCURRENCY = f"""{WITH_STAR}, spans AS (
     SELECT moment::DATE AS call_date, (sum(step) OVER (ORDER BY moment))::BIGINT AS peak_calls, moment AS peak_at
     FROM edges
 )
-FROM levels WHERE peak_calls > 0 QUALIFY row_number() OVER (PARTITION BY call_date ORDER BY peak_calls DESC, peak_at) = 1
+FROM levels WHERE peak_calls > 0
+QUALIFY row_number() OVER (PARTITION BY call_date ORDER BY peak_calls DESC, peak_at) = 1
 """
 
 CANCELLATIONS_BY_END_DATE = f"""{WITH_STAR}

@@ -49,8 +49,8 @@ def _merged_history(store: Store, versions: DataFrame) -> Output:
         for partition in store[HISTORY_TABLE].all_folders
         if any(partition == NULL_PARTITION or partition >= month for month in months)
     ]
-    recent = store.scan(store[HISTORY_TABLE].only(reachable))
-    old = materialize(sparse_lookup(recent, versions[["phone_number"]].distinct(), ["phone_number"], "left_semi"), "old")
+    recent, phones = store.scan(store[HISTORY_TABLE].only(reachable)), versions.select("phone_number").distinct()
+    old = materialize(sparse_lookup(recent, phones, ["phone_number"], "left_semi"), "periods")
     new = materialize(contract_history(versions.union(old.select(*_VERSION_COLUMNS))), "periods")
     changes = store.write_changes(HISTORY_TABLE, new.subtract(old), ["update_id"], CLOSED_IN, removed=old.subtract(new))
     return store.extended(changes)

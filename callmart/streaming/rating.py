@@ -23,7 +23,7 @@ from callmart.warehouse.stored import APPLIED_DELIVERIES, DATE_TABLE
 
 @dataclass(frozen=True)
 class Rating:
-    """What a batch added: its ``new_records``, customers that include its ``callers``, and the ``tables`` to publish."""
+    """A batch's ``new_records``, some customers that include its ``callers``, and the ``tables`` to publish."""
 
     new_records: Output
     callers: DataFrame

@@ -87,8 +87,8 @@ def test_a_batch_of_one_phone_moves_about_that_phones_rows(spark, warehouse, sam
     arrivals, feeds = tmp_path / "arrivals", [*CALL_FEEDS, "contract_updates"]
     write_input(arrivals, **{feed: sql_rows(f"FROM {feed}", sample_folder) for feed in feeds})
     run()
-    quiet = "SELECT phone_number FROM contract_updates SEMI JOIN calls USING (phone_number) GROUP BY 1 ORDER BY count(*), 1"
-    (phone,) = sql_rows(quiet, sample_folder)[0]
+    updated_callers = "SELECT phone_number FROM contract_updates SEMI JOIN calls USING (phone_number)"
+    (phone,) = sql_rows(f"{updated_callers} GROUP BY 1 ORDER BY count(*), 1", sample_folder)[0]
     add_file(arrivals, "voicemails", [("late", phone, at("2021-02-10 10:00"), 60, 5)])
     add_file(arrivals, "contract_updates", [(-1, at("2021-06-01"), True, phone, None, None, None, None, None)])
     with counted_records(spark, tmp_path) as records:

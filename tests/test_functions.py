@@ -99,7 +99,7 @@ def test_dates_in_other_spellings(spark):
 
 def test_the_parts_of_a_day_can_begin_at_other_hours(spark):
     parts = {"00:00": "Night", "04:59": "Night", "05:00": "Morning", "21:59": "Evening", "22:00": "Night"}
-    times = [(at(f"2021-01-01 {time}"),) for time in parts]
-    assert evaluate(spark, dates.time_of_day(F.col("t"), (22, 5, 12, 17)), "t timestamp_ntz", times) == [*parts.values()]
+    times, part = [(at(f"2021-01-01 {time}"),) for time in parts], dates.time_of_day(F.col("t"), (22, 5, 12, 17))
+    assert evaluate(spark, part, "t timestamp_ntz", times) == [*parts.values()]
     with pytest.raises(ValueError, match="four different hours"):
         dates.time_of_day(F.col("t"), (0, 6, 6, 24))

@@ -183,12 +183,13 @@ def test_a_refreshed_warehouse_and_its_reports_equal_a_rebuild(spark, tmp_path):
     assert_same_rows(kept.read("rejected_lines"), [(name, 5, "broken", "bad_shape") for name in ("first", "second")])
     assert kept.notes["built_in"] == 1
 
-    own_day_parts = "['Night', 'Morning', 'Afternoon', 'Evening', 'Night'][len([h FOR h IN [0, 5, 9, 17, 22] IF h <= {}])]"
-    statements = {
-        name: statement.replace(sql.TIME_OF_DAY, own_day_parts.format("hour(call_time)"))
-        for name, statement in PACKED_REPORTS.items()
-    }
-    map_concurrently(spark, lambda name: assert_matches_sql(pack.read(name), statements[name], changed_input), statements)
+    own_day_parts = """CASE WHEN hour(call_time) NOT BETWEEN 5 AND 21 THEN 'Night' WHEN hour(call_time) < 9
+        THEN 'Morning' WHEN hour(call_time) < 17 THEN 'Afternoon' ELSE 'Evening' END"""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(pack.read(name), PACKED_REPORTS[name].replace(sql.TIME_OF_DAY, own_day_parts), changed_input)
+
+    map_concurrently(spark, compare, PACKED_REPORTS)
 
 
 def test_closing_a_month_replaces_only_that_month(spark, warehouse, sample_folder, empty_folder, store, tmp_path):

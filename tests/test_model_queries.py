@@ -125,7 +125,8 @@ def runs(request, spark, large_folder) -> Iterator[dict[Callable, Future]]:
 @pytest.mark.parametrize("query", EXPECTED)
 def test_models_columns_and_quality(runs, large_folder, query):
     (models, columns, holds), (rows, trained) = EXPECTED[query], runs[query].result()
-    sizes = {cases: sql_rows(f"SELECT count(*) FROM {cases}", large_folder)[0][0] for cases in dict(map(reversed, models))}
+    case_sets = {cases for _, cases in models}
+    sizes = {cases: sql_rows(f"SELECT count(*) FROM {cases}", large_folder)[0][0] for cases in case_sets}
     assert sorted(trained) == sorted((algorithm, sizes[cases]) for algorithm, cases in models)
     assert list(rows[0].asDict()) == columns.split()
     assert holds(rows)

@@ -79,7 +79,8 @@ def test_bins_end_at_the_deciles(spark):
 
 
 def test_a_category_may_have_any_number_of_values(spark, tmp_path):
-    rows = spark.range(60_000).selectExpr("string(id % 20000) AS nrs", "id % 3 AS plan_id", "int(id % 5 = 0) AS churned")
+    rows = spark.range(60_000).selectExpr("string(id % 20000)", "id % 3", "int(id % 5 = 0)")
+    rows = rows.toDF("nrs", "plan_id", "churned")
     Preparation.learn(rows, ["plan_id", "nrs"]).save(spark, str(tmp_path))
     preparation, unseen = Preparation.load(spark, str(tmp_path)), spark.sql("VALUES ('new', 1, 0), (NULL, 1, 0)")
     assert (tmp_path / "preparation.json").stat().st_size < 1_000
