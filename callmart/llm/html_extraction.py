@@ -29,9 +29,8 @@ def infer_wrappers(pages: DataFrame, fan_in: int = 64) -> DataFrame:
     sited = pages.select(host_of("url").alias("host"), text_or_empty("html").alias("html"))
     hosts = materialize(sited.groupBy("host").agg(F.count("*").alias("n_parts")), "hosts")
     most_parts = hosts.agg(F.max("n_parts")).first()[0] or 1
-    parts = lookup(sited, hosts, ["host"]).select(
-        "host", "n_parts", F.xxhash64("html").alias("part"), chunked_function(_express, "string")("html").alias("wrapper")
-    )
+    expression = chunked_function(_express, "string")("html").alias("wrapper")
+    parts = lookup(sited, hosts, ["host"]).select("host", "n_parts", F.xxhash64("html").alias("part"), expression)
     while most_parts > 1:
         n_parts, most_parts = F.ceil(F.col("n_parts") / fan_in), -(-most_parts // fan_in)
         groups = parts.groupBy("host", n_parts.alias("n_parts"), F.pmod("part", n_parts).alias("part"))

@@ -41,6 +41,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names that tell what an element is about or has, rather than what it is.
+_DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 _SERIAL_NUMBER = re.compile(r"(?<![a-z0-9])\d+|\d{2,}$", re.IGNORECASE)
 
 
@@ -81,6 +83,11 @@ def parse_page(html: str) -> Node:
     return builder.finish()
 
 
+def _names_furniture(names: list[str]) -> bool:
+    own_names = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES))
+    return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(own_names))
+
+
 class _Builder:
     def __init__(self) -> None:
         self._root = Node("body", "body")
@@ -102,7 +109,8 @@ class _Builder:
             return
         named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         names = f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}".split()
-        is_marked = any(word.lower() in _FURNITURE_WORDS for name in names for word in _NAME_WORD.findall(name))
+        # Code has comments and a section has a header, and both belong to the article.
+        is_marked = not (tag in HEADINGS or self._depths["pre"] or self._depths["code"]) and _names_furniture(names)
         is_hidden = "hidden" in named or ("style" in named and _INVISIBLE_STYLE.search(named["style"]))
         if tag in _BLOCKS:
             self._end_text()

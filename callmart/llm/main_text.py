@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import dropwhile
 
 from callmart.llm.html_tokens import CONTAINERS, HEADINGS, TEXT, Node
 from callmart.llm.wrappers import Pattern, match
@@ -11,6 +12,8 @@ TEMPLATE_FRESHNESS = 0.35
 MENU_LINK_SHARE = 0.7
 # A branch counts so many times if it has a headline, an article element or a main element.
 LANDMARK_BONUS = 6
+# Comments follow the article and may be longer. So after a headline, the first branch with this share wins.
+FIRST_BRANCH_SHARE = 0.3
 # A container is the article if its own paragraphs weigh this share of its heaviest branch.
 OWN_TEXT_SHARE = 0.25
 
@@ -47,7 +50,8 @@ class _Layout:
                 self._furniture.add(node)
             elif holds_landmark or node.tag in _LANDMARKS:
                 self._with_landmark.add(node)
-            self._weights[node] = 0.0 if node in self._furniture else sum(map(self._weights.get, node.children))
+            weight = sum(map(self._weights.get, node.children)) / (LANDMARK_BONUS if node.tag in HEADINGS else 1)
+            self._weights[node] = 0.0 if node in self._furniture else weight
 
     def article(self) -> list[Node]:
         """The blocks of the article's container, preceded by the headline and lead if they stand before it."""
@@ -76,7 +80,7 @@ class _Layout:
 
     @staticmethod
     def _frames_page(node: Node, text_share: float) -> bool:
-        """Whether it is a form around the whole page, or a layout with a name like "with-sidebar", not furniture."""
+        """Whether it is a form around the whole page, or a layout named like "sidebar-left", not furniture."""
         holds_most = text_share > 0.5 or any(inner.tag == "main" for inner in node.walk())
         return holds_most and node.tag in CONTAINERS and node.tag != "header" and "comment" not in node.label.lower()
 
@@ -85,46 +89,58 @@ class _Layout:
         pattern = self._places[node]
         if pattern.is_repeated and len(pattern.children) > 1:
             tags = {child.tag for child in node.children}
-            if node.tag == "article" or (node.tag == "div" and "h2" not in tags) or (node.tag == "li" and "div" in tags):
+            if {"article": True, "div": "h2" not in tags, "li": "div" in tags}.get(node.tag):
                 yield node
                 return
         for child in node.children:
             yield from self._records(child)
 
     def _container(self) -> Node:
-        """Follow the heaviest branch down to the element that holds the paragraphs, or a row of sections."""
-
-        def appeal(branch: Node) -> float:
-            return self._weights[branch] * (LANDMARK_BONUS if branch in self._with_landmark else 1)
-
+        """Follow the likeliest branch down to the element that holds the paragraphs, or a row of sections."""
         node = self._page
-        while node.tag != "article":
-            heaviest = max((child for child in node.children if child.tag in CONTAINERS), key=appeal, default=None)
-            if not heaviest or not self._weights[heaviest]:
-                break
+        while node.tag != "article" and (branch := self._likeliest_branch(node)):
             own = sum(self._weights[c] for c in node.children if c.tag not in CONTAINERS and c.tag not in HEADINGS)
-            is_a_part = self._matches[self._places[heaviest]] > 1 or own >= OWN_TEXT_SHARE * appeal(heaviest)
-            if is_a_part and heaviest.tag not in _LANDMARKS:
+            shapes = [self._places[child].shape for child in node.children if self._weights[child]]
+            is_a_part = shapes.count(self._places[branch].shape) > 1 or own >= OWN_TEXT_SHARE * self._appeal(branch)
+            if is_a_part and not (branch.tag in _LANDMARKS or self._is_whole_article(branch)):
                 break
-            node = heaviest
+            node = branch
         return node
 
+    def _likeliest_branch(self, node: Node) -> Node | None:
+        branches = [child for child in node.children if child.tag in CONTAINERS and self._weights[child]]
+        best = max(branches, key=self._appeal, default=None)
+        if not best or best in self._with_landmark:
+            return best
+        from_headline = dropwhile(lambda child: child not in self._with_landmark, node.children)
+        after_headline = (child for child in from_headline if child.tag in CONTAINERS)
+        enough = FIRST_BRANCH_SHARE * self._weights[best]
+        return next((child for child in after_headline if self._weights[child] >= enough), best)
+
+    def _appeal(self, branch: Node) -> float:
+        return self._weights[branch] * (LANDMARK_BONUS if branch in self._with_landmark else 1)
+
+    def _is_whole_article(self, branch: Node) -> bool:
+        """Whether a branch, though it is named like its siblings, is a row of the layout with the article inside."""
+        return any(child.tag in CONTAINERS and child in self._with_landmark for child in branch.children)
+
     def _blocks(self, node: Node, body: Pattern | None = None) -> Iterator[Node]:
         """The texts in a node without its furniture and, given the slot of the article's body, without its asides."""
-        last_of_body = body and next((child for child in reversed(node.children) if self._holds(child, body)), None)
-        is_after_body = False
-        for child in node.children:
+        of_body = [at for at, child in enumerate(node.children) if body and self._holds(child, body)]
+        for at, child in enumerate(node.children):
             if child.tag == TEXT:
                 yield child
-            elif child not in self._furniture and not (last_of_body and self._is_aside(child, body, is_after_body)):
-                yield from self._blocks(child, last_of_body and body)
-            is_after_body |= child is last_of_body
-
-    def _is_aside(self, node: Node, body: Pattern, is_after_body: bool) -> bool:
-        """Whether an element beside the body is a fixed notice, a list of links, or a trailing list of records."""
-        if node.label == "p" or (node.tag in HEADINGS and not is_after_body) or self._holds(node, body):
+            elif child not in self._furniture and not (of_body and self._is_aside(node.children, at, of_body, body)):
+                yield from self._blocks(child, body if of_body else None)
+
+    def _is_aside(self, siblings: list[Node], at: int, of_body: list[int], body: Pattern) -> bool:
+        """Whether a sibling of the body is fixed, all links, a box among paragraphs, or records that trail them."""
+        node, is_trailing = siblings[at], at > of_body[-1]
+        has_begun = at > of_body[0] or (at > 0 and siblings[at - 1].tag == "p")
+        if node.label == "p" or (node.tag in HEADINGS and not is_trailing) or self._holds(node, body):
             return False
-        if is_after_body and any(self._records(node)):
+        is_box = node.label.startswith("div.") and all(child.tag == TEXT for child in node.children)
+        if (is_box and has_begun and siblings[of_body[0]].tag == "p") or (is_trailing and any(self._records(node))):
             return True
         slots = [self._places[block] for block in self._blocks(node)]
         return all(_is_fixed(slot, body) or slot.link_chars > MENU_LINK_SHARE * slot.n_chars for slot in slots)
@@ -134,8 +150,8 @@ class _Layout:
         if container is not self._page and heading in container.walk():
             return True
         in_the_open = set(self._blocks(self._page))
-        slots = ((block, self._places[block]) for block in self._blocks(heading))
-        return any(not _is_fixed(slot, body) and (block in in_the_open or len(slot.sketch) > 1) for block, slot in slots)
+        fresh = (block for block in self._blocks(heading) if not _is_fixed(self._places[block], body))
+        return any(block in in_the_open or len(self._places[block].sketch) > 1 for block in fresh)
 
     def _holds(self, node: Node, slot: Pattern) -> bool:
         return any(self._places[inner] is slot for inner in node.walk())

@@ -22,9 +22,11 @@ NOTICE = "We use small files to remember you. By reading on, you agree to this a
 LAYOUTS = {
     "semantic": """<header><h1>The Daily</h1><nav>{links}</nav></header><div class="cookie-bar">{notice}</div><main>
         <article><header><h1>{title}</h1></header>{opening}<div class=ad>{advert}</div>{rest}<form><p>Sign up</form>
-        </article><section id=comments>{comments}</section></main><aside><p>{teaser}</aside><footer>{notice}</footer>""",
-    "named": """<form><div class="page with-sidebar"><div id=topMenu>{links}</div><div class=story-{n}><h1>{title}</h1>
-        {opening}{rest}</div><div class=sidebar><p>{teaser}</div><div class=comment-list>{comments}</div></div></form>""",
+        </article><section id=comments>{comments}</section></main><aside><p>{teaser}</aside>
+        <footer>{notice}</footer>""",
+    "named": """<form><div class="page sidebar-left"><div id=topMenu>{links}</div><div class=story-{n}><h1>{title}</h1>
+        {opening}{rest}</div><div class=sidebar><p>{teaser}</div>
+        <div class=comment-list>{comments}</div></div></form>""",
     "unnamed": """<div class=a>{links}</div><div class=b><p>{notice}</div><div class=c><div class=d><h1>{title}</h1>
         <div class=e>{opening}<div class=f>{notice}</div>{rest}<div class=g>{links}</div></div></div>
         <div class=h><h3>Also</h3><p>{teaser}</div><div class=i>{comments}</div></div><div class=j>{advert}</div>""",
@@ -34,6 +36,12 @@ LAYOUTS = {
         </table><center>{advert}</center>""",
     "sections": """<div class=top>{links}</div><div class=x><h1>{title}</h1><section>{opening}</section>
         <section>{rest}</section></div><div class=y>{comments}</div>""",
+    "flat": """<div class=p>{links}</div><div class=q><h1>{title}</h1></div><div class=r>{opening}
+        <div class=s>{advert}</div>{rest}</div><div class=t>{replies}</div>""",
+    "grid": """<div class=row><div class=col>{advert}</div></div><div class=row><div class="col tag-social">
+        <h1 class=page-header>{title}</h1>{opening}{rest}</div><div class=col><p>{teaser}</div></div>""",
+    "boxes": """<div class=u>{links}</div><div class=v><h1>{title}</h1><div class=w>{opening}</div>
+        <aside>{advert}</aside><div class=w>{rest}</div></div><div class=z>{teaser}</div>""",
 }
 
 
@@ -55,6 +63,7 @@ def made_up_page(layout: str, n: int) -> tuple[str, str]:
         advert=words(12),
         teaser=words(40),
         links="<ul>" + "".join(f"<li><a href='/{k}'>{words(6)}</a>" for k in range(chance.randint(3, 9))) + "</ul>",
+        replies="".join(f"<p>{words(60)}" for _ in range(chance.randint(2, 9))),
         comments="".join(comment.format(words(3), words(60)) for _ in range(chance.randint(0, 9))),
     )
     head = f"<head><title>{title}</title><style>p {{}}</style><script>a = '</p><p>' < 1</script></head>"
@@ -97,10 +106,11 @@ def test_a_wrapper_stays_bounded_and_loses_no_text():
         ("<article><p>a<ul><li>b<li>c</ul><blockquote>d</blockquote><table><tr><td>e<td>f</table>g", list("abcdefg")),
         ("<nav>menu</nav><article></article><footer>imprint</footer>", []),
         ("<div>" * 5_000 + "deep" + "</div>" * 5_000, ["deep"]),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
         ("<p>cut<script>never closed", ["cut"]),
         ("<p>many" * 20_000, ["many"] * 20_000),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_odd_markup(html, blocks):
     assert article_blocks(parse_page(html), None) == article_blocks(parse_page(html), wrapper_of([html])) == blocks
