@@ -4,8 +4,8 @@ SIMILARITY_CLASSES = r"""
 WITH RECURSIVE
 words AS (SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[n : n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[n : n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM words),
 sized AS (SELECT doc_id, coalesce(shingle, '') AS shingle, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (

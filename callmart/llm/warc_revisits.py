@@ -44,11 +44,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("warc_date").alias("captured_at"),
         F.xxhash64("record_id", "target_uri", "http_head", "payload").alias("fingerprint"),
     )
-    is_not_modified = F.col("profile").contains("/server-not-modified") & F.coalesce(F.col("status") == 304, F.lit(True))
-    revisit = F.struct(
-        "target_uri", "http_head", is_not_modified.alias("is_not_modified"), _validators("refers_to").alias("validators")
-    )
-    response = F.struct(*capture, "record_id", _validators("record_id").alias("validators"))
+    is_not_modified = F.col("profile").contains("/server-not-modified") & (F.coalesce("status", F.lit(304)) == 304)
+    revisit = F.struct("target_uri", "http_head", is_not_modified.alias("is_not_modified"), _validators("refers_to"))
+    response = F.struct(*capture, "record_id", _validators("record_id"))
     events = records.select(
         canonical_url("target_uri").alias("url"),
         "warc_date",
@@ -110,7 +108,8 @@ def _validators(identity: str) -> Column:
     """What tells one version of a page from another, from the strongest to the weakest."""
     head = F.col("http_head")
     entity_tag = F.regexp_replace(header_value(head, "ETag"), "^W/", "")
-    return F.array(F.upper("payload_digest"), entity_tag, header_value(head, "Last-Modified"), identity)
+    modified = header_value(head, "Last-Modified")
+    return F.array(F.upper("payload_digest"), entity_tag, modified, identity).alias("validators")
 
 
 def _outcome() -> Column:

@@ -30,9 +30,9 @@ TEXTS = {n: " ".join(words) for n, words in WORDS.items()}
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
     rows = [*TEXTS.items(), (0, TEXTS[0]), *enumerate(ODD_TEXTS, 60)]
-    extra = dict.fromkeys(CLASHING_NAMES, "mine")
+    extra = {"n_chars": 0} | dict.fromkeys(CLASHING_NAMES, "mine")
     tables = {
-        "documents": [{"doc_id": n, "text": text, "lang": n % 2 * "en" or None, "n_chars": 0} | extra for n, text in rows],
+        "documents": [{"doc_id": n, "text": text, "lang": "en" if n % 2 else None} | extra for n, text in rows],
         "labels": [{"doc_id": n, "quality": int(n < 30)} for n in range(5, 39)],
         "benchmark": [{"item_id": 0, "text": " ".join(ITEM)}],
     }
@@ -44,7 +44,11 @@ def folder(tmp_path_factory) -> str:
 
 def test_the_decisions_of_each_stage_take_effect(spark, folder, monkeypatch):
     stored = {}
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda rows, name: stored.setdefault(name, materialize(rows, name)))
+
+    def store_and_remember(rows, name):
+        return stored.setdefault(name, materialize(rows, name))
+
+    monkeypatch.setattr(corpus_pipeline, "materialize", store_and_remember)
     encoded = corpus_pipeline.run(spark, folder).toArrow()
 
     survivors = [[0, 51, 52, 53, 54], [53, 54], [54], [54]]

@@ -74,7 +74,7 @@ def test_the_first_rule_that_applies_decides_in_spark_and_in_sql(spark):
         )
     )
     rows = small_frame(spark, [(6.0, 1.0), (6.0, 1.5), (2.0, 0.0)], "a double, b double")
-    decided = rows.select(rules.decide({name: F.col(name) for name in "ab"}).alias("d"), F.expr(rules.sql()).alias("sql"))
+    decided = rows.select(rules.decide({name: F.col(name) for name in "ab"}), F.expr(rules.sql())).toDF("d", "sql")
     assert rows_of(decided.select("d.*", "sql")) == [
         (True, "a > 5.0 AND b <= 1.0", True),
         (False, "a > 2.0", False),

@@ -60,7 +60,8 @@ def test_pattern_spans_and_redaction_are_exact(spark):
     for text, row in zip(texts, redacted.collect(), strict=True):
         assert [span for span in row.secrets if span.kind != "random"] == pattern_spans(text or "")
         hidden = {at for span in row.secrets for at in range(span.start, span.end)}
-        assert row.text == (text and re.sub("§+", "§", "".join("§" if n in hidden else c for n, c in enumerate(text))))
+        masked = "".join("§" if at in hidden else symbol for at, symbol in enumerate(text or ""))
+        assert row.text == (text and re.sub("§+", "§", masked))
     assert redact_secrets(documents(spark, [])).collect() == []
 
 

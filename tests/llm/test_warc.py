@@ -120,7 +120,8 @@ def test_plain_and_compressed_files_are_read_whole_and_damage_is_an_error(spark,
 def test_canonical_urls(spark):
     spellings = {
         " HTTP://user@Example.COM.:80 ": "http://example.com/",
-        "https://example.com:443/a/./b/../%7e%2f%zz/?z=1&utm_medium=x&a=2&z=0#top": "https://example.com/a/~%2F%zz/?a=2&z=1&z=0",
+        "https://example.com:443/a/./b/../%7e%2f%zz/": "https://example.com/a/~%2F%zz/",
+        "https://example.com?z=1&utm_medium=x&a=2&z=0#top": "https://example.com/?a=2&z=1&z=0",
         "https://example.com:80/../A/b/..?": "https://example.com:80/A/",
         "mailto:someone": None,
         "": None,
