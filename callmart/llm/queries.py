@@ -10,12 +10,10 @@ from callmart.llm.piece_codec import with_decoded_text, with_piece_ids
 from callmart.llm.piece_model import PieceModel
 from callmart.llm.quality_rules import learn_quality_rules, with_quality
 from callmart.llm.secret_scan import PATTERN_KINDS, with_secret_spans
-from callmart.llm.substring_dedup import remove_passages, repeated_passages
+from callmart.llm.substring_dedup import remove_repeated_passages
 from callmart.llm.tables import read_table
 from callmart.llm.token_counts import with_token_counts
 from callmart.llm.toxicity import train_toxicity_model, with_toxicity
-from callmart.operators.frames import materialize
-from callmart.operators.joins import sparse_lookup
 
 CONTEXT_TOKENS = 4096
 HOLD_OUT_FOLDS = 5
@@ -87,12 +85,9 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def passage_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the passages that an earlier one has, and whether it shares any, as source or copy."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    found = repeated_passages(docs)
-    reuses = found.select(F.explode("passages.source_id").alias("doc_id")).groupBy("doc_id").count()
-    return sparse_lookup(remove_passages(docs, found), materialize(reuses, "reuses"), ["doc_id"]).select(
+    return remove_repeated_passages(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
-        ((F.size("passages") > 0) | F.col("count").isNotNull()).alias("shares_passage"),
+        "shares_passage",
         F.size("passages").cast("long").alias("n_passages"),
         F.aggregate("passages.n_words", F.lit(0).cast("long"), lambda so_far, n: so_far + n).alias("removed_words"),
         "passages",
@@ -111,5 +106,5 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_FOLDS == 0
     model = train_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)

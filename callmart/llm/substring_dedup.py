@@ -3,8 +3,8 @@
 1. Minimizers of word k-mers are the seeds. Each is joined to its first occurrence in the corpus only, so a passage
    in a million documents makes a million matches, not their square.
 2. The matches of two documents are chained, and the words along each chain are aligned.
-3. Where seeds occur three times or more, their first occurrences may be scattered so that no chain forms. There
-   every window of the full passage length is a seed as well, which leaves no exact repeat unfound.
+3. Where seeds occur three times or more, their first occurrences may be scattered so that no chain forms. There every
+   window of the full passage length that no alignment has settled is a seed as well, so no exact repeat is missed.
 """
 
 from dataclasses import dataclass
@@ -12,18 +12,20 @@ from string import whitespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from callmart.llm.batches import chunked_function, map_chunks, map_rows, text_or_empty
 from callmart.llm.chaining import Fragment, align_chain, chain, join_seeds
 from callmart.llm.expressions import replace_spans
 from callmart.llm.hashing import scramble, window_hashes
-from callmart.llm.ragged import offsets_of, owners, run_offsets, run_starts
+from callmart.llm.ragged import offsets_of, owners, ranges, run_offsets, run_starts
 from callmart.llm.tables import one_row_per_id
 from callmart.llm.texts import Words, flat_bytes, packed, window_starts
 from callmart.operators.frames import materialize, union_all
-from callmart.operators.joins import sparse_lookup, split_by_bloom_filter
+from callmart.operators.joins import sparse_lookup, split_by_keys
 
 _WORD_BYTES = 4
 _PASSAGES = "array<struct<start: int, end: int, n_words: int, source_id: long, edits: int>>"
@@ -58,41 +60,45 @@ class PassageRule:
         return self.min_words - self.seed_words - self.window + 2
 
 
-def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """``doc_id`` and ``passages`` of the documents that repeat words of one with a smaller id, stored for reuse.
+def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
+    """Cut out of each ``text`` what repeats a document with a smaller ``doc_id``, and list that in ``passages``.
 
-    Passages are disjoint and in order. Each has ``start`` and ``end`` in code points, ``n_words``, and the
-    ``source_id`` and ``edits`` of the longest alignment in it. Repeats within one document do not count. Null, empty
-    and short texts have no passages, and rows without an id take no part. Rows that share an id are one document,
-    with the greatest of their texts. Columns other than ``doc_id`` and ``text`` are ignored.
+    Passages are disjoint and in order. Each has ``start`` and ``end`` in code points of the original text,
+    ``n_words``, and the ``source_id`` and ``edits`` of the longest alignment in it. ``shares_passage`` tells whether
+    a document has a passage or is the source of one. Repeats within one document do not count.
+
+    Null, empty and short texts are unchanged, and so are rows without an id. Rows that share an id become one, with
+    the greatest of their texts. Other columns stay, unless they have the name of one of the two new ones.
     """
-    identified = one_row_per_id(docs.select("doc_id", "text")).dropna(subset="doc_id")
-    texts = identified.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
+    docs = one_row_per_id(docs).drop("passages")
+    texts = docs.dropna(subset="doc_id").select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
+    stretches = materialize(_join_overlaps(_alignments(texts, rule)), "stretches")
+    sources = stretches.select(F.explode("passages.source_id").alias("doc_id")).distinct()
+    sharing = stretches.join(sources, "doc_id", "full").withColumn("passages", F.coalesce("passages", F.array()))
+
+    joined = sparse_lookup(docs, materialize(sharing, "sharing"), ["doc_id"])
+    located = joined.withColumns({"shares_passage": F.col("passages").isNotNull(), "passages": _in_code_points()})
+    return located.withColumn("text", replace_spans(F.col("text"), F.col("passages"), ""))
+
+
+def _alignments(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """``doc_id``, ``source_id``, ``start`` and ``end`` in words, and ``edits`` of passages that may overlap."""
     shared = materialize(_with_first_occurrence(_minimizers(texts, rule)), "shared-seeds")
     chains = materialize(_chains(shared, rule), "chains")
     crowded = materialize(_crowded_documents(shared, rule), "crowded")
 
-    needed = union_all([chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")), crowded[["doc_id"]]])
-    fetched = sparse_lookup(texts, materialize(needed.distinct(), "needed"), ["doc_id"], "left_semi")
+    needed = union_all([chains[["doc_id"]], chains[["source_id"]].toDF("doc_id"), crowded[["doc_id"]]])
+    fetched, _ = split_by_keys(texts, needed, ["doc_id"])
     pack_words = chunked_function(lambda chunk: packed(*_word_hashes(chunk)), "binary")
     words = materialize(fetched.select("doc_id", pack_words("text").alias("words")), "words")
+    aligned = materialize(_aligned(chains, words, rule), "aligned")
 
-    long_seeds = materialize(_long_seeds(sparse_lookup(words, crowded, ["doc_id"], "inner"), rule), "long-seeds")
+    unedited = aligned.where(F.col("edits") == 0).groupBy("doc_id")
+    settled = unedited.agg(F.collect_list(F.struct("start", "end")).alias("settled"))
+    in_doubt = split_by_keys(words, crowded, ["doc_id"])[0].join(crowded, "doc_id").join(settled, "doc_id", "left")
+    long_seeds = materialize(_long_seeds(in_doubt, rule), "long-seeds")
     repeats = _with_first_occurrence(long_seeds).where(F.col("doc_id") > F.col("source_id"))
-    exact = repeats.select("doc_id", "source_id", "start", (F.col("start") + rule.min_words).alias("end"))
-    stretches = _join_overlaps(_aligned(chains, words, rule).unionByName(exact.withColumn("edits", F.lit(0))))
-    located = sparse_lookup(texts, materialize(stretches, "stretches"), ["doc_id"], "inner")
-    return materialize(map_rows(located, "text", _in_code_points, f"doc_id long, passages {_PASSAGES}"), "passages")
-
-
-def remove_passages(docs: DataFrame, found: DataFrame, name: str = "passages") -> DataFrame:
-    """Cut the :func:`repeated_passages` out of ``text``, and list them in ``name``, which replaces any such column.
-
-    Every document keeps one row and its other columns. A text without passages is unchanged, even if null.
-    """
-    joined = sparse_lookup(one_row_per_id(docs).drop(name), found.toDF("doc_id", name), ["doc_id"])
-    listed = joined.withColumn(name, F.coalesce(name, F.array()))
-    return listed.withColumn("text", replace_spans(F.col("text"), F.col(name), ""))
+    return aligned.union(repeats.select("doc_id", "source_id", "start", F.col("start") + rule.min_words, F.lit(0)))
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +155,7 @@ def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
 def _chains(shared: DataFrame, rule: PassageRule) -> DataFrame:
     def chain_pair(doc_id: int, source_id: int, seeds: list[list[int]]) -> list[tuple]:
         chains = chain(join_seeds(seeds, rule.seed_words, rule.window), rule.gap_cost)
-        return [(doc_id, source_id, links) for links in chains if links[-1].end - links[0].start >= rule.min_chain_words]
+        return [(doc_id, source_id, one) for one in chains if one[-1].end - one[0].start >= rule.min_chain_words]
 
     pairs = shared.where(F.col("doc_id") > F.col("source_id")).groupBy("doc_id", "source_id")
     gathered = pairs.agg(
@@ -162,14 +168,14 @@ def _chains(shared: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _aligned(chains: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
-    """The passages along the chains. Only the words around a chain travel with it."""
+    """The passages along the chains, and the unedited ones inside them. Only the words around a chain travel."""
 
     def with_excerpt(rows: DataFrame, id_column: str, start: str) -> DataFrame:
         first, last = F.element_at("fragments", 1), F.element_at("fragments", -1)
         offset = F.greatest(first[start] - rule.min_words, F.lit(0))
         length = last[start] + last["length"] + rule.min_words - offset
         excerpt = F.substring("words", offset * _WORD_BYTES + 1, length * _WORD_BYTES)
-        wanted, _ = split_by_bloom_filter(words.toDF(id_column, "words"), chains, [id_column])
+        wanted, _ = split_by_keys(words.toDF(id_column, "words"), chains, [id_column])
         joined = rows.join(wanted, id_column)
         return joined.select(*rows.columns, offset.alias(f"{start}_offset"), excerpt.alias(f"{start}_excerpt"))
 
@@ -177,12 +183,14 @@ def _aligned(chains: DataFrame, words: DataFrame, rule: PassageRule) -> DataFram
         doc_id: int, source_id: int, fragments: list[dict], offset: int, own: bytes, source_offset: int, source: bytes
     ) -> list[tuple]:
         links = [Fragment(f["start"] - offset, f["source_start"] - source_offset, f["length"]) for f in fragments]
-        sequences = (np.frombuffer(excerpt, np.uint32).tolist() for excerpt in (own, source))
-        return [
-            (doc_id, source_id, offset + start, offset + end, edits)
-            for start, end, edits in align_chain(*sequences, links, rule.error_rate, rule.max_drop)
-            if end - start >= rule.min_words
-        ]
+        own_words, source_words = (np.frombuffer(excerpt, np.uint32) for excerpt in (own, source))
+        stretches = align_chain(own_words.tolist(), source_words.tolist(), links, rule.error_rate, rule.max_drop)
+        passages = [(start, end, edits) for start, end, edits in stretches if end - start >= rule.min_words]
+        if any(edits for _, _, edits in passages):
+            is_copy = np.isin(*(window_hashes(excerpt, rule.min_words) for excerpt in (own_words, source_words)))
+            runs = np.flatnonzero(np.diff(is_copy, prepend=False, append=False)).reshape(-1, 2).tolist()
+            passages += [(first, stop - 1 + rule.min_words, 0) for first, stop in runs]
+        return [(doc_id, source_id, offset + start, offset + end, edits) for start, end, edits in passages]
 
     excerpts = with_excerpt(with_excerpt(chains, "doc_id", "start"), "source_id", "source_start")
     return map_rows(excerpts, "start_excerpt", align, "doc_id long, source_id long, start long, end long, edits int")
@@ -198,7 +206,10 @@ def _crowded_documents(shared: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _long_seeds(crowded: DataFrame, rule: PassageRule) -> DataFrame:
-    """Every window of the passage length whose seeds are all shared, and one of them crowded."""
+    """Every window of the passage length whose seeds are all shared, and one of them crowded.
+
+    A window that is ``settled`` as the copy of an earlier one is left out. It is found already, and is no source.
+    """
 
     def choose(docs: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = flat_bytes(docs["words"])
@@ -215,6 +226,12 @@ def _long_seeds(crowded: DataFrame, rule: PassageRule) -> DataFrame:
 
         crowded_places = places[shared.field("is_crowded").to_numpy(zero_copy_only=False)]
         is_seed = (windows_choosing(places) == rule.windows_per_passage) & (windows_choosing(crowded_places) > 0)
+        settled, is_settled = docs["settled"].flatten(), np.zeros(len(words), bool)
+        firsts, ends = (settled.field(name).to_numpy() for name in ("start", "end"))
+        text_starts = offsets[docs["settled"].value_parent_indices().to_numpy()]
+        is_settled[ranges(text_starts + firsts, ends - firsts - rule.min_words + 1)] = True
+        is_seed &= ~is_settled[starts]
+
         starts, text_of = starts[is_seed], owners(counts)[is_seed]
         hashes = window_hashes(words, rule.min_words)[starts].view(np.int64)
         return pa.record_batch(
@@ -236,14 +253,22 @@ def _join_overlaps(passages: DataFrame) -> DataFrame:
         .agg(F.max("end").alias("stop"), longest.alias("longest"))
     )
     stretch = F.struct("first", "stop", "longest.source_id", "longest.edits")
-    return stretches.groupBy("doc_id").agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+    return stretches.groupBy("doc_id").agg(F.sort_array(F.collect_list(stretch)).alias("passages"))
+
+
+def _in_code_points() -> Column:
+    """The row's ``passages`` with the positions of their words in its text. Other texts stay in the JVM."""
+    result_type = to_arrow_type(DataType.fromDDL(_PASSAGES))
+
+    def of_text(text: str, stretches: list[dict]) -> list[tuple]:
+        is_in_word = ~np.isin(np.frombuffer(text.encode("utf-32-le"), np.uint32), list(whitespace.encode()))
+        starts, ends = np.flatnonzero(np.diff(is_in_word, prepend=False, append=False)).reshape(-1, 2).T
+        listed = (stretch.values() for stretch in stretches)
+        return [(starts[first], ends[stop - 1], stop - first, *origin) for first, stop, *origin in listed]
 
+    @F.arrow_udf(_PASSAGES)
+    def locate(texts: pa.Array, passages: pa.Array) -> pa.Array:
+        rows = zip(texts, passages.to_pylist(), strict=True)
+        return pa.array([of_text(text.as_py(), found) if found else [] for text, found in rows], result_type)
 
-def _in_code_points(doc_id: int, text: str, stretches: list[dict]) -> list[tuple]:
-    is_in_word = ~np.isin(np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32), list(whitespace.encode()))
-    starts, ends = np.flatnonzero(is_in_word[1:] != is_in_word[:-1]).reshape(-1, 2).T
-    passages = [
-        (starts[one["first"]], ends[one["stop"] - 1], one["stop"] - one["first"], one["source_id"], one["edits"])
-        for one in stretches
-    ]
-    return [(doc_id, passages)]
+    return locate.asNondeterministic()(F.when(F.size("passages") > 0, text_or_empty("text")), "passages")

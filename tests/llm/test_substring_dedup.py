@@ -7,7 +7,7 @@ import pytest
 
 from callmart.llm import queries
 from callmart.llm.chaining import Fragment, chain, extend
-from callmart.llm.substring_dedup import remove_passages, repeated_passages
+from callmart.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, column_of, documents, edited, prose, with_clashing_columns
 
 
@@ -48,10 +48,10 @@ def test_exact_and_edited_passages_are_cut_from_all_but_their_first_document(spa
     texts = [" ".join(prose(n % 20, 100 + n) + words + prose(n % 7, 500 + n)) for n, (_, words) in enumerate(planted)]
     texts += ODD_TEXTS
     docs = with_clashing_columns(documents(spark, [*texts, texts[30], texts[30]], [*range(len(texts)), 30, None]))
-    cleaned = remove_passages(docs, repeated_passages(docs))
+    cleaned = remove_repeated_passages(docs)
     rows = cleaned.collect()
 
-    assert sorted(cleaned.columns) == sorted(docs.columns)
+    assert sorted(cleaned.columns) == sorted([*docs.columns, "shares_passage"])
     assert [(row.text, row.passages) for row in rows if row.doc_id is None] == [(texts[30], [])]
     assert_exact_repeats_are_cut(dict(enumerate(texts)), [row for row in rows if row.doc_id is not None])
     removed = {row.doc_id: sum(passage.n_words for passage in row.passages) for row in rows}
@@ -61,7 +61,7 @@ def test_exact_and_edited_passages_are_cut_from_all_but_their_first_document(spa
 
 
 def test_an_empty_table_has_no_passages(spark):
-    assert remove_passages(documents(spark, []), repeated_passages(documents(spark, []))).collect() == []
+    assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
 def test_the_query_cuts_every_exact_repeat(spark, sample_folder):
