@@ -39,6 +39,8 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# No character has such a number, and Python refuses to convert thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names that tell what an element is about or has, rather than what it is.
@@ -99,7 +101,7 @@ class _Builder:
 
     def add_text(self, raw: str) -> None:
         if self._open[-1][1]:
-            self._parts.append(text := unescape(raw))
+            self._parts.append(text := unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
             self._link_chars += len(text) if self._depths["a"] else 0
             self._after_break &= text.isspace()
 

@@ -107,10 +107,11 @@ def test_a_wrapper_stays_bounded_and_loses_no_text():
         ("<nav>menu</nav><article></article><footer>imprint</footer>", []),
         ("<div>" * 5_000 + "deep" + "</div>" * 5_000, ["deep"]),
         ("<pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
+        ("a&#" + "9" * 5_000 + ";b", ["a\ufffdb"]),
         ("<p>cut<script>never closed", ["cut"]),
         ("<p>many" * 20_000, ["many"] * 20_000),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_odd_markup(html, blocks):
     assert article_blocks(parse_page(html), None) == article_blocks(parse_page(html), wrapper_of([html])) == blocks
