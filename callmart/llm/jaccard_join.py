@@ -5,8 +5,8 @@
 3. Texts with a surviving candidate are fetched, and the surviving pairs are verified exactly.
 
 Pairs are never rows. A bucket of any size is cut into blocks of bounded weight, and a task gets one block or two,
-a *tile*, in which it forms pairs in bounded batches. For the third step each text has one *home*, its block in its
-largest bucket. Similar texts mostly share their home, so most texts travel once, and each pair is verified once.
+a *tile*, in which it forms pairs in bounded batches. For the third step each text has one *home*: a block of the
+texts with the same smallest candidate. Similar texts mostly share it, so most travel once. No pair is verified twice.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from callmart.llm.batches import chunked_function, map_groups, text_or_empty
 from callmart.llm.components import component_roots
 from callmart.llm.minhash import BAND_BYTES, HASHES_PER_BAND, Shingles, Similarity
-from callmart.llm.ragged import bounded_slices, ranges, run_starts
+from callmart.llm.ragged import bounded_slices, ranges, run_offsets, run_starts
 from callmart.llm.tables import one_row_per_id
 from callmart.llm.texts import flat_bytes, packed
 from callmart.operators.frames import materialize
@@ -129,7 +129,9 @@ def _tiles_to_verify(docs: DataFrame, texts: DataFrame, similarity: Similarity,
             left, right = similarity.prune(signatures, *_first_meetings(bands, rows["band"].to_numpy(), *pairs))
             visits.append(_distinct(np.append(left * len(homes) + home_of[right], right * len(homes) + home_of[left])))
         visitors, visited = np.divmod(_distinct(np.concatenate(visits)), len(homes))
-        yield rows.select(["doc_id", "copies", "home"]).take(visitors).append_column("visited", pa.array(homes[visited]))
+        runs = run_offsets(visitors).astype(np.int32)
+        travellers = rows.select(["doc_id", "copies", "home"]).take(visitors[runs[:-1]])
+        yield travellers.append_column("visited", pa.ListArray.from_arrays(runs, homes[visited]))
 
     memberships = _candidates(texts, similarity, block_shingles).select("*", F.inline("buckets"))
     tiled = memberships.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -140,8 +142,9 @@ def _tiles_to_verify(docs: DataFrame, texts: DataFrame, similarity: Similarity,
         "home",
         "signature",
     )
-    visits = map_groups(tiled, "tile", homes_to_visit, "doc_id long, copies long, home long, visited long")
-    routes = visits.groupBy("doc_id", "copies", "home").agg(F.collect_set("visited").alias("visited"))
+    visits = map_groups(tiled, "tile", homes_to_visit, "doc_id long, copies long, home long, visited array<long>")
+    all_visited = F.array_distinct(F.flatten(F.collect_set("visited")))
+    routes = visits.groupBy("doc_id", "copies", "home").agg(all_visited.alias("visited"))
     fetched = sparse_lookup(docs, materialize(routes, "routes"), ["doc_id"], "inner")
     travelling = fetched.withColumn("visited", F.explode("visited")).select(
         *_tile(F.col("home"), F.col("visited")),
@@ -160,25 +163,30 @@ def _candidates(texts: DataFrame, similarity: Similarity, block_shingles: int) -
     bands = F.sequence(F.lit(0), F.lit(similarity.n_hashes // HASHES_PER_BAND - 1).cast("long"))
     members = texts.withColumn("band", F.explode(bands)).select(bucket.alias("bucket"), "node", "size")
 
+    blocks_needed = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / block_shingles)
     shared = members.groupBy("bucket").agg(
         F.count("*").alias("texts"),
-        F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / block_shingles).alias("blocks"),
+        blocks_needed.alias("blocks"),
         F.min("node").alias("first_member"),
         F.bit_xor(F.xxhash64("node")).alias("members"),
     )
     # Near copies meet in many bands. Of the buckets with the same members, that of the first band is enough.
     different = shared.where(F.col("texts") > 1).groupBy("texts", "blocks", "first_member", "members")
-    buckets = materialize(different.agg(F.min("bucket").alias("bucket")).select("bucket", "texts", "blocks"), "buckets")
+    buckets = materialize(different.agg(F.min("bucket").alias("bucket")).drop("texts", "members"), "buckets")
 
-    placed = sparse_lookup(members.drop("size"), buckets, ["bucket"], "inner")
-    per_text = placed.groupBy("node").agg(F.collect_list(F.struct("texts", "bucket", "blocks")).alias("buckets"))
-    largest = F.array_max("buckets")
-    homed = per_text.withColumn("home", F.xxhash64(largest["bucket"], _block(largest["blocks"])))
-    return homed.join(texts.select("node", "copies", "signature"), "node")
+    placed = sparse_lookup(members.drop("size"), buckets, ["bucket"], "inner").groupBy("node")
+    per_text = placed.agg(
+        F.collect_list(F.struct("bucket", "blocks")).alias("buckets"), F.min("first_member").alias("leader")
+    )
+    led = materialize(per_text.join(texts.drop("digest"), "node"), "candidates")
+    crowds = led.groupBy("leader").agg(blocks_needed.alias("homes")).where(F.col("homes") > 1)
+    counted = sparse_lookup(led, materialize(crowds, "crowds"), ["leader"])
+    return counted.withColumn("home", F.xxhash64("leader", _block(F.coalesce("homes", F.lit(1)))))
 
 
 def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), blocks)
+    """A text's block. Blocks are ranges of one hash, so that a block of a bucket overlaps only few homes."""
+    return F.shiftright(F.shiftrightunsigned(F.xxhash64("node"), 32) * blocks, 32)
 
 
 def _tile(own: Column, other: Column) -> tuple[Column, Column]:
