@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,8 @@ from callmart.llm.ragged import bounded_slices, run_starts
 
 # Working arrays are some tens of times as large as their text. A longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 19
+# Both the JVM and the worker hold a few batches outside the heap, by default of 64 MB each.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 23
 
 
 def text_or_empty(column: Column | str) -> Column:
@@ -32,6 +34,7 @@ def chunked_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = CHUNK_BYTES
 ) -> Callable[[Column], Column]:
     """A column function that applies ``compute``, which gives one value per row, to one chunk at a time."""
+    _keep_batches_small(SparkSession.active())
 
     @F.arrow_udf(returns)
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -53,6 +56,7 @@ def map_chunks(
             for part in chunk_slices(batch[sized_by]):
                 yield compute(batch[part])
 
+    _keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(by_chunk, returns)
 
 
@@ -87,3 +91,9 @@ def map_groups(
             yield from compute(pa.concat_batches(waiting))
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(by_batch, returns)
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has chosen one. No result depends on it."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

@@ -51,6 +51,21 @@ def with_decoded_text(rows: DataFrame, model: PieceModel, ids: str = "ids", name
     return rows.withColumn(name, chunked_function(PieceDecoder(model).decode, "string")(F.col(ids)))
 
 
+def with_round_trip(docs: DataFrame, model: PieceModel, text: str = "text", name: str = "coded") -> DataFrame:
+    """Add ``name``: a struct of each text's ``ids`` and of what they are ``decoded`` to.
+
+    It equals :func:`with_piece_ids` followed by :func:`with_decoded_text`, with one Python worker instead of two.
+    """
+    encoder, decoder = PieceEncoder(model), PieceDecoder(model)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    code = chunked_function(there_and_back, "struct<ids: array<int>, decoded: string>", _CHUNK_BYTES)
+    return docs.withColumn(name, code(text_or_empty(text)))
+
+
 class PieceEncoder:
     """The automaton of a model's pieces, whose size the vocabulary fixes, and the encoding with it."""
 

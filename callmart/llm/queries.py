@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from callmart.llm.decontamination import with_benchmark_passages
 from callmart.llm.html_extraction import extract_articles, infer_wrappers
 from callmart.llm.jaccard_join import similarity_classes
-from callmart.llm.piece_codec import with_decoded_text, with_piece_ids
+from callmart.llm.piece_codec import with_round_trip
 from callmart.llm.piece_model import PieceModel
 from callmart.llm.quality_rules import learn_quality_rules, with_quality
 from callmart.llm.secret_scan import PATTERN_KINDS, with_secret_spans
@@ -60,13 +60,11 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids, and of the text that they decode to."""
-    model = PieceModel.load()
-    encoded = with_piece_ids(read_table(spark, sf_dir, "documents"), model)
-    return with_decoded_text(encoded, model).select(
+    return with_round_trip(read_table(spark, sf_dir, "documents"), PieceModel.load()).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
