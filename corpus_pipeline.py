@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callmart.llm.decontamination import with_benchmark_passages
 from callmart.llm.jaccard_join import drop_near_duplicates
-from callmart.llm.piece_codec import with_decoded_text, with_piece_ids
+from callmart.llm.piece_codec import with_round_trip
 from callmart.llm.piece_model import PieceModel
 from callmart.llm.quality_rules import learn_quality_rules, with_quality
 from callmart.llm.secret_scan import redact_secrets
@@ -45,10 +45,10 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Every row stays. Null and empty texts have no ids. Columns that already have these names are replaced.
     """
-    model, decoded = PieceModel.load(), unused_name(docs, "decoded")
-    coded = with_decoded_text(with_piece_ids(docs, model), model, name=decoded)
-    is_lossless = F.col(decoded) == F.coalesce("text", F.lit(""))
-    return coded.withColumns({"n_tokens": F.size("ids").cast("long"), "is_lossless": is_lossless}).drop("text", decoded)
+    coded = unused_name(docs, "coded")
+    ids, is_lossless = F.col(coded)["ids"], F.col(coded)["decoded"] == F.coalesce("text", F.lit(""))
+    results = {"ids": ids, "n_tokens": F.size(ids).cast("long"), "is_lossless": is_lossless}
+    return with_round_trip(docs, PieceModel.load(), name=coded).withColumns(results).drop("text", coded)
 
 
 STAGES = [
