@@ -38,6 +38,7 @@ _TOKEN = re.compile(
            | [!?/][^>]*>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # No character has such a number, and Python refuses to convert thousands of digits.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
@@ -85,9 +86,18 @@ def parse_page(html: str) -> Node:
     return builder.finish()
 
 
-def _names_furniture(names: list[str]) -> bool:
+def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
+    """An element's names as they end its label, whether they are those of furniture, and whether it is hidden."""
+    if not attributes or not _TELLING_ATTRIBUTE.search(attributes):
+        return "", False, False
+    named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    names = f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}".split()
     own_names = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE_PREFIXES))
-    return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(own_names))
+    return (
+        "".join(sorted("." + _SERIAL_NUMBER.sub("", name)[:40] for name in names[:8])),
+        any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(own_names)),
+        "hidden" in named or bool(_INVISIBLE_STYLE.search(named.get("style", ""))),
+    )
 
 
 class _Builder:
@@ -109,11 +119,9 @@ class _Builder:
         if tag in _NO_CONTENT or (attributes.endswith("/") and tag in _UNSEEN):
             self._break_line(tag)
             return
-        named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        names = f"{named.get('class', '')} {named.get('id', '')} {named.get('role', '')}".split()
+        names, is_marked, is_hidden = _read_attributes(attributes)
         # Code has comments and a section has a header, and both belong to the article.
-        is_marked = not (tag in HEADINGS or self._depths["pre"] or self._depths["code"]) and _names_furniture(names)
-        is_hidden = "hidden" in named or ("style" in named and _INVISIBLE_STYLE.search(named["style"]))
+        is_marked = is_marked and not (tag in HEADINGS or self._depths["pre"] or self._depths["code"])
         if tag in _BLOCKS:
             self._end_text()
             ended = ("p", *HEADINGS) if tag == "p" or tag in HEADINGS else ("p", *_CLOSED_BY_NEXT.get(tag, ()))
@@ -125,8 +133,7 @@ class _Builder:
         if is_hidden or tag in _UNSEEN or (is_furniture and not is_element):
             node = None
         elif node and is_element:
-            label = ".".join([tag, *sorted(_SERIAL_NUMBER.sub("", name)[:40] for name in names[:8])])
-            node.children.append(node := Node(tag, label, is_furniture))
+            node.children.append(node := Node(tag, tag + names, is_furniture))
         self._n_blocks += tag in _BLOCKS
         self._depths[tag].append(len(self._open))
         self._open.append((tag, node, len(self._open) if tag in _BLOCKS else block_depth))
