@@ -173,7 +173,7 @@ class PieceDecoder:
         text = "".join(run.tobytes().decode(errors="surrogateescape") for run in runs)
         if text and ids[np.argmax(lengths > 0)] in self._prefixed:
             text = text[1:]
-        return _ESCAPED_BYTE.sub("�", text)
+        return _ESCAPED_BYTE.sub("\ufffd", text)
 
 
 class _Memo(dict):

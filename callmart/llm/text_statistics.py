@@ -27,7 +27,7 @@ STATISTICS = {
     "n_digits": "digits",
 }
 
-_CLASSES = _OTHER, _BLANK, _SYMBOL, _DIGIT, _SMALL_LETTER, _CAPITAL = range(6)
+_OTHER, _BLANK, _SYMBOL, _DIGIT, _SMALL_LETTER, _CAPITAL = range(6)
 
 
 def text_statistics(text: Column | str) -> Column:

@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "one",
     "  Two   words ",
     "<s> and </s> and <unk> are only text, like ▁ and <0x41>",
-    "naïve Straße İstanbul 東京 🙂 \U0010ffff \x00 ﻿   end",
+    "naïve Straße İstanbul 東京 🙂 \U0010ffff \x00 \ufeff\u00a0\u2028 end",
     "same line\nsame line\r\nsame line\n \n \nsame line",
 ]
 # Names that the operators use for their results or their working columns.

@@ -52,7 +52,7 @@ def share_declared_random(spark, tokens: list[str]) -> float:
 def test_pattern_spans_and_redaction_are_exact(spark):
     chance = random.Random(0)
     texts = ["".join(chance.choices(FRAGMENTS, k=chance.randint(1, 120))) for _ in range(300)]
-    texts += [*ODD_TEXTS, 'token=secret= "abcdefghijklmnop"', "﻿" + "f" * 16 + "﻿"]
+    texts += [*ODD_TEXTS, 'token=secret= "abcdefghijklmnop"', "\ufeff" + "f" * 16 + "\ufeff"]
     texts += ["🙂 0123456789abcdef" * 5_000] * 2
     docs = with_clashing_columns(documents(spark, texts, [None] * len(texts)))
     redacted = redact_secrets(with_secret_spans(docs), replacement="§")
