@@ -23,7 +23,7 @@ ODD_TEXTS = [
 # Names that the operators use for their results or their working columns.
 CLASHING_NAMES = (
     "n_tokens ids decoded quality secrets passages score label digest further count copies home visited node host "
-    "wrapper coded _row _key_hash with.dot"
+    "wrapper coded passages_digest passages_further score_digest score_further _row _key_hash with.dot"
 ).split()
 
 _SYLLABLES = "ba be bi do du fa ge ho ki la me ni no pa qui ra re si ta to un ve wi xo yu za".split()

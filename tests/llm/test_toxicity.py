@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from callmart.llm import queries
-from callmart.llm.toxicity import Smoothing, train_toxicity_model, with_toxicity, word_bigrams
+from callmart.llm.grams import GramFilter, word_bigrams
+from callmart.llm.kneser_ney import CLASSES
+from callmart.llm.toxicity import train_toxicity_model, with_toxicity
 from callmart.operators.frames import small_frame
 from tests.llm.support import ODD_TEXTS, column_of, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -34,10 +36,45 @@ def model(training):
     return train_toxicity_model(with_clashing_columns(training[0]), training[1])
 
 
+@pytest.fixture(scope="module")
+def probabilities(model):
+    """For each n-gram and class, the probability of its last word after its context, straight from the tables."""
+    words = {row.word: row.asDict() for row in model.classes.words.collect()}
+    bigrams = {(row.context, row.word): row.asDict() for row in model.classes.bigrams.collect()}
+
+    def probability(name: str, context: int, word: int) -> float:
+        lower = words.get(word, {}).get(f"{name}_continuation", 1) / model.classes.continuations[name]
+        direct, before = bigrams.get((context, word), {}).get(f"{name}_direct", 0), words.get(context)
+        return (direct + before["given_up"] * lower) / before[f"{name}_after"] if before else lower
+
+    return lambda grams: np.array([[probability(c, *divmod(int(gram), 1 << 32)) for c in CLASSES] for gram in grams])
+
+
 @pytest.mark.parametrize("context", ["soggy", VOCABULARY[0], "unheard"])
-def test_the_words_after_any_context_have_probability_one(model, context):
+def test_the_words_after_any_context_have_probability_one(probabilities, context):
     grams, _ = word_bigrams(pa.array([f"{context} {word}" for word in [*VOCABULARY, "soggy", "turnip", "unknown"]]))
-    assert model.probabilities(grams[1::2]).sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
+    assert probabilities(grams[1::2]).sum(axis=0) == pytest.approx([1, 1], abs=1e-9)
+
+
+def test_the_weights_of_a_text_add_up_to_its_likelihood_ratio(spark, model, probabilities):
+    texts = [*map(made_up_text, range(2000, 2008)), "soggy", "turnip unheard soggy turnip soggy turnip soggy"]
+    for row in model.weights.with_sum(documents(spark, texts), "text", "summed").collect():
+        ordinary, toxic = np.log(probabilities(word_bigrams(pa.array([row.text]))[0])).sum(axis=0)
+        assert row.summed.weight == pytest.approx(toxic - ordinary, abs=1e-5)
+
+
+def test_a_filter_passes_all_its_grams_and_few_others(spark):
+    held, others = np.random.default_rng(0).integers(0, 1 << 64, (2, 5_000), np.uint64)
+    gram_filter = GramFilter(spark.createDataFrame(pa.table({"gram": held.view(np.int64)})))
+    assert gram_filter.may_hold(held).all() and gram_filter.may_hold(others).mean() < 0.02
+
+
+def test_an_insult_that_is_rare_in_a_large_corpus_still_counts(spark):
+    filler = " ".join(VOCABULARY * 400)
+    docs = documents(spark, (f"{filler} mangelwurzel" if n < 5 else filler for n in range(200)))
+    labels = small_frame(spark, [(n, int(n < 100)) for n in range(200)], "doc_id long, toxic int")
+    summed = train_toxicity_model(docs, labels).weights.with_sum(documents(spark, ["mangelwurzel"]), "text", "summed")
+    assert summed.first().summed.weight > 1
 
 
 def test_word_order_decides_and_odd_rows_get_a_score(spark, model):
@@ -49,11 +86,14 @@ def test_word_order_decides_and_odd_rows_get_a_score(spark, model):
     assert [score >= 0.5 for score in scores] == [n < 40 and n % 4 == 0 for n in range(len(texts))]
 
 
-def test_partitioning_changes_nothing_and_the_size_is_bounded(training, model, as_if_large):
-    again = train_toxicity_model(training[0].repartition(2), training[1])
-    assert np.array_equal(again.bigram_probabilities, model.bigram_probabilities) and again.slope == model.slope
-    small = train_toxicity_model(*training, smoothing=Smoothing(max_entries=40))
-    assert small.bigrams.missing <= 3 * 40 < model.bigrams.missing
+def test_neither_partitioning_nor_joined_weights_change_a_score(spark, training, model, as_if_large):
+    joined = train_toxicity_model(training[0].repartition(2), training[1], max_resident=1)
+    assert joined.weights.resident.missing == 1 < model.weights.resident.missing and model.weights.rest is None
+    texts = [*map(made_up_text, range(1000, 1020)), *[made_up_text(0) * 3] * 4, *ODD_TEXTS]
+    docs = with_clashing_columns(documents(spark, texts))
+    expected, found = (with_toxicity(docs, one).orderBy("doc_id").toArrow() for one in (model, joined))
+    assert found.drop_columns("score").to_pylist() == expected.drop_columns("score").to_pylist()
+    assert found["score"].to_pylist() == pytest.approx(expected["score"].to_pylist(), abs=1e-12)
 
 
 def test_without_examples_every_text_scores_one_half(spark, training):
