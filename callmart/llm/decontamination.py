@@ -22,7 +22,7 @@ from callmart.llm.ragged import bounded_slices, offsets_of, owners, ranges, run_
 from callmart.llm.tables import unused_name
 from callmart.llm.texts import all_characters, code_points, window_starts
 from callmart.operators.frames import materialize, union_all
-from callmart.operators.joins import broadcast_if_small
+from callmart.operators.joins import sparse_lookup
 
 _PASSAGES = "array<struct<start: long, end: long, item_id: long, edits: long>>"
 _HITS_AT_ONCE = 1 << 18
@@ -74,7 +74,7 @@ def with_benchmark_passages(
     that is already called ``name`` is replaced.
 
     Tasks hold about ``probes_per_pass`` probes. A benchmark with more takes a scan of the documents for each such
-    block. With one block nothing is shuffled.
+    block. With one block nothing is shuffled, and with more, little besides the texts that have a match.
     """
     normalizer = _Normalizer(padding=int(rule.edit_budget(rule.probe_chars)) + 1)
     probes = materialize(_probes(benchmark, rule, normalizer), "probes")
@@ -84,17 +84,17 @@ def with_benchmark_passages(
         held = probes.where(F.pmod(F.xxhash64("item_id", "probe"), F.lit(n_blocks)) == block).toArrow()
         return chunked_function(_ProbeIndex(held, rule, normalizer).search, _PASSAGES)(text_or_empty(text))
 
-    found = docs.withColumn(name, passages_in(0))
     if n_blocks == 1:
-        return found
-
-    digest, further = F.sha2(text_or_empty(text), 256), unused_name(found, "further")
-    scans = (docs.select(digest.alias("digest"), passages_in(block).alias("found")) for block in range(1, n_blocks))
-    matches = union_all(materialize(scan.select("digest", F.explode("found")), "matches") for scan in scans)
-    by_text = matches.groupBy("digest").agg(F.collect_set("col").alias("found")).select(F.struct("*").alias(further))
-    joined = found.join(broadcast_if_small(materialize(by_text, "passages")), digest == F.col(further).digest, "left")
-    together = F.concat(name, F.coalesce(F.col(further).found, F.array()))
-    return joined.withColumn(name, _join_overlaps(together)).drop(further)
+        return docs.withColumn(name, passages_in(0))
+
+    digest = F.sha2(text_or_empty(text), 256)
+    key, further = unused_name(docs, f"{name}_digest"), unused_name(docs, f"{name}_further")
+    scans = (docs.select(digest.alias(key), passages_in(block).alias("found")) for block in range(1, n_blocks))
+    matches = union_all(materialize(scan.select(key, F.explode("found")), "matches") for scan in scans)
+    by_text = materialize(matches.groupBy(key).agg(F.collect_set("col").alias(further)), "passages")
+    joined = sparse_lookup(docs.withColumn(key, digest), by_text, [key]).withColumn(name, passages_in(0))
+    together = F.concat(name, F.coalesce(further, F.array()))
+    return joined.withColumn(name, _join_overlaps(together)).drop(key, further)
 
 
 class _Normalizer:

@@ -52,7 +52,7 @@ def test_edited_passages_are_found_exactly_up_to_the_budget(spark, rule):
     assert 30 < sum(map(bool, found)) < 120
 
 
-def test_odd_rows_and_any_number_of_passes_give_the_same_passages(spark):
+def test_odd_rows_and_any_number_of_passes_give_the_same_passages(spark, as_if_large):
     shouted = ITEMS[5].upper().replace(" ", ",\n ")
     long_text = " ".join(prose(80_000, 50)) + " "
     texts = [*ODD_TEXTS, f"🙂 é {shouted}!", ITEMS[4], ITEMS[4], ITEMS[3][:35], ITEMS[3][35:], long_text + ITEMS[3]]
