@@ -11,7 +11,7 @@ from callmart.llm.html_tokens import parse_page
 from callmart.llm.main_text import article_blocks
 from callmart.llm.wrappers import Pattern
 from callmart.operators.frames import materialize
-from callmart.operators.joins import lookup
+from callmart.operators.joins import fits_broadcast, lookup
 
 
 def host_of(url: Column | str) -> Column:
@@ -30,7 +30,9 @@ def infer_wrappers(pages: DataFrame, fan_in: int = 64) -> DataFrame:
     hosts = materialize(sited.groupBy("host").agg(F.count("*").alias("n_parts")), "hosts")
     most_parts = hosts.agg(F.max("n_parts")).first()[0] or 1
     expression = chunked_function(_express, "string")("html").alias("wrapper")
-    parts = lookup(sited, hosts, ["host"]).select("host", "n_parts", F.xxhash64("html").alias("part"), expression)
+    expressed = sited.select("host", F.xxhash64("html").alias("part"), expression)
+    # A join by shuffle reads its rows more than once, and no page should be parsed again for that.
+    parts = lookup(expressed if fits_broadcast(hosts) else materialize(expressed, "expressions"), hosts, ["host"])
     while most_parts > 1:
         n_parts, most_parts = F.ceil(F.col("n_parts") / fan_in), -(-most_parts // fan_in)
         groups = parts.groupBy("host", n_parts.alias("n_parts"), F.pmod("part", n_parts).alias("part"))
