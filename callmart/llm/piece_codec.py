@@ -10,6 +10,7 @@ in the text, however long its words are.
 import math
 import re
 from collections.abc import Callable
+from functools import cached_property
 from itertools import pairwise
 
 import ahocorasick
@@ -19,15 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmart.llm.batches import chunked_function, text_or_empty
+from callmart.llm.piece_automaton import NO_PIECE, PieceAutomaton
 from callmart.llm.piece_model import SPACE_MARK, PieceModel, PreTokenizer
 from callmart.llm.ragged import offsets_of, ranges
 
 # Larger chunks repeat more of their pre-tokens.
 _CHUNK_BYTES = 1 << 21
 _REMEMBERED_PAIRS = 500_000
-_NO_PIECE = -1
-# Spaces are marked before encoding, so a real one is in no piece and can keep pre-tokens apart.
-_SEPARATOR = " "
+# A prime, so that the pairs spread evenly.
+_VERDICT_SLOTS = 262_139
+# Longer pre-tokens are too few to share the cost of a step on arrays, so each fills its table on its own.
+_LONGEST_IN_STEP = 32
+# The first code points that take two, three and four bytes in UTF-8.
+_UTF8_LIMITS = (0x80, 0x800, 0x10000)
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -71,8 +76,13 @@ class PieceEncoder:
 
     def __init__(self, model: PieceModel) -> None:
         self._pre_tokenizer = PreTokenizer(model)
-        self._ranks, self._byte_ids, self._size = model.ranks, model.byte_ids, len(model.surfaces)
+        self._ranks, self._size = model.ranks, len(model.surfaces)
+        self._byte_ids = np.array([model.byte_ids[byte] for byte in range(256)])
         self._pieces = {piece_id: piece for piece, piece_id in model.ids.items()}
+        # The spare entry is the length of NO_PIECE: one character outside the vocabulary.
+        self._lengths = np.ones(self._size + 1, np.int64)
+        self._lengths[list(self._pieces)] = [len(piece) for piece in self._pieces.values()]
+        self._array_automaton = PieceAutomaton(model.ids, self._size)
         self._automaton = ahocorasick.Automaton()
         for piece, piece_id in model.ids.items():
             self._automaton.add_word(piece, (piece_id, len(piece)))
@@ -83,41 +93,89 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         pre_tokens = self._pre_tokenizer.split(texts)
-        spelled = np.insert(pre_tokens.points, pre_tokens.offsets[1:], ord(_SEPARATOR)).tobytes().decode("utf-32-le")
-        ids = np.array(self._read_backwards(spelled, self._last_pieces(spelled)), np.int32)
-        ends = np.flatnonzero(ids == _NO_PIECE)
-        lengths = (np.diff(ends, prepend=-1) - 1)[pre_tokens.occurrences]
-        in_order = ids[ranges(ends[pre_tokens.occurrences] - lengths, lengths)]
+        points, starts, ends = pre_tokens.points, pre_tokens.offsets[:-1], pre_tokens.offsets[1:]
+        is_short = ends - starts <= _LONGEST_IN_STEP
+        table = self._last_pieces_in_step(points, starts[is_short], ends[is_short])
+        ends_piece = self._read_backwards_in_step(table, starts[is_short], ends[is_short])
+        for start, end in zip(starts[~is_short], ends[~is_short], strict=True):
+            table[start:end] = self._last_pieces(_spelled(points[start:end]))
+            ends_piece[start:end][self._read_backwards(table[start:end])] = True
+
+        ids, n_ids = self._with_byte_fallback(table[ends_piece], points[ends_piece])
+        offsets = offsets_of(n_ids)[offsets_of(ends_piece)[pre_tokens.offsets]]
+        lengths = np.diff(offsets)[pre_tokens.occurrences]
+        in_order = ids[ranges(offsets[pre_tokens.occurrences], lengths)]
         return pa.ListArray.from_arrays(offsets_of(lengths)[pre_tokens.text_offsets].astype(np.int32), in_order)
 
+    def _last_pieces_in_step(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The last piece of each prefix of many pre-tokens, filled in for all prefixes of one length at a time."""
+        table, at, states = np.full(len(points), NO_PIECE), starts, np.zeros(len(starts), np.int64)
+        for prefix_length in range(1, (ends - starts).max(initial=0) + 1):
+            states = self._array_automaton.step(states, points[at])
+            open_places, pieces = at, self._array_automaton.longest[states]
+            while (has_match := pieces != NO_PIECE).any():
+                open_places, pieces = open_places[has_match], pieces[has_match]
+                lengths = self._lengths[pieces]
+                pairs = np.where(lengths < prefix_length, table[open_places - lengths], NO_PIECE) * self._size + pieces
+                fits = self._are_compatible(pairs)
+                table[open_places[fits]] = pieces[fits]
+                pieces = np.where(fits, NO_PIECE, self._array_automaton.shorter[pieces])
+            goes_on = at + 1 < ends
+            at, ends, states = at[goes_on] + 1, ends[goes_on], states[goes_on]
+        return table
+
+    def _read_backwards_in_step(self, table: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether a piece of one of these pre-tokens ends at each character."""
+        ends_piece, at = np.zeros(len(table), bool), ends - 1
+        while (is_inside := at >= starts).any():
+            at, starts = at[is_inside], starts[is_inside]
+            ends_piece[at] = True
+            at = at - self._lengths[table[at]]
+        return ends_piece
+
     def _last_pieces(self, text: str) -> list[int]:
-        """The last piece of the prefix that ends with each character. A spare entry stands for the empty prefix."""
-        table, compatible, size = [_NO_PIECE] * (len(text) + 1), self._compatible, self._size
+        """The last piece of each prefix of one pre-token. A spare entry stands for the empty prefix meanwhile."""
+        table, compatible, size = [NO_PIECE] * (len(text) + 1), self._compatible, self._size
         for end, (piece, length) in self._automaton.iter(text):
-            if table[end] == _NO_PIECE and compatible[table[end - length] * size + piece]:
+            if table[end] == NO_PIECE and compatible[table[end - length] * size + piece]:
                 table[end] = piece
-        return table
-
-    def _read_backwards(self, text: str, table: list[int]) -> list[int]:
-        ids, end = [], len(text) - 1
-        while end >= 0:
-            piece = table[end]
-            if piece != _NO_PIECE:
-                ids.append(piece)
-                end -= len(self._pieces[piece])
-                continue
-            if text[end] == _SEPARATOR:
-                ids.append(_NO_PIECE)
-            else:
-                ids.extend(self._byte_ids[byte] for byte in reversed(text[end].encode()))
-            end -= 1
-        return ids[::-1]
+        return table[:-1]
+
+    def _read_backwards(self, table: np.ndarray) -> list[int]:
+        """Where the pieces of one pre-token end."""
+        lengths, places, at = self._lengths[table].tolist(), [], len(table) - 1
+        while at >= 0:
+            places.append(at)
+            at -= lengths[at]
+        return places
+
+    def _with_byte_fallback(self, pieces: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, with those of its bytes for a character without a piece, and how many each entry gives."""
+        is_unknown = pieces == NO_PIECE
+        n_ids = np.ones(len(pieces), np.int64)
+        n_ids[is_unknown] += np.searchsorted(_UTF8_LIMITS, points[is_unknown], "right")
+        ids = np.repeat(pieces.astype(np.int32), n_ids)
+        ids[ids == NO_PIECE] = self._byte_ids[np.frombuffer(_spelled(points[is_unknown]).encode(), np.uint8)]
+        return ids, n_ids
+
+    @cached_property
+    def _recent_verdicts(self) -> np.ndarray:
+        """Twice the last pair that fell into each slot, plus 1 if it is compatible. Each task makes its own."""
+        return np.full(_VERDICT_SLOTS, np.iinfo(np.int64).min)
+
+    def _are_compatible(self, pairs: np.ndarray) -> np.ndarray:
+        slots = pairs % _VERDICT_SLOTS
+        verdicts = self._recent_verdicts[slots]
+        missed = np.flatnonzero(verdicts >> 1 != pairs)
+        tested = np.fromiter(map(self._compatible.__getitem__, pairs[missed].tolist()), bool, len(missed))
+        verdicts[missed] = self._recent_verdicts[slots[missed]] = 2 * pairs[missed] + tested
+        return verdicts & 1 == 1
 
     def _test_pair(self, pair: int) -> bool:
         """Replay the merges of two neighbours in their joint order, and see that none across the seam comes first."""
         left_piece, right_piece = divmod(pair, self._size)
         right = self._histories[right_piece]
-        if left_piece == _NO_PIECE or not right:
+        if left_piece == NO_PIECE or not right:
             return bool(right)
         left, left_step, right_step = self._histories[left_piece], 0, 0
         while True:
@@ -176,6 +234,10 @@ class PieceDecoder:
         return _ESCAPED_BYTE.sub("\ufffd", text)
 
 
+def _spelled(points: np.ndarray) -> str:
+    return points.tobytes().decode("utf-32-le")
+
+
 class _Memo(dict):
     """The results of a function by its argument. It starts over when it is full."""
 
