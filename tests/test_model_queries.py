@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
-from itertools import product
+from itertools import accumulate, product
 from statistics import fmean
 from unittest.mock import patch
 
@@ -41,6 +41,23 @@ def reasons_add_up(rows: list) -> bool:
     return len(rows) == 10 * len(rest) and max(map(abs, rest.values())) < 1e-9
 
 
+def matrices_are_whole(rows: list) -> bool:
+    counted = defaultdict(int)
+    for row in rows:
+        counted[row.model, row.training_set, row.actual_target_value] += row.value
+    cells = product(ALGORITHMS, ("full", "undersampled"), (0, 1), (0, 1))
+    return sorted(row[:4] for row in rows) == sorted(cells) and all(counted[r[:3]] == r.actual_total for r in rows)
+
+
+def cut_offs_add_up(rows: list) -> bool:
+    reached, contacted = (list(accumulate(row[name] for row in rows)) for name in ("churners", "case_count"))
+    expected = [(found / cases, found / reached[-1]) for found, cases in zip(reached, contacted, strict=True)]
+    in_band = all(-1e-9 <= row.predicted_rate - row.risk_from <= 0.01 + 1e-9 for row in rows)
+    half_way = next(row for row in rows if row.churn_recall >= 0.5)
+    ranks_leavers_first = half_way.churn_precision > 1.5 * rows[-1].churn_precision
+    return in_band and ranks_leavers_first and [row[-2:] for row in rows] == expected
+
+
 # For each query: its models, each as algorithm and training cases; its columns; and what must hold of its rows.
 EXPECTED = {
     queries.churn_leakage_study: (
@@ -59,6 +76,16 @@ EXPECTED = {
         "churn_recall",
         lambda rows: all(row.churn_precision > 2 * (1 - row.baseline_accuracy) for row in rows),
     ),
+    queries.churn_confusion_matrices: (
+        list(product(ALGORITHMS, [FULL, UNDERSAMPLED])),
+        "model training_set actual_target_value predicted_target_value value actual_total",
+        matrices_are_whole,
+    ),
+    queries.churn_risk_bands: (
+        list(product([RANDOM_FOREST], BEFORE.values())),
+        "risk_from case_count churners predicted_rate churn_rate churn_precision churn_recall",
+        cut_offs_add_up,
+    ),
     queries.churn_undersampled_models: (
         list(product(ALGORITHMS, [UNDERSAMPLED])),
         f"model {PREDICTIONS}",
