@@ -1,8 +1,8 @@
 """Finding benchmark passages in documents, edited or not, by q-gram filtering.
 
-Items are cut into overlapping probes. A probe of m characters that occurs with at most k edits shares at least
-m + 1 - q(k + 1) q-grams with that place, all on k + 1 neighbouring diagonals. So shared q-grams are counted in
-overlapping bands of diagonals, and only the bands that reach this bound are aligned. The filter loses no match
+Every run of m characters of an item is a probe. One that occurs with at most k edits shares at least m + 1 - q(k + 1)
+q-grams with that place, all on k + 1 neighbouring diagonals. So shared q-grams are counted in a window that slides
+along each band of diagonals, and only the probes that reach this bound are aligned. The filter loses no match
 (Rasmussen, Stoye and Myers, "Efficient q-gram filters for finding all epsilon-matches over a given length", 2006).
 """
 
@@ -27,6 +27,7 @@ from callmart.operators.joins import sparse_lookup
 _PASSAGES = "array<struct<start: long, end: long, item_id: long, edits: long>>"
 _HITS_AT_ONCE = 1 << 18
 _BANDS_AT_ONCE = 1 << 13
+_PROBES_PER_SEGMENT = 1 << 10
 # Stands between the texts of a chunk and matches nothing.
 _PADDING = 0
 
@@ -35,7 +36,7 @@ _PADDING = 0
 class MatchRule:
     """What counts as a benchmark passage. Case is ignored, and any run of other than letters and digits is a space.
 
-    An item is cut into probes of ``probe_chars`` that overlap by half. A shorter item is one probe, unless it has
+    Every run of ``probe_chars`` in an item is a probe, wherever it starts. A shorter item is one probe, unless it has
     fewer than ``min_chars``, which proves nothing. A probe matches with up to ``error_rate`` edits per character.
     """
 
@@ -73,15 +74,17 @@ def with_benchmark_passages(
     items match nothing. Repeated items count once. Every row stays, repeated or not, with its other columns; one
     that is already called ``name`` is replaced.
 
-    Tasks hold about ``probes_per_pass`` probes. A benchmark with more takes a scan of the documents for each such
-    block. With one block nothing is shuffled, and with more, little besides the texts that have a match.
+    Tasks hold about as much text as ``probes_per_pass`` probes end to end. A larger benchmark takes a scan of the
+    documents for each such block. With one block nothing is shuffled, and with more, little besides the texts that
+    have a match.
     """
     normalizer = _Normalizer(padding=int(rule.edit_budget(rule.probe_chars)) + 1)
-    probes = materialize(_probes(benchmark, rule, normalizer), "probes")
-    n_blocks = max(1, math.ceil(probes.count() / probes_per_pass))
+    segments = materialize(_segments(benchmark, rule, normalizer), "segments")
+    n_chars = segments.agg(F.sum(F.length("segment"))).first()[0] or 1
+    n_blocks = math.ceil(n_chars / (probes_per_pass * rule.probe_chars))
 
     def passages_in(block: int) -> Column:
-        held = probes.where(F.pmod(F.xxhash64("item_id", "probe"), F.lit(n_blocks)) == block).toArrow()
+        held = segments.where(F.pmod(F.xxhash64("item_id", "segment"), F.lit(n_blocks)) == block).toArrow()
         return chunked_function(_ProbeIndex(held, rule, normalizer).search, _PASSAGES)(text_or_empty(text))
 
     if n_blocks == 1:
@@ -115,60 +118,64 @@ class _Normalizer:
         return symbols[origins], origins, offsets
 
 
-def _probes(benchmark: DataFrame, rule: MatchRule, normalizer: _Normalizer) -> DataFrame:
+def _segments(benchmark: DataFrame, rule: MatchRule, normalizer: _Normalizer) -> DataFrame:
+    """The normalized items. A long one comes in segments that overlap so that each probe lies whole in one."""
+
     def cut(items: pa.RecordBatch) -> pa.RecordBatch:
         symbols, origins, offsets = normalizer(items["text"])
-        rows, probes = [], []
+        rows, segments = [], []
         for row, part in enumerate(np.split(symbols, np.searchsorted(origins, offsets[1:-1]))):
             item = part.tobytes().decode("utf-32-le").rstrip(f" {chr(_PADDING)}")
             last = max(len(item) - rule.probe_chars, 0)
-            for start in [*range(0, last, rule.probe_chars // 2), last] if len(item) >= rule.min_chars else []:
+            for start in range(0, last + 1, _PROBES_PER_SEGMENT) if len(item) >= rule.min_chars else []:
                 rows.append(row)
-                probes.append(item[start : start + rule.probe_chars])
+                segments.append(item[start : start + _PROBES_PER_SEGMENT + rule.probe_chars - 1])
         item_ids = items["item_id"].take(pa.array(rows, pa.int64()))
-        return pa.record_batch({"item_id": item_ids, "probe": pa.array(probes, pa.string())})
+        return pa.record_batch({"item_id": item_ids, "segment": pa.array(segments, pa.string())})
 
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text"))
-    return map_chunks(items, "text", cut, "item_id long, probe string").distinct()
+    return map_chunks(items, "text", cut, "item_id long, segment string").distinct()
 
 
 class _ProbeIndex:
-    """The q-grams of one block of probes, and the search with them."""
+    """The q-grams of one block of segments, and the search for all their probes."""
 
-    def __init__(self, probes: pa.Table, rule: MatchRule, normalizer: _Normalizer) -> None:
-        self._normalizer, self._q, self._longest = normalizer, rule.q, rule.probe_chars
+    def __init__(self, segments: pa.Table, rule: MatchRule, normalizer: _Normalizer) -> None:
+        self._normalizer, self._q, self._probe_chars = normalizer, rule.q, rule.probe_chars
+        self._longest = _PROBES_PER_SEGMENT + rule.probe_chars
         self._band = int(rule.edit_budget(rule.probe_chars)) + 1
-        items = probes["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        items = segments["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
         self._item_ids, self._items = items.dictionary, items.indices.to_numpy().astype(np.int64)
-        self._symbols, self._starts = code_points(probes["probe"].to_pylist())
-        self._lengths = np.diff(self._starts)
+        self._symbols, self._starts = code_points(segments["segment"].to_pylist())
+        self._lengths = np.minimum(np.diff(self._starts), rule.probe_chars)
+        self._last_probes = np.diff(self._starts) - self._lengths
         self._budgets = rule.edit_budget(self._lengths)
         self._bounds = self._lengths + 1 - self._q * (self._budgets + 1)
 
         starts, counts = window_starts(self._starts, self._q)
-        grams, probe_of = window_hashes(self._symbols, self._q)[starts], owners(counts)
+        grams, segment_of = window_hashes(self._symbols, self._q)[starts], owners(counts)
         order = np.argsort(grams)
         self._postings = run_offsets(grams[order]).astype(np.int32)
         self._grams = KeyIndex(grams[order][self._postings[:-1]])
-        self._posted_probes = probe_of[order].astype(np.int32)
-        self._posted_offsets = (starts - self._starts[probe_of])[order].astype(np.int32)
+        self._posted_segments = segment_of[order].astype(np.int32)
+        self._posted_offsets = (starts - self._starts[segment_of])[order].astype(np.int32)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The passages of each text."""
         symbols, origins, text_offsets = self._normalizer(texts)
         matches = [np.empty((4, 0), np.int64)]
-        for probes, bands in self._filter(symbols):
+        for segments, probes, bands in self._filter(symbols):
             for part in bounded_slices(np.ones(len(probes), np.int64), _BANDS_AT_ONCE):
-                matches.extend(self._align(symbols, probes[part], bands[part]))
-        probes, starts, ends, edits = np.concatenate(matches, axis=1)
+                matches.extend(self._align(symbols, segments[part], probes[part], bands[part]))
+        segments, starts, ends, edits = np.concatenate(matches, axis=1)
 
         # A match may overhang its text into the padding, but its middle does not.
         bounds = np.searchsorted(origins, text_offsets)
         text_of = np.searchsorted(bounds, (starts + ends) // 2, "right") - 1
         starts, ends = np.maximum(starts, bounds[text_of]), np.minimum(ends, bounds[text_of + 1] - self._band)
 
-        order = np.lexsort((starts, self._items[probes]))
-        items, text_of, starts, ends, edits = (a[order] for a in (self._items[probes], text_of, starts, ends, edits))
+        order = np.lexsort((starts, self._items[segments]))
+        items, text_of, starts, ends, edits = (a[order] for a in (self._items[segments], text_of, starts, ends, edits))
         reach = np.maximum.accumulate(items * len(symbols) + ends)
         firsts = np.flatnonzero(items * len(symbols) + starts > np.append(-1, reach)[:-1])
         text_starts = text_offsets[text_of[firsts]]
@@ -187,8 +194,8 @@ class _ProbeIndex:
         counts = np.bincount(text_of[firsts], minlength=len(texts))
         return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), listed)
 
-    def _filter(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The probes and bands that share enough q-grams, counting each band together with the next."""
+    def _filter(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Segment, offset and band of the probes that share enough q-grams, counting each band with the next."""
         grams = self._grams.find(window_hashes(symbols, self._q))
         positions = np.flatnonzero(grams != self._grams.missing)
         first_postings = self._postings[grams[positions]]
@@ -196,40 +203,61 @@ class _ProbeIndex:
         n_bands = (len(symbols) + self._longest) // self._band + 2
         for part in bounded_slices(counts, _HITS_AT_ONCE):
             # Each part reaches far enough into the next to see the whole of every match that starts in it.
-            part = slice(part.start, np.searchsorted(positions, positions[part.stop - 1] + self._longest + self._band))
+            reach = positions[part.stop - 1] + self._probe_chars + self._band
+            part = slice(part.start, np.searchsorted(positions, reach))
             hits = ranges(first_postings[part], counts[part])
-            diagonals = np.repeat(positions[part] + self._longest, counts[part]) - self._posted_offsets[hits]
-            cells = np.sort(self._posted_probes[hits] * np.int64(n_bands) + diagonals // self._band)
+            offsets = self._posted_offsets[hits]
+            diagonals = np.repeat(positions[part] + self._longest, counts[part]) - offsets
+            cells = self._posted_segments[hits] * np.int64(n_bands) + diagonals // self._band
+            cells, offsets = np.divmod(np.sort(cells * self._longest + offsets), self._longest)
             runs = run_offsets(cells)
             cells, shared = cells[runs[:-1]], np.diff(runs)
             shared[:-1] += shared[1:] * (np.diff(cells) == 1)
-            yield np.divmod(cells[shared >= self._bounds[cells // n_bands]], n_bands)
-
-    def _align(self, symbols: np.ndarray, probes: np.ndarray, bands: np.ndarray) -> Iterator[np.ndarray]:
-        """Probe, start, end and edits of the best alignment in each band, if that is within the budget.
+            full = np.flatnonzero(shared >= self._bounds[cells // n_bands])
+            segments, bands = np.divmod(cells[full], n_bands)
+            band_of, probes = self._slide(segments, shared[full], offsets[ranges(runs[full], shared[full])])
+            yield segments[band_of], probes, bands[band_of]
+
+    def _slide(self, segments: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Given the offsets of the q-grams in some bands, the band and offset of each probe that holds enough."""
+        band_of = owners(counts)
+        segments, origins = segments[band_of], band_of * self._longest
+        places = np.sort(origins + offsets)
+        lasts = np.arange(len(places)) + self._bounds[segments] - 1
+        starts = np.maximum(places.take(lasts, mode="clip") + self._q - self._lengths[segments], origins)
+        stops = np.minimum(places, origins + self._last_probes[segments]) + 1
+        is_enough = (lasts < offsets_of(counts)[band_of + 1]) & (starts < stops)
+        starts, stops = starts[is_enough], stops[is_enough]
+        starts[1:] = np.maximum(starts[1:], stops[:-1])
+        return np.divmod(ranges(starts, stops - starts), self._longest)
+
+    def _align(
+        self, symbols: np.ndarray, segments: np.ndarray, probes: np.ndarray, bands: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Segment, start, end and edits of the best alignment of each probe in its band, if it is within the budget.
 
         All bands advance together, one character of their probes at a time. A cell holds its edits times the width,
         plus the diagonal on which its alignment began.
         """
         width = 3 * self._band
         diagonals = np.arange(width, dtype=np.int32)[:, None]
-        lefts = (bands - 1) * self._band - self._longest
+        lefts, firsts = (bands - 1) * self._band - self._longest + probes, self._starts[segments] + probes
         cells, row = np.repeat(diagonals, len(probes), axis=1), 0
-        while len(probes):
+        while len(segments):
             seen = symbols.take(lefts + row + diagonals, mode="wrap")
-            stepped = cells + np.int32(width) * (seen != self._symbols[self._starts[probes] + row])
+            stepped = cells + np.int32(width) * (seen != self._symbols[firsts + row])
             np.minimum(stepped[:-1], cells[1:] + width, out=stepped[:-1])
             cells = np.minimum.accumulate(stepped - width * diagonals) + width * diagonals
             row += 1
 
             edits, began = np.divmod(cells.min(axis=0), width)
-            is_alive = edits <= self._budgets[probes]
-            is_done = is_alive & (self._lengths[probes] == row)
+            is_alive = edits <= self._budgets[segments]
+            is_done = is_alive & (self._lengths[segments] == row)
             if is_done.any():
                 ends = lefts + row + width - 1 - cells[::-1].argmin(axis=0)
-                yield np.stack([probes, lefts + began, ends, edits])[:, is_done]
+                yield np.stack([segments, lefts + began, ends, edits])[:, is_done]
             goes_on = is_alive & ~is_done
-            probes, lefts, cells = probes[goes_on], lefts[goes_on], cells[:, goes_on]
+            segments, firsts, lefts, cells = segments[goes_on], firsts[goes_on], lefts[goes_on], cells[:, goes_on]
 
 
 def _join_overlaps(passages: Column) -> Column:

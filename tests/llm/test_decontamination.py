@@ -18,22 +18,23 @@ def benchmark_of(spark, items):
     return small_frame(spark, items, "item_id long, text string").coalesce(1)
 
 
-def fewest_edits(probe: str, text: str) -> int:
-    """The edit distance from the probe to the closest substring of the text."""
+def fewest_edits(probes: list[str], text: str) -> int:
+    """The least edit distance from any of some equally long probes to a substring of the text."""
     symbols, steps = np.array([*map(ord, text)]), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for depth, symbol in enumerate(probe, 1):
-        row = np.append(depth, np.minimum(row[:-1] + (symbols != ord(symbol)), row[1:] + 1))
-        row = np.minimum.accumulate(row - steps) + steps
-    return int(row.min())
+    rows = np.zeros((len(probes), len(text) + 1), int)
+    for depth, column in enumerate(np.array([[*map(ord, probe)] for probe in probes]).T, 1):
+        rows[:, 1:] = np.minimum(rows[:, :-1] + (symbols != column[:, None]), rows[:, 1:] + 1)
+        rows[:, 0] = depth
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+    return int(rows.min())
 
 
 def closest_probes(text: str, rule: MatchRule) -> dict[int, int]:
     found, plain = {}, re.sub(" +", " ", text).lstrip()
     for item_id, item in enumerate(ITEMS):
         last = max(len(item) - rule.probe_chars, 0)
-        probes = [item[start : start + rule.probe_chars] for start in [*range(0, last, rule.probe_chars // 2), last]]
-        edits = min(fewest_edits(probe, plain) for probe in probes)
+        probes = [item[start : start + rule.probe_chars] for start in range(last + 1)]
+        edits = fewest_edits(probes, plain)
         if len(item) >= rule.min_chars and edits <= rule.edit_budget(len(probes[0])):
             found[item_id] = edits
     return found
@@ -69,6 +70,15 @@ def test_odd_rows_and_any_number_of_passes_give_the_same_passages(spark, as_if_l
         assert [row.passages for row in sorted(result.collect(), key=lambda row: row.doc_id)] == expected
 
 
+def test_an_excerpt_of_the_probe_length_is_found_at_every_offset(spark):
+    item, width = "".join(prose(400, 77)), MatchRule().probe_chars
+    texts = [*(item[start : start + width] for start in range(len(item) - width + 1)), item]
+    docs, items = documents(spark, texts), benchmark_of(spark, [(0, item)])
+    for result in (with_benchmark_passages(docs, items), with_benchmark_passages(docs, items, probes_per_pass=12)):
+        rows = sorted(result.collect(), key=lambda row: row.doc_id)
+        assert [row.passages for row in rows] == [[(0, len(text), 0, 0)] for text in texts]
+
+
 def test_empty_tables(spark):
     assert with_benchmark_passages(documents(spark, ITEMS[4:]), benchmark_of(spark, [])).first().passages == []
     assert with_benchmark_passages(documents(spark, []), benchmark_of(spark, enumerate(ITEMS))).collect() == []
