@@ -1,7 +1,7 @@
 """Collinear chaining of the seed matches between two texts, and alignment of their words along a chain."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count
+from itertools import count, pairwise
 from typing import NamedTuple
 
 
@@ -147,6 +147,54 @@ def extend(
         front = following
 
 
+def widest_alignment(
+    words: list[int], source: list[int], run: Fragment, error_rate: float, max_edits: int
+) -> tuple[int, int, int]:
+    """Start, end and edits of the longest stretch around an exact run that stays within the error rate.
+
+    Unlike :func:`extend` it lets the middle pay for edits near the ends, which need only be two equal words in a row.
+    """
+    source_before, source_after = source[: run.source_start][::-1], source[run.source_end :]
+    before = _reachable(words[: run.start][::-1], source_before, max_edits)
+    after = _reachable(words[run.end :], source_after, max_edits)
+    max_edits = min(max_edits, int(error_rate * (len(before) + run.length + len(after))))
+    lefts, rights = _reaches(before, source_before, max_edits), _reaches(after, source_after, max_edits)
+    stretches = ((run.start - left, run.end + right, some + more) for left, some in lefts for right, more in rights)
+    allowed = ((start, end, edits) for start, end, edits in stretches if edits <= error_rate * (end - start))
+    return min(allowed, key=lambda stretch: (stretch[0] - stretch[1], stretch[2]))
+
+
+def _reachable(words: list[int], source: list[int], max_edits: int) -> list[int]:
+    """The words up to the last pair on which an alignment could end. An edit breaks two pairs at most."""
+    source_pairs = set(pairwise(source))
+    shared = (at for at, pair in enumerate(pairwise(words)) if pair in source_pairs)
+    return words[: max((at + 2 for n_shared, at in enumerate(shared) if at - n_shared <= 2 * max_edits), default=0)]
+
+
+def _reaches(words: list[int], source: list[int], max_edits: int) -> list[tuple[int, int]]:
+    """Words and edits of the alignments that end on two equal words and get further than all with fewer edits."""
+    reaches, front = [(0, 0)], {0: 0}
+    for edits in range(max_edits + 1):
+        following, furthest = {}, 0
+        for shift, at in front.items():
+            limit = min(len(words), len(source) - shift)
+            if at > limit:
+                continue
+            while at < limit and words[at] == source[at + shift]:
+                at += 1
+            if at > furthest and min(at, at + shift) > 1 and words[at - 2 : at] == source[at + shift - 2 : at + shift]:
+                furthest = at
+            for next_shift, reach in ((shift - 1, at + 1), (shift, at + 1), (shift + 1, at)):
+                if next_shift not in following or following[next_shift] < reach:
+                    following[next_shift] = reach
+        if furthest > reaches[-1][0]:
+            reaches.append((furthest, edits))
+        if furthest == len(words):
+            break
+        front = following
+    return reaches
+
+
 def _exact_runs(words: list[int], source: list[int], fragment: Fragment) -> Iterator[Fragment]:
     start, source_start, length = fragment
     own, other = words[start : fragment.end], source[source_start : fragment.source_end]

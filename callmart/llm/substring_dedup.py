@@ -1,13 +1,15 @@
 """Removing passages, edited or not, that a document with a smaller id already has.
 
-1. Minimizers of word k-mers are the seeds. Each is joined to its first occurrence in the corpus only, so a passage
+1. Every word k-mer is a seed. Each is joined to its first occurrence in the corpus, so a passage
    in a million documents makes a million matches, not their square.
 2. The matches of two documents are chained, and the words along each chain are aligned.
 3. Where seeds occur three times or more, their first occurrences may be scattered so that no chain forms. There every
    window of the full passage length that no alignment has settled is a seed as well, so no exact repeat is missed.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import pairwise
 from string import whitespace
 
 import numpy as np
@@ -18,10 +20,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from callmart.llm.batches import chunked_function, map_chunks, map_rows, text_or_empty
-from callmart.llm.chaining import Fragment, align_chain, chain, join_seeds
+from callmart.llm.chaining import Fragment, align_chain, chain, join_seeds, widest_alignment
 from callmart.llm.expressions import replace_spans
-from callmart.llm.hashing import scramble, window_hashes
-from callmart.llm.ragged import offsets_of, owners, ranges, run_offsets, run_starts
+from callmart.llm.hashing import window_hashes
+from callmart.llm.ragged import offsets_of, owners, ranges
 from callmart.llm.tables import one_row_per_id
 from callmart.llm.texts import Words, flat_bytes, packed, window_starts
 from callmart.operators.frames import materialize, union_all
@@ -35,29 +37,30 @@ _PASSAGES = "array<struct<start: int, end: int, n_words: int, source_id: long, e
 class PassageRule:
     """A passage is ``min_words`` or more words that align with an earlier document at ``error_rate`` edits a word.
 
-    Words are split at white space and lowered. Of every ``window`` k-mers of ``seed_words`` in a row, one is a seed.
-    Chains pay ``gap_cost`` per skipped word, and are aligned if they span ``min_chain_words``. An alignment gives up
-    when its score falls by ``max_drop``, which by default is after about six edits in a row.
+    Words are split at white space and lowered. Every run of ``seed_words`` is a seed, and they are so short that no
+    spacing of the edits breaks them all. Chains pay ``gap_cost`` per skipped word. An alignment gives up when its
+    score falls by ``max_drop``, which by default is after about six edits in a row. One that is then too short is
+    widened as far as the error rate allows, to ends of two equal words.
     """
 
     min_words: int = 50
     error_rate: float = 0.2
-    seed_words: int = 6
-    window: int = 14
+    seed_words: int = 4
     gap_cost: float = 0.05
-    min_chain_words: int = 14
     max_drop: float = 25.0
 
     def __post_init__(self) -> None:
-        if not (0 < self.error_rate < 1 and self.seed_words <= self.min_chain_words):
-            raise ValueError("Need an error_rate between 0 and 1, and chains no shorter than a seed")
-        if self.min_chain_words > self.min_words - 2 * (self.window - 1):
-            raise ValueError("The seeds of an exact passage might span fewer than min_chain_words")
+        if not (0 < self.error_rate * self.seed_words < 1 and self.fewest_shared(self.seed_words) > 0):
+            raise ValueError("Need an error_rate above 0, and seeds so short that every passage keeps one")
+
+    def fewest_shared(self, width: int) -> int:
+        """How many runs of ``width`` words a passage is sure to share with its source. An edit breaks ``width``."""
+        return math.ceil(self.min_words * (1 - width * self.error_rate) + 1 - width - 1e-9)
 
     @property
-    def windows_per_passage(self) -> int:
-        """How many windows of k-mers lie inside the shortest passage."""
-        return self.min_words - self.seed_words - self.window + 2
+    def seeds_per_passage(self) -> int:
+        """How many seeds lie inside the shortest passage."""
+        return self.min_words - self.seed_words + 1
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -83,8 +86,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 def _alignments(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """``doc_id``, ``source_id``, ``start`` and ``end`` in words, and ``edits`` of passages that may overlap."""
-    shared = materialize(_with_first_occurrence(_minimizers(texts, rule)), "shared-seeds")
-    chains = materialize(_chains(shared, rule), "chains")
+    shared = materialize(_with_first_occurrence(_seeds(texts, rule)), "shared-seeds")
+    chains = materialize(_chains(shared, rule, rule.fewest_shared(rule.seed_words)), "chains")
     crowded = materialize(_crowded_documents(shared, rule), "crowded")
 
     needed = union_all([chains[["doc_id"]], chains[["source_id"]].toDF("doc_id"), crowded[["doc_id"]]])
@@ -106,64 +109,38 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes().astype(np.uint32), words.text_offsets
 
 
-class _Minimizers:
-    """The seeds of some texts. Windows in a row that choose equal k-mers, as in periodic text, share the first."""
-
-    def __init__(self, words: np.ndarray, offsets: np.ndarray, rule: PassageRule) -> None:
-        kmers = scramble(window_hashes(words, rule.seed_words))
-        lowest, reach = kmers >> 32 << 32 | np.arange(len(kmers), dtype=np.uint64), 1
-        while reach < rule.window:
-            step = min(reach, rule.window - reach)
-            lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
-        self.window_starts, counts = window_starts(offsets, rule.seed_words + rule.window - 1)
-        chosen, text_of = lowest[self.window_starts].astype(np.uint32), owners(counts)
-        runs = run_offsets(text_of, kmers[chosen])
-        self.positions, self.texts, self.n_windows = chosen[runs[:-1]], text_of[runs[:-1]], np.diff(runs)
-        self.hashes = kmers[self.positions]
-        self.occurrences = np.diff(np.searchsorted(run_starts(chosen), runs))
-
-
-def _minimizers(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    def choose(docs: pa.RecordBatch) -> pa.RecordBatch:
+def _seeds(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    def cut(docs: pa.RecordBatch) -> pa.RecordBatch:
         words, offsets = _word_hashes(docs["text"])
-        seeds = _Minimizers(words, offsets, rule)
+        starts, counts = window_starts(offsets, rule.seed_words)
+        hashes, text_of = window_hashes(words, rule.seed_words)[starts].view(np.int64), owners(counts)
         return pa.record_batch(
-            {
-                "seed": seeds.hashes.view(np.int64),
-                "doc_id": docs["doc_id"].take(seeds.texts),
-                "start": seeds.positions - offsets[seeds.texts],
-                "occurrences": seeds.occurrences,
-                "n_windows": seeds.n_windows,
-            }
+            {"seed": hashes, "doc_id": docs["doc_id"].take(text_of), "start": starts - offsets[text_of]}
         )
 
-    return map_chunks(texts, "text", choose, "seed long, doc_id long, start long, occurrences long, n_windows long")
+    return map_chunks(texts, "text", cut, "seed long, doc_id long, start long")
 
 
 def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """The seeds that several documents have, with the place of the first and whether there are three or more."""
+    """The seeds that several documents have, with the place of the first and the number of ``occurrences``."""
     summary = seeds.groupBy("seed").agg(
         F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))).alias("first"),
         F.max("doc_id").alias("last_id"),
-        (F.sum("occurrences") > 2).alias("is_crowded"),
+        F.count("*").alias("occurrences"),
     )
-    firsts = summary.where(F.col("first.source_id") < F.col("last_id")).select("seed", "first.*", "is_crowded")
-    joined = sparse_lookup(seeds.drop("occurrences"), materialize(firsts, "first-seeds"), ["seed"], "inner")
-    return joined.drop("seed")
+    firsts = summary.where(F.col("first.source_id") < F.col("last_id")).select("seed", "first.*", "occurrences")
+    return sparse_lookup(seeds, materialize(firsts, "first-seeds"), ["seed"], "inner")
 
 
-def _chains(shared: DataFrame, rule: PassageRule) -> DataFrame:
+def _chains(matches: DataFrame, rule: PassageRule, min_seeds: int) -> DataFrame:
     def chain_pair(doc_id: int, source_id: int, seeds: list[list[int]]) -> list[tuple]:
-        chains = chain(join_seeds(seeds, rule.seed_words, rule.window), rule.gap_cost)
-        return [(doc_id, source_id, one) for one in chains if one[-1].end - one[0].start >= rule.min_chain_words]
+        chains = chain(join_seeds(seeds, rule.seed_words, rule.seed_words), rule.gap_cost)
+        return [(doc_id, source_id, one) for one in chains]
 
-    pairs = shared.where(F.col("doc_id") > F.col("source_id")).groupBy("doc_id", "source_id")
-    gathered = pairs.agg(
-        F.collect_list(F.array("start", "source_start")).alias("seeds"),
-        (F.max("start") + rule.seed_words - F.min("start")).alias("span"),
-    )
+    pairs = matches.where(F.col("doc_id") > F.col("source_id")).groupBy("doc_id", "source_id")
+    gathered = pairs.agg(F.collect_list(F.array("start", "source_start")).alias("seeds"))
     fragments = "array<struct<start: int, source_start: int, length: int>>"
-    promising = gathered.where(F.col("span") >= rule.min_chain_words).drop("span")
+    promising = gathered.where(F.size("seeds") >= min_seeds)
     return map_rows(promising, "seeds", chain_pair, f"doc_id long, source_id long, fragments {fragments}")
 
 
@@ -184,23 +161,45 @@ def _aligned(chains: DataFrame, words: DataFrame, rule: PassageRule) -> DataFram
     ) -> list[tuple]:
         links = [Fragment(f["start"] - offset, f["source_start"] - source_offset, f["length"]) for f in fragments]
         own_words, source_words = (np.frombuffer(excerpt, np.uint32) for excerpt in (own, source))
-        stretches = align_chain(own_words.tolist(), source_words.tolist(), links, rule.error_rate, rule.max_drop)
-        passages = [(start, end, edits) for start, end, edits in stretches if end - start >= rule.min_words]
-        if any(edits for _, _, edits in passages):
-            is_copy = np.isin(*(window_hashes(excerpt, rule.min_words) for excerpt in (own_words, source_words)))
-            runs = np.flatnonzero(np.diff(is_copy, prepend=False, append=False)).reshape(-1, 2).tolist()
-            passages += [(first, stop - 1 + rule.min_words, 0) for first, stop in runs]
+        passages = _passages_along(links, own_words, source_words, rule)
         return [(doc_id, source_id, offset + start, offset + end, edits) for start, end, edits in passages]
 
     excerpts = with_excerpt(with_excerpt(chains, "doc_id", "start"), "source_id", "source_start")
     return map_rows(excerpts, "start_excerpt", align, "doc_id long, source_id long, start long, end long, edits int")
 
 
+def _passages_along(
+    links: list[Fragment], own_words: np.ndarray, source_words: np.ndarray, rule: PassageRule
+) -> list[tuple[int, int, int]]:
+    own, source = own_words.tolist(), source_words.tolist()
+    source_pairs = set(pairwise(source))
+    if sum(pair in source_pairs for pair in pairwise(own)) < rule.fewest_shared(2):
+        return []
+    passages, is_found = [], np.zeros(len(own), bool)
+
+    def offer(start: int, end: int, edits: int) -> None:
+        if end - start >= rule.min_words:
+            passages.append((start, end, edits))
+            is_found[start:end] = True
+
+    for stretch in align_chain(own, source, links, rule.error_rate, rule.max_drop):
+        offer(*stretch)
+    for link in links:
+        if not is_found[link.start : link.end].all():
+            offer(*widest_alignment(own, source, link, rule.error_rate, int(2 * rule.min_words * rule.error_rate)))
+    if not passages or any(edits for _, _, edits in passages):
+        is_copy = np.isin(*(window_hashes(excerpt, rule.min_words) for excerpt in (own_words, source_words)))
+        runs = np.flatnonzero(np.diff(is_copy, prepend=False, append=False)).reshape(-1, 2).tolist()
+        passages += [(first, stop - 1 + rule.min_words, 0) for first, stop in runs]
+    return passages
+
+
 def _crowded_documents(shared: DataFrame, rule: PassageRule) -> DataFrame:
     """The shared seeds of each document that has enough of them for a passage, and a crowded one."""
-    per_document = shared.groupBy("doc_id").agg(
+    marked = shared.withColumn("is_crowded", F.col("occurrences") > 2)
+    per_document = marked.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "is_crowded")).alias("shared"),
-        (F.max("is_crowded") & (F.sum("n_windows") >= rule.windows_per_passage)).alias("may_repeat"),
+        (F.max("is_crowded") & (F.count("*") >= rule.seeds_per_passage)).alias("may_repeat"),
     )
     return per_document.where("may_repeat").drop("may_repeat")
 
@@ -215,17 +214,14 @@ def _long_seeds(crowded: DataFrame, rule: PassageRule) -> DataFrame:
         data, offsets = flat_bytes(docs["words"])
         words, offsets, shared = data.view(np.uint32), offsets // _WORD_BYTES, docs["shared"].flatten()
         places = offsets[docs["shared"].value_parent_indices().to_numpy()] + shared.field("start").to_numpy()
-        seeds = _Minimizers(words, offsets, rule)
         starts, counts = window_starts(offsets, rule.min_words)
 
-        def windows_choosing(marked: np.ndarray) -> np.ndarray:
-            chooses = np.zeros(len(words), bool)
-            chooses[seeds.window_starts] = np.repeat(np.isin(seeds.positions, marked), seeds.n_windows)
-            so_far = offsets_of(chooses)
-            return so_far[starts + rule.windows_per_passage] - so_far[starts]
+        def seeds_among(marked: np.ndarray) -> np.ndarray:
+            so_far = offsets_of(np.bincount(marked, minlength=len(words)))
+            return so_far[starts + rule.seeds_per_passage] - so_far[starts]
 
         crowded_places = places[shared.field("is_crowded").to_numpy(zero_copy_only=False)]
-        is_seed = (windows_choosing(places) == rule.windows_per_passage) & (windows_choosing(crowded_places) > 0)
+        is_seed = (seeds_among(places) == rule.seeds_per_passage) & (seeds_among(crowded_places) > 0)
         settled, is_settled = docs["settled"].flatten(), np.zeros(len(words), bool)
         firsts, ends = (settled.field(name).to_numpy() for name in ("start", "end"))
         text_starts = offsets[docs["settled"].value_parent_indices().to_numpy()]
@@ -238,8 +234,7 @@ def _long_seeds(crowded: DataFrame, rule: PassageRule) -> DataFrame:
             {"seed": hashes, "doc_id": docs["doc_id"].take(text_of), "start": starts - offsets[text_of]}
         )
 
-    seeds = map_chunks(crowded, "words", choose, "seed long, doc_id long, start long")
-    return seeds.withColumn("occurrences", F.lit(1))
+    return map_chunks(crowded, "words", choose, "seed long, doc_id long, start long")
 
 
 def _join_overlaps(passages: DataFrame) -> DataFrame:

@@ -60,6 +60,34 @@ def test_exact_and_edited_passages_are_cut_from_all_but_their_first_document(spa
         assert removed[doc_id] == expected, (kind, doc_id)
 
 
+def has_passage(words: list[str], source: list[str]) -> bool:
+    """Whether 50 or more words, from one equal pair to another, are within 0.2 edits a word of the source."""
+    pairs = [(i, j) for i in range(len(words) - 1) for j in range(len(source)) if words[i : i + 2] == source[j : j + 2]]
+    for start, source_start in (pair for pair in pairs if pair[0] + 50 <= len(words)):
+        rows = [list(range(len(source) - source_start + 1))]
+        for depth, word in enumerate(words[start:], 1):
+            above, row = rows[-1], [depth]
+            for at, other_word in enumerate(source[source_start:]):
+                row.append(min(above[at] + (word != other_word), above[at + 1] + 1, row[at] + 1))
+            rows.append(row)
+        ends = ((i + 2 - start, j + 2 - source_start) for i, j in pairs if j >= source_start)
+        if any(n_words >= 50 and 5 * rows[n_words][n_source] <= n_words for n_words, n_source in ends):
+            return True
+    return False
+
+
+def test_heavily_edited_passages_are_found_wherever_a_full_alignment_finds_them(spark):
+    sources, copies = [prose(50 + seed % 51, seed) for seed in range(300)], []
+    for seed, source in enumerate(sources):
+        step = 5 + seed // 2 % 6
+        evenly = [word + "x" if at % step == step // 2 else word for at, word in enumerate(source)]
+        copies.append(evenly if seed % 2 else edited(source, len(source) // step, seed))
+    rows = remove_repeated_passages(documents(spark, map(" ".join, sources + copies))).collect()
+    expected = {300 + seed for seed in range(300) if has_passage(copies[seed], sources[seed])}
+    assert len(expected) > 250
+    assert {row.doc_id for row in rows if row.passages} == expected
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
