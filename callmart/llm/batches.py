@@ -46,13 +46,17 @@ def chunked_function(
 
 
 def map_chunks(
-    rows: DataFrame, sized_by: str, compute: Callable[[pa.RecordBatch], pa.RecordBatch], returns: str
+    rows: DataFrame,
+    sized_by: str,
+    compute: Callable[[pa.RecordBatch], pa.RecordBatch],
+    returns: str,
+    limit: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply ``compute`` to chunks of rows whose ``sized_by`` column has a bounded size."""
 
     def by_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunk_slices(batch[sized_by]):
+            for part in chunk_slices(batch[sized_by], limit):
                 yield compute(batch[part])
 
     _keep_batches_small(rows.sparkSession)

@@ -5,9 +5,12 @@
 2. The matches of two documents are chained, and the words along each chain are aligned.
 3. Where seeds occur three times or more, their first occurrences may be scattered so that no chain forms. There every
    window of the full passage length that no alignment has settled is a seed as well, so no exact repeat is missed.
+4. Around the words that are still unsettled, seeds meet all their earlier occurrences. Two documents are aligned there
+   if they share two seeds a passage apart, and the rarer of the two is looked up, so a frequent line pairs nothing.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from string import whitespace
@@ -30,6 +33,7 @@ from callmart.operators.frames import materialize, union_all
 from callmart.operators.joins import sparse_lookup, split_by_keys
 
 _WORD_BYTES = 4
+_SEEDS_AT_ONCE = 1 << 14
 _PASSAGES = "array<struct<start: int, end: int, n_words: int, source_id: long, edits: int>>"
 
 
@@ -62,6 +66,11 @@ class PassageRule:
         """How many seeds lie inside the shortest passage."""
         return self.min_words - self.seed_words + 1
 
+    @property
+    def reach(self) -> int:
+        """The words of the shortest passage, plus the most that an alignment can cross without meeting a seed."""
+        return self.min_words + math.ceil(self.seed_words * self.max_drop / (1 / self.error_rate - self.seed_words))
+
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut out of each ``text`` what repeats a document with a smaller ``doc_id``, and list that in ``passages``.
@@ -90,18 +99,27 @@ def _alignments(texts: DataFrame, rule: PassageRule) -> DataFrame:
     chains = materialize(_chains(shared, rule, rule.fewest_shared(rule.seed_words)), "chains")
     crowded = materialize(_crowded_documents(shared, rule), "crowded")
 
-    needed = union_all([chains[["doc_id"]], chains[["source_id"]].toDF("doc_id"), crowded[["doc_id"]]])
-    fetched, _ = split_by_keys(texts, needed, ["doc_id"])
-    pack_words = chunked_function(lambda chunk: packed(*_word_hashes(chunk)), "binary")
-    words = materialize(fetched.select("doc_id", pack_words("text").alias("words")), "words")
-    aligned = materialize(_aligned(chains, words, rule), "aligned")
+    words = _words_of(texts, chains, crowded)
+    aligned = materialize(_aligned(chains, words, rule, rule.min_words), "aligned")
 
     unedited = aligned.where(F.col("edits") == 0).groupBy("doc_id")
     settled = unedited.agg(F.collect_list(F.struct("start", "end")).alias("settled"))
     in_doubt = split_by_keys(words, crowded, ["doc_id"])[0].join(crowded, "doc_id").join(settled, "doc_id", "left")
     long_seeds = materialize(_long_seeds(in_doubt, rule), "long-seeds")
     repeats = _with_first_occurrence(long_seeds).where(F.col("doc_id") > F.col("source_id"))
-    return aligned.union(repeats.select("doc_id", "source_id", "start", F.col("start") + rule.min_words, F.lit(0)))
+    exact = repeats.select("doc_id", "source_id", "start", F.col("start") + rule.min_words, F.lit(0))
+    found = materialize(aligned.union(exact), "found")
+
+    further = materialize(_chains(_further_matches(shared, found, rule), rule, 1), "further-chains")
+    return found.union(_aligned(further, _words_of(texts, further), rule, rule.reach))
+
+
+def _words_of(texts: DataFrame, chains: DataFrame, *others: DataFrame) -> DataFrame:
+    """The hashed ``words`` of both documents of each chain, and of the documents in the other tables."""
+    needed = union_all([chains[["source_id"]].toDF("doc_id"), *(table[["doc_id"]] for table in (chains, *others))])
+    fetched, _ = split_by_keys(texts, needed, ["doc_id"])
+    pack_words = chunked_function(lambda chunk: packed(*_word_hashes(chunk)), "binary")
+    return materialize(fetched.select("doc_id", pack_words("text").alias("words")), "words")
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -144,13 +162,13 @@ def _chains(matches: DataFrame, rule: PassageRule, min_seeds: int) -> DataFrame:
     return map_rows(promising, "seeds", chain_pair, f"doc_id long, source_id long, fragments {fragments}")
 
 
-def _aligned(chains: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
+def _aligned(chains: DataFrame, words: DataFrame, rule: PassageRule, margin: int) -> DataFrame:
     """The passages along the chains, and the unedited ones inside them. Only the words around a chain travel."""
 
     def with_excerpt(rows: DataFrame, id_column: str, start: str) -> DataFrame:
         first, last = F.element_at("fragments", 1), F.element_at("fragments", -1)
-        offset = F.greatest(first[start] - rule.min_words, F.lit(0))
-        length = last[start] + last["length"] + rule.min_words - offset
+        offset = F.greatest(first[start] - margin, F.lit(0))
+        length = last[start] + last["length"] + margin - offset
         excerpt = F.substring("words", offset * _WORD_BYTES + 1, length * _WORD_BYTES)
         wanted, _ = split_by_keys(words.toDF(id_column, "words"), chains, [id_column])
         joined = rows.join(wanted, id_column)
@@ -237,6 +255,63 @@ def _long_seeds(crowded: DataFrame, rule: PassageRule) -> DataFrame:
     return map_chunks(crowded, "words", choose, "seed long, doc_id long, start long")
 
 
+def _further_matches(shared: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each seed near unsettled words with every earlier occurrence that also has one of its ``partners``."""
+    repeated = shared.where(F.col("doc_id") > F.col("source_id")).groupBy("doc_id")
+    listed = repeated.agg(F.sort_array(F.collect_list(F.struct("start", "seed", "occurrences"))).alias("seeds"))
+
+    def open_partners(doc: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        occurrences, settled = doc["seeds"].flatten().field("occurrences").to_numpy(), np.full(len(starts), -1)
+        is_near = np.ones(len(starts), bool)
+        for stretch in doc["passages"].flatten().to_pylist():
+            first, stop = stretch["first"], stretch["stop"] - rule.seed_words + 1
+            low, high = np.searchsorted(starts, [first, stop])
+            before, after = starts[low - 1] if low else -np.inf, starts[high] if high < len(starts) else np.inf
+            settled[low:high] = first
+            is_near[low:high] = np.minimum(starts[low:high] - before, after - starts[low:high]) <= rule.reach
+        for at, far in _a_passage_apart(starts, is_near, rule):
+            is_commoner = occurrences[far] + (far > at) > occurrences[at]
+            yield at, far[is_commoner & ((settled[far] != settled[at]) | (settled[at] < 0))]
+
+    def all_partners(doc: pa.RecordBatch, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        return _a_passage_apart(starts, doc["seeds"].flatten().field("is_sought").to_numpy(zero_copy_only=False), rule)
+
+    sought = materialize(_with_partners(listed.join(_join_overlaps(found), "doc_id", "left"), open_partners), "sought")
+    roles = sought.select("seed", F.lit(True).alias("role")).union(sought.select(F.explode("partners"), F.lit(False)))
+    wanted = materialize(roles.groupBy("seed").agg(F.max("role").alias("is_sought")), "wanted-seeds")
+    holders = sparse_lookup(shared.select("seed", "doc_id", "start"), wanted, ["seed"], "inner").groupBy("doc_id")
+    held = holders.agg(F.sort_array(F.collect_list(F.struct("start", "seed", "is_sought"))).alias("seeds"))
+    offered = _with_partners(held, all_partners).toDF("seed", "source_id", "source_start", "source_partners")
+    return sought.join(offered.hint("merge"), "seed").where(F.arrays_overlap("partners", "source_partners"))
+
+
+def _a_passage_apart(starts: np.ndarray, is_chosen: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, np.ndarray]]:
+    """For the chosen seeds of a document, the others within reach that span a passage with them."""
+    nearest = rule.seeds_per_passage - 1
+    bounds = np.searchsorted(starts, starts + np.array([[-rule.reach], [1 - nearest], [nearest], [rule.reach + 1]]))
+    for at in np.flatnonzero(is_chosen & ((bounds[0] < bounds[1]) | (bounds[2] < bounds[3]))):
+        yield at, np.concatenate([np.arange(*bounds[:2, at]), np.arange(*bounds[2:, at])])
+
+
+def _with_partners(docs: DataFrame, choose: Callable[..., Iterator[tuple[int, np.ndarray]]]) -> DataFrame:
+    """Those ``seeds`` of each document for which ``choose`` names partners among the others."""
+
+    def pair_up(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        places, partners = [], []
+        for row, doc_id in enumerate(chunk["doc_id"].to_pylist()):
+            doc = chunk.slice(row, 1)
+            starts, seeds = (doc["seeds"].flatten().field(name).to_numpy() for name in ("start", "seed"))
+            for at, far in choose(doc, starts):
+                if len(far):
+                    places.append((seeds[at], doc_id, starts[at]))
+                    partners.append(seeds[far])
+        columns = [*np.array(places, np.int64).reshape(-1, 3).T, pa.array(partners, pa.list_(pa.int64()))]
+        return pa.record_batch(columns, names=["seed", "doc_id", "start", "partners"])
+
+    schema = "seed long, doc_id long, start long, partners array<long>"
+    return map_chunks(docs, "seeds", pair_up, schema, _SEEDS_AT_ONCE)
+
+
 def _join_overlaps(passages: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id").orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

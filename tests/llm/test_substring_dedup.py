@@ -88,6 +88,14 @@ def test_heavily_edited_passages_are_found_wherever_a_full_alignment_finds_them(
     assert {row.doc_id for row in rows if row.passages} == expected
 
 
+def test_an_edited_copy_is_found_though_earlier_documents_quote_its_pieces(spark):
+    passage = prose(60, 7)
+    texts = [passage[:40], passage[20:]] * 20 + [passage, [*passage[:30], "changed", *passage[31:]]]
+    rows = remove_repeated_passages(documents(spark, map(" ".join, texts))).collect()
+    assert {row.doc_id for row in rows if row.shares_passage} == {40, 41}
+    assert [(row.doc_id, p.n_words, p.source_id, p.edits) for row in rows for p in row.passages] == [(41, 60, 40, 1)]
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
