@@ -15,8 +15,6 @@ from functools import reduce
 
 from callmart.llm.html_tokens import CONTAINERS, TEXT, Node
 
-# A wrapper forgets its rarest parts beyond this size. Pages that have them are judged by what is left.
-MAX_PATTERNS = 500
 LONGEST_GROUP = 3
 SKETCH_SIZE = 32
 
@@ -56,11 +54,10 @@ class Pattern:
         return build(*json.loads(stored))
 
     def dumps(self) -> str:
-        """The :data:`MAX_PATTERNS` parts that most pages have, as JSON."""
-        kept = set(sorted(self.walk(), key=lambda pattern: -pattern.n_pages)[:MAX_PATTERNS])
+        """All parts and their counts, as JSON."""
 
         def listed(p: Pattern) -> list:
-            children = [listed(child) for child in p.children if child in kept]
+            children = [listed(child) for child in p.children]
             counts = (p.n_pages, p.n_matches, p.n_chars, p.link_chars)
             return [p.label, children, p.is_optional, p.is_repeated, *counts, p.sketch]
 

@@ -13,7 +13,7 @@ from callmart.llm import queries
 from callmart.llm.html_extraction import extract_articles, infer_wrappers
 from callmart.llm.html_tokens import parse_page
 from callmart.llm.main_text import article_blocks
-from callmart.llm.wrappers import MAX_PATTERNS, Pattern
+from callmart.llm.wrappers import Pattern
 from callmart.operators.frames import small_frame
 from tests.llm.support import column_of, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -90,13 +90,26 @@ def test_mismatches_become_slots_optionals_and_repeats():
     assert str(wrapper_of(pages)) == str(wrapper_of(reversed(pages))) == expected
 
 
-def test_a_wrapper_stays_bounded_and_loses_no_text():
+def test_a_wrapper_keeps_every_part_and_loses_no_text():
     pages = ["<article>" + "".join(f"<p class={word}>{word}" for word in prose(400, n)) for n in range(3)]
     wrapper = wrapper_of(pages)
-    assert len(list(wrapper.walk())) <= MAX_PATTERNS
+    n_parts = sum(len(list(Pattern.of(parse_page(html)).walk())) for html in pages)
+    assert sum(part.n_pages for part in wrapper.walk()) == n_parts
     assert article_blocks(parse_page(pages[2]), wrapper) == prose(400, 2)
 
 
+def test_a_repeated_notice_is_removed_on_a_host_with_very_many_parts(spark):
+    # The site and its notice are made up for the test.
+    menu = "<nav>" + "".join(f"<p class={word}>{word}</p>" for word in prose(600, 0)) + "</nav>"
+    notice = "<p class=x1>This text may not be copied without written permission.</p>"
+    articles = [[" ".join(prose(40, 10 * n + part)) for part in range(1, 4)] for n in range(8)]
+    bodies = ["".join(f"<p>{paragraph}</p>" for paragraph in article) for article in articles]
+    rows = [(n, f"//a.example/{n}", f"{menu}<article>{body}{notice}</article>") for n, body in enumerate(bodies)]
+    pages = small_frame(spark, rows, "page_id long, url string, html string").coalesce(2)
+    extracted = sorted(extract_articles(pages, infer_wrappers(pages, fan_in=3)).collect())
+    assert [row.text for row in extracted] == ["\n\n".join(article) for article in articles]
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
