@@ -3,12 +3,14 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from callmart.llm import queries
+from callmart.llm import occurrences, queries
 from callmart.llm.chaining import Fragment, chain, extend
 from callmart.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, column_of, documents, edited, prose, with_clashing_columns
+from tests.support import counted_records
 
 
 def repeated_words(texts: dict[int, str], width: int) -> dict[int, set[int]]:
@@ -96,6 +98,34 @@ def test_an_edited_copy_is_found_though_earlier_documents_quote_its_pieces(spark
     assert [(row.doc_id, p.n_words, p.source_id, p.edits) for row in rows for p in row.passages] == [(41, 60, 40, 1)]
 
 
+def test_unshared_words_are_not_shuffled_one_by_one(spark, tmp_path):
+    texts = [prose(5_000, seed) for seed in range(20)]
+    with counted_records(spark, tmp_path) as records:
+        rows = remove_repeated_passages(documents(spark, map(" ".join, [*texts, texts[3][100:160]]))).collect()
+    assert [(row.doc_id, p.n_words, p.source_id, p.edits) for row in rows for p in row.passages] == [(20, 60, 3, 0)]
+    assert records["shuffled"] < 2_000
+
+
+def test_seeds_find_their_first_occurrence_across_blocks_and_buckets(spark, monkeypatch):
+    def cut(docs):
+        seeds = [np.array(text.split(), np.uint64) for text in docs["text"].to_pylist()]
+        counts = np.array([len(own) for own in seeds])
+        return np.concatenate(seeds), np.concatenate([np.arange(count) for count in counts]), counts
+
+    chance, places = random.Random(0), {}
+    seeds = {doc_id * 10**16: chance.choices(range(900), k=chance.randrange(60)) for doc_id in range(40, -40, -1)}
+    for doc_id in sorted(seeds):
+        for start, seed in enumerate(seeds[doc_id]):
+            places.setdefault(seed, []).append((doc_id, start))
+    expected = [(*at, *held[0], len(held)) for held in places.values() if held[0][0] < held[-1][0] for at in held]
+
+    monkeypatch.setattr(occurrences, "BLOCK_BYTES", 500)
+    docs = documents(spark, (" ".join(map(str, own)) for own in seeds.values()), seeds)
+    rows = sorted(occurrences.shared_seeds(docs, "text", cut, 5 * occurrences.SEEDS_PER_BUCKET).collect())
+    unpacked = ((row.doc_id, occurrences.SharedSeeds.of(row.seeds)) for row in rows)
+    assert [(doc_id, *seed) for doc_id, own in unpacked for seed in zip(*own, strict=True)] == sorted(expected)
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
