@@ -12,7 +12,7 @@ from callmart.operators.keys import broken_keys
 from callmart.operators.ordering import with_next, with_rank, with_tile
 from callmart.operators.skew import busy_key_filter
 from callmart.operators.versions import upsert
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, counted_records, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -137,6 +137,13 @@ def test_broken_keys_tell_copies_from_conflicts(spark):
     assert_same_rows(found, [("1|2", 2, 1), ("2|4", 3, 2), (None, 1, 1)])
 
 
+def test_broken_keys_compare_little_more_than_the_repeated_rows(spark, tmp_path):
+    rows = spark.range(20_002).selectExpr("id % 20000 AS key", "md5(string(id % 20001)) AS note")
+    with counted_records(spark, tmp_path) as records:
+        assert_same_rows(broken_keys(rows, ["key"]), [("0", 2, 2), ("1", 2, 2)])
+    assert records["shuffled"] < 22_000
+
+
 def test_upsert_treats_null_as_a_key(spark):
     stored = small_frame(spark, [(1, "old"), (2, "old"), (None, "old")], "key int, note string")
     changed = small_frame(spark, [(2, None), (3, "new"), (None, "new")], "key int, note string")
