@@ -96,6 +96,16 @@ def test_a_batch_of_one_phone_moves_about_that_phones_rows(spark, warehouse, sam
     assert 0 < records["written"] < 40 and records["shuffled"] < 80
 
 
+def test_a_first_batch_is_written_only_as_the_fact(spark, warehouse, sample_folder, store, tmp_path):
+    rater = Rater(store, warehouse.read("customers"), warehouse.read("call_rates"))
+    traffic = combine_feeds(Sources(spark, sample_folder).read)
+    with counted_records(spark, tmp_path) as records:
+        fact = store.scan(rater.rate(traffic).new_records)
+    expected = pricing.price_traffic(traffic, rater.customers, rater.call_rates)
+    assert_same_rows(fact.select(*pricing.FACT_COLUMNS), expected.select(*pricing.FACT_COLUMNS))
+    assert records["written"] < 1.2 * fact.count()
+
+
 def test_the_manifest_stays_bounded_over_many_batches(spark, store, tmp_path):
     for number in range(50):
         add_file(tmp_path / "arrivals", "rate_types", [(number, "own"), (-1, "shared")])
