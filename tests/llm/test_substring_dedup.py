@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from callmart.llm import occurrences, queries
+from callmart.llm import occurrences, queries, unsettled
 from callmart.llm.chaining import Fragment, chain, extend
 from callmart.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, column_of, documents, edited, prose, with_clashing_columns
@@ -106,6 +106,27 @@ def test_unshared_words_are_not_shuffled_one_by_one(spark, tmp_path):
     assert records["shuffled"] < 2_000
 
 
+def test_documents_with_the_same_two_lines_are_not_paired_row_by_row(spark, tmp_path):
+    header, footer = prose(13, 1_000), prose(12, 1_001)
+    texts = [header + prose(40, seed) + footer for seed in range(200)]
+    with counted_records(spark, tmp_path) as records:
+        rows = remove_repeated_passages(documents(spark, map(" ".join, [*texts, texts[150]]))).collect()
+    assert [(row.doc_id, p.n_words, p.source_id, p.edits) for row in rows for p in row.passages] == [(200, 65, 150, 0)]
+    assert records["shuffled"] + records["written"] < 50 * len(texts)
+
+
+def test_a_late_holder_is_found_in_a_group_of_many_tiles(spark, monkeypatch, as_if_large):
+    header, footer, middles = prose(20, 1_000), prose(20, 1_001), [prose(20, seed) for seed in range(30)]
+    quotes = [piece for middle in middles for piece in (header + middle, middle + footer)]
+    wholes = [header + middle + footer for middle in middles]
+    copies = [[*whole[:30], f"changed{number}", *whole[31:]] for number, whole in enumerate(wholes)]
+    monkeypatch.setattr(unsettled, "SITES_PER_BLOCK", 8)
+    monkeypatch.setattr("callmart.operators.joins.CODE_LIST_MAX_BYTES", 0)
+    rows = remove_repeated_passages(documents(spark, map(" ".join, quotes + wholes + copies))).collect()
+    found = sorted((row.doc_id, p.n_words, p.source_id, p.edits) for row in rows for p in row.passages)
+    assert found == [(90 + number, 60, 60 + number, 1) for number in range(30)]
+
+
 def test_seeds_find_their_first_occurrence_across_blocks_and_buckets(spark, monkeypatch):
     def cut(docs):
         seeds = [np.array(text.split(), np.uint64) for text in docs["text"].to_pylist()]
